@@ -7,6 +7,7 @@ writer at a time.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,10 @@ class Batch(NamedTuple):
     def name(self) -> str:
         return f"{self.number:09d}-{self.kind}-{self.label}"
 
+    @property
+    def is_seed(self) -> bool:
+        return self.kind == "replace" and not self.label
+
     @classmethod
     def of_path(cls, path: str) -> "Batch":
         number, kind, label = path.rpartition("/batch=")[2].partition("/")[0].split("-", 2)
@@ -40,7 +45,7 @@ class Table:
 
     A write may carry a label that names its input, such as a stream's micro-batch. A label is
     written only once, which makes replaying that input harmless. A ``replace`` without a label is
-    a seed: it starts the table afresh.
+    a seed: it starts the table afresh, and earlier labels no longer count.
     """
 
     def __init__(
@@ -87,7 +92,7 @@ class Table:
 
     def read_labelled(self, label: str) -> DataFrame | None:
         """The rows written under a label, if it has been written."""
-        found = [batch for batch in self._batches() if batch.label == label]
+        found = self._labelled(label)
         return self._scan(found) if found else None
 
     def select_sql(self, stored: str, batches: Sequence[Batch]) -> str:
@@ -112,11 +117,11 @@ class Table:
             WHERE {among(batches)} AND removed IS NOT TRUE"""
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        if not self._has(label):
+        if not self._labelled(label):
             self._write(conform(rows, self.columns), "replace", label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        if not self._has(label):
+        if not self._labelled(label):
             self._rewrite_if_scattered()
             self._write(conform(rows, self.columns), "append", label)
 
@@ -125,7 +130,7 @@ class Table:
 
         Rows with a null key replace nothing and are added.
         """
-        if not self._has(label):
+        if not self._labelled(label):
             self._rewrite_if_scattered()
             self._write(conform(rows, self.stored_columns), "patch", label)
 
@@ -166,10 +171,11 @@ class Table:
         return sorted(map(Batch.of_path, complete))
 
     def _seeds(self) -> list[Batch]:
-        return [batch for batch in self._batches() if (batch.kind, batch.label) == ("replace", "")]
+        return [batch for batch in self._batches() if batch.is_seed]
 
-    def _has(self, label: str) -> bool:
-        return bool(label) and any(batch.label == label for batch in self._batches())
+    def _labelled(self, label: str) -> list[Batch]:
+        since_seed = takewhile(lambda batch: not batch.is_seed, reversed(self._batches()))
+        return [batch for batch in since_seed if label and batch.label == label]
 
     def _folder(self, batch: Batch) -> str:
         return f"{self.path}/batch={batch.name}"
