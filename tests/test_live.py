@@ -124,7 +124,7 @@ def test_state_survives_replays_and_late_events(spark, odd, folder, warehouse, j
         raise RuntimeError("simulated crash")
 
     events = odd.raw(DEVICE_EVENT)
-    running = job(warehouse, Inputs(spark, folder.path).raw_stream(DEVICE_EVENT))
+    running = job(warehouse, Inputs(spark, folder.path))
     for part in range(2):
         folder.add_raw(DEVICE_EVENT, events[part::2])
         with pytest.raises(Exception, match="simulated crash"):

@@ -51,6 +51,22 @@ def test_validation_reports_every_file_of_a_known_stage(spark, data):
     assert_same_rows(loads.validate_stage_files(spark, data.path), map(by_hand.file_report, known))
 
 
+def test_bad_values_are_those_of_the_bad_records(spark, data):
+    expected = {
+        (file["file_path"], number)
+        for file in data.files()
+        if (entity := by_hand.ENTITY_OF_STAGE.get(file["stage_name"]))
+        for number, row in enumerate(by_hand.typed_records(entity, file["body"]) or [], start=1)
+        if row is None
+    }
+    found = loads.list_bad_values(spark, data.path).collect()
+    assert {(row.file_path, row.record_no) for row in found} == expected
+    for row in found:
+        kind = by_hand.ENTITY_OF_STAGE[row.stage_name].raw_columns[row.column_name]
+        with pytest.raises(ValueError):
+            by_hand.converted(row.value, kind)
+
+
 def test_types_are_inferred_per_file(spark, data):
     inferred = loads.infer_stage_schemas(spark, data.path)
     assert_same_rows(inferred, by_hand.inferred_columns(data.files()))
@@ -86,7 +102,8 @@ def test_a_load_that_crashed_before_its_rows_is_finished_later(spark, folder, wa
         load_new_files(warehouse, STORE, inputs.files())
 
     folder.land({"store/2.json": store_file("B")})
-    for _ in range(3):
+    ingest_job(warehouse, inputs, STORE).run_once()
+    for _ in range(2):
         load_new_files(warehouse, STORE, inputs.files())
     assert store_ids(warehouse.raw(STORE).read()) == ["A", "B"]
     assert warehouse.load_history(STORE).read().count() == 2

@@ -46,10 +46,25 @@ def test_a_hot_key_is_split_in_joins_with_a_grouped_side(spark, nothing_is_small
 def test_a_hot_key_is_split_when_a_patched_table_is_read(spark, warehouse, nothing_is_small):
     table = warehouse.table("test", "hot", {"key": "string", "filler": "string"}, ["key"])
     table.replace(hot_rows(spark))
-    table.patch(hot_rows(spark).limit(1).withColumn("removed", F.lit(True)))
+    table.patch(hot_rows(spark).limit(1).withColumn("effect", F.lit("remove")))
     assert "skew=true" in executed_plan(table.read())
 
 
+def test_a_small_patch_is_broadcast_however_large_the_table(spark, warehouse, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.adaptive.enabled": "false"})
+    table = warehouse.table("test", "large", {"key": "string", "filler": "string"}, ["key"])
+    table.replace(hot_rows(spark))
+    table.patch(hot_rows(spark).limit(1).withColumn("effect", F.lit("remove")))
+    assert "BroadcastHashJoin" in executed_plan(table.read())
+
+
+def test_keys_too_many_to_broadcast_are_filtered_before_the_shuffle(spark, nothing_is_small):
+    rows = spark.range(50_000).selectExpr("string(id) AS name", "id % 7 AS part")
+    found = with_keys(rows, rows.where("name LIKE '%00'"), ["name", "part"])
+    assert "filter_bits" in executed_plan(found)
+    assert sorted(int(row.name) for row in found.collect()) == list(range(100, 50_000, 100))
+
+
 @pytest.mark.parametrize(
     "query",
     [

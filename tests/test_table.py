@@ -18,11 +18,14 @@ def open_table(spark, tmp_path):
 
 @pytest.fixture
 def rows(frame):
-    return lambda *items: frame([(*item, False)[:3] for item in items], COLUMNS | {"removed": "boolean"})
+    def build(*items: tuple):
+        return frame([(*item, "replace")[:3] for item in items], COLUMNS | {"effect": "string"})
+
+    return build
 
 
 def folders(table: Table) -> list[str]:
-    return sorted(path.name for path in Path(table.path).glob("batch=*"))
+    return sorted(path.name for path in Path(table.path.removeprefix("file:")).glob("batch=*"))
 
 
 def test_a_table_that_was_never_written_is_empty_and_typed(open_table):
@@ -35,9 +38,9 @@ def test_a_table_that_was_never_written_is_empty_and_typed(open_table):
 def test_a_patch_replaces_all_rows_of_its_keys(open_table, rows):
     table = open_table()
     table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
-    table.patch(rows(("a", 6), ("b", None, True), ("d", 7), (None, 8)))
-    table.patch(rows(("b", 9), ("b", 9), ("d", None, True), (None, None, True)))
-    table.append(rows(("a", 10)))
+    table.patch(rows(("a", 6), ("b", None, "remove"), ("d", 7), (None, 8)))
+    table.patch(rows(("b", 9), ("b", 9), ("d", None, "remove"), (None, None, "remove")))
+    table.patch(rows(("a", 10, "add")))
     assert_same_rows(
         table.read(), [("a", 6), ("a", 10), ("b", 9), ("b", 9), ("c", 4), (None, 5), (None, 8)]
     )
@@ -94,4 +97,4 @@ def test_a_run_removes_only_its_own_superseded_folders(open_table, rows):
     for number in range(4):
         table.replace(rows(("a", number)), f"now.{number}")
     assert [name.rpartition("-")[2] for name in folders(table)] == ["earlier", "now.2", "now.3"]
-    assert [Path(path).name for path in table.superseded()] == folders(table)[:1]
+    assert [batch.folder for batch in table.superseded()] == folders(table)[:1]

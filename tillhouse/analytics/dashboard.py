@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.governance.views import STORE_IDENTITY
+from tillhouse.entities import ATTENDANCE, DEVICE_EVENT, EMPLOYEE, REVENUE, SALE, STORE
+from tillhouse.governance.views import STORE_IDENTITY, STORE_PERFORMANCE
 from tillhouse.operators.joins import look_up
 
 # The values that tiles count, by output column. Other spellings count only in totals.
@@ -80,3 +81,15 @@ def headcount(employees: DataFrame, *by: str) -> DataFrame:
 def device_status(events: DataFrame) -> DataFrame:
     """One row: the events that name a device, and the events of each known type."""
     return events.agg(F.count("device_id").alias("events"), *_counts("event_type", EVENT_TYPES))
+
+
+# Each tile as a function of a reader of masked final tables, such as ``Warehouse.read``.
+TILES = {
+    "product-units": lambda read: product_units(read(SALE), read(STORE)),
+    "store-info": lambda read: store_directory(read(REVENUE), read(STORE)),
+    "store-totals": lambda read: store_totals(STORE_PERFORMANCE.over(read)),
+    "attendance": lambda read, *days: daily_attendance(read(ATTENDANCE), *days),
+    "headcount": lambda read: headcount(read(EMPLOYEE)),
+    "department-headcount": lambda read: headcount(read(EMPLOYEE), "department"),
+    "device-status": lambda read: device_status(read(DEVICE_EVENT)),
+}

@@ -1,8 +1,8 @@
 """Data quality: what the raw tables hold, and what cleaning and changes do to them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import entities
@@ -17,23 +17,50 @@ FOREIGN_KEYS = (
     ("device_id", entities.DEVICE, (entities.DEVICE_EVENT,)),
 )
 
+_SLOTS = {f"as_{kind}": kind for kind in ("string", "bigint", "double", "date")}
 
-def profile_columns(entity: Entity, raw: DataFrame) -> DataFrame:
-    """Rows, nulls, blanks and exact distinct values for each column of a raw table, in one scan."""
 
-    def profile(name: str, kind: str) -> Column:
-        is_blank = F.trim(name) == "" if kind == "string" else F.lit(False)
-        return F.struct(
-            F.lit(entity.raw_table).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("nulls"),
-            F.count_if(is_blank).alias("blanks"),
-            F.count_distinct(name).alias("distinct_values"),
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls, blanks and exact distinct values for each column of the named tables.
+
+    Each table is scanned once and unpivoted. Equal values are counted before the shuffle, and the
+    rest spread over all tasks, so neither a hot value nor a unique column is a bottleneck.
+    """
+    names, cells = [], []
+    for table, rows in tables.items():
+        cells.append(_cells(rows, first_number=len(names)))
+        names += [(table, column) for column in rows.columns]
+    # A weightless cell for every column keeps the columns of empty tables in the result.
+    cells.append(cells[0].sparkSession.range(len(names)).selectExpr("int(id) AS number", "0 AS rows"))
+
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in _SLOTS))
+    table_names, column_names = (F.lit(list(part)) for part in zip(*names))
+    return (
+        union_all(cells)
+        .groupBy("number", *_SLOTS)
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy("number")
+        .agg(
+            F.get(table_names, "number").alias("table_name"),
+            F.get(column_names, "number").alias("column_name"),
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(is_null, F.col("rows")).otherwise(0)).alias("nulls"),
+            F.sum(F.when(F.trim("as_string") == "", F.col("rows")).otherwise(0)).alias("blanks"),
+            F.count_if(~is_null).alias("distinct_values"),
         )
+        .drop("number")
+    )
+
 
-    profiles = F.array(*[profile(name, kind) for name, kind in entity.raw_columns.items()])
-    return raw.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+def _cells(rows: DataFrame, first_number: int) -> DataFrame:
+    """One row per value, with its column's number. Typed slots spare formatting it as text."""
+    cells = []
+    for number, (name, kind) in enumerate(rows.dtypes, first_number):
+        own_slot = f"as_{kind}" if f"as_{kind}" in _SLOTS else "as_string"
+        slots = [f"CAST({name if s == own_slot else 'NULL'} AS {t})" for s, t in _SLOTS.items()]
+        cells.append(", ".join([str(number), *slots]))
+    unpivoted = f"stack({len(cells)}, {', '.join(cells)}) AS (number, {', '.join(_SLOTS)})"
+    return rows.selectExpr(unpivoted, "1 AS rows")
 
 
 def backfill_losses(entity: Entity, raw: DataFrame) -> DataFrame:

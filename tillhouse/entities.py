@@ -72,18 +72,18 @@ class Entity:
 
     def is_complete(self) -> Column:
         """Whether a raw row has every required value."""
-        return all_of(self.has_value(name) for name in self.required)
+        amounts = [name for name in self.required if self.raw_columns[name] == "double"]
+        return all_of([all_present(self.required), *map(self.has_value, amounts)])
 
     def accepts_change(self) -> Column:
         """Whether a change row takes part in a sync."""
         return self.change_rule() if self.change_rule else self.is_complete()
 
-    def cleaned(self) -> list[Column]:
+    def cleaned(self) -> list[Column | str]:
         """The final columns, as expressions over a raw row."""
         repairs = self.repairs()
         return [
-            repairs[name].alias(name) if name in repairs else F.col(name)
-            for name in self.final_columns
+            repairs[name].alias(name) if name in repairs else name for name in self.final_columns
         ]
 
     def final_rows(self, raw: DataFrame) -> DataFrame:

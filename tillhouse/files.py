@@ -1,43 +1,34 @@
-"""Folder listing on whichever file system Spark is configured for."""
+"""Folders on whichever file system Spark is configured for."""
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class Folder:
+    """Lists a folder, and removes those of its subfolders that this run has created."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(path)
+        self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        # Absolute and with its scheme, which is how Spark reports the paths of files.
+        self.path = self._system.makeQualified(location).toString().rstrip("/")
+        self._created: set[str] = set()
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern."""
+        found = self._system.globStatus(self._child(pattern)) or []
+        return [status.getPath().toString()[len(self.path) + 1 :] for status in found]
 
+    def has_file(self, name: str) -> bool:
+        return self._system.isFile(self._child(name))
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.isFile(location)
+    def note_created(self, name: str) -> None:
+        self._created.add(name)
 
+    def remove_if_created(self, name: str) -> None:
+        if name in self._created:
+            self._system.delete(self._child(name), True)
+            self._created.remove(name)
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as Spark reports it: absolute and with its scheme."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
-
-
-class OwnFolders:
-    """The folders that this run has created, which are the only ones it may remove."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._paths: set[str] = set()
-
-    def add(self, path: str) -> None:
-        self._paths.add(path)
-
-    def discard(self, path: str) -> None:
-        """Remove the folder if this run created it; leave it alone otherwise."""
-        if path in self._paths:
-            system, location = _locate(self._spark, path)
-            system.delete(location, True)
-            self._paths.remove(path)
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

@@ -21,7 +21,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike with ``dropna``, NaN is a value."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names) or "true")
 
 
 def fingerprint(columns: Columns) -> Column:

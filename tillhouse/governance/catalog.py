@@ -6,13 +6,15 @@ readers move on to new batches when the view is replaced.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.governance.masks import masked_columns
-from tillhouse.governance.views import View
+from tillhouse.governance.views import VIEWS, View
 from tillhouse.schema import ddl, sql_text
+from tillhouse.session import concurrently
 from tillhouse.warehouse.layout import SHARED, Warehouse
 from tillhouse.warehouse.table import Table
 
@@ -20,6 +22,17 @@ SCHEMAS = (*dict.fromkeys(entity.department for entity in ENTITIES), SHARED)
 CURRENT_ROLE = f"{SHARED}.current_role()"
 
 
+def publish_all(warehouse: Warehouse, roles: Mapping[str, str]) -> None:
+    """Publish every table and view of a built warehouse, in place of any published earlier.
+
+    ``roles`` gives the role of each user who may see more than masked values.
+    """
+    create_schemas(warehouse, roles)
+    steps = (publish_working_tables, publish_final)
+    concurrently(warehouse.spark, [partial(step, warehouse, e) for e in ENTITIES for step in steps])
+    concurrently(warehouse.spark, [partial(publish_view, warehouse.spark, view) for view in VIEWS])
+
+
 def create_schemas(warehouse: Warehouse, roles: Mapping[str, str]) -> None:
     for schema in SCHEMAS:
         location = sql_text(f"{warehouse.root}/{schema}")
@@ -65,7 +78,7 @@ def _publish(table: Table, name: str, select_list: Sequence[str] = ("*",)) -> No
     _point_at(table, stored)
     partitions = " ".join(f"PARTITION (batch = '{batch.name}')" for batch in batches)
     spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {partitions}")
-    current = table.select_sql(stored, batches)
+    current = table.select_sql(batches, stored, patches=stored)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(select_list)} FROM ({current})")
 
 

@@ -1,10 +1,12 @@
 """Exports for consumers outside the company. Their files never hold a clear masked value."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tillhouse.governance.views import SALES_WITH_STORE, STORE_PERFORMANCE, FinalRows, View
+from tillhouse.warehouse.derived import recompute
 from tillhouse.warehouse.layout import Warehouse
 from tillhouse.warehouse.table import Table
 
@@ -32,11 +34,11 @@ class Export:
         self.view = share.view
         self.table = Table(spark, f"{folder}/{share.consumer}/{self.view.name}", self.view.columns)
 
-    def write(self, final_rows: FinalRows, label: str = "") -> None:
+    def write(self, final_rows: FinalRows) -> None:
         """Replace the export. Consumers hold no role, so every mask applies."""
-        self.table.replace(self.view.rows(final_rows, role=None), label)
+        self.table.replace(self.view.rows(final_rows, role=None))
 
     def refresh(self, warehouse: Warehouse) -> None:
         """Replace the export if a table behind its view has changed since it was written."""
-        label = warehouse.state_label(self.view.sources)
-        self.write(lambda entity: warehouse.final(entity).read(), label)
+        finals = [warehouse.final(entity) for entity in self.view.sources]
+        recompute(self.table, finals, partial(self.view.over, partial(warehouse.read, role=None)))

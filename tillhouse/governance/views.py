@@ -25,10 +25,14 @@ class View:
     query: str
     delivery_order: str = ""
 
+    def over(self, visible_rows: FinalRows) -> DataFrame:
+        """The view over final tables that are masked already, in no particular order."""
+        tables = {entity.name: visible_rows(entity) for entity in self.sources}
+        return tables[self.sources[0].name].sparkSession.sql(self.query, **tables)
+
     def rows(self, final_rows: FinalRows, role: str | None) -> DataFrame:
         """The view as a role sees it, in no particular order."""
-        masked = {e.name: mask_for_role(e, final_rows(e), role) for e in self.sources}
-        return next(iter(masked.values())).sparkSession.sql(self.query, **masked)
+        return self.over(lambda entity: mask_for_role(entity, final_rows(entity), role))
 
 
 _SALES_WITH_STORE_COLUMNS = {**SALE.final_columns, **STORE.final_columns}

@@ -44,26 +44,31 @@ def change_entries(entity: Entity, changes: DataFrame) -> DataFrame:
     return entries(entity, changes.where(entity.accepts_change()).withColumn("copies", F.lit(1)))
 
 
-def balances(staged: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """One row per distinct raw row, marked ``removed`` unless it is live."""
-    grouped = staged.groupBy("record_hash", *columns)
-    return grouped.agg((F.sum("copies") <= 0).alias("removed")).drop("record_hash")
-
-
-def turnover(staged: DataFrame, fresh: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The rows that the fresh entries brought to life (``weight`` 1) or ended (``weight`` -1).
-
-    ``staged`` holds all entries, the fresh ones included.
-    """
-    identity = ["record_hash", *columns]
-    touched = with_keys(staged, fresh, ["record_hash"])
-    now = touched.select(*identity, F.col("copies").alias("after"), F.col("copies").alias("before"))
-    undone = fresh.select(*identity, F.lit(0).alias("after"), (-F.col("copies")).alias("before"))
-    weight = (F.sum("after") > 0).cast("int") - (F.sum("before") > 0).cast("int")
+def live_rows(staged: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """One row for each distinct raw row that has copies left."""
+    counted = staged.groupBy("record_hash", *columns).agg(F.sum("copies").alias("copies"))
+    return counted.where("copies > 0")
+
+
+def key_patch(entity: Entity, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The patch that takes a final table from the earlier entries to those and the fresh ones."""
+    was_live, is_live = F.col("was_live"), F.col("is_live")
+    effect = F.when(was_live & is_live, "replace").when(was_live, "remove").otherwise("add")
+    states = _states(with_keys(earlier, fresh, entity.key), fresh, entity.final_columns)
+    return states.where(was_live | is_live).withColumn("effect", effect)
+
+
+def turnover(earlier: DataFrame, fresh: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows that the fresh entries bring to life (``weight`` 1) or end (``weight`` -1)."""
+    states = _states(with_keys(earlier, fresh, ["record_hash"]), fresh, columns)
+    return states.where("was_live <> is_live").withColumn("weight", F.expr("if(is_live, 1, -1)"))
+
+
+def _states(earlier: DataFrame, fresh: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Whether each distinct raw row was live before the fresh entries, and is after them."""
     return (
-        now.unionByName(undone)
-        .groupBy(*identity)
-        .agg(weight.alias("weight"))
-        .where(F.col("weight") != 0)
-        .drop("record_hash")
+        earlier.withColumn("before", F.col("copies"))
+        .unionByName(fresh.withColumn("before", F.lit(0)))
+        .groupBy("record_hash", *columns)
+        .agg((F.sum("before") > 0).alias("was_live"), (F.sum("copies") > 0).alias("is_live"))
     )

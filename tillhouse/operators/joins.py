@@ -12,7 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rows import all_of, all_present
+from tillhouse.functions.rows import all_present
+
+# The most 64-bit words in a key filter, whatever the number of keys. With 10 million keys, under
+# 1% of the other rows get through; with 50 million, about 10%.
+FILTER_WORDS = 2**22
 
 
 def look_up(rows: DataFrame, details: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -21,8 +25,15 @@ def look_up(rows: DataFrame, details: DataFrame, key: Sequence[str]) -> DataFram
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``. A key with a null in it matches nothing."""
-    return _join(rows, wanted.select(*key).distinct(), key, "left_semi")
+    """The rows whose key occurs in ``wanted``. A key with a null in it matches nothing.
+
+    This is how a sync finds the few rows that a batch touches in a large table. If the keys are too
+    many to broadcast, a filter of fixed size keeps most other rows out of the shuffle.
+    """
+    keys = wanted.select(*key)
+    if not _is_broadcastable(keys):
+        rows = _likely_matches(rows, keys)
+    return _join(rows, keys.distinct(), key, "left_semi")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -33,5 +44,23 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> Da
 def _join(rows: DataFrame, side: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     renamed = {name: f"side_{name}" for name in key}
     side = side.where(all_present(key)).withColumnsRenamed(renamed)
-    same_key = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
+    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return rows.join(side, same_key, how).drop(*renamed.values())
+
+
+def _is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the size is within the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows with one of the keys and few others, by a Bloom filter with three bits per key."""
+    if rows.select(keys.columns).dtypes != keys.dtypes:
+        raise ValueError("Key columns must have the same types on both sides to hash alike")
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"(1L << int({digest} >>> {shift} & 63))" for shift in (46, 52, 58)))
+    words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")

@@ -48,46 +48,49 @@ def clean_changes(entity: Entity, changes: DataFrame) -> DataFrame:
     return changes.where(entity.accepts_change()).select(*entity.cleaned(), *CHANGE_DETAILS)
 
 
-def settle_keys(entity: Entity, seed: DataFrame, changes: DataFrame) -> DataFrame:
-    """The outcome of merging cleaned changes into the seed rows, for each key that they alter.
+def merge_patch(entity: Entity, seed: DataFrame, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The patch that merges fresh changes into a table made of seed rows and earlier changes.
 
     Change sets apply in ascending order. Within a set, a DELETE or an update's INSERT clears its
     key; then a key without rows takes the set's preferred INSERT. So a key ends up with the first
-    insert at or after its last clearing, which one pass finds for any number of sets.
-
-    Returns one row per altered key: its new row, or the key alone marked ``removed``.
+    insert at or after its last clearing, which one pass finds for any number of sets. A null key
+    matches nothing: each such INSERT is added and each such DELETE ignored.
     """
     key = entity.key
     values = [name for name in entity.final_columns if name not in key]
-    keyed = changes.where(all_present(key))
-    seeded = with_keys(seed.select(*key), keyed, key).withColumns(
-        {"batch_no": F.lit(_SEED_SET), "change_action": F.lit("INSERT"), "is_update": F.lit(False)}
+    seeded = seed.selectExpr(
+        *key, f"{_SEED_SET} AS batch_no", "'INSERT' AS change_action", "false AS is_update"
     )
+    past = with_keys(union_all([earlier, seeded]), fresh, key).withColumn("known", F.lit(True))
+    best_insert = F.min_by(F.struct(*values), F.when(is_insert(), entity.merge_preference()))
     per_set = (
-        union_all([keyed, seeded])
+        union_all([past, fresh.where(all_present(key)).withColumn("known", F.lit(False))])
         .groupBy(*key, "batch_no")
         .agg(
             F.bool_or(is_delete() | (is_insert() & F.col("is_update"))).alias("clears"),
-            F.min_by(F.struct(*values), F.when(is_insert(), entity.merge_preference())).alias("best"),
+            F.bool_or("known").alias("known"),
+            best_insert.alias("best"),
         )
     )
-    set_no = F.col("batch_no")
+
+    # From here on a key has one row per change set, however many changes it had.
+    set_no, winning_set, known = F.col("batch_no"), F.col("winning_set"), F.col("known")
     last_clearing = F.max(F.when(F.col("clears"), set_no).otherwise(_SEED_SET))
     lasting = F.when(F.col("best").isNotNull() & (set_no >= F.col("last_clearing")), set_no)
-    return (
+    effect = F.when(winning_set.isNull(), "remove").when(known, "replace").otherwise("add")
+    settled = (
         per_set.withColumn("last_clearing", last_clearing.over(Window.partitionBy(*key)))
         .groupBy(*key)
-        .agg(F.min(lasting).alias("winning_set"), F.min_by("best", lasting).alias("row"))
-        .where(~F.col("winning_set").eqNullSafe(_SEED_SET))
-        .select(*key, "row.*", F.col("winning_set").isNull().alias("removed"))
-    )
-
-
-def keyless_inserts(entity: Entity, changes: DataFrame) -> DataFrame:
-    """Inserts with a null key. They match nothing, so a merge adds every one of them."""
-    return changes.where(is_insert() & ~all_present(entity.key)).select(
-        *entity.final_columns, F.lit(False).alias("removed")
+        .agg(
+            F.min(lasting).alias("winning_set"),
+            F.min_by("best", lasting).alias("row"),
+            F.bool_or(known).alias("known"),
+        )
+        .where(~winning_set.eqNullSafe(_SEED_SET))
+        .select(*key, "row.*", effect.alias("effect"))
     )
+    keyless = fresh.where(is_insert() & ~all_present(key))
+    return settled.unionByName(keyless.selectExpr(*entity.final_columns, "'add' AS effect"))
 
 
 def stage_net_changes(entity: Entity, changes: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -4,3 +4,23 @@ A query that writes tables does so in a new warehouse under ``spark.checkpoint.d
 them as read back. To keep a warehouse between runs, use the command line or call the jobs in
 :mod:`tillhouse.warehouse` and :mod:`tillhouse.streaming` with a folder of your own.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def ready_queries() -> dict[str, Query]:
+    """The public functions of this package's modules, by name."""
+    names = [f"{__name__}.{found.name}" for found in pkgutil.iter_modules(__path__) if not found.ispkg]
+    return {
+        name: query
+        for module in map(import_module, names)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

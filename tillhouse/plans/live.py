@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import DEVICE_EVENT
 from tillhouse.governance.shares import SUBSIDIARY_B, Export
 from tillhouse.session import work_folder
 from tillhouse.sources.inputs import Inputs
@@ -49,12 +48,12 @@ def stream_performance_share(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_device_events(spark: SparkSession, folder: str) -> DataFrame:
     """Device events per hour and type, late ones included."""
     warehouse = Warehouse.scratch(spark)
-    devices.hourly_counts_job(warehouse, Inputs(spark, folder).raw_stream(DEVICE_EVENT)).run_once()
+    devices.hourly_counts_job(warehouse, Inputs(spark, folder)).run_once()
     return devices.hourly_counts_table(warehouse).read()
 
 
 def stream_device_last_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's latest event and error figures."""
     warehouse = Warehouse.scratch(spark)
-    devices.last_states_job(warehouse, Inputs(spark, folder).raw_stream(DEVICE_EVENT)).run_once()
+    devices.last_states_job(warehouse, Inputs(spark, folder)).run_once()
     return devices.last_states_table(warehouse).read()

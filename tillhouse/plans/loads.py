@@ -7,7 +7,7 @@ from tillhouse.entities import Entity
 from tillhouse.sources import inspection
 from tillhouse.sources.external import ExternalTable
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.stages import validate_files
+from tillhouse.sources.stages import bad_values, validate_files
 from tillhouse.streaming.arrivals import ingest_job
 from tillhouse.warehouse.finals import backfill
 from tillhouse.warehouse.layout import Warehouse
@@ -34,6 +34,16 @@ def validate_stage_files(spark: SparkSession, folder: str) -> DataFrame:
     return validate_files(Inputs(spark, folder).files())
 
 
+def list_bad_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The file, record and column of every landed value that doesn't convert."""
+    return bad_values(Inputs(spark, folder).files())
+
+
+def find_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed files that repeat an earlier one under a new path, and so would load again."""
+    return inspection.resent_files(Inputs(spark, folder).files())
+
+
 def load_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The raw sales in the landed CSV files. One value that doesn't convert fails its file."""
     return _appended(spark, folder, entities.SALE)

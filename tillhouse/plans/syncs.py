@@ -6,7 +6,7 @@ from tillhouse import entities
 from tillhouse.entities import CHANGING_ENTITIES, Entity
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.progress import sync_lag, sync_summary
-from tillhouse.streaming.sync import sync
+from tillhouse.streaming.sync import SYNCED_ENTITIES, sync
 from tillhouse.warehouse.layout import Warehouse
 
 
@@ -65,9 +65,8 @@ def sync_all_departments(spark: SparkSession, folder: str) -> DataFrame:
 def report_sync_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Run all nine syncs over their feeds alone, and report backlog, run time and punctuality."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    followed = (*CHANGING_ENTITIES, entities.DEVICE_EVENT)
-    sync(warehouse, inputs, followed, once=True, seed=False)
-    return sync_lag(warehouse, inputs, followed)
+    sync(warehouse, inputs, SYNCED_ENTITIES, once=True, seed=False)
+    return sync_lag(warehouse, inputs, SYNCED_ENTITIES)
 
 
 def _synced(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:

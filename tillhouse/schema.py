@@ -15,7 +15,7 @@ def ddl(columns: Columns) -> str:
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty DataFrame with the given columns."""
     nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
-    return spark.range(0).selectExpr(*nulls)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 def sql_text(value: str) -> str:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
+    # Room for the keys of a few million changed rows, so that they meet a table without a shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Split a hot join partition even when that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression triples the time to build a plan.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.entities import Entity
 from tillhouse.functions.convert import conform
-from tillhouse.sources.stages import loadable_rows, parse_files
+from tillhouse.sources.stages import WHOLE_FILES
 
 
 class ExternalTable:
@@ -18,7 +18,7 @@ class ExternalTable:
     @classmethod
     def over_stage(cls, entity: Entity, files: DataFrame) -> "ExternalTable":
         """The rows that a load would take from the entity's landed files."""
-        return cls(entity, loadable_rows(parse_files(entity, files)))
+        return cls(entity, WHOLE_FILES.rows(WHOLE_FILES.parse(entity, files)))
 
     def refreshed(self) -> DataFrame:
         """The table's rows, including those of files that landed since it was defined."""

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.schema import Columns
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _QUOTED_LINE = rf'((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
@@ -37,19 +39,30 @@ class CsvFormat:
     def records(self, body: Column) -> Column:
         """An array of records, each an array of fields. Header and empty lines are left out."""
         lines = F.filter(self._lines(body), lambda line, place: (place > 0) & (line != ""))
-        return F.transform(lines, lambda line: self._fields(line))
-
-    def header(self, body: Column) -> Column:
-        """The names in the first line."""
-        return using(self._lines(body)[0], lambda line: self._fields(line))
+        return F.transform(lines, self._fields)
 
-    def text(self, record: Column, position: int, name: str, kind: str) -> Column:
-        """The text of one field, or null if it is missing or marked as null."""
-        return self.unless_null_marker(F.get(record, position))
+    def texts(self, record: Column, columns: Columns) -> list[Column]:
+        """The text of each column, or null if its field is missing or marked as null."""
+        return [self.unless_null_marker(F.get(record, place)) for place in range(len(columns))]
 
     def unless_null_marker(self, field: Column) -> Column:
         return F.when(~field.isin(*self.null_markers), field)
 
+    def columns(self, body: Column) -> Column:
+        """Each name in the header with its non-null texts; null for a file without records."""
+
+        def of_file(file: Column) -> Column:
+            def column(name: Column) -> Column:
+                place = (F.array_position(file["header"], name) - 1).cast("int")
+                fields = using(place, lambda at: F.transform(file["records"], lambda r: F.get(r, at)))
+                return _column(name, F.filter(fields, lambda field: ~field.isin(*self.null_markers)))
+
+            named = F.transform(F.array_distinct(file["header"]), column)
+            return F.when(F.array_size(file["records"]) > 0, named)
+
+        header = using(self._lines(body)[0], self._fields)
+        return using(F.struct(header.alias("header"), self.records(body).alias("records")), of_file)
+
     def _lines(self, body: Column) -> Column:
         if self.quoted:
             return F.regexp_extract_all(body, F.lit(_QUOTED_LINE))
@@ -63,11 +76,6 @@ class CsvFormat:
         return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(plain)
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
-
-
 @dataclass(frozen=True)
 class JsonFormat:
     """One JSON object or an array of objects per file, whose fields bind by exact name."""
@@ -81,15 +89,33 @@ class JsonFormat:
         checked = using(objects, lambda found: F.when(~F.exists(found, F.isnull), found))
         return F.when(body == "", F.array()).otherwise(checked)
 
-    def text(self, record: Column, position: int, name: str, kind: str) -> Column:
-        """The text of one field, or null if it is missing or JSON null."""
-        value = record[name]
-        text = value.try_cast("string")
-        if kind != "bigint":
-            return text
-        # A JSON number may have an exponent, which a number sent as text may not.
-        is_float = F.schema_of_variant(value) == "DOUBLE"
-        return F.coalesce(F.when(is_float, value.try_cast("decimal(38,0)").cast("string")), text)
+    def texts(self, record: Column, columns: Columns) -> list[Column]:
+        """The text of each column, or null if its field is missing or JSON null."""
+        return [
+            _whole_number_text(record[name]) if kind == "bigint" else record[name].try_cast("string")
+            for name, kind in columns.items()
+        ]
+
+    def columns(self, body: Column) -> Column:
+        """Each top-level key with its non-null texts; null for an unreadable file."""
+
+        def of_file(records: Column) -> Column:
+            def column(name: Column) -> Column:
+                texts = F.transform(records, lambda record: _as_written(record[name]))
+                return _column(name, F.filter(texts, F.isnotnull))
+
+            return F.transform(F.array_distinct(F.flatten(F.transform(records, F.map_keys))), column)
+
+        return using(self.records(body), of_file)
+
+
+def _column(name: Column, texts: Column) -> Column:
+    return F.struct(name.alias("column_name"), texts.alias("texts"))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
 
 def _objects(enclosed: Column) -> Column:
@@ -99,3 +125,17 @@ def _objects(enclosed: Column) -> Column:
     several = document.try_cast("array<map<string,variant>>")
     single = F.array(document.try_cast("map<string,variant>"))
     return F.when(intact, F.coalesce(several, single))
+
+
+def _whole_number_text(value: Column) -> Column:
+    """A JSON number may have an exponent, which a number sent as text may not; write it out."""
+    is_float = F.schema_of_variant(value) == "DOUBLE"
+    written_out = F.when(is_float, value.try_cast("decimal(38,0)").cast("string"))
+    return F.coalesce(written_out, value.try_cast("string"))
+
+
+def _as_written(value: Column) -> Column:
+    """A variant's text in the notation of the file: it would print 1.0 as 1 and 1e3 as 1000.0."""
+    text, json_type = value.try_cast("string"), F.schema_of_variant(value)
+    lost_its_point = json_type.like("DECIMAL(%,0)") & text.try_cast("bigint").isNotNull()
+    return F.concat(text, F.when(json_type == "DOUBLE", "e0").when(lost_its_point, ".0").otherwise(""))

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse import files
 from tillhouse.entities import Entity
+from tillhouse.files import Folder
 from tillhouse.schema import Columns, ddl
 from tillhouse.sources.changes import FEED_COLUMNS, changes_of
 from tillhouse.sources.landing import FILE_COLUMNS, landed_files
@@ -64,11 +64,11 @@ class Inputs:
         return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{table}.parquet")
 
     def _stream(self, table: str, columns: Columns) -> DataFrame:
-        path = f"{self.folder}/{table}.parquet"
-        if files.is_file(self.spark, path):
+        name = f"{table}.parquet"
+        if Folder(self.spark, self.folder).has_file(name):
             # A file stream takes a folder or a pattern, but not the name of one file.
-            path = f"{self.folder}/{{{table}.parquet}}"
-        return self._stream_reader().schema(ddl(columns)).parquet(path)
+            name = "{" + name + "}"
+        return self._stream_reader().schema(ddl(columns)).parquet(f"{self.folder}/{name}")
 
     def _stream_reader(self) -> DataStreamReader:
         reader = self.spark.readStream

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.files import qualified
+from tillhouse.files import Folder
 
 FILE_COLUMNS = {
     "file_path": "string",
@@ -19,7 +19,7 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 def landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The UTF-8 files at any depth under ``<folder>/<stage name>/``, as a batch or a stream."""
     found = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    prefix = qualified(found.sparkSession, folder).rstrip("/") + "/"
+    prefix = Folder(found.sparkSession, folder).path + "/"
     relative = F.substr("path", F.lit(len(prefix) + 1))
     return found.select(
         relative.alias("file_path"),

@@ -1,7 +1,9 @@
 """Stages: where each entity's files land, and how they become typed rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ class Stage:
     """The files of one entity.
 
     Attributes:
-        file_names: The name in the file of each raw column that is spelt differently there.
+        file_names: The name in a JSON file of each raw column that is spelt differently there.
         skips_bad_records: Whether a record that doesn't convert is skipped alone. Otherwise it
             fails its whole file.
     """
@@ -41,19 +43,52 @@ class Stage:
     def owns_file(self) -> Column:
         return F.col("stage_name") == self.entity.name
 
-    def typed_records(self, body: Column) -> Column:
-        """An array of raw rows with null for each bad record; null if the file is unreadable."""
-        return F.transform(self.format.records(body), lambda record: self._typed(record))
+    @cached_property
+    def texts(self) -> Column:
+        """A file's ``body`` as an array with each record's raw columns as text."""
+        columns = self.entity.raw_columns
+        in_file = {self.file_names.get(name, name): kind for name, kind in columns.items()}
 
-    def _typed(self, record: Column) -> Column:
-        values, converted = [], []
-        for position, (name, kind) in enumerate(self.entity.raw_columns.items()):
-            text = self.format.text(record, position, self.file_names.get(name, name), kind)
-            value = convert(text, "string", kind)
-            values.append(value.alias(name))
-            if kind != "string":
-                converted.append(value.isNotNull() | text.isNull())
-        return F.when(all_of(converted), F.struct(*values))
+        def named(record: Column) -> Column:
+            fields = self.format.texts(record, in_file)
+            return F.struct([text.alias(name) for name, text in zip(columns, fields)])
+
+        return F.transform(self.format.records(F.col("body")), named)
+
+    @cached_property
+    def rows(self) -> Column:
+        """A file's ``body`` as raw rows, with null for each bad record; null if it is unreadable."""
+        return self.typed(self.texts)
+
+    def typed(self, texts: Column) -> Column:
+        """An array of text records as raw rows, with null where a value doesn't convert."""
+
+        def unless_bad(pair: Column) -> Column:
+            return F.when(all_of(self._converts(pair).values()), pair["row"])
+
+        return F.transform(F.transform(texts, self._with_row), unless_bad)
+
+    def bad_values(self) -> Column:
+        """The record number, column name and text of each value in ``body`` that doesn't convert."""
+
+        def of_record(pair: Column, place: Column) -> Column:
+            found = [
+                F.when(~converts, F.struct(place + 1, F.lit(name), pair["texts"][name]))
+                for name, converts in self._converts(pair).items()
+            ]
+            named = "struct<record_no: int, column_name: string, value: string>"
+            return F.filter(F.array(*[value.cast(named) for value in found]), F.isnotnull)
+
+        return F.flatten(F.transform(F.transform(self.texts, self._with_row), of_record))
+
+    def _with_row(self, texts: Column) -> Column:
+        columns = self.entity.raw_columns.items()
+        row = F.struct([convert(texts[name], "string", kind).alias(name) for name, kind in columns])
+        return F.struct(texts.alias("texts"), row.alias("row"))
+
+    def _converts(self, pair: Column) -> dict[str, Column]:
+        typed = [name for name, kind in self.entity.raw_columns.items() if kind != "string"]
+        return {name: pair["row"][name].isNotNull() | pair["texts"][name].isNull() for name in typed}
 
 
 # Each stage's format, with the field values that its sender uses for null.
@@ -73,30 +108,16 @@ STAGES = {
 }
 
 
-def parse_files(entity: Entity, files: DataFrame) -> DataFrame:
-    """One row per file of the entity's stage, with its typed records in ``parsed``."""
-    stage = STAGES[entity]
-    return spread(files.where(stage.owns_file())).select(
-        "file_path", "stage_name", stage.typed_records(F.col("body")).alias("parsed")
-    )
+class Parser(NamedTuple):
+    """The steps of a load: parse the input once, then report on its files and take its rows."""
 
-
-def loadable_rows(parsed_files: DataFrame) -> DataFrame:
-    """The raw rows that a load takes from parsed files."""
-    accepted = _skips_bad_records() | ~F.exists("parsed", F.isnull)
-    # The outer explode keeps Spark from adding a filter that would parse every file again.
-    rows = parsed_files.select(F.explode_outer(F.when(accepted, F.col("parsed"))).alias("row"))
-    return rows.where(F.col("row").isNotNull()).select("row.*")
+    parse: Callable[[Entity, DataFrame], DataFrame]
+    report: Callable[[DataFrame], DataFrame]
+    rows: Callable[[DataFrame], DataFrame]
 
 
-def file_report(parsed_files: DataFrame) -> DataFrame:
-    """For each parsed file, what a load takes from it: all, part or nothing, and why."""
-    counted = parsed_files.select(
-        "file_path",
-        "stage_name",
-        F.array_size("parsed").cast("bigint").alias("found"),
-        F.array_size(F.array_compact("parsed")).cast("bigint").alias("good"),
-    )
+def verdicts(counted: DataFrame) -> DataFrame:
+    """What a load takes from each file and why, given its ``found`` and ``good`` records."""
     found, good = F.col("found"), F.col("good")
     status = (
         F.when(found.isNull(), "unreadable")
@@ -117,18 +138,46 @@ def file_report(parsed_files: DataFrame) -> DataFrame:
 
 def validate_files(files: DataFrame) -> DataFrame:
     """The report of a load of every stage, in one pass over the files and without loading."""
-    known = files.where(F.col("stage_name").isin([entity.name for entity in STAGES]))
+
     # Rows of different stages have different types; the report only needs to know which are null.
-    verdicts = [
-        F.when(
-            stage.owns_file(),
-            F.transform(stage.typed_records(F.col("body")), lambda row: F.when(row.isNotNull(), 1)),
-        )
-        for stage in STAGES.values()
-    ]
-    return file_report(spread(known).withColumn("parsed", F.coalesce(*verdicts)))
+    def marks(stage: Stage) -> Column:
+        return F.transform(stage.rows, lambda row: F.when(row.isNotNull(), True))
+
+    return _file_report(_known(files).withColumn("parsed", _by_stage(marks)))
+
+
+def bad_values(files: DataFrame) -> DataFrame:
+    """Every value that doesn't convert, with its place in its file, for the sender to correct."""
+    return _known(files).select("file_path", "stage_name", F.inline(_by_stage(Stage.bad_values)))
+
+
+def _known(files: DataFrame) -> DataFrame:
+    return spread(files.where(F.col("stage_name").isin([entity.name for entity in STAGES])))
+
+
+def _by_stage(expression: Callable[[Stage], Column]) -> Column:
+    return F.coalesce(*[F.when(stage.owns_file(), expression(stage)) for stage in STAGES.values()])
 
 
 def _skips_bad_records() -> Column:
     tolerant = [stage.entity.name for stage in STAGES.values() if stage.skips_bad_records]
     return F.col("stage_name").isin(tolerant)
+
+
+def _parse_files(entity: Entity, files: DataFrame) -> DataFrame:
+    stage = STAGES[entity]
+    own_files = spread(files.where(stage.owns_file()))
+    return own_files.select("file_path", "stage_name", stage.rows.alias("parsed"))
+
+
+def _file_report(parsed: DataFrame) -> DataFrame:
+    counts = {"found": F.array_size("parsed"), "good": F.array_size(F.array_compact("parsed"))}
+    return verdicts(parsed.withColumns({name: n.cast("bigint") for name, n in counts.items()}))
+
+
+def _loadable_rows(parsed: DataFrame) -> DataFrame:
+    accepted = _skips_bad_records() | ~F.exists("parsed", F.isnull)
+    return parsed.select(F.inline(F.when(accepted, F.array_compact("parsed"))))
+
+
+WHOLE_FILES = Parser(_parse_files, _file_report, _loadable_rows)

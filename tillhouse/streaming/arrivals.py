@@ -11,6 +11,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.changes import as_inserts
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.jobs import StreamJob
+from tillhouse.warehouse.derived import follow, recompute
 from tillhouse.warehouse.finals import CountedFinal, backfill, open_final
 from tillhouse.warehouse.layout import SHARED, Warehouse
 from tillhouse.warehouse.loads import load_new_files
@@ -44,8 +45,9 @@ def sales_arrivals_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
         concurrently(spark, [partial(carry, entity, files, label) for entity in entities])
 
     def refresh_tile() -> None:
-        tile = dashboard.product_units(warehouse.read(SALE), warehouse.read(STORE))
-        product_tile_table(warehouse).replace(tile, warehouse.state_label(entities))
+        finals = [warehouse.final(entity) for entity in entities]
+        tile = partial(dashboard.TILES["product-units"], warehouse.read)
+        recompute(product_tile_table(warehouse), finals, tile)
 
     files = inputs.file_stream()
     return StreamJob(warehouse, "sales_arrivals", files, write, POLL_MINUTES, [refresh_tile])
@@ -65,12 +67,12 @@ def device_arrivals_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
         loaded = load_new_files(warehouse, DEVICE_EVENT, files, label)
         processed.append(DEVICE_EVENT.final_rows(loaded), label)
 
-    def with_fresh(events: DataFrame) -> DataFrame:
-        both = tile.read().unionByName(dashboard.device_status(events))
+    def with_fresh(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+        both = tile.read().unionByName(dashboard.device_status(fresh))
         return both.agg(*[F.sum(name).alias(name) for name in tile.columns])
 
     def refresh_tile() -> None:
-        tile.follow(processed, lambda: dashboard.device_status(processed.read()), with_fresh)
+        follow(tile, processed, lambda: dashboard.device_status(processed.read()), with_fresh)
 
     files = inputs.file_stream()
     return StreamJob(warehouse, "device_arrivals", files, write, POLL_MINUTES, [refresh_tile])

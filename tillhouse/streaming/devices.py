@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.devices import is_error, timed_events
 from tillhouse.entities import DEVICE_EVENT
 from tillhouse.functions.ordering import highest, latest, lowest, preference
+from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.jobs import StreamJob
 from tillhouse.warehouse.layout import Warehouse
 from tillhouse.warehouse.table import Table
@@ -67,15 +68,15 @@ def last_states_table(warehouse: Warehouse) -> Table:
     return warehouse.table(DEVICE_EVENT.department, "device_states", _STATE_COLUMNS, ["device_id"])
 
 
-def hourly_counts_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
+def hourly_counts_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
     """The counts grow with the calendar and not with the fleet, so each run writes them whole."""
-    table = hourly_counts_table(warehouse)
-    return _stateful_job(warehouse, "hourly_events", hourly_counts(events), table, "complete")
+    counts, table = hourly_counts(inputs.raw_stream(DEVICE_EVENT)), hourly_counts_table(warehouse)
+    return _stateful_job(warehouse, "hourly_events", counts, table, "complete")
 
 
-def last_states_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
+def last_states_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
     """Each run writes only the devices that reported."""
-    states = last_states(events).withColumn("removed", F.lit(False))
+    states = last_states(inputs.raw_stream(DEVICE_EVENT)).withColumn("effect", F.lit("replace"))
     return _stateful_job(warehouse, "device_states", states, last_states_table(warehouse), "update")
 
 

@@ -1,6 +1,5 @@
 """Aggregates and exports that stay current while rows are inserted, corrected and deleted."""
 
-import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.analytics.dashboard import ATTENDANCE_STATUSES, indicators
 from tillhouse.entities import ATTENDANCE, SALE, Entity
 from tillhouse.governance.shares import Export
+from tillhouse.operators.bags import union_all
 from tillhouse.operators.counting import turnover
 from tillhouse.operators.joins import with_keys
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.jobs import Refresh, StreamJob
 from tillhouse.streaming.sync import change_job, sync
+from tillhouse.warehouse.derived import follow, recompute
 from tillhouse.warehouse.finals import CountedFinal
 from tillhouse.warehouse.layout import SHARED, Warehouse
 from tillhouse.warehouse.table import Table
@@ -53,13 +54,17 @@ class Summary:
         def rebuild() -> DataFrame:
             return self._added_up(self._parts(source.live_rows().withColumn("weight", F.lit(1))))
 
-        def advance(fresh: DataFrame) -> DataFrame:
-            moved = turnover(source.log.read(), fresh, self.key + self.reads)
-            before = with_keys(table.read(), fresh, self.key)
-            after = self._added_up(before.unionByName(self._parts(moved)))
-            return after.withColumn("removed", F.col(self.count) == 0)
+        def advance(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+            moved = self._parts(turnover(earlier, fresh, self.key + self.reads))
+            before = with_keys(table.read(), fresh, self.key).withColumn("existed", F.lit(True))
+            effect = (
+                F.when(F.sum(self.count) == 0, "remove")
+                .when(F.bool_or("existed"), "replace")
+                .otherwise("add")
+            )
+            return self._added_up(union_all([before, moved]), effect.alias("effect"))
 
-        table.follow(source.log, rebuild, advance)
+        follow(table, source.log, rebuild, advance)
 
     def job(self, warehouse: Warehouse, inputs: Inputs, then: Sequence[Refresh] = ()) -> StreamJob:
         """Seed the summary if need be, and return the job that keeps it current.
@@ -79,9 +84,9 @@ class Summary:
         parts = [(weight * value).alias(name) for name, value in self.sums().items()]
         return weighted.select(*self.key, weight.alias(self.count), *parts)
 
-    def _added_up(self, parts: DataFrame) -> DataFrame:
-        measures = [name for name in parts.columns if name not in self.key]
-        return parts.groupBy(*self.key).agg(*[F.sum(name).alias(name) for name in measures])
+    def _added_up(self, parts: DataFrame, *more: Column) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in (self.count, *self.sums())]
+        return parts.groupBy(*self.key).agg(*sums, *more)
 
 
 DAILY_ATTENDANCE = Summary(
@@ -119,9 +124,12 @@ def store_totals_table(warehouse: Warehouse) -> Table:
 def refresh_store_totals(warehouse: Warehouse) -> None:
     """Roll the daily figures up to one row per store, if they have changed."""
     daily = DAILY_STORE_SALES.table(warehouse)
-    sums = [F.sum(name).alias(name) for name in ("sales_count", "units_sold", "total_sale")]
-    totals = daily.read().groupBy("store_id").agg(*sums, F.max("sale_date").alias("last_sale_date"))
-    store_totals_table(warehouse).replace(totals, f"daily{daily.position()}")
+
+    def totals() -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("sales_count", "units_sold", "total_sale")]
+        return daily.read().groupBy("store_id").agg(*sums, F.max("sale_date").alias("last_sale_date"))
+
+    recompute(store_totals_table(warehouse), [daily], totals)
 
 
 def store_totals_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
@@ -136,13 +144,4 @@ def keep_export_current(
         sync(warehouse, inputs, export.view.sources, once=True)
         export.refresh(warehouse)
         return []
-
-    one_writer = threading.Lock()
-
-    def refresh(changed: Entity) -> None:
-        with one_writer:
-            # The syncs start independently; an export before all are seeded would be incomplete.
-            if all(warehouse.final(entity).position() for entity in export.view.sources):
-                export.refresh(warehouse)
-
-    return sync(warehouse, inputs, export.view.sources, after_run=refresh)
+    return sync(warehouse, inputs, export.view.sources, after_run=lambda _: export.refresh(warehouse))

@@ -16,6 +16,8 @@ from tillhouse.warehouse.finals import open_final
 from tillhouse.warehouse.layout import Warehouse
 from tillhouse.warehouse.table import Table
 
+SYNCED_ENTITIES = (*CHANGING_ENTITIES, DEVICE_EVENT)
+
 RUN_COLUMNS = {
     "finished_at": "timestamp",
     "run_seconds": "double",

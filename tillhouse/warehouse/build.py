@@ -18,21 +18,18 @@ from tillhouse.warehouse.finals import backfill
 from tillhouse.warehouse.layout import SHARED, Warehouse
 from tillhouse.warehouse.loads import reload_all_files
 
-PUBLISHED_VIEWS = (SALES_WITH_STORE, STORE_PERFORMANCE)
-
 
 def build(warehouse: Warehouse, inputs: Inputs, roles: Mapping[str, str]) -> DataFrame:
-    """Create or replace every table and view, and return the size of each published object.
+    """Create or replace every table and view, and return the sizes of those that consumers read.
 
-    ``roles`` gives the role of each user who may see more than masked values.
+    The catalog moves to the new tables only when all of them are written. ``roles`` gives the role
+    of each user who may see more than masked values.
     """
-    catalog.create_schemas(warehouse, roles)
     concurrently(warehouse.spark, [partial(_build_tables, warehouse, inputs, e) for e in ENTITIES])
-    for view in PUBLISHED_VIEWS:
-        catalog.publish_view(warehouse.spark, view)
+    catalog.publish_all(warehouse, roles)
 
     published = [(entity.department, entity.final_table) for entity in ENTITIES]
-    published += [(SHARED, view.name) for view in PUBLISHED_VIEWS]
+    published += [(SHARED, view.name) for view in (SALES_WITH_STORE, STORE_PERFORMANCE)]
     return union_all(_size_of(warehouse.spark, schema, name) for schema, name in published)
 
 
@@ -46,8 +43,6 @@ def _build_tables(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> None:
         # changes cover the cents that the stored table rounds away.
         warehouse.raw(entity).replace(ExternalTable(entity, raw_rows).rows)
     backfill(warehouse, entity, raw_rows)
-    catalog.publish_working_tables(warehouse, entity)
-    catalog.publish_final(warehouse, entity)
 
 
 def _size_of(spark: SparkSession, schema: str, name: str) -> DataFrame:

@@ -4,11 +4,14 @@ Changes are first appended to a log, and the final table then follows the log by
 that were touched. Each step can be repeated safely, so a job may stop between any two of them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillhouse.entities import Entity
 from tillhouse.operators import counting, merging
-from tillhouse.operators.joins import with_keys, without_keys
+from tillhouse.operators.joins import without_keys
+from tillhouse.warehouse.derived import follow
 from tillhouse.warehouse.layout import Warehouse
 from tillhouse.warehouse.table import Table
 
@@ -34,18 +37,14 @@ class CountedFinal:
         self.log.append(counting.change_entries(self.entity, changes), label)
 
     def refresh(self) -> None:
-        self.table.follow(self.log, self.live_rows, self._patch)
+        follow(self.table, self.log, self.live_rows, partial(counting.key_patch, self.entity))
 
     def live_rows(self) -> DataFrame:
         staged = self.log.read()
         if self.log.position() == self.log.seed_position():
             # A seed has exactly one entry per live row, so nothing needs adding up.
             return staged
-        return counting.balances(staged, self.entity.final_columns).where("NOT removed")
-
-    def _patch(self, fresh: DataFrame) -> DataFrame:
-        touched = with_keys(self.log.read(), fresh, self.entity.key)
-        return counting.balances(touched, self.entity.final_columns)
+        return counting.live_rows(staged, self.entity.final_columns)
 
 
 class MergedFinal:
@@ -80,22 +79,16 @@ class MergedFinal:
         self.log.append(merging.clean_changes(self.entity, changes), label)
 
     def refresh(self) -> None:
-        self.table.follow(self.log, self.live_rows, self._patch)
+        follow(self.table, self.log, self.live_rows, self._patch)
 
     def live_rows(self) -> DataFrame:
         changes = self.log.read()
-        outcome = self._outcome(changes, changes)
-        untouched = without_keys(self.seed_rows(), outcome, self.entity.key)
-        return untouched.unionByName(outcome.where("NOT removed").drop("removed"))
-
-    def _patch(self, fresh: DataFrame) -> DataFrame:
-        if len(self.log.current_batches()) == 1:
-            return self._outcome(fresh, fresh)
-        return self._outcome(with_keys(self.log.read(), fresh, self.entity.key), fresh)
-
-    def _outcome(self, history: DataFrame, fresh: DataFrame) -> DataFrame:
-        settled = merging.settle_keys(self.entity, self.seed_rows(), history)
-        return settled.unionByName(merging.keyless_inserts(self.entity, fresh))
+        patch = self._patch(changes.limit(0), changes)
+        untouched = without_keys(self.seed_rows(), patch, self.entity.key)
+        return untouched.unionByName(patch.where("effect <> 'remove'").drop("effect"))
+
+    def _patch(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+        return merging.merge_patch(self.entity, self.seed_rows(), earlier, fresh)
 
 
 def open_final(warehouse: Warehouse, entity: Entity) -> CountedFinal | MergedFinal:

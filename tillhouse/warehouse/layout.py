@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import files
 from tillhouse.entities import Entity
+from tillhouse.files import Folder
 from tillhouse.governance.masks import mask_for_role
 from tillhouse.operators.counting import entry_columns
 from tillhouse.schema import Columns
@@ -21,7 +21,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, rewrite_after: int = BATCHES_BEFORE_REWRITE):
         self.spark = spark
-        self.root = files.qualified(spark, root)
+        self.root = Folder(spark, root).path
         self._rewrite_after = rewrite_after
         self._tables: dict[str, Table] = {}
 
@@ -32,8 +32,9 @@ class Warehouse:
 
     def table(self, schema: str, name: str, columns: Columns, key: Sequence[str] = ()) -> Table:
         path = f"{self.root}/{schema}/{name}"
-        opened = Table(self.spark, path, columns, key, self._rewrite_after)
-        return self._tables.setdefault(path, opened)
+        if path not in self._tables:
+            self._tables.setdefault(path, Table(self.spark, path, columns, key, self._rewrite_after))
+        return self._tables[path]
 
     def raw(self, entity: Entity) -> Table:
         return self.table(entity.department, entity.raw_table, entity.stored_raw_columns)
@@ -53,9 +54,5 @@ class Warehouse:
         """The final table as a reader in this role sees it."""
         return mask_for_role(entity, self.final(entity).read(), role)
 
-    def state_label(self, entities: Sequence[Entity]) -> str:
-        """A label that changes whenever one of these final tables is written."""
-        return ".".join(f"{entity.name}{self.final(entity).position()}" for entity in entities)
-
     def checkpoint(self, job_name: str) -> str:
         return f"{self.root}/checkpoints/{job_name}"

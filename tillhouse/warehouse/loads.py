@@ -1,41 +1,52 @@
 """Loading landed files into raw tables, each file once."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
+from tillhouse.operators.joins import with_keys, without_keys
 from tillhouse.session import cached
 from tillhouse.sources.external import ExternalTable
-from tillhouse.sources.stages import file_report, loadable_rows, parse_files
+from tillhouse.sources.stages import WHOLE_FILES, Parser
 from tillhouse.warehouse.layout import Warehouse
+from tillhouse.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
+_NEEDS_ATTENTION = "status NOT IN ('ok', 'empty')"
+
 
 def load_new_files(
-    warehouse: Warehouse, entity: Entity, files: DataFrame, label: str = ""
+    warehouse: Warehouse,
+    entity: Entity,
+    files: DataFrame,
+    label: str = "",
+    parser: Parser = WHOLE_FILES,
 ) -> DataFrame:
     """Append the rows of the entity's files that no earlier load has seen, and return them.
 
     A file is known by its path, so a corrected file has to land under a new name. Every file gets
-    a row in the load history, which is written first: after a crash between the two writes, it
-    tells the next attempt exactly which files are still owed to the raw table.
+    a row in the load history, which is written first: after a crash between the two writes, the
+    next load finds there which files are still owed to the raw table, and loads exactly those.
     """
     raw, history = warehouse.raw(entity), warehouse.load_history(entity)
-    label = label or f"load.{raw.position()}"
-    claimed = history.read_labelled(label)
-    if claimed is not None:
-        files = files.join(claimed, "file_path", "left_semi")
-    elif history.position():
-        files = files.join(history.read(), "file_path", "left_anti")
+    with raw.lock:
+        label = label or _label_on_demand(raw, history)
+        claimed = history.read_labelled(label)
+        if claimed is not None:
+            files = with_keys(files, claimed, ["file_path"])
+        elif history.position():
+            files = without_keys(files, history.read(), ["file_path"])
 
-    with cached(parse_files(entity, files)) as parsed:
-        if claimed is None:
-            _report(entity, parsed, lambda report: history.append(report, label))
-        raw.append(loadable_rows(parsed), label)
-    return raw.read_labelled(label)
+        with cached(parser.parse(entity, files)) as parsed:
+            if claimed is None:
+                _report(entity, parser.report(parsed), partial(history.append, label=label))
+            raw.append(parser.rows(parsed), label)
+        return raw.read_labelled(label)
 
 
 def reload_all_files(
@@ -45,23 +56,29 @@ def reload_all_files(
 
     ``captured`` holds rows that were loaded before the files landed.
     """
-    with cached(parse_files(entity, files)) as parsed:
-        rows = ExternalTable(entity, loadable_rows(parsed)).rows
-        _report(entity, parsed, warehouse.load_history(entity).replace)
+    with cached(WHOLE_FILES.parse(entity, files)) as parsed:
+        rows = ExternalTable(entity, WHOLE_FILES.rows(parsed)).rows
+        _report(entity, WHOLE_FILES.report(parsed), warehouse.load_history(entity).replace)
         warehouse.raw(entity).replace(rows if captured is None else captured.unionByName(rows))
 
 
 def failed_files(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """The history of the files that were refused or lost records."""
-    return warehouse.load_history(entity).read().where(_needs_attention())
+    return warehouse.load_history(entity).read().where(_NEEDS_ATTENTION)
 
 
-def _needs_attention():
-    return ~F.col("status").isin("ok", "empty")
+def _label_on_demand(raw: Table, history: Table) -> str:
+    """The label of the last load outside a stream if it never finished, or else a new one."""
+    appended = [batch.label for batch in history.current_batches() if batch.kind == "append"]
+    earlier = [label for label in appended if label.startswith("load.")]
+    if earlier and raw.read_labelled(earlier[-1]) is None:
+        return earlier[-1]
+    return f"load.{history.position()}"
 
 
-def _report(entity: Entity, parsed: DataFrame, write) -> None:
+def _report(entity: Entity, report: DataFrame, write: Callable[[DataFrame], None]) -> None:
+    """Write a load's report, and warn if it names files that need attention."""
     seen = Observation()
-    write(file_report(parsed).observe(seen, F.count_if(_needs_attention()).alias("failed")))
-    if failed := seen.get["failed"]:
+    write(report.observe(seen, F.count_if(F.expr(_NEEDS_ATTENTION)).alias("failed")))
+    if failed := seen.get.get("failed"):
         log.warning("%d %s files failed wholly or in part; see the load history", failed, entity.name)

@@ -2,25 +2,28 @@
 
 Parquet can't be changed in place, so each write goes to a new ``batch=...`` partition folder that
 counts once Spark has put ``_SUCCESS`` in it. A batch replaces the table, appends to it, or patches
-it by key; the last two cost as much as the change and not as much as the table. A table has one
-writer at a time.
+it by key; the last two cost as much as the change and not as much as the table. One application
+at a time may write to a table; within it, jobs take turns.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import files
+from tillhouse.files import Folder
 from tillhouse.functions.convert import conform
 from tillhouse.schema import Columns, ddl, no_rows
 
 BATCHES_BEFORE_REWRITE = 200
 
+_BATCH_NUMBER = "CAST(substring_index(batch, '-', 1) AS BIGINT)"
+
 
 class Batch(NamedTuple):
-    """One write. Folder names sort in the order of writing."""
+    """One write. Names sort in the order of writing."""
 
     number: int
     kind: str
@@ -30,13 +33,17 @@ class Batch(NamedTuple):
     def name(self) -> str:
         return f"{self.number:09d}-{self.kind}-{self.label}"
 
+    @property
+    def folder(self) -> str:
+        return f"batch={self.name}"
+
     @property
     def is_seed(self) -> bool:
         return self.kind == "replace" and not self.label
 
     @classmethod
-    def of_path(cls, path: str) -> "Batch":
-        number, kind, label = path.rpartition("/batch=")[2].partition("/")[0].split("-", 2)
+    def of_path(cls, relative_path: str) -> "Batch":
+        number, kind, label = relative_path.split("/")[0].removeprefix("batch=").split("-", 2)
         return cls(int(number), kind, label)
 
 
@@ -56,13 +63,11 @@ class Table:
         key: Sequence[str] = (),
         rewrite_after: int = BATCHES_BEFORE_REWRITE,
     ):
-        self.spark, self.path, self.columns, self.key = spark, path, columns, key
+        self._folder = Folder(spark, path)
+        self.spark, self.path, self.columns, self.key = spark, self._folder.path, columns, key
+        self.stored_columns = {**columns, "effect": "string"} if key else columns
+        self.lock = threading.RLock()
         self._rewrite_after = rewrite_after
-        self._own_folders = files.OwnFolders(spark)
-
-    @property
-    def stored_columns(self) -> Columns:
-        return {**self.columns, "removed": "boolean"} if self.key else self.columns
 
     def current_batches(self) -> list[Batch]:
         """The last replacement and everything written after it."""
@@ -76,127 +81,111 @@ class Table:
 
     def seed_position(self) -> int:
         """The position of the latest seed; 0 if there has been none."""
-        return max((batch.number for batch in self._seeds()), default=0)
+        return max((batch.number for batch in self._batches() if batch.is_seed), default=0)
 
     def read(self) -> DataFrame:
         batches = self.current_batches()
-        if all(batch.kind != "patch" for batch in batches):
-            return self._scan(batches)
-        reader = self.spark.read.schema(ddl({**self.stored_columns, "batch": "string"}))
-        stored = reader.option("basePath", self.path).parquet(*map(self._folder, batches))
-        return self.spark.sql(self.select_sql("{stored}", batches), stored=stored)
+        if not (patches := _patches(batches)):
+            return self.scan(batches)
+        schema = ddl({**self.stored_columns, "batch": "string"})
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        # Scanning the patches on their own tells Spark their size, so it can broadcast their keys.
+        return self.spark.sql(
+            self.select_sql(batches, "{stored}", "{patches}"),
+            stored=reader.parquet(*self._paths(batches)),
+            patches=reader.parquet(*self._paths(patches)),
+        )
 
     def read_seed(self) -> DataFrame:
         """The rows that the table was last seeded with."""
-        return self._scan(self._seeds()[-1:])
+        return self.scan([batch for batch in self._batches() if batch.is_seed][-1:])
 
     def read_labelled(self, label: str) -> DataFrame | None:
         """The rows written under a label, if it has been written."""
         found = self._labelled(label)
-        return self._scan(found) if found else None
+        return self.scan(found) if found else None
 
-    def select_sql(self, stored: str, batches: Sequence[Batch]) -> str:
-        """SQL for the rows of these batches, given a relation over all the table's folders."""
-
-        def among(chosen: Sequence[Batch]) -> str:
-            return "batch IN (" + ", ".join(f"'{batch.name}'" for batch in chosen) + ")"
+    def scan(self, batches: Sequence[Batch]) -> DataFrame:
+        """The rows of these batches as they were written, with no patch applied."""
+        if not batches:
+            return no_rows(self.spark, self.columns)
+        return self.spark.read.schema(ddl(self.columns)).parquet(*self._paths(batches))
 
+    def select_sql(self, batches: Sequence[Batch], stored: str, patches: str) -> str:
+        """SQL for the rows of these batches, given relations over them and over their patches."""
         select = f"SELECT {', '.join(self.columns)} FROM {stored} AS written"
-        patches = [batch for batch in batches if batch.kind == "patch"]
-        if not patches:
-            return f"{select} WHERE {among(batches)}"
+        if not _patches(batches):
+            return f"{select} WHERE {_is_among(batches)}"
         key = ", ".join(self.key)
+        # Null-safe equality on non-null keys lets Spark split a hot key; see operators.joins.
+        has_key = " AND ".join(f"{name} IS NOT NULL" for name in self.key)
+        same_key = " AND ".join(f"written.{name} <=> displaced.{name}" for name in self.key)
         return f"""
             {select} LEFT ANTI JOIN (
-                SELECT {key}, max(batch) AS batch FROM {stored}
-                WHERE {" AND ".join([among(patches), *(f"{n} IS NOT NULL" for n in self.key)])}
+                SELECT {key}, max({_BATCH_NUMBER}) AS displaced_by FROM {patches}
+                WHERE {_is_among(_patches(batches))} AND effect <> 'add' AND {has_key}
                 GROUP BY {key}
-            ) AS patched
-            ON written.batch < patched.batch
-                AND {" AND ".join(f"written.{n} <=> patched.{n}" for n in self.key)}
-            WHERE {among(batches)} AND removed IS NOT TRUE"""
+            ) AS displaced ON {same_key} AND {_BATCH_NUMBER} < displaced_by
+            WHERE {_is_among(batches)} AND effect IS DISTINCT FROM 'remove'"""
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        if not self._labelled(label):
-            self._write(conform(rows, self.columns), "replace", label)
+        self._write_once(conform(rows, self.columns), "replace", label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        if not self._labelled(label):
-            self._rewrite_if_scattered()
-            self._write(conform(rows, self.columns), "append", label)
+        self._write_once(conform(rows, self.columns), "append", label)
 
     def patch(self, rows: DataFrame, label: str = "") -> None:
-        """Give each key in ``rows`` just those of its rows that aren't marked ``removed``.
+        """Change the table by key, as each row's ``effect`` column says.
 
-        Rows with a null key replace nothing and are added.
+        ``add`` adds the row, ``remove`` takes out all earlier rows of its key, and ``replace`` does
+        both. A null key takes nothing out.
         """
-        if not self._labelled(label):
-            self._rewrite_if_scattered()
-            self._write(conform(rows, self.stored_columns), "patch", label)
+        self._write_once(conform(rows, self.stored_columns), "patch", label)
 
-    def follow(
-        self,
-        source: "Table",
-        rebuild: Callable[[], DataFrame],
-        advance: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        """Catch up with the table that this one is derived from; do nothing if it hasn't moved.
-
-        ``advance`` is given the rows appended to the source since last time, and returns a patch
-        if this table has a key and all its rows otherwise. ``rebuild`` returns all its rows, and
-        is used when the source has been replaced since.
-        """
-        last_label = "".join(batch.label for batch in self._batches()[-1:])
-        seen = int(last_label.split(".")[1]) if last_label.startswith("upto.") else 0
-        unseen = [batch for batch in source.current_batches() if batch.number > seen]
-        if not unseen:
-            return
-        label = f"upto.{unseen[-1].number}"
-        if any(batch.kind != "append" for batch in unseen):
-            self.replace(rebuild(), label)
-        else:
-            write = self.patch if self.key else self.replace
-            write(advance(source._scan(unseen)), label)
-
-    def superseded(self) -> list[str]:
-        """Folders that no reader needs: all before the previous replacement but the latest seed."""
+    def superseded(self) -> list[Batch]:
+        """Batches that no reader needs: all before the previous replacement but the latest seed."""
         batches = self._batches()
         replacements = [batch for batch in batches if batch.kind == "replace"]
         oldest_needed = replacements[-2].number if len(replacements) > 1 else 0
-        seed = self._seeds()[-1:]
-        return [self._folder(b) for b in batches if b.number < oldest_needed and b not in seed]
+        seed = [batch for batch in batches if batch.is_seed][-1:]
+        return [batch for batch in batches if batch.number < oldest_needed and batch not in seed]
 
     def _batches(self) -> list[Batch]:
-        complete = files.matching(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        return sorted(map(Batch.of_path, complete))
-
-    def _seeds(self) -> list[Batch]:
-        return [batch for batch in self._batches() if batch.is_seed]
+        return sorted(map(Batch.of_path, self._folder.matching("batch=*/_SUCCESS")))
 
     def _labelled(self, label: str) -> list[Batch]:
+        if not label:
+            return []
         since_seed = takewhile(lambda batch: not batch.is_seed, reversed(self._batches()))
-        return [batch for batch in since_seed if label and batch.label == label]
+        return [batch for batch in since_seed if batch.label == label]
 
-    def _folder(self, batch: Batch) -> str:
-        return f"{self.path}/batch={batch.name}"
+    def _paths(self, batches: Sequence[Batch]) -> list[str]:
+        return [f"{self.path}/{batch.folder}" for batch in batches]
 
-    def _scan(self, batches: Sequence[Batch]) -> DataFrame:
-        if not batches:
-            return no_rows(self.spark, self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(*map(self._folder, batches))
+    def _write_once(self, rows: DataFrame, kind: str, label: str) -> None:
+        with self.lock:
+            if self._labelled(label):
+                return
+            if kind != "replace" and len(current := self.current_batches()) >= self._rewrite_after:
+                # Folding a long run of small batches into one bounds the cost of reading.
+                self._write(self.read(), "replace", f"{current[-1].label}.folded")
+            self._write(rows, kind, label)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         # Numbering past unfinished folders too means that no write ever lands on another's files.
-        begun = map(Batch.of_path, files.matching(self.spark, f"{self.path}/batch=*"))
-        folder = self._folder(Batch(max((b.number for b in begun), default=0) + 1, kind, label))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self._own_folders.add(folder)
-        if kind == "replace":
+        begun = [Batch.of_path(path).number for path in self._folder.matching("batch=*")]
+        batch = Batch(max(begun, default=0) + 1, kind, label)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{batch.folder}")
+        self._folder.note_created(batch.folder)
+        if kind == "replace" and begun:
             for old in self.superseded():
-                self._own_folders.discard(old)
+                self._folder.remove_if_created(old.folder)
 
-    def _rewrite_if_scattered(self) -> None:
-        """Fold a long run of small batches into one, which bounds the cost of reading."""
-        batches = self.current_batches()
-        if len(batches) >= self._rewrite_after:
-            self._write(self.read(), "replace", f"{batches[-1].label}.folded")
+
+def _patches(batches: Sequence[Batch]) -> list[Batch]:
+    return [batch for batch in batches if batch.kind == "patch"]
+
+
+def _is_among(batches: Sequence[Batch]) -> str:
+    return "batch IN (" + ", ".join(f"'{batch.name}'" for batch in batches) + ")"
