@@ -26,7 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
-        # A zone with clock changes shows up any use of the session's zone on timestamps without one.
+        # A zone with clock changes shows up any use of it on timestamps that have no zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

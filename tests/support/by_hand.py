@@ -46,7 +46,8 @@ def csv_lines(stage: str, body: str) -> tuple[list[str], list[list[str | None]]]
         # Python's reader would end a line at a lone carriage return.
         hidden = io.StringIO(re.sub("\r(?!\n)", "\ue000", body), newline="")
         lines = [[field.replace("\ue000", "\r") for field in line] for line in csv.reader(hidden)]
-    records = [[None if f in NULL_MARKERS[stage] else f for f in line] for line in lines[1:] if line]
+    markers = NULL_MARKERS[stage]
+    records = [[None if f in markers else f for f in line] for line in lines[1:] if line]
     return (lines[0] or [""]) if lines else [], records
 
 

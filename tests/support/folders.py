@@ -30,7 +30,7 @@ def arrow_fields(columns) -> list[pa.Field]:
 
 
 _IMAGES = [pa.field(e.name, pa.struct(arrow_fields(e.raw_columns))) for e in CHANGING_ENTITIES]
-_SCHEMAS = {entity.raw_table: pa.schema(arrow_fields(entity.raw_columns)) for entity in ENTITIES} | {
+_SCHEMAS = {e.raw_table: pa.schema(arrow_fields(e.raw_columns)) for e in ENTITIES} | {
     CHANGE_FEED: pa.schema(arrow_fields(FEED_COLUMNS) + _IMAGES),
     LANDED_FILES: pa.schema(arrow_fields(FILE_COLUMNS)),
 }

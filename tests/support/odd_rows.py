@@ -1,5 +1,6 @@
 """Small input tables drawn from awkward values. Every name, phone and file here is made up."""
 
+import math
 import random
 from datetime import date, datetime
 
@@ -22,9 +23,10 @@ _PHONES = [
     "",
 ]
 _BY_TYPE = {
-    "string": ["a", "A", "a ", "", "  ", "NULL", "é", "e\u0301", "\uffee", "😀", 'q"\\\n\x01\x1f\x7f'],
+    "string": ["a", "A", "a ", "", "  ", "NULL", "é", "é", "￮", "😀"]
+    + ['q"\\\n\x01\x1f\x7f'],
     "bigint": [0, 1, 2, -3, 70, -100, -99, 5000, 5001, 250_000],
-    "double": [0.0, -0.0, 2.5, -2.5, 3.5, 2.49, 0.49999999999999994, 1e15 + 0.5, 1e19, float("nan")],
+    "double": [0.0, -0.0, 2.5, -2.5, 3.5, 2.49, 0.49999999999999994, 1e15 + 0.5, 1e19, math.nan],
     "date": [date(1900, 1, 1), date(2024, 12, 29), date(2024, 12, 30), date(2024, 12, 31)]
     + [date(2025, 1, 1), date(2025, 1, 5), date(2024, 11, 4), date(2024, 2, 29)],
     # The first three lie in or around hours that New York's clocks skip or repeat.
@@ -52,7 +54,8 @@ _BY_NAME = {
 ODD_FILES = {
     "sale/plain.csv": "h\nS1,ST001,Pan,2,1.50,3.00,Cash,2025-01-01\n",
     "sale/again.csv": "h\nS1,ST001,Pan,2,1.50,3.00,Cash,2025-01-01\n",
-    "sale/quoted.csv": '"id","a,b",id\r\n"S2",ST009,"27"" screen,\r\nwide\\",2.5,+1,-1.5,NULL,2025-01-02'
+    "sale/quoted.csv": '"id","a,b",id\r\n'
+    + '"S2",ST009,"27"" screen,\r\nwide\\",2.5,+1,-1.5,NULL,2025-01-02'
     + '\r\n\r\n"",ST001, padded ,-2.5\r\n#S3,ST001,"""",1,1,1,"\n\n",2025-01-03,surplus,"x\ny"',
     "sale/blank_first_line.csv": "\nS4,ST002\n \n,\n\"\"\nlone\rreturn\n",
     "sale/padded_number.csv": "h\nS5,ST001,Pan,1,1,1,Cash,2025-01-01\nS6,ST001,Pan, 1\n",

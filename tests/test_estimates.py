@@ -63,7 +63,7 @@ def test_noisy_devices(spark, data):
 def test_noisy_devices_among_far_more_quiet_ones_than_the_sketch_holds(spark, noisy):
     slot = F.col("id") % 500
     device = F.when(slot < noisy, slot).otherwise(F.col("id") + 500).cast("string")
-    events = spark.range(400_000).select(device.alias("device_id"), F.lit("Login").alias("event_type"))
+    events = spark.range(400_000).withColumns({"device_id": device, "event_type": F.lit("Login")})
     sent = Counter(("Login", str(n % 500 if n % 500 < noisy else n + 500)) for n in range(400_000))
     assert_noisy_devices(devices.noisy_devices(events).collect(), sent)
 

@@ -102,7 +102,8 @@ def test_preference_orders_put_nulls_last(spark, either_mode, criterion, best_fi
 
 def test_conform_picks_columns_by_name_and_converts_them(spark):
     rows = spark.sql("SELECT 'x' AS surplus, 2.5D AS amount, '2024-01-31' AS day")
-    assert convert.conform(rows, {"day": "date", "amount": "bigint"}).first() == (date(2024, 1, 31), 3)
+    conformed = convert.conform(rows, {"day": "date", "amount": "bigint"})
+    assert conformed.first() == (date(2024, 1, 31), 3)
     with pytest.raises(ValueError, match="absent"):
         convert.conform(rows, {"absent": "string"})
 

@@ -52,7 +52,8 @@ def test_each_role_sees_the_same_through_dataframes_and_sql(spark, frame, wareho
         own_role = {spark.sparkContext.sparkUser(): role} if role else {}
         catalog.assign_roles(spark, {"someone else": "ACCOUNTADMIN"} | own_role)
         assert sensitive_values(partial(warehouse.read, role=role)) == expected
-        assert sensitive_values(lambda e: spark.table(f"{e.department}.{e.final_table}")) == expected
+        through_sql = sensitive_values(lambda e: spark.table(f"{e.department}.{e.final_table}"))
+        assert through_sql == expected
 
     assert spark.sql("SELECT * FROM hr.employee_data_final WHERE email LIKE 'ann%'").isEmpty()
     assert warehouse.final(EMPLOYEE).read().first().email == "ann@example.com"

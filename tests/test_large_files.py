@@ -30,7 +30,8 @@ def test_a_bad_value_in_one_split_fails_the_whole_file(load, warehouse, settings
     good = "header\n" + "".join(f'S{n},A,"Pan, 9""",{n},1.5,2.5,,2025-01-01\n' for n in range(1000))
     assert_same_rows(load(SALE, {"good.csv": good, "bad.csv": good + "S,A,Pan,many\n"}), sales)
     (failed,) = failed_files(warehouse, SALE).collect()
-    assert failed.file_path.endswith("bad.csv") and (failed.records, failed.bad_records) == (1001, 1)
+    assert failed.file_path.endswith("bad.csv")
+    assert (failed.records, failed.bad_records) == (1001, 1)
     assert load(SALE, {}).isEmpty()
 
 

@@ -1,5 +1,6 @@
 """Figures kept current by streams equal the same figures computed from scratch."""
 
+import json
 from dataclasses import replace
 from datetime import date
 
@@ -64,8 +65,8 @@ def test_stores_may_arrive_after_their_sales_and_across_crashes(spark, folder, w
     run()
     assert_same_rows(tile.read(), [("A", "Pan", 2)])
 
-    store = '{"store_id": "A", "city": "%s", "contact_info": "", "region": "", "store_manager": "", "store_name": ""}'
-    folder.land({"sale/resent.csv": sales, "store/1.json": store % "x", "store/2.json": store % "y"})
+    versions = [dict.fromkeys(STORE.raw_columns, "A") | {"city": city} for city in ("x", "y")]
+    folder.land({"sale/resent.csv": sales, "store/1.json": json.dumps(versions)})
     run()
     assert_same_rows(tile.read(), [("A", "Pan", 4)])
     assert warehouse.raw(SALE).read().count() == 2
@@ -95,7 +96,8 @@ def test_store_totals_fall_back_when_the_latest_sale_goes(spark, folder, warehou
     folder.add_raw(SALE, [sale("S1", "A", 1), sale("S2", "A", 9)])
     moved = totals_after(("DELETE", sale("S2", "A", 9)), ("INSERT", sale("S2", "B", 9)))
     assert_same_rows(moved, [("A", 1, 2, 3, date(2025, 1, 1)), ("B", 1, 2, 3, date(2025, 1, 9))])
-    assert_same_rows(totals_after(("DELETE", sale("S1", "A", 1))), [("B", 1, 2, 3, date(2025, 1, 9))])
+    emptied = totals_after(("DELETE", sale("S1", "A", 1)))
+    assert_same_rows(emptied, [("B", 1, 2, 3, date(2025, 1, 9))])
 
 
 def test_a_summary_and_a_sync_can_take_turns(spark, odd, folder, warehouse):

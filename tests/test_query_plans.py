@@ -29,7 +29,8 @@ def nothing_is_small(settings):
 
 @pytest.fixture(autouse=True)
 def whole_plans(settings):
-    settings({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"})
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    settings({"spark.sql.debug.maxToStringFields": "200"})
 
 
 def hot_rows(spark):
@@ -78,11 +79,13 @@ def test_keys_too_many_to_broadcast_are_filtered_before_the_shuffle(spark, nothi
 )
 def test_no_query_pairs_rows_or_leaves_the_jvm(spark, sample, query):
     plan = executed_plan(query(spark, sample.path))
-    assert not [node for node in ("Cartesian", "NestedLoop", "Python", "SinglePartition") if node in plan]
+    for node in ("Cartesian", "NestedLoop", "Python", "SinglePartition"):
+        assert node not in plan
 
 
 def test_filters_reach_the_scan(spark, sample):
-    assert "EqualTo(store_id,ST001)" in executed_plan(reports.lookup_store_revenue(spark, sample.path))
+    one_store = reports.lookup_store_revenue(spark, sample.path)
+    assert "EqualTo(store_id,ST001)" in executed_plan(one_store)
     from_december = tiles.tile_attendance(spark, sample.path, date(2024, 12, 1), None)
     plan = executed_plan(from_december)
     assert "GreaterThanOrEqual(date_atten,2024-12-01)" in plan and "LessThanOrEqual" not in plan

@@ -67,7 +67,8 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(open_table, rows):
 def test_files_without_a_success_marker_are_ignored(open_table, rows):
     table = open_table()
     table.replace(rows(("a", 1)))
-    unfinished = rows(("half", 0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished = rows(("half", 0)).write
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unfinished.parquet(f"{table.path}/batch=000000002-append-job.0")
     table.append(rows(("b", 2)), "job.0")
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])

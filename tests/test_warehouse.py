@@ -1,6 +1,7 @@
 """Building, backfilling and auditing a warehouse."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -74,6 +75,13 @@ def test_backfilled_events_share_one_load_time(spark, sample):
     assert load_time is not None
 
 
+def test_an_event_keeps_a_load_time_of_its_own(frame):
+    supplied = datetime(2020, 1, 1)
+    events = [(1, None, None, None, None, load_time) for load_time in (supplied, None)]
+    kept, filled = DEVICE_EVENT.final_rows(frame(events, DEVICE_EVENT.final_columns)).collect()
+    assert kept.ingestion_time == supplied < filled.ingestion_time
+
+
 def test_only_unseen_changes_are_staged(spark, data):
     held = {(*row, "INSERT") for row in data.raw(ATTENDANCE) if None not in row}
     source = [(*row, action) for _, action, _, row in data.changes(ATTENDANCE) if None not in row]

@@ -31,7 +31,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         cells.append(_cells(rows, first_number=len(names)))
         names += [(table, column) for column in rows.columns]
     # A weightless cell for every column keeps the columns of empty tables in the result.
-    cells.append(cells[0].sparkSession.range(len(names)).selectExpr("int(id) AS number", "0 AS rows"))
+    numbers = cells[0].sparkSession.range(len(names))
+    cells.append(numbers.selectExpr("int(id) AS number", "0 AS rows"))
 
     is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in _SLOTS))
     table_names, column_names = (F.lit(list(part)) for part in zip(*names))

@@ -65,7 +65,7 @@ def regional_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def daily_trend(sales: DataFrame) -> DataFrame:
-    """Each store's total per day with sales, over the seven days to then, and in the year so far."""
+    """Each store's total on each day with sales, in the week to then and in the year so far."""
     day = F.unix_date("sale_date")
     week = Window.partitionBy("store_id").orderBy(day).rangeBetween(-6, 0)
     year = Window.partitionBy("store_id", F.year("sale_date")).orderBy(day)

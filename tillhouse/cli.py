@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.dashboard import TILES
-from tillhouse.entities import CHANGING_ENTITIES, DEVICE_EVENT, ENTITIES, Entity
+from tillhouse.entities import CHANGING_ENTITIES, ENTITIES, Entity
 from tillhouse.governance import catalog
 from tillhouse.governance.shares import SHARES, Export
 from tillhouse.plans import ready_queries
@@ -152,7 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     for each in (syncing, command("lag", inputs, warehouse, result)):
         each.add_argument("entities", nargs="*", type=partial(_entity, SYNCED_ENTITIES))
 
-    command("follow", inputs, warehouse, schedule).add_argument("jobs", nargs="+", choices=LIVE_JOBS)
+    follow = command("follow", inputs, warehouse, schedule)
+    follow.add_argument("jobs", nargs="+", choices=LIVE_JOBS)
 
     export = command("export", warehouse)
     export.add_argument("consumer", choices=SHARES)

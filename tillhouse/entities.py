@@ -30,6 +30,7 @@ class Entity:
         stored_types: Types that the stored raw table declares differently.
         cleaned_columns: The final table's columns, where they aren't the raw ones.
         repairs: Expressions over a raw row for the final columns that aren't plain copies.
+        defaults: Final columns that a raw row may supply, with their values where it doesn't.
         required: Raw columns without which a row is rejected.
         change_rule: Which change rows count, where ``required`` doesn't decide that.
         key: Final columns by which a sync replaces rows. They needn't be unique.
@@ -46,6 +47,7 @@ class Entity:
     stored_types: Columns = field(default_factory=dict)
     cleaned_columns: Columns | None = None
     repairs: Callable[[], dict[str, Column]] = dict
+    defaults: Callable[[], dict[str, Column]] = dict
     required: tuple[str, ...] = ()
     change_rule: Callable[[], Column] | None = None
     key: tuple[str, ...] = ()
@@ -91,7 +93,11 @@ class Entity:
 
         Copies collapse before cleaning, so rows that only cleaning makes equal all stay.
         """
-        kept = raw.select(*self.raw_columns).where(self.is_complete())
+        filled = [
+            (F.coalesce(name, default) if name in raw.columns else default).alias(name)
+            for name, default in self.defaults().items()
+        ]
+        kept = raw.select(*self.raw_columns, *filled).where(self.is_complete())
         return (kept.distinct() if self.collapses_copies else kept).select(self.cleaned())
 
 
@@ -361,7 +367,7 @@ DEVICE_EVENT = Entity(
     final_table="it_live_table_processed",
     raw_columns=_EVENT_COLUMNS,
     cleaned_columns=_EVENT_COLUMNS | {"ingestion_time": "timestamp_ntz"},
-    repairs=lambda: {"ingestion_time": F.localtimestamp()},
+    defaults=lambda: {"ingestion_time": F.localtimestamp()},
     refresh_minutes=5,
 )
 

@@ -7,38 +7,40 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Together these bound the model that is sent to every task, however large the vocabulary grows.
-WORD_BUCKETS = 2**16
-MOST_TYPES = 200
+# Words are hashed into buckets, and into fewer the more types there are. That bounds the model that
+# is sent to every task, however large the vocabulary grows.
+MOST_WORD_BUCKETS = 2**16
+MOST_WEIGHTS = 2**22
 
 
 def suggest_types(raw_expenses: DataFrame, settled_before: date) -> DataFrame:
     """Predict a type for every described claim that is untyped, undated or not yet settled.
 
     The model learns from the typed claims dated before ``settled_before``, and predicts from the
-    whole description alone. It chooses among the ``MOST_TYPES`` most common types.
+    whole description alone.
     """
     described = raw_expenses.where(F.col("comments").isNotNull())
     is_settled = F.col("category").isNotNull() & (F.col("dates") < settled_before).eqNullSafe(True)
     settled = described.where(is_settled)
     open_claims = described.where(~is_settled).select("expense_id", "dates", "comments", "category")
 
-    common = settled.groupBy("category").count().orderBy(F.desc("count"), "category")
-    types = [row.category for row in common.take(MOST_TYPES)]
+    types = sorted(row[0] for row in settled.select("category").distinct().take(MOST_WEIGHTS + 1))
+    if len(types) > MOST_WEIGHTS:
+        raise ValueError("There are too many expense types to learn one model of them")
     if len(types) < 2:
         only_type = F.lit(types[0] if types else None).cast("string")
         return open_claims.withColumn("predicted_category", only_type)
 
-    names = F.lit(types)
+    names, buckets = F.lit(types), min(MOST_WORD_BUCKETS, MOST_WEIGHTS // len(types))
     labelled = settled.withColumn("label", F.array_position(names, F.col("category")) - 1)
     learner = NaiveBayes(smoothing=0.01, probabilityCol="", rawPredictionCol="")
-    model = learner.fit(_with_features(labelled.where("label >= 0")))
-    return model.transform(_with_features(open_claims)).select(
+    model = learner.fit(_with_features(labelled, buckets))
+    return model.transform(_with_features(open_claims, buckets)).select(
         *open_claims.columns, names[F.col("prediction").cast("int")].alias("predicted_category")
     )
 
 
-def _with_features(claims: DataFrame) -> DataFrame:
+def _with_features(claims: DataFrame, buckets: int) -> DataFrame:
     words = F.regexp_extract_all(F.lower("comments"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
     return hashing.transform(claims.withColumn("words", words))

@@ -17,7 +17,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def ready_queries() -> dict[str, Query]:
     """The public functions of this package's modules, by name."""
-    names = [f"{__name__}.{found.name}" for found in pkgutil.iter_modules(__path__) if not found.ispkg]
+    found = pkgutil.iter_modules(__path__, f"{__name__}.")
+    names = [module.name for module in found if not module.ispkg]
     return {
         name: query
         for module in map(import_module, names)

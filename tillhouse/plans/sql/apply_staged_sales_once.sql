@@ -1,4 +1,5 @@
-WITH inserted AS (SELECT sale.* FROM raw_changes WHERE entity = 'sale' AND change_action = 'INSERT'),
+WITH
+inserted AS (SELECT sale.* FROM raw_changes WHERE entity = 'sale' AND change_action = 'INSERT'),
 deleted AS (SELECT sale.* FROM raw_changes WHERE entity = 'sale' AND change_action = 'DELETE'),
 staged_deletes AS (
     FROM (FROM deleted EXCEPT ALL FROM inserted)

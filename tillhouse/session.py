@@ -15,9 +15,11 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     # Room for the keys of a few million changed rows, so that they meet a table without a shuffle.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Lets several tasks share a well-compressed file of a few megabytes.
+    "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join partition even when that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

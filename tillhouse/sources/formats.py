@@ -54,8 +54,8 @@ class CsvFormat:
         def of_file(file: Column) -> Column:
             def column(name: Column) -> Column:
                 place = (F.array_position(file["header"], name) - 1).cast("int")
-                fields = using(place, lambda at: F.transform(file["records"], lambda r: F.get(r, at)))
-                return _column(name, F.filter(fields, lambda field: ~field.isin(*self.null_markers)))
+                fields = F.transform(file["records"], lambda record: F.get(record, place))
+                return _column(name, F.filter(fields, lambda f: ~f.isin(*self.null_markers)))
 
             named = F.transform(F.array_distinct(file["header"]), column)
             return F.when(F.array_size(file["records"]) > 0, named)
@@ -92,7 +92,7 @@ class JsonFormat:
     def texts(self, record: Column, columns: Columns) -> list[Column]:
         """The text of each column, or null if its field is missing or JSON null."""
         return [
-            _whole_number_text(record[name]) if kind == "bigint" else record[name].try_cast("string")
+            _number_text(record[name]) if kind == "bigint" else record[name].try_cast("string")
             for name, kind in columns.items()
         ]
 
@@ -104,7 +104,8 @@ class JsonFormat:
                 texts = F.transform(records, lambda record: _as_written(record[name]))
                 return _column(name, F.filter(texts, F.isnotnull))
 
-            return F.transform(F.array_distinct(F.flatten(F.transform(records, F.map_keys))), column)
+            names = F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
+            return F.transform(names, column)
 
         return using(self.records(body), of_file)
 
@@ -127,7 +128,7 @@ def _objects(enclosed: Column) -> Column:
     return F.when(intact, F.coalesce(several, single))
 
 
-def _whole_number_text(value: Column) -> Column:
+def _number_text(value: Column) -> Column:
     """A JSON number may have an exponent, which a number sent as text may not; write it out."""
     is_float = F.schema_of_variant(value) == "DOUBLE"
     written_out = F.when(is_float, value.try_cast("decimal(38,0)").cast("string"))
@@ -138,4 +139,5 @@ def _as_written(value: Column) -> Column:
     """A variant's text in the notation of the file: it would print 1.0 as 1 and 1e3 as 1000.0."""
     text, json_type = value.try_cast("string"), F.schema_of_variant(value)
     lost_its_point = json_type.like("DECIMAL(%,0)") & text.try_cast("bigint").isNotNull()
-    return F.concat(text, F.when(json_type == "DOUBLE", "e0").when(lost_its_point, ".0").otherwise(""))
+    ending = F.when(json_type == "DOUBLE", "e0").when(lost_its_point, ".0").otherwise("")
+    return F.concat(text, ending)

@@ -18,7 +18,7 @@ from tillhouse.sources.stages import STAGES, Parser, verdicts
 def scan_large_files(
     spark: SparkSession, entity: Entity, path: str, multi_line: bool = False
 ) -> DataFrame:
-    """One row per record of the files at a path, with its fields as ``texts`` and its ``file_path``.
+    """One row per record of the files at a path, with its ``file_path`` and its ``texts``.
 
     A record is a line of CSV, or an object in a line of JSON. Set ``multi_line`` if records span
     lines; each file is then streamed through one task instead of being split.
@@ -47,19 +47,21 @@ def scan_large_files(
 
 
 def _parse_records(entity: Entity, records: DataFrame) -> DataFrame:
-    row = F.when(~F.col("broken"), STAGES[entity].typed(F.array("texts"))[0])
-    return records.select("file_path", "stage_name", row.alias("row"))
+    stage = STAGES[entity]
+    paired = records.withColumn("pair", stage.converted(F.col("texts")))
+    is_good = stage.is_good(F.col("pair")) & ~F.col("broken")
+    return paired.select("file_path", "stage_name", is_good.alias("is_good"), "pair.row.*")
 
 
 def _file_report(parsed: DataFrame) -> DataFrame:
     per_file = parsed.groupBy("file_path", "stage_name")
-    return verdicts(per_file.agg(F.count("*").alias("found"), F.count("row").alias("good")))
+    return verdicts(per_file.agg(F.count("*").alias("found"), F.count_if("is_good").alias("good")))
 
 
 def _loadable_rows(parsed: DataFrame) -> DataFrame:
-    refused = _file_report(parsed).where("loadable_rows = 0")
-    good = parsed.where(F.col("row").isNotNull())
-    return without_keys(good, materialize(refused, "refused-files"), ["file_path"]).select("row.*")
+    refused = materialize(_file_report(parsed).where("loadable_rows = 0"), "refused-files")
+    accepted = without_keys(parsed.where("is_good"), refused, ["file_path"])
+    return accepted.drop("file_path", "stage_name", "is_good")
 
 
 LARGE_FILES = Parser(_parse_records, _file_report, _loadable_rows)

@@ -57,19 +57,21 @@ class Stage:
 
     @cached_property
     def rows(self) -> Column:
-        """A file's ``body`` as raw rows, with null for each bad record; null if it is unreadable."""
-        return self.typed(self.texts)
+        """A file's ``body`` as raw rows with null for each bad record; null if it is unreadable."""
+        pairs = F.transform(self.texts, self.converted)
+        return F.transform(pairs, lambda pair: F.when(self.is_good(pair), pair["row"]))
 
-    def typed(self, texts: Column) -> Column:
-        """An array of text records as raw rows, with null where a value doesn't convert."""
-
-        def unless_bad(pair: Column) -> Column:
-            return F.when(all_of(self._converts(pair).values()), pair["row"])
+    def converted(self, texts: Column) -> Column:
+        """A record's ``texts`` paired with its ``row``, in which bad values are null."""
+        columns = self.entity.raw_columns.items()
+        row = F.struct([convert(texts[name], "string", kind).alias(name) for name, kind in columns])
+        return F.struct(texts.alias("texts"), row.alias("row"))
 
-        return F.transform(F.transform(texts, self._with_row), unless_bad)
+    def is_good(self, pair: Column) -> Column:
+        return all_of(self._converts(pair).values())
 
     def bad_values(self) -> Column:
-        """The record number, column name and text of each value in ``body`` that doesn't convert."""
+        """The record number, column name and text of each bad value in a file's ``body``."""
 
         def of_record(pair: Column, place: Column) -> Column:
             found = [
@@ -79,16 +81,12 @@ class Stage:
             named = "struct<record_no: int, column_name: string, value: string>"
             return F.filter(F.array(*[value.cast(named) for value in found]), F.isnotnull)
 
-        return F.flatten(F.transform(F.transform(self.texts, self._with_row), of_record))
-
-    def _with_row(self, texts: Column) -> Column:
-        columns = self.entity.raw_columns.items()
-        row = F.struct([convert(texts[name], "string", kind).alias(name) for name, kind in columns])
-        return F.struct(texts.alias("texts"), row.alias("row"))
+        return F.flatten(F.transform(F.transform(self.texts, self.converted), of_record))
 
     def _converts(self, pair: Column) -> dict[str, Column]:
+        texts, row = pair["texts"], pair["row"]
         typed = [name for name, kind in self.entity.raw_columns.items() if kind != "string"]
-        return {name: pair["row"][name].isNotNull() | pair["texts"][name].isNull() for name in typed}
+        return {name: row[name].isNotNull() | texts[name].isNull() for name in typed}
 
 
 # Each stage's format, with the field values that its sender uses for null.

@@ -31,7 +31,8 @@ def hourly_counts(events: DataFrame) -> DataFrame:
     """Events per hour and type, over a batch or a stream."""
     moment = F.col("event_timestamp")
     # date_trunc would go through the session's time zone and shift hours that it skips in spring.
-    hour_start = moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+    midnight = moment.cast("date").cast("timestamp_ntz")
+    hour_start = midnight + F.make_dt_interval(hours=F.hour(moment))
     return (
         events.where(moment.isNotNull())
         .groupBy(hour_start.alias("hour_start"), "event_type")
@@ -92,4 +93,5 @@ def _stateful_job(
         else:
             table.patch(rows, label)
 
-    return StreamJob(warehouse, name, figures, write, DEVICE_EVENT.refresh_minutes, output_mode=mode)
+    minutes = DEVICE_EVENT.refresh_minutes
+    return StreamJob(warehouse, name, figures, write, minutes, output_mode=mode)

@@ -127,7 +127,8 @@ def refresh_store_totals(warehouse: Warehouse) -> None:
 
     def totals() -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("sales_count", "units_sold", "total_sale")]
-        return daily.read().groupBy("store_id").agg(*sums, F.max("sale_date").alias("last_sale_date"))
+        last_sale_date = F.max("sale_date").alias("last_sale_date")
+        return daily.read().groupBy("store_id").agg(*sums, last_sale_date)
 
     recompute(store_totals_table(warehouse), [daily], totals)
 
@@ -140,8 +141,8 @@ def keep_export_current(
     warehouse: Warehouse, inputs: Inputs, export: Export, once: bool = False
 ) -> list[StreamingQuery]:
     """Sync the tables behind an export, and write it again after each run that changed one."""
-    if once:
-        sync(warehouse, inputs, export.view.sources, once=True)
-        export.refresh(warehouse)
-        return []
-    return sync(warehouse, inputs, export.view.sources, after_run=lambda _: export.refresh(warehouse))
+    # A single pass needs only one export, after the last of its tables has caught up.
+    after_run = None if once else lambda entity: export.refresh(warehouse)
+    running = sync(warehouse, inputs, export.view.sources, once, after_run=after_run)
+    export.refresh(warehouse)
+    return running

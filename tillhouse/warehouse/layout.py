@@ -33,7 +33,9 @@ class Warehouse:
     def table(self, schema: str, name: str, columns: Columns, key: Sequence[str] = ()) -> Table:
         path = f"{self.root}/{schema}/{name}"
         if path not in self._tables:
-            self._tables.setdefault(path, Table(self.spark, path, columns, key, self._rewrite_after))
+            opened = Table(self.spark, path, columns, key, self._rewrite_after)
+            # Jobs on other threads may get here too, and all must share one table and its lock.
+            self._tables.setdefault(path, opened)
         return self._tables[path]
 
     def raw(self, entity: Entity) -> Table:

@@ -81,4 +81,4 @@ def _report(entity: Entity, report: DataFrame, write: Callable[[DataFrame], None
     seen = Observation()
     write(report.observe(seen, F.count_if(F.expr(_NEEDS_ATTENTION)).alias("failed")))
     if failed := seen.get.get("failed"):
-        log.warning("%d %s files failed wholly or in part; see the load history", failed, entity.name)
+        log.warning("%d %s files failed wholly or in part; see their history", failed, entity.name)
