@@ -94,7 +94,7 @@ def settings(spark) -> Iterator:
 def crash_in(monkeypatch):
     """Makes a table's writes fail within a block, and checks that the block ends that way."""
 
-    def fail(*arguments):
+    def fail(*arguments, **options):
         raise RuntimeError("simulated crash")
 
     @contextmanager

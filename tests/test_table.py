@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
+from tillhouse.warehouse.batches import current, fold_start
+from tillhouse.warehouse.derived import follow
 from tillhouse.warehouse.table import Table
 
 COLUMNS = {"id": "string", "amount": "bigint"}
@@ -69,7 +71,7 @@ def test_files_without_a_success_marker_are_ignored(open_table, rows):
     table.replace(rows(("a", 1)))
     unfinished = rows(("half", 0)).write
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{table.path}/batch=000000002-append-job.0")
+    unfinished.parquet(f"{table.path}/batch=000000002-2-append-job.0")
     table.append(rows(("b", 2)), "job.0")
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
 
@@ -83,19 +85,71 @@ def test_a_reader_keeps_its_rows_across_a_replacement(open_table, rows):
 
 
 def test_many_small_batches_are_folded_into_one(open_table, rows):
-    table = open_table(rewrite_after=3)
+    table = open_table(most_batches=3)
     table.replace(rows(("seed", 0)))
     for number in range(7):
         table.patch(rows(("a", number), (None, number)), f"job.{number}")
-    assert len(table.current_batches()) <= 3
+    assert len(current(table.batches())) <= 3
     assert_same_rows(table.read(), [("seed", 0), ("a", 6), *[(None, n) for n in range(7)]])
     assert_same_rows(table.read_seed(), [("seed", 0)])
 
 
+def test_folding_leaves_a_large_seed_in_place(spark, open_table, rows):
+    table = open_table(most_batches=3)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS id", "id AS amount"))
+    table.patch(rows(("1", None, "remove"), ("2", -2), ("new", -1, "add")))
+    table.patch(rows(("2", None, "remove"), ("3", -3)))
+    table.append(rows(("3", -4)))
+    table.patch(rows(("1", -5, "add"), ("new", None, "remove")))
+    table.patch(rows((None, -6)))
+    assert current(table.batches())[0].is_seed
+    expected = [("0", 0), ("1", -5), ("3", -3), ("3", -4), (None, -6)]
+    assert_same_rows(table.read().where("amount < 4"), expected)
+
+
+def test_a_year_of_batches_rewrites_each_row_only_a_few_dozen_times():
+    sizes, rewritten, minutes = [1_000_000], 0, 525_600
+    for _ in range(minutes):
+        if len(sizes) >= 32:
+            start = fold_start(sizes)
+            sizes[start:] = [sum(sizes[start:])]
+            rewritten += sizes[-1]
+        sizes.append(1)
+    assert rewritten / minutes < 36
+
+
+def test_a_replay_is_recognised_after_another_job_has_written_for_long(open_table, rows):
+    table = open_table(most_batches=2)
+    table.append(rows(("stalled", 0)), "stalled.0")
+    for number in range(4):
+        table.append(rows(("busy", number)), f"busy.{number}")
+    table.append(rows(("stalled", 0)), "stalled.0")
+    assert table.read().count() == 5
+
+
+def test_a_follower_advances_across_one_fold_and_rebuilds_after_more(warehouse, open_table, rows):
+    source, copy, steps = open_table(most_batches=2), warehouse.table("test", "copy", COLUMNS), []
+
+    def rebuild():
+        steps.append("rebuild")
+        return source.read()
+
+    def advance(earlier, fresh):
+        steps.append("advance")
+        return earlier.union(fresh)
+
+    for number in range(7):
+        source.append(rows(("a", number)))
+        if number not in (4, 5):
+            follow(copy, source, rebuild, advance)
+            assert_same_rows(copy.read(), [("a", n) for n in range(number + 1)])
+    assert steps == ["advance"] * 4 + ["rebuild"]
+
+
 def test_a_run_removes_only_its_own_superseded_folders(open_table, rows):
-    open_table().replace(rows(("a", 0)), "earlier")
+    open_table().replace(rows(("a", 0)), "job.earlier")
     table = open_table()
     for number in range(4):
-        table.replace(rows(("a", number)), f"now.{number}")
-    assert [name.rpartition("-")[2] for name in folders(table)] == ["earlier", "now.2", "now.3"]
-    assert [batch.folder for batch in table.superseded()] == folders(table)[:1]
+        table.replace(rows(("a", number)), f"job.{number}")
+    assert [name.rpartition("-")[2] for name in folders(table)] == ["job.earlier", "job.2", "job.3"]
+    assert [Path(path).name for path in table.unneeded_folders()] == folders(table)[:1]

@@ -22,6 +22,10 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._system.isFile(self._child(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def note_created(self, name: str) -> None:
         self._created.add(name)
 

@@ -15,6 +15,7 @@ from tillhouse.governance.masks import masked_columns
 from tillhouse.governance.views import VIEWS, View
 from tillhouse.schema import ddl, sql_text
 from tillhouse.session import concurrently
+from tillhouse.warehouse.batches import current
 from tillhouse.warehouse.layout import SHARED, Warehouse
 from tillhouse.warehouse.table import Table
 
@@ -72,14 +73,14 @@ def _final_name(entity: Entity) -> str:
 
 
 def _publish(table: Table, name: str, select_list: Sequence[str] = ("*",)) -> None:
-    spark, stored, batches = table.spark, f"{name}_stored", table.current_batches()
+    spark, stored, batches = table.spark, f"{name}_stored", current(table.batches())
     if not batches:
         raise ValueError(f"{name} can't be published before it is written")
     _point_at(table, stored)
     partitions = " ".join(f"PARTITION (batch = '{batch.name}')" for batch in batches)
     spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {partitions}")
-    current = table.select_sql(batches, stored, patches=stored)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(select_list)} FROM ({current})")
+    rows = table.select_sql(batches, stored, patches=stored)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(select_list)} FROM ({rows})")
 
 
 def _point_at(table: Table, stored: str) -> None:

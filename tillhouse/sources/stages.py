@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +42,6 @@ class Stage:
     def owns_file(self) -> Column:
         return F.col("stage_name") == self.entity.name
 
-    @cached_property
     def texts(self) -> Column:
         """A file's ``body`` as an array with each record's raw columns as text."""
         columns = self.entity.raw_columns
@@ -55,10 +53,9 @@ class Stage:
 
         return F.transform(self.format.records(F.col("body")), named)
 
-    @cached_property
     def rows(self) -> Column:
         """A file's ``body`` as raw rows with null for each bad record; null if it is unreadable."""
-        pairs = F.transform(self.texts, self.converted)
+        pairs = F.transform(self.texts(), self.converted)
         return F.transform(pairs, lambda pair: F.when(self.is_good(pair), pair["row"]))
 
     def converted(self, texts: Column) -> Column:
@@ -81,7 +78,7 @@ class Stage:
             named = "struct<record_no: int, column_name: string, value: string>"
             return F.filter(F.array(*[value.cast(named) for value in found]), F.isnotnull)
 
-        return F.flatten(F.transform(F.transform(self.texts, self.converted), of_record))
+        return F.flatten(F.transform(F.transform(self.texts(), self.converted), of_record))
 
     def _converts(self, pair: Column) -> dict[str, Column]:
         texts, row = pair["texts"], pair["row"]
@@ -139,7 +136,7 @@ def validate_files(files: DataFrame) -> DataFrame:
 
     # Rows of different stages have different types; the report only needs to know which are null.
     def marks(stage: Stage) -> Column:
-        return F.transform(stage.rows, lambda row: F.when(row.isNotNull(), True))
+        return F.transform(stage.rows(), lambda row: F.when(row.isNotNull(), True))
 
     return _file_report(_known(files).withColumn("parsed", _by_stage(marks)))
 
@@ -165,7 +162,7 @@ def _skips_bad_records() -> Column:
 def _parse_files(entity: Entity, files: DataFrame) -> DataFrame:
     stage = STAGES[entity]
     own_files = spread(files.where(stage.owns_file()))
-    return own_files.select("file_path", "stage_name", stage.rows.alias("parsed"))
+    return own_files.select("file_path", "stage_name", stage.rows().alias("parsed"))
 
 
 def _file_report(parsed: DataFrame) -> DataFrame:

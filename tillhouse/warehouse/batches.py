@@ -1,0 +1,79 @@
+"""The folders that writes leave in a table, and which of them count."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+# A fold takes in an older batch unless that is this many times larger than all later ones together.
+FOLD_RATIO = 8
+
+
+class Batch(NamedTuple):
+    """One write.
+
+    Attributes:
+        number: Its place in the order of writing.
+        first: It takes the place of all earlier batches from this number on. That is 0 for a
+            replacement, and its own number for a write that only adds to the table.
+        kind: ``replace``, ``append`` or ``patch``.
+        label: Empty, or ``<job>.<step>``.
+    """
+
+    number: int
+    first: int
+    kind: str
+    label: str
+
+    @classmethod
+    def of_path(cls, relative_path: str) -> "Batch":
+        name = relative_path.split("/")[0].removeprefix("batch=")
+        number, first, kind, label = name.split("-", 3)
+        return cls(int(number), int(first), kind, label)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:09d}-{self.first}-{self.kind}-{self.label}"
+
+    @property
+    def folder(self) -> str:
+        return f"batch={self.name}"
+
+    @property
+    def is_seed(self) -> bool:
+        return self.kind == "replace" and not self.label
+
+    @property
+    def is_fold(self) -> bool:
+        """Whether it only repeats what the batches that it replaces held."""
+        return 0 < self.first < self.number
+
+
+def current(batches: Sequence[Batch]) -> list[Batch]:
+    """The batches that no later one has taken the place of."""
+    standing: list[Batch] = []
+    for batch in batches:
+        standing = [earlier for earlier in standing if earlier.number < batch.first] + [batch]
+    return standing
+
+
+def superseded(batches: Sequence[Batch]) -> list[Batch]:
+    """The batches that nothing needs any more.
+
+    Those that were replaced last stay for readers that are under way, each job's newest stays so
+    that its replay is recognised, and the latest seed stays for merges.
+    """
+    turn = max((place for place, b in enumerate(batches) if b.first < b.number), default=0)
+    newest = {(batch.label.partition(".")[0], batch.is_seed): batch for batch in batches}
+    needed = {*current(batches[:turn]), *batches[turn:], *newest.values()}
+    return [batch for batch in batches if batch not in needed]
+
+
+def fold_start(sizes: Sequence[int]) -> int:
+    """Where the run of trailing batches starts that is worth folding into one.
+
+    A large batch is rewritten only once the later ones amount to a fair part of it, so each row is
+    rewritten a logarithmic number of times.
+    """
+    start = len(sizes) - 2
+    while start > 0 and sizes[start - 1] <= FOLD_RATIO * sum(sizes[start:]):
+        start -= 1
+    return max(start, 0)

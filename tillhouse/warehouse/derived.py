@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tillhouse.warehouse.batches import current
 from tillhouse.warehouse.table import Table
 
 
@@ -21,35 +22,28 @@ def follow(
 
     ``advance`` is given the source's earlier rows and those appended since, and returns a patch if
     the target has a key and all its rows otherwise. ``rebuild`` returns all its rows, and is used
-    when the source has been replaced since.
+    when the source has been replaced since, or the target has fallen far behind.
     """
     with source.lock, target.lock:
-        reached, batches = _position_reached(target), source.current_batches()
-        fresh = [batch for batch in batches if batch.number > reached]
+        reached, batches = int(target.last_step("upto") or 0), source.batches()
+        seen = [batch for batch in batches if batch.number <= reached]
+        fresh = [batch for batch in batches[len(seen) :] if not batch.is_fold]
         if not fresh:
             return
         label = f"upto.{fresh[-1].number}"
-        if any(batch.kind != "append" for batch in fresh):
+        # Folded batches are kept until the next fold, so after two their folders may be gone.
+        folds = len(batches) - len(seen) - len(fresh)
+        if folds > 1 or any(batch.kind != "append" for batch in fresh):
             target.replace(rebuild(), label)
         else:
             write = target.patch if target.key else target.replace
-            write(advance(source.scan(batches[: -len(fresh)]), source.scan(fresh)), label)
+            write(advance(source.scan(current(seen)), source.scan(fresh)), label)
 
 
 def recompute(target: Table, sources: Sequence[Table], rows: Callable[[], DataFrame]) -> None:
     """Replace the target if a source has changed, once all the sources have been written."""
     with target.lock:
         positions = [source.position() for source in sources]
-        label = ".".join(["from", *map(str, positions)])
-        if all(positions) and label != _last_label(target):
-            target.replace(rows(), label)
-
-
-def _last_label(table: Table) -> str:
-    batches = table.current_batches()
-    return batches[-1].label if batches else ""
-
-
-def _position_reached(table: Table) -> int:
-    word, _, rest = _last_label(table).partition(".")
-    return int(rest.partition(".")[0]) if word == "upto" else 0
+        step = "_".join(map(str, positions))
+        if all(positions) and step != target.last_step("from"):
+            target.replace(rows(), f"from.{step}")

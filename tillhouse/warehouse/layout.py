@@ -11,7 +11,7 @@ from tillhouse.operators.counting import entry_columns
 from tillhouse.schema import Columns
 from tillhouse.session import work_folder
 from tillhouse.sources.stages import REPORT_COLUMNS
-from tillhouse.warehouse.table import BATCHES_BEFORE_REWRITE, Table
+from tillhouse.warehouse.table import MOST_BATCHES, Table
 
 SHARED = "shared"
 
@@ -19,10 +19,10 @@ SHARED = "shared"
 class Warehouse:
     """The tables and stream positions under one root folder on shared storage."""
 
-    def __init__(self, spark: SparkSession, root: str, rewrite_after: int = BATCHES_BEFORE_REWRITE):
+    def __init__(self, spark: SparkSession, root: str, most_batches: int = MOST_BATCHES):
         self.spark = spark
         self.root = Folder(spark, root).path
-        self._rewrite_after = rewrite_after
+        self._most_batches = most_batches
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -33,7 +33,7 @@ class Warehouse:
     def table(self, schema: str, name: str, columns: Columns, key: Sequence[str] = ()) -> Table:
         path = f"{self.root}/{schema}/{name}"
         if path not in self._tables:
-            opened = Table(self.spark, path, columns, key, self._rewrite_after)
+            opened = Table(self.spark, path, columns, key, self._most_batches)
             # Jobs on other threads may get here too, and all must share one table and its lock.
             self._tables.setdefault(path, opened)
         return self._tables[path]

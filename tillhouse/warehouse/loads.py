@@ -69,11 +69,9 @@ def failed_files(warehouse: Warehouse, entity: Entity) -> DataFrame:
 
 def _label_on_demand(raw: Table, history: Table) -> str:
     """The label of the last load outside a stream if it never finished, or else a new one."""
-    appended = [batch.label for batch in history.current_batches() if batch.kind == "append"]
-    earlier = [label for label in appended if label.startswith("load.")]
-    if earlier and raw.read_labelled(earlier[-1]) is None:
-        return earlier[-1]
-    return f"load.{history.position()}"
+    last = history.last_step("load")
+    unfinished = last is not None and last != raw.last_step("load")
+    return f"load.{last if unfinished else history.position()}"
 
 
 def _report(entity: Entity, report: DataFrame, write: Callable[[DataFrame], None]) -> None:

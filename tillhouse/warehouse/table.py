@@ -9,42 +9,16 @@ at a time may write to a table; within it, jobs take turns.
 import threading
 from collections.abc import Sequence
 from itertools import takewhile
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import Folder
 from tillhouse.functions.convert import conform
 from tillhouse.schema import Columns, ddl, no_rows
+from tillhouse.warehouse.batches import Batch, current, fold_start, superseded
 
-BATCHES_BEFORE_REWRITE = 200
-
-_BATCH_NUMBER = "CAST(substring_index(batch, '-', 1) AS BIGINT)"
-
-
-class Batch(NamedTuple):
-    """One write. Names sort in the order of writing."""
-
-    number: int
-    kind: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:09d}-{self.kind}-{self.label}"
-
-    @property
-    def folder(self) -> str:
-        return f"batch={self.name}"
-
-    @property
-    def is_seed(self) -> bool:
-        return self.kind == "replace" and not self.label
-
-    @classmethod
-    def of_path(cls, relative_path: str) -> "Batch":
-        number, kind, label = relative_path.split("/")[0].removeprefix("batch=").split("-", 2)
-        return cls(int(number), kind, label)
+# Beyond this many folders, Spark runs a job of its own just to list them.
+MOST_BATCHES = 32
 
 
 class Table:
@@ -61,48 +35,41 @@ class Table:
         path: str,
         columns: Columns,
         key: Sequence[str] = (),
-        rewrite_after: int = BATCHES_BEFORE_REWRITE,
+        most_batches: int = MOST_BATCHES,
     ):
         self._folder = Folder(spark, path)
+        self._most_batches = most_batches
         self.spark, self.path, self.columns, self.key = spark, self._folder.path, columns, key
         self.stored_columns = {**columns, "effect": "string"} if key else columns
         self.lock = threading.RLock()
-        self._rewrite_after = rewrite_after
 
-    def current_batches(self) -> list[Batch]:
-        """The last replacement and everything written after it."""
-        batches = self._batches()
-        starts = [place for place, batch in enumerate(batches) if batch.kind == "replace"]
-        return batches[max(starts, default=0) :]
+    def batches(self) -> list[Batch]:
+        """The complete batches, in the order of writing."""
+        return sorted(map(Batch.of_path, self._folder.matching("batch=*/_SUCCESS")))
 
     def position(self) -> int:
-        """A number that grows with every write; 0 if there has been none."""
-        return max((batch.number for batch in self._batches()), default=0)
+        """A number that grows whenever rows are written; 0 if none have been."""
+        return max((batch.number for batch in self.batches() if not batch.is_fold), default=0)
 
     def seed_position(self) -> int:
         """The position of the latest seed; 0 if there has been none."""
-        return max((batch.number for batch in self._batches() if batch.is_seed), default=0)
+        return max((batch.number for batch in self.batches() if batch.is_seed), default=0)
+
+    def last_step(self, job: str) -> str | None:
+        """The step in the newest label ``<job>.<step>``, if there is one."""
+        labels = [batch.label.partition(".") for batch in self._since_seed()]
+        return next((step for name, _, step in labels if name == job), None)
 
     def read(self) -> DataFrame:
-        batches = self.current_batches()
-        if not (patches := _patches(batches)):
-            return self.scan(batches)
-        schema = ddl({**self.stored_columns, "batch": "string"})
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        # Scanning the patches on their own tells Spark their size, so it can broadcast their keys.
-        return self.spark.sql(
-            self.select_sql(batches, "{stored}", "{patches}"),
-            stored=reader.parquet(*self._paths(batches)),
-            patches=reader.parquet(*self._paths(patches)),
-        )
+        return self._query(current(self.batches()))
 
     def read_seed(self) -> DataFrame:
         """The rows that the table was last seeded with."""
-        return self.scan([batch for batch in self._batches() if batch.is_seed][-1:])
+        return self.scan([batch for batch in self.batches() if batch.is_seed][-1:])
 
     def read_labelled(self, label: str) -> DataFrame | None:
         """The rows written under a label, if it has been written."""
-        found = self._labelled(label)
+        found = [batch for batch in self._since_seed() if batch.label == label]
         return self.scan(found) if found else None
 
     def scan(self, batches: Sequence[Batch]) -> DataFrame:
@@ -111,22 +78,28 @@ class Table:
             return no_rows(self.spark, self.columns)
         return self.spark.read.schema(ddl(self.columns)).parquet(*self._paths(batches))
 
-    def select_sql(self, batches: Sequence[Batch], stored: str, patches: str) -> str:
-        """SQL for the rows of these batches, given relations over them and over their patches."""
-        select = f"SELECT {', '.join(self.columns)} FROM {stored} AS written"
+    def select_sql(
+        self, batches: Sequence[Batch], stored: str, patches: str, as_patch: bool = False
+    ) -> str:
+        """SQL for the rows of these batches, given relations over them and over their patches.
+
+        With ``as_patch``, the result is one patch that does to older batches what these do.
+        """
+        columns = ", ".join(self.stored_columns if as_patch else self.columns)
         if not _patches(batches):
-            return f"{select} WHERE {_is_among(batches)}"
-        key = ", ".join(self.key)
+            return f"SELECT {columns} FROM {stored} WHERE {_is_among(batches)}"
+        key, number = ", ".join(self.key), "CAST(substring_index(batch, '-', 1) AS BIGINT)"
         # Null-safe equality on non-null keys lets Spark split a hot key; see operators.joins.
         has_key = " AND ".join(f"{name} IS NOT NULL" for name in self.key)
         same_key = " AND ".join(f"written.{name} <=> displaced.{name}" for name in self.key)
+        is_wanted = "true" if as_patch else "effect IS DISTINCT FROM 'remove'"
         return f"""
-            {select} LEFT ANTI JOIN (
-                SELECT {key}, max({_BATCH_NUMBER}) AS displaced_by FROM {patches}
+            SELECT {columns} FROM {stored} AS written LEFT ANTI JOIN (
+                SELECT {key}, max({number}) AS displaced_by FROM {patches}
                 WHERE {_is_among(_patches(batches))} AND effect <> 'add' AND {has_key}
                 GROUP BY {key}
-            ) AS displaced ON {same_key} AND {_BATCH_NUMBER} < displaced_by
-            WHERE {_is_among(batches)} AND effect IS DISTINCT FROM 'remove'"""
+            ) AS displaced ON {same_key} AND {number} < displaced_by
+            WHERE {_is_among(batches)} AND {is_wanted}"""
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._write_once(conform(rows, self.columns), "replace", label)
@@ -142,44 +115,58 @@ class Table:
         """
         self._write_once(conform(rows, self.stored_columns), "patch", label)
 
-    def superseded(self) -> list[Batch]:
-        """Batches that no reader needs: all before the previous replacement but the latest seed."""
-        batches = self._batches()
-        replacements = [batch for batch in batches if batch.kind == "replace"]
-        oldest_needed = replacements[-2].number if len(replacements) > 1 else 0
-        seed = [batch for batch in batches if batch.is_seed][-1:]
-        return [batch for batch in batches if batch.number < oldest_needed and batch not in seed]
-
-    def _batches(self) -> list[Batch]:
-        return sorted(map(Batch.of_path, self._folder.matching("batch=*/_SUCCESS")))
+    def unneeded_folders(self) -> list[str]:
+        """Folders that may be expired. A run removes only those that it has written itself."""
+        return self._paths(superseded(self.batches()))
 
-    def _labelled(self, label: str) -> list[Batch]:
-        if not label:
-            return []
-        since_seed = takewhile(lambda batch: not batch.is_seed, reversed(self._batches()))
-        return [batch for batch in since_seed if batch.label == label]
+    def _since_seed(self) -> list[Batch]:
+        return list(takewhile(lambda batch: not batch.is_seed, reversed(self.batches())))
 
     def _paths(self, batches: Sequence[Batch]) -> list[str]:
         return [f"{self.path}/{batch.folder}" for batch in batches]
 
+    def _query(self, batches: Sequence[Batch], as_patch: bool = False) -> DataFrame:
+        if not _patches(batches):
+            return self.scan(batches)
+        schema = ddl({**self.stored_columns, "batch": "string"})
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        # Scanning the patches on their own tells Spark their size, so it can broadcast their keys.
+        return self.spark.sql(
+            self.select_sql(batches, "{stored}", "{patches}", as_patch),
+            stored=reader.parquet(*self._paths(batches)),
+            patches=reader.parquet(*self._paths(_patches(batches))),
+        )
+
     def _write_once(self, rows: DataFrame, kind: str, label: str) -> None:
         with self.lock:
-            if self._labelled(label):
+            if label and any(batch.label == label for batch in self._since_seed()):
                 return
-            if kind != "replace" and len(current := self.current_batches()) >= self._rewrite_after:
-                # Folding a long run of small batches into one bounds the cost of reading.
-                self._write(self.read(), "replace", f"{current[-1].label}.folded")
-            self._write(rows, kind, label)
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+            if kind == "replace":
+                self._write(rows, kind, label, first=0)
+            else:
+                self._fold_small_batches()
+                self._write(rows, kind, label)
+
+    def _fold_small_batches(self) -> None:
+        standing = current(self.batches())
+        if len(standing) < self._most_batches:
+            return
+        start = fold_start([self._folder.size_of(batch.folder) for batch in standing])
+        run = standing[start:]
+        as_patch = start > 0 and bool(_patches(run))
+        kind = "patch" if as_patch else "append"
+        self._write(self._query(run, as_patch), kind, label="", first=max(run[0].first, 1))
+
+    def _write(self, rows: DataFrame, kind: str, label: str, first: int | None = None) -> None:
         # Numbering past unfinished folders too means that no write ever lands on another's files.
         begun = [Batch.of_path(path).number for path in self._folder.matching("batch=*")]
-        batch = Batch(max(begun, default=0) + 1, kind, label)
+        number = max(begun, default=0) + 1
+        batch = Batch(number, number if first is None else first, kind, label)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{batch.folder}")
         self._folder.note_created(batch.folder)
-        if kind == "replace" and begun:
-            for old in self.superseded():
+        if begun and first is not None:
+            for old in superseded(self.batches()):
                 self._folder.remove_if_created(old.folder)
 
 
