@@ -149,14 +149,17 @@ def _type_of(values: list) -> str:
 
 
 def merged_rows(entity: Entity, folder: InputFolder) -> list[tuple]:
+    return merged(entity, folder.raw(entity), folder.changes(entity))
+
+
+def merged(entity: Entity, seed: list[tuple], changes: list[tuple]) -> list[tuple]:
     """The final expenses or revenue, with the change sets applied one after the other."""
     if entity is EXPENSE:
         clean, day, amount, ties = _clean_expense, 4, 3, (1, 2, 5)
-        seed = [row for row in folder.raw(entity) if None not in (row[0], *row[3:])]
-        changes = [c for c in folder.changes(entity) if None not in (c[3][0], c[3][3])]
+        seed = [row for row in seed if None not in (row[0], *row[3:])]
+        changes = [c for c in changes if None not in (c[3][0], c[3][3])]
     else:
         clean, day, amount, ties = _clean_revenue, 3, 2, (1, 4)
-        seed, changes = folder.raw(entity), folder.changes(entity)
 
     def rank(row: tuple) -> tuple:
         texts = [(row[place] is None, row[place] or "") for place in ties]

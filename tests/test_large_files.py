@@ -6,7 +6,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tillhouse.entities import ATTENDANCE, DEVICE_EVENT, EXPENSE, REVENUE, SALE
-from tillhouse.sources.large_files import LARGE_FILES, scan_large_files
+from tillhouse.sources.large_files import large_file_parser, list_large_files
 from tillhouse.warehouse.loads import failed_files, load_new_files
 
 
@@ -18,8 +18,8 @@ def load(spark, warehouse, tmp_path):
     def write_and_load(entity, bodies: dict[str, str], multi_line: bool = False):
         for name, body in bodies.items():
             (stage / name).write_bytes(body.encode())
-        records = scan_large_files(spark, entity, str(stage), multi_line)
-        return load_new_files(warehouse, entity, records, parser=LARGE_FILES)
+        files = list_large_files(spark, str(stage))
+        return load_new_files(warehouse, entity, files, parser=large_file_parser(multi_line))
 
     return write_and_load
 
@@ -28,7 +28,8 @@ def test_a_bad_value_in_one_split_fails_the_whole_file(load, warehouse, settings
     settings({"spark.sql.files.maxPartitionBytes": "8k"})
     sales = [(f"S{n}", "A", 'Pan, 9"', n, 1.5, 2.5, None, date(2025, 1, 1)) for n in range(1000)]
     good = "header\n" + "".join(f'S{n},A,"Pan, 9""",{n},1.5,2.5,,2025-01-01\n' for n in range(1000))
-    assert_same_rows(load(SALE, {"good.csv": good, "bad.csv": good + "S,A,Pan,many\n"}), sales)
+    bodies = {"good [1] a+b 5%é.csv": good, "bad.csv": good + "S,A,Pan,many\n"}
+    assert_same_rows(load(SALE, bodies), sales)
     (failed,) = failed_files(warehouse, SALE).collect()
     assert failed.file_path.endswith("bad.csv")
     assert (failed.records, failed.bad_records) == (1001, 1)

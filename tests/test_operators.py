@@ -3,15 +3,17 @@
 import math
 import random
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.support import by_hand
 from tests.support.compare import assert_same_rows
-from tillhouse.entities import EXPENSE
+from tillhouse.entities import EXPENSE, REVENUE
+from tillhouse.operators import merging
 from tillhouse.operators.bags import diff_snapshots, expand_copies
 from tillhouse.operators.clipping import sigma_clip
 from tillhouse.operators.components import connected_components
@@ -19,6 +21,7 @@ from tillhouse.operators.joins import look_up, with_keys, without_keys
 from tillhouse.operators.timelines import next_marked
 from tillhouse.plans.reports import derive_expense_caps
 
+ACTIONS = ["INSERT", "DELETE"]
 PAIRS = {"id": "string", "amount": "bigint"}
 SNAPSHOTS = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, None])))
 
@@ -49,6 +52,35 @@ def test_a_diff_is_the_difference_of_two_bags(frame, old, new):
     assert_same_rows(diff_snapshots(frame(old, PAIRS), frame(new, PAIRS), ["id"]), expected)
 
 
+REVENUE_IMAGES = st.tuples(
+    st.sampled_from(["a", "b", None]),
+    st.sampled_from(["S1", "S2", None]),
+    st.sampled_from(["1", "20000", "30000", "junk"]),
+    st.sampled_from([date(2025, 1, 1), date(2025, 1, 2), None]),
+    st.none(),
+)
+REVENUE_CHANGES = st.lists(
+    st.tuples(st.integers(1, 3), st.sampled_from(ACTIONS), st.booleans(), REVENUE_IMAGES),
+    min_size=2,
+)
+
+
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(raw=st.lists(REVENUE_IMAGES), earlier=REVENUE_CHANGES, fresh=REVENUE_CHANGES)
+def test_a_merge_patch_leads_from_one_outcome_to_the_next(frame, raw, earlier, fresh):
+    def cleaned(changes: list[tuple]):
+        rows = [(*image, *details) for *details, image in changes]
+        columns = {**REVENUE.raw_columns, **merging.CHANGE_DETAILS}
+        return merging.clean_changes(REVENUE, frame(rows, columns))
+
+    seed = REVENUE.final_rows(frame(raw, REVENUE.raw_columns))
+    patch = merging.merge_patch(REVENUE, seed, cleaned(earlier), cleaned(fresh)).collect()
+    displaced = {row.revenue_id for row in patch if row.effect != "add"}
+    kept = [row for row in by_hand.merged(REVENUE, raw, earlier) if row[0] not in displaced]
+    added = [row[:-1] for row in patch if row.effect != "remove"]
+    assert_same_rows(kept + added, by_hand.merged(REVENUE, raw, earlier + fresh))
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(frame):
     chain, hub, ring = list(range(1000)), list(range(1000, 1500)), list(range(2000, 2005))
     random.Random(3).shuffle(chain)

@@ -9,7 +9,8 @@ from tests.support import by_hand
 from tests.support.compare import assert_same_rows
 from tillhouse import entities
 from tillhouse.entities import ATTENDANCE, CHANGING_ENTITIES, DEVICE_EVENT, EMPLOYEE, ENTITIES, SALE
-from tillhouse.operators import counting, merging
+from tillhouse.operators import counting
+from tillhouse.operators.joins import unseen_rows
 from tillhouse.plans import audits, backfills, changes
 from tillhouse.plans.sql import plain_sql
 from tillhouse.sources.inputs import Inputs
@@ -92,7 +93,7 @@ def test_only_unseen_changes_are_staged(spark, data):
     assert len(pairs) == len({row[:4] for row in rows}) == len({row.record_hash for row in rows})
 
     again = counting.change_entries(ATTENDANCE, Inputs(spark, data.path).changes(ATTENDANCE))
-    assert merging.unseen_rows(again, staged, ["record_hash", "metadata_action"]).isEmpty()
+    assert unseen_rows(again, staged, ["record_hash", "metadata_action"]).isEmpty()
 
 
 def test_every_raw_row_is_accounted_for(spark, data):

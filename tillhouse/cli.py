@@ -15,7 +15,7 @@ from tillhouse.governance.shares import SHARES, Export
 from tillhouse.plans import ready_queries
 from tillhouse.session import session_builder
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.large_files import LARGE_FILES, scan_large_files
+from tillhouse.sources.large_files import large_file_parser, list_large_files
 from tillhouse.sources.stages import STAGES
 from tillhouse.streaming import arrivals, devices, summaries
 from tillhouse.streaming.progress import sync_lag
@@ -57,8 +57,9 @@ class Commands:
         """Append new files to a raw table, and show the files that have failed."""
         entity, large = self.options.entity, self.options.large
         if large:
-            records = scan_large_files(self.spark, entity, large, self.options.multi_line)
-            load_new_files(self.warehouse, entity, records, parser=LARGE_FILES)
+            files = list_large_files(self.spark, large)
+            parser = large_file_parser(self.options.multi_line)
+            load_new_files(self.warehouse, entity, files, parser=parser)
         else:
             load_new_files(self.warehouse, entity, self.inputs.files())
         return failed_files(self.warehouse, entity)

@@ -32,8 +32,8 @@ def with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     """
     keys = wanted.select(*key)
     if not _is_broadcastable(keys):
-        rows = _likely_matches(rows, keys)
-    return _join(rows, keys.distinct(), key, "left_semi")
+        rows, keys = _likely_matches(rows, keys), keys.distinct()
+    return _join(rows, keys, key, "left_semi")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,6 +41,12 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> Da
     return _join(rows, unwanted.select(*key).distinct(), key, "left_anti")
 
 
+def unseen_rows(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a small source whose key a large target lacks. Repeats in the source all pass."""
+    # Narrowing the target to the source's keys first keeps the rest of it out of every shuffle.
+    return without_keys(source, with_keys(target, source, key), key)
+
+
 def _join(rows: DataFrame, side: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     renamed = {name: f"side_{name}" for name in key}
     side = side.where(all_present(key)).withColumnsRenamed(renamed)

@@ -28,12 +28,6 @@ def best_per_key(rows: DataFrame, key: Sequence[str], preference: Column) -> Dat
     )
 
 
-def unseen_rows(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The source rows whose key the target lacks. Repeats within the source all pass."""
-    # Narrowing the large target to the source's keys first keeps it out of every shuffle.
-    return without_keys(source, with_keys(target, source, key), key)
-
-
 def delete_matching(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The target without every row whose key appears in a DELETE change."""
     return without_keys(target, changes.where(is_delete()), key)

@@ -6,6 +6,7 @@ from tillhouse.analytics.finance import one_claim_per_id
 from tillhouse.entities import ATTENDANCE, EMPLOYEE, EXPENSE, REVIEW, SALE, Entity
 from tillhouse.functions.rows import fingerprint
 from tillhouse.operators import counting, merging
+from tillhouse.operators.joins import unseen_rows
 from tillhouse.sources.inputs import Inputs
 from tillhouse.warehouse.layout import Warehouse
 
@@ -29,7 +30,7 @@ def stage_unseen_attendance(spark: SparkSession, folder: str) -> DataFrame:
     inputs, staging = Inputs(spark, folder), Warehouse.scratch(spark).staging(ATTENDANCE)
     staging.replace(counting.seed_entries(ATTENDANCE, inputs.raw(ATTENDANCE)))
     source = counting.change_entries(ATTENDANCE, inputs.changes(ATTENDANCE))
-    staging.append(merging.unseen_rows(source, staging.read(), ["record_hash", "metadata_action"]))
+    staging.append(unseen_rows(source, staging.read(), ["record_hash", "metadata_action"]))
     return staging.read().drop("copies")
 
 

@@ -35,6 +35,7 @@ def spread(files: DataFrame) -> DataFrame:
     Parsing costs far more than moving the text. Input that is already wide isn't shuffled.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or len(files.inputFiles()) >= cores:
+    # Counting on the JVM side spares fetching what may be millions of names one by one.
+    if files.isStreaming or len(files._jdf.inputFiles()) >= cores:
         return files
     return files.repartition(cores, "file_path")

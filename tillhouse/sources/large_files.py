@@ -4,7 +4,10 @@ Values convert as they do for landed files. Since no task sees a whole file, ref
 aggregation per file and a join against the refused paths.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from functools import partial
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
@@ -12,47 +15,62 @@ from tillhouse.operators.joins import without_keys
 from tillhouse.schema import ddl
 from tillhouse.session import materialize
 from tillhouse.sources.formats import CsvFormat
-from tillhouse.sources.stages import STAGES, Parser, verdicts
+from tillhouse.sources.stages import STAGES, Parser, Stage, verdicts
+
 
+def list_large_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` of a file, or of each file under a folder. No file is opened."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.select(F.col("path").alias("file_path"))
 
-def scan_large_files(
-    spark: SparkSession, entity: Entity, path: str, multi_line: bool = False
-) -> DataFrame:
-    """One row per record of the files at a path, with its ``file_path`` and its ``texts``.
 
-    A record is a line of CSV, or an object in a line of JSON. Set ``multi_line`` if records span
-    lines; each file is then streamed through one task instead of being split.
+def large_file_parser(multi_line: bool = False) -> Parser:
+    """A parser for listed files, whose records are lines of CSV or objects in lines of JSON.
+
+    Set ``multi_line`` if records span lines; each file is then streamed through one task instead of
+    being split.
     """
+    return Parser(partial(_parse, multi_line=multi_line), _file_report, _loadable_rows)
+
+
+def _parse(entity: Entity, files: DataFrame, multi_line: bool) -> DataFrame:
+    # These are some of the names that Spark's file listing holds in memory already. Readers take
+    # them as patterns, hence the escapes.
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.file_path) for row in files.collect()]
     stage = STAGES[entity]
-    names = {name: stage.file_names.get(name, name) for name in entity.raw_columns}
+    records = _scan(stage, files.sparkSession.read.option("multiLine", multi_line), paths)
+    return records.withColumn("pair", stage.converted(F.col("texts"))).select(
+        "file_path",
+        F.lit(entity.name).alias("stage_name"),
+        (stage.is_good(F.col("pair")) & ~F.col("broken")).alias("is_good"),
+        "pair.row.*",
+    )
+
+
+def _scan(stage: Stage, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    """Each record's file, its raw columns as ``texts``, and whether it is ``broken`` JSON."""
+    names = {name: stage.file_names.get(name, name) for name in stage.entity.raw_columns}
     as_text = dict.fromkeys(names.values(), "string")
-    reader = spark.read.options(multiLine=multi_line, recursiveFileLookup=True)
     if isinstance(stage.format, CsvFormat):
         quote = '"' if stage.format.quoted else ""
-        records = reader.csv(path, ddl(as_text), header=True, quote=quote, escape='"')
+        records = reader.csv(paths, ddl(as_text), header=True, quote=quote, escape='"')
         texts = {name: stage.format.unless_null_marker(F.col(name)) for name in names}
         broken = F.lit(False)
     else:
         schema = ddl(as_text | {"broken_text": "string"})
         options = {"columnNameOfCorruptRecord": "broken_text", "allowSingleQuotes": False}
-        records = reader.json(path, schema, **options)
+        records = reader.json(paths, schema, **options)
         texts = {name: F.col(in_file) for name, in_file in names.items()}
         broken = F.col("broken_text").isNotNull()
+    # A scan reports its paths percent-encoded, and a listing doesn't.
+    encoded = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
     return records.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.lit(entity.name).alias("stage_name"),
+        F.url_decode(encoded).alias("file_path"),
         F.struct([text.alias(name) for name, text in texts.items()]).alias("texts"),
         broken.alias("broken"),
     )
 
 
-def _parse_records(entity: Entity, records: DataFrame) -> DataFrame:
-    stage = STAGES[entity]
-    paired = records.withColumn("pair", stage.converted(F.col("texts")))
-    is_good = stage.is_good(F.col("pair")) & ~F.col("broken")
-    return paired.select("file_path", "stage_name", is_good.alias("is_good"), "pair.row.*")
-
-
 def _file_report(parsed: DataFrame) -> DataFrame:
     per_file = parsed.groupBy("file_path", "stage_name")
     return verdicts(per_file.agg(F.count("*").alias("found"), F.count_if("is_good").alias("good")))
@@ -62,6 +80,3 @@ def _loadable_rows(parsed: DataFrame) -> DataFrame:
     refused = materialize(_file_report(parsed).where("loadable_rows = 0"), "refused-files")
     accepted = without_keys(parsed.where("is_good"), refused, ["file_path"])
     return accepted.drop("file_path", "stage_name", "is_good")
-
-
-LARGE_FILES = Parser(_parse_records, _file_report, _loadable_rows)

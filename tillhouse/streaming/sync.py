@@ -110,6 +110,7 @@ def _logged_job(
         if not rows_read:
             return
         write(rows, label)
+        # The job refreshes after this anyway; doing it here puts that work in the logged time.
         for refresh in refreshes:
             refresh()
         record = warehouse.spark.range(0, 1, numPartitions=1).select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.operators.joins import with_keys, without_keys
+from tillhouse.operators.joins import unseen_rows, with_keys
 from tillhouse.session import cached
 from tillhouse.sources.external import ExternalTable
 from tillhouse.sources.stages import WHOLE_FILES, Parser
@@ -40,7 +40,7 @@ def load_new_files(
         if claimed is not None:
             files = with_keys(files, claimed, ["file_path"])
         elif history.position():
-            files = without_keys(files, history.read(), ["file_path"])
+            files = unseen_rows(files, history.read(), ["file_path"])
 
         with cached(parser.parse(entity, files)) as parsed:
             if claimed is None:
