@@ -7,9 +7,10 @@ import pytest
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows
 from tillhouse.cli import main
-from tillhouse.entities import EMPLOYEE, STORE
+from tillhouse.entities import EMPLOYEE, REVENUE, SALE, STORE
 from tillhouse.governance.shares import SUBSIDIARY_B, Export
 from tillhouse.plans.sql import plain_sql
+from tillhouse.streaming.devices import hourly_counts_table
 
 
 @pytest.fixture
@@ -53,6 +54,26 @@ def test_loading_then_backfilling_one_table(odd, warehouse, capsys):
     assert_same_rows(warehouse.read(STORE).select("store_id"), [("ST009",)])
 
 
+def test_changes_captured_from_snapshots_reach_the_export(spark, odd, sample, folder, warehouse):
+    places = ["--inputs", folder.path, "--warehouse", warehouse.root]
+    for entity in (SALE, REVENUE):
+        folder.add_raw(entity, sample.raw(entity))
+    folder.add_raw(STORE, odd.raw(STORE))
+    old, new = (f"{inputs.path}/{STORE.raw_table}.parquet" for inputs in (folder, sample))
+    main(["capture", "store", old, new, "--batch-no", "1", "--inputs", folder.path])
+
+    exports = f"{folder.path}/exports"
+    main(["share", "subsidiary_b", exports, "--once", *places])
+    export = Export(spark, SUBSIDIARY_B, exports).table.read()
+    assert_same_rows(export, sample.sql(plain_sql("share_store_performance_export")))
+
+
+def test_a_live_figure_is_followed_by_name(odd, warehouse):
+    main(["follow", "hourly-events", "--once", "--inputs", odd.path, "--warehouse", warehouse.root])
+    expected = odd.sql(plain_sql("stream_hourly_device_events"))
+    assert_same_rows(hourly_counts_table(warehouse).read(), expected)
+
+
 def test_a_ready_made_query_runs_by_name(odd, result_of):
     headcount = result_of("query", "tile_headcount", "--inputs", odd.path)
     assert_same_rows(headcount, odd.sql(plain_sql("tile_headcount")))

@@ -107,6 +107,16 @@ def test_folding_leaves_a_large_seed_in_place(spark, open_table, rows):
     assert_same_rows(table.read().where("amount < 4"), expected)
 
 
+def test_compacting_changes_neither_rows_nor_position(open_table, rows):
+    table = open_table()
+    table.replace(rows(("a", 1), ("b", 2)))
+    table.patch(rows(("a", None, "remove"), ("c", 3, "add")))
+    position = table.position()
+    table.compact()
+    assert (len(current(table.batches())), table.position()) == (1, position)
+    assert_same_rows(table.read(), [("b", 2), ("c", 3)])
+
+
 def test_a_year_of_batches_rewrites_each_row_only_a_few_dozen_times():
     sizes, rewritten, minutes = [1_000_000], 0, 525_600
     for _ in range(minutes):

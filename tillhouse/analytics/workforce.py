@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.dashboard import ATTENDANCE_STATUSES
@@ -16,7 +16,7 @@ from tillhouse.sources.changes import as_inserts, sign
 SHORTEST_PHONE = 7
 
 
-def _is_absent():
+def _is_absent() -> Column:
     return F.col("status") == ATTENDANCE_STATUSES["absent"]
 
 

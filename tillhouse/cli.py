@@ -12,7 +12,9 @@ from tillhouse.analytics.dashboard import TILES
 from tillhouse.entities import CHANGING_ENTITIES, ENTITIES, Entity
 from tillhouse.governance import catalog
 from tillhouse.governance.shares import SHARES, Export
+from tillhouse.operators.bags import diff_snapshots
 from tillhouse.plans import ready_queries
+from tillhouse.schema import ddl
 from tillhouse.session import session_builder
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.large_files import large_file_parser, list_large_files
@@ -70,6 +72,18 @@ class Commands:
         is_loaded = entity in STAGES and stored.position()
         backfill(self.warehouse, entity, stored.read() if is_loaded else self.inputs.raw(entity))
 
+    def compact(self) -> None:
+        """Fold all patches into a final table, for faster reads. Run it between syncs."""
+        self.warehouse.final(self.options.entity).compact()
+
+    def capture(self) -> None:
+        """Append the differences between two Parquet snapshots of a raw table to the feed."""
+        entity = self.options.entity
+        reader = self.spark.read.schema(ddl(entity.raw_columns))
+        old, new = reader.parquet(self.options.old), reader.parquet(self.options.new)
+        changes = diff_snapshots(old, new, entity.key)
+        self.inputs.append_to_feed(entity, changes, self.options.batch_no)
+
     def sync(self) -> None:
         """Keep final tables in step with the change feed."""
         publish = partial(catalog.publish_final, self.warehouse) if self.options.publish else None
@@ -90,6 +104,11 @@ class Commands:
         export = Export(self.spark, SHARES[self.options.consumer], self.options.folder)
         export.refresh(self.warehouse)
 
+    def share(self) -> None:
+        """Sync the tables behind a consumer's export, and keep the export current."""
+        export = Export(self.spark, SHARES[self.options.consumer], self.options.folder)
+        summaries.keep_export_current(self.warehouse, self.inputs, export, self.options.once)
+
     def lag(self) -> DataFrame:
         """Show each sync's backlog and run time."""
         return sync_lag(self.warehouse, self.inputs, self.options.entities or CHANGING_ENTITIES)
@@ -146,7 +165,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--large", metavar="PATH", help="read these files in splits instead")
     load.add_argument("--multi-line", action="store_true", help="large files' records span lines")
 
-    command("backfill", inputs, warehouse).add_argument("entity", type=partial(_entity, ENTITIES))
+    for each in (command("backfill", inputs, warehouse), command("compact", warehouse)):
+        each.add_argument("entity", type=partial(_entity, ENTITIES))
+
+    capture = command("capture", inputs)
+    capture.add_argument("entity", type=partial(_entity, CHANGING_ENTITIES))
+    capture.add_argument("old")
+    capture.add_argument("new")
+    capture.add_argument("--batch-no", type=int, required=True, help="number of the change set")
 
     syncing = command("sync", inputs, warehouse, schedule)
     syncing.add_argument("--publish", action="store_true", help="update the catalog after each run")
@@ -156,9 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", inputs, warehouse, schedule)
     follow.add_argument("jobs", nargs="+", choices=LIVE_JOBS)
 
-    export = command("export", warehouse)
-    export.add_argument("consumer", choices=SHARES)
-    export.add_argument("folder")
+    for each in (command("export", warehouse), command("share", inputs, warehouse, schedule)):
+        each.add_argument("consumer", choices=SHARES)
+        each.add_argument("folder")
 
     tile = command("tile", warehouse, result)
     tile.add_argument("name", choices=TILES)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # is sent to every task, however large the vocabulary grows.
 MOST_WORD_BUCKETS = 2**16
 MOST_WEIGHTS = 2**22
+MOST_TYPES = 2**12
 
 
 def suggest_types(raw_expenses: DataFrame, settled_before: date) -> DataFrame:
@@ -24,9 +25,9 @@ def suggest_types(raw_expenses: DataFrame, settled_before: date) -> DataFrame:
     settled = described.where(is_settled)
     open_claims = described.where(~is_settled).select("expense_id", "dates", "comments", "category")
 
-    types = sorted(row[0] for row in settled.select("category").distinct().take(MOST_WEIGHTS + 1))
-    if len(types) > MOST_WEIGHTS:
-        raise ValueError("There are too many expense types to learn one model of them")
+    types = sorted(row[0] for row in settled.select("category").distinct().take(MOST_TYPES + 1))
+    if len(types) > MOST_TYPES:
+        raise ValueError(f"More than {MOST_TYPES} expense types; does category hold free text?")
     if len(types) < 2:
         only_type = F.lit(types[0] if types else None).cast("string")
         return open_claims.withColumn("predicted_category", only_type)

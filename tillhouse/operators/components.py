@@ -5,9 +5,7 @@ two links. Chains shrink by a constant factor per pass and a hub takes all its n
 so the number of passes is logarithmic. Neighbourhoods are only ever reduced with ``min``.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
@@ -20,19 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, which is equal exactly for connected nodes. A node that is
     linked only to itself is left out.
     """
-    links = _simplified(links)
-    labels = links.select("node", F.col("node").alias("component")).limit(0)
-    merges = []
-    for seed in count():
-        if links.isEmpty():
-            break
-        merged = _best_within_two_links(links, seed)
-        merges.append(merged)
+    links, merges = _simplified(links), []
+    while not links.isEmpty():
+        merged = materialize(_best_within_two_links(links, seed=len(merges)), "merges")
         links = _simplified(_relabelled(_relabelled(links, "node", merged), "other", merged))
+        merges.append(merged)
 
     # Later passes are smaller, so composing them from the last to the first does the least work.
-    if merges:
-        labels = merges.pop()
+    labels = merges.pop() if merges else links.toDF("node", "component")
     while merges:
         labels = _relabelled(merges.pop(), "component", labels)
     return labels
@@ -47,7 +40,7 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _best_within_two_links(links: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str):
+    def priority(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("id"))
 
     both_ways = links.union(links.select("other", "node"))

@@ -14,7 +14,9 @@ Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
     # Room for the keys of a few million changed rows, so that they meet a table without a shuffle.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Eight syncs repeat more plans each minute than the default 100, and would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets several tasks share a well-compressed file of a few megabytes.
     "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join partition even when that costs the next step a shuffle of its own.

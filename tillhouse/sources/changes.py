@@ -25,6 +25,17 @@ def changes_of(entity: Entity, feed: DataFrame) -> DataFrame:
     )
 
 
+def as_feed(entity: Entity, changes: DataFrame, batch_no: int) -> DataFrame:
+    """One entity's changes, such as a snapshot diff, as a change set to append to the feed."""
+    return changes.select(
+        F.lit(batch_no).alias("batch_no"),
+        F.lit(entity.name).alias("entity"),
+        "change_action",
+        "is_update",
+        F.struct(*entity.raw_columns).alias(entity.name),
+    )
+
+
 def is_insert() -> Column:
     return F.col("change_action") == "INSERT"
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillhouse.entities import Entity
 from tillhouse.files import Folder
 from tillhouse.schema import Columns, ddl
-from tillhouse.sources.changes import FEED_COLUMNS, changes_of
+from tillhouse.sources.changes import FEED_COLUMNS, as_feed, changes_of
 from tillhouse.sources.landing import FILE_COLUMNS, landed_files
 
 CHANGE_FEED = "raw_changes"
@@ -44,6 +44,10 @@ class Inputs:
         """The changes of all entities, each row's image in the struct named for its entity."""
         return self._read(CHANGE_FEED, FEED_COLUMNS)
 
+    def append_to_feed(self, entity: Entity, changes: DataFrame, batch_no: int) -> None:
+        writer = as_feed(entity, changes, batch_no).write.mode("append")
+        writer.parquet(f"{self.folder}/{CHANGE_FEED}.parquet")
+
     def changes(self, entity: Entity) -> DataFrame:
         return changes_of(entity, self.feed())
 

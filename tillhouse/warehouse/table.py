@@ -115,6 +115,12 @@ class Table:
         """
         self._write_once(conform(rows, self.stored_columns), "patch", label)
 
+    def compact(self) -> None:
+        """Rewrite the table as one batch now, which makes reading it a plain scan again."""
+        with self.lock:
+            if len(standing := current(self.batches())) > 1:
+                self._fold(standing, start=0)
+
     def unneeded_folders(self) -> list[str]:
         """Folders that may be expired. A run removes only those that it has written itself."""
         return self._paths(superseded(self.batches()))
@@ -148,10 +154,11 @@ class Table:
                 self._write(rows, kind, label)
 
     def _fold_small_batches(self) -> None:
-        standing = current(self.batches())
-        if len(standing) < self._most_batches:
-            return
-        start = fold_start([self._folder.size_of(batch.folder) for batch in standing])
+        if len(standing := current(self.batches())) >= self._most_batches:
+            sizes = [self._folder.size_of(batch.folder) for batch in standing]
+            self._fold(standing, fold_start(sizes))
+
+    def _fold(self, standing: Sequence[Batch], start: int) -> None:
         run = standing[start:]
         as_patch = start > 0 and bool(_patches(run))
         kind = "patch" if as_patch else "append"
