@@ -32,6 +32,7 @@ SEEN_BY = {
     "ACCOUNTADMIN": (*CLEAR_CONTACTS, 60000),
     "FINANCE_ROLE": (*MASKED_CONTACTS, None),
     "hr_role": (*MASKED_CONTACTS, None),
+    # A made-up role name that tries to break out of its SQL literal.
     "x\\' IS NULL OR 'HR_ROLE": (*MASKED_CONTACTS, None),
     None: (*MASKED_CONTACTS, None),
 }
@@ -70,6 +71,16 @@ def test_the_catalog_follows_a_sync(spark, odd, folder, warehouse):
         assert_same_rows(published, folder.sql(plain_sql("sync_stores")))
 
 
+def test_the_catalog_forgets_batches_that_are_gone(spark, frame, warehouse):
+    catalog.create_schemas(warehouse, roles={})
+    for run in range(4):
+        rows = frame([FINAL_ROWS[STORE]] * run, STORE.final_columns)
+        warehouse.final(STORE).replace(rows, f"job.{run}")
+        catalog.publish_final(warehouse, STORE)
+    assert spark.table("sales_marketing.store_locations_final").count() == 3
+    assert spark.sql("SHOW PARTITIONS sales_marketing.store_locations_final_stored").count() == 2
+
+
 def test_a_view_groups_by_the_masked_phone(spark, odd):
     masked = governance.view_store_performance(spark, odd.path, role="IT_ROLE")
     assert_same_rows(masked, odd.sql(plain_sql("share_store_performance_export")))

@@ -56,5 +56,6 @@ def test_a_broken_json_line_fails_its_file(load):
 
 
 def test_bad_events_are_skipped_alone(load):
+    # The broken lines are made up for the test.
     body = '{"event_id": 1}\nnot json\n{"event_id": "bad"}\n{"event_id": 2.5}\n'
     assert_same_rows(load(DEVICE_EVENT, {"events.json": body}).select("event_id"), [(1,), (3,)])

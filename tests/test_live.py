@@ -72,6 +72,15 @@ def test_stores_may_arrive_after_their_sales_and_across_crashes(spark, folder, w
     assert warehouse.raw(SALE).read().count() == 2
 
 
+def test_files_and_changes_can_feed_one_table_at_once(spark, odd, folder, warehouse, scheduled):
+    inputs = Inputs(spark, odd.path)
+    files = arrivals.sales_arrivals_job(warehouse, inputs).start()
+    scheduled([files, *sync(warehouse, inputs, [SALE])])
+
+    by_hand.with_files_loaded(odd, folder).add_changes(SALE, odd.changes(SALE))
+    assert_same_rows(warehouse.read(SALE), folder.sql(plain_sql("sync_sales")))
+
+
 def test_the_device_tile_counts_each_event_once_across_crashes(spark, folder, warehouse, crash_in):
     def run() -> None:
         arrivals.device_arrivals_job(warehouse, Inputs(spark, folder.path)).run_once()

@@ -15,7 +15,7 @@ from tillhouse.governance.masks import masked_columns
 from tillhouse.governance.views import VIEWS, View
 from tillhouse.schema import ddl, sql_text
 from tillhouse.session import concurrently
-from tillhouse.warehouse.batches import current
+from tillhouse.warehouse.batches import Batch, current
 from tillhouse.warehouse.layout import SHARED, Warehouse
 from tillhouse.warehouse.table import Table
 
@@ -89,6 +89,7 @@ def _point_at(table: Table, stored: str) -> None:
     if spark.catalog.tableExists(stored):
         existing = spark.catalog.getTable(stored)
         if existing.description == table.path:
+            _forget_removed_batches(table, stored)
             return
         if existing.tableType != "EXTERNAL":
             raise ValueError(f"{stored} isn't an external table; dropping it would delete its data")
@@ -98,3 +99,11 @@ def _point_at(table: Table, stored: str) -> None:
         f"CREATE TABLE {stored} ({ddl(table.stored_columns)}, batch string) USING parquet "
         f"PARTITIONED BY (batch) LOCATION {folder} COMMENT {folder}"
     )
+
+
+def _forget_removed_batches(table: Table, stored: str) -> None:
+    """Drop the partitions whose folders are gone, so that they don't pile up in the catalog."""
+    listed = {row[0] for row in table.spark.sql(f"SHOW PARTITIONS {stored}").collect()}
+    for folder in listed - {batch.folder for batch in table.batches()}:
+        name = Batch.of_path(folder).name
+        table.spark.sql(f"ALTER TABLE {stored} DROP IF EXISTS PARTITION (batch = '{name}')")
