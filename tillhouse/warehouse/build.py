@@ -10,7 +10,7 @@ from tillhouse.entities import ENTITIES, Entity
 from tillhouse.governance import catalog
 from tillhouse.governance.views import SALES_WITH_STORE, STORE_PERFORMANCE
 from tillhouse.operators.bags import union_all
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, materialize
 from tillhouse.sources.external import ExternalTable
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.stages import STAGES
@@ -30,7 +30,9 @@ def build(warehouse: Warehouse, inputs: Inputs, roles: Mapping[str, str]) -> Dat
 
     published = [(entity.department, entity.final_table) for entity in ENTITIES]
     published += [(SHARED, view.name) for view in (SALES_WITH_STORE, STORE_PERFORMANCE)]
-    return union_all(_size_of(warehouse.spark, schema, name) for schema, name in published)
+    sizes = union_all(_size_of(warehouse.spark, schema, name) for schema, name in published)
+    # Counted now, because the same names may be published again before the report is read.
+    return materialize(sizes, "published-sizes")
 
 
 def _build_tables(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> None:

@@ -51,7 +51,7 @@ class MergedFinal:
     """A final table that keeps repeated raw rows, and into which changes are merged by key.
 
     A touched key is settled from its whole history, so the outcome is right even when a change set
-    is split over runs or sets arrive out of order.
+    is split over runs or sets arrive out of order. Tables that take no changes are only seeded.
     """
 
     def __init__(self, warehouse: Warehouse, entity: Entity):
