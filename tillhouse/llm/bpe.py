@@ -138,10 +138,11 @@ class Vocabulary:
             rank, left = queue.pop()
             left = left[waiting_rank[left] == rank]
             if len(left) > 1:
-                left = _without_overlaps(np.sort(left), after)
+                waiting = np.sort(left)
+                left = _without_overlaps(waiting, after)
                 due = self._count_due(rank, left, symbols, before, after)
                 if due < len(left):
-                    offer(left[due:])
+                    offer(waiting[waiting >= left[due]])
                     left = left[:due]
             if len(left):
                 right = after[left]
