@@ -176,7 +176,9 @@ def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = arrays.unpack(words)
         hashes = arrays.hash_ranges(data, bounds[:-1], bounds[1:])
         return hashes.view(np.int64), np.arange(len(words))
-    spaced = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
+    # A space by itself would make words in an unknown script look known.
+    edge = " " if order > 1 else ""
+    spaced = pc.binary_join_element_wise(edge, words.cast(pa.string()), edge, "")
     points, lengths = code_points(arrays.unpack(spaced)[0]), pc.utf8_length(spaced).to_numpy()
     counts = np.maximum(lengths - order + 1, 0)
     starts = arrays.ranges(arrays.bounds_of(lengths)[:-1], counts)
