@@ -35,6 +35,12 @@ def test_the_forecast_beats_repeating_last_week(spark, larger_sample):
     assert_same_rows(weekly_units_forecast(past, date(2024, 12, 2)), rows)
 
 
+def test_the_forecast_learns_from_sales_of_any_age(frame):
+    columns = {"store_id": "string", "quantity_sold": "bigint", "sale_date": "date"}
+    rows = weekly_units_forecast(frame([("A", 500, date(2021, 1, 4))], columns), date(2024, 12, 2))
+    assert rows.first().forecast_units > 0
+
+
 def test_segments_explain_most_of_the_spread(spark, larger_sample):
     rows = predictions.segment_stores(spark, larger_sample.path).collect()
     profiles = larger_sample.sql(
@@ -85,6 +91,15 @@ def test_unseen_and_empty_comments_get_a_known_type(frame, types):
     assert [row.predicted_category in (types or [None]) for row in rows] == [True, True]
 
 
+def test_thousands_of_types_are_told_apart(frame):
+    days = (date(2024, 1, 1), None)
+    claims = [
+        ("X", "E", f"type{n}", 1, day, f"word{n} w{n % 99}") for n in range(5000) for day in days
+    ]
+    rows = suggest_types(frame(claims, EXPENSE.raw_columns), date(2024, 10, 1)).collect()
+    assert len(rows) == 5000 and all(row.category == row.predicted_category for row in rows)
+
+
 def test_devices_that_fail_score_higher(spark, larger_sample):
     rows = predictions.predict_device_errors(spark, larger_sample.path).collect()
     history = larger_sample.sql(

@@ -1,47 +1,69 @@
-"""Expense types learnt from claim descriptions with multinomial naive Bayes."""
+"""Expense types learnt from claim descriptions with multinomial naive Bayes.
+
+The model is a table of word counts that descriptions are joined with, so neither the vocabulary nor
+the number of types has a bound.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words are hashed into buckets, and into fewer the more types there are. That bounds the model that
-# is sent to every task, however large the vocabulary grows.
-MOST_WORD_BUCKETS = 2**16
-MOST_WEIGHTS = 2**22
-MOST_TYPES = 2**12
+from tillhouse.operators.joins import look_up
+from tillhouse.session import materialize
+
+SMOOTHING = 0.01
 
 
 def suggest_types(raw_expenses: DataFrame, settled_before: date) -> DataFrame:
     """Predict a type for every described claim that is untyped, undated or not yet settled.
 
     The model learns from the typed claims dated before ``settled_before``, and predicts from the
-    whole description alone.
+    whole description alone, among the types that have seen one of its words. A description
+    without any such word gets the most common type.
     """
     described = raw_expenses.where(F.col("comments").isNotNull())
     is_settled = F.col("category").isNotNull() & (F.col("dates") < settled_before).eqNullSafe(True)
-    settled = described.where(is_settled)
     open_claims = described.where(~is_settled).select("expense_id", "dates", "comments", "category")
 
-    types = sorted(row[0] for row in settled.select("category").distinct().take(MOST_TYPES + 1))
-    if len(types) > MOST_TYPES:
-        raise ValueError(f"More than {MOST_TYPES} expense types; does category hold free text?")
-    if len(types) < 2:
-        only_type = F.lit(types[0] if types else None).cast("string")
-        return open_claims.withColumn("predicted_category", only_type)
-
-    names, buckets = F.lit(types), min(MOST_WORD_BUCKETS, MOST_WEIGHTS // len(types))
-    labelled = settled.withColumn("label", F.array_position(names, F.col("category")) - 1)
-    learner = NaiveBayes(smoothing=0.01, probabilityCol="", rawPredictionCol="")
-    model = learner.fit(_with_features(labelled, buckets))
-    return model.transform(_with_features(open_claims, buckets)).select(
-        *open_claims.columns, names[F.col("prediction").cast("int")].alias("predicted_category")
+    # Every claim also has the empty word, whose count is therefore that of the claims.
+    words = F.explode(F.array_append(_words(), "")).alias("word")
+    settled = described.where(is_settled)
+    counts = settled.select("category", words).groupBy("category", "word").count()
+    counts = materialize(counts, "word-counts")
+    is_claim, count = F.col("word") == "", F.col("count")
+    vocabulary, most_common = counts.agg(
+        F.count_distinct("word"), F.max(F.when(is_claim, F.struct(count, "category")))["category"]
+    ).first()
+    types = counts.groupBy("category").agg(
+        F.log(F.sum(F.when(is_claim, count))).alias("prior"),
+        (-F.log(F.sum(F.when(~is_claim, count)) / SMOOTHING + vocabulary)).alias("per_word"),
+    )
+
+    digested = open_claims.withColumn("digest", F.unhex(F.md5("comments")))
+    predicted = look_up(digested, _best_types(digested, counts, types), ["digest"])
+    best = F.coalesce("best", F.lit(most_common).cast("string"))
+    return predicted.select(*open_claims.columns, best.alias("predicted_category"))
+
+
+def _best_types(claims: DataFrame, counts: DataFrame, types: DataFrame) -> DataFrame:
+    """For each distinct description, its ``digest`` and the ``best`` type."""
+    texts = claims.select("digest", _words().alias("words")).distinct()
+    occurrences = texts.select(
+        "digest", F.size("words").alias("length"), F.explode("words").alias("word")
+    )
+    # What a word adds to the score of an unseen one. Decimals sum alike in any order.
+    gain = F.log1p(F.col("count") / SMOOTHING).cast("decimal(8,5)")
+    evidence = (
+        look_up(occurrences, counts, ["word"])
+        .where("category IS NOT NULL")
+        .groupBy("digest", "length", "category")
+        .agg(F.sum(gain).alias("gain"))
     )
+    ranked = F.struct(F.expr("prior + length * per_word + gain").alias("score"), "category")
+    scored = look_up(evidence, types, ["category"]).groupBy("digest")
+    return scored.agg(F.max(ranked)["category"].alias("best"))
 
 
-def _with_features(claims: DataFrame, buckets: int) -> DataFrame:
-    words = F.regexp_extract_all(F.lower("comments"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
-    return hashing.transform(claims.withColumn("words", words))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("comments"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

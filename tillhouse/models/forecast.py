@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HALF_LIFE_WEEKS = 13
-HISTORY_WEEKS = 104
+# Tills whose clocks were reset date their sales on this day or before.
+LAST_PLACEHOLDER_DAY = date(1970, 1, 1)
 
 
 def weekly_units_forecast(sales: DataFrame, first_week: date, weeks: int = 4) -> DataFrame:
@@ -18,14 +19,14 @@ def weekly_units_forecast(sales: DataFrame, first_week: date, weeks: int = 4) ->
     """
     decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
     age = F.floor((F.datediff(F.lit(first_week), "sale_date") - 1) / 7)
-    recent, units = age < HISTORY_WEEKS, F.col("quantity_sold")
+    is_dated, units = F.col("sale_date") > LAST_PLACEHOLDER_DAY, F.col("quantity_sold")
     history = (
         sales.where(F.col("sale_date") < first_week)
         .groupBy("store_id")
         .agg(
             F.sum(F.when(age == 0, units).otherwise(0)).alias("last_week_units"),
-            F.sum(F.when(recent, units * F.pow(F.lit(decay), age))).alias("weighted_units"),
-            F.max(F.when(recent, age + 1)).alias("weeks_open"),
+            F.sum(units * F.pow(F.lit(decay), age)).alias("weighted_units"),
+            F.max(F.when(is_dated, age + 1)).alias("weeks_open"),
         )
     )
     total_weight = (1 - F.pow(F.lit(decay), "weeks_open")) / (1 - decay)
