@@ -84,6 +84,24 @@ def test_whole_records_parse_back_to_the_objects_in_the_files(spark, data):
     assert {row[:2]: (*row[2:4], json.loads(row.record)) for row in records} == expected
 
 
+def test_a_string_of_over_twenty_million_characters_loads(spark, folder):
+    folder.land({"store/long.json": json.dumps([{"city": "x" * 21_000_000}, {"city": "y"}])})
+    loaded = loads.load_stores_json(spark, folder.path).selectExpr("length(city)")
+    assert_same_rows(loaded, [(21_000_000,), (1,)])
+
+
+def test_numbers_keep_their_own_text_and_only_standard_json_is_read(spark, folder):
+    record = f'{{"a":1e400,"b":{"7" * 42},"c":1{"0" * 20}.0,"d":["|1",-0.50,"2|"],"e":"3|"}}'
+    # These bodies are broken on purpose.
+    broken = [
+        "{1:2}", '{"a":01}', '{"a":NaN}', "{'a':1}", '{"a":1,}', '[{"a" 1},{}]', "{},{}", '["{}"]'
+    ]
+    folder.land({f"store/{place}.json": body for place, body in enumerate([record, *broken])})
+    assert_same_rows(loads.scan_whole_records(spark, folder.path).select("record"), [(record,)])
+    inferred = loads.infer_stage_schemas(spark, folder.path).select("column_name", "inferred_type")
+    assert_same_rows(inferred, zip("abcde", ["string", "bigint", "double", "string", "string"]))
+
+
 def test_a_rerun_loads_only_new_paths(spark, folder, warehouse):
     inputs = Inputs(spark, folder.path)
     folder.land({"store/1.json": store_file("A")})

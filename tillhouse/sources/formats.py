@@ -16,7 +16,14 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _QUOTED_LINE = rf'((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
 _QUOTED_FIELD = rf"({_QUOTED}|[^,]*+),"
 
-_END_MARK = "end of file"
+# The tokens of standard JSON. Spark's parser allows more, such as single quotes and NaN.
+_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_PUNCTUATION = r"[\[\]{}:, \t\r\n]++"
+_JSON_TOKENS = rf'\A(?:{_PUNCTUATION}|"{_STRING_CONTENT}"|{_NUMBER}(?!\s*:)|true|false|null)*+\z'
+_SCALAR = rf'"({_STRING_CONTENT})"|({_NUMBER})'
+_TAGGED_SCALAR = rf'(")\|({_STRING_CONTENT}")|"({_NUMBER})\|"'
+_END_MARK = '{"end of file":""}'
 
 
 def using(value: Column, expression: Callable[[Column], Column]) -> Column:
@@ -78,21 +85,31 @@ class CsvFormat:
 
 @dataclass(frozen=True)
 class JsonFormat:
-    """One JSON object or an array of objects per file, whose fields bind by exact name."""
+    """One JSON object or an array of objects per file, whose fields bind by exact name.
+
+    Before parsing, each number becomes the string ``"<number>|"`` and each string ``"|<string>"``.
+    Numbers so keep their own text whatever their size, and can still be told from strings.
+    """
 
     def records(self, body: Column) -> Column:
-        """An array of records, each a map from key to variant; null for any other document."""
-        # Spark stops reading after the first JSON value. Enclosing the body in an array that ends
-        # with a mark makes text after the document an error instead of silently lost records.
-        enclosed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
-        objects = using(enclosed.try_cast("array<variant>"), _objects)
+        """An array of records, each a map of tagged keys and values; null for other documents."""
+        objects = _elements(body, "map<string,string>")
         checked = using(objects, lambda found: F.when(~F.exists(found, F.isnull), found))
         return F.when(body == "", F.array()).otherwise(checked)
 
+    def whole_records(self, body: Column) -> Column:
+        """Each record's sorted ``keys``, and the ``record`` itself as JSON text."""
+
+        def described(fields: Column, text: Column) -> Column:
+            keys = F.sort_array(F.transform(F.map_keys(fields), _untagged))
+            return F.struct(keys.alias("keys"), _untagged_json(text).alias("record"))
+
+        return F.zip_with(self.records(body), _elements(body, "string"), described)
+
     def texts(self, record: Column, columns: Columns) -> list[Column]:
         """The text of each column, or null if its field is missing or JSON null."""
         return [
-            _number_text(record[name]) if kind == "bigint" else record[name].try_cast("string")
+            (_whole_number_text if kind == "bigint" else _untagged)(record[f"|{name}"])
             for name, kind in columns.items()
         ]
 
@@ -101,8 +118,8 @@ class JsonFormat:
 
         def of_file(records: Column) -> Column:
             def column(name: Column) -> Column:
-                texts = F.transform(records, lambda record: _as_written(record[name]))
-                return _column(name, F.filter(texts, F.isnotnull))
+                texts = F.transform(records, lambda record: _untagged(record[name]))
+                return _column(_untagged(name), F.filter(texts, F.isnotnull))
 
             names = F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
             return F.transform(names, column)
@@ -119,25 +136,47 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def _objects(enclosed: Column) -> Column:
-    """The elements of the enclosed document, with null for each that is no object."""
-    document = F.get(enclosed, 0)
-    intact = (F.size(enclosed) == 2) & (F.get(enclosed, 1).try_cast("string") == _END_MARK)
-    several = document.try_cast("array<map<string,variant>>")
-    single = F.array(document.try_cast("map<string,variant>"))
-    return F.when(intact, F.coalesce(several, single))
+def _elements(body: Column, kind: str) -> Column:
+    """The tagged elements of a JSON array, or a lone value as one; null if the JSON is invalid."""
 
+    def parsed(tagged: Column) -> Column:
+        is_array = tagged.rlike(r"\A\s*\[")
+        array = F.when(is_array, tagged).otherwise(F.concat(F.lit("["), tagged, F.lit("]")))
+        # Spark stops reading after the first JSON value. Enclosing the body in an array that ends
+        # with an untagged mark makes text after the document an error instead of lost records.
+        enclosed = F.concat(F.lit("["), array, F.lit(f",[{_END_MARK}]]"))
 
-def _number_text(value: Column) -> Column:
-    """A JSON number may have an exponent, which a number sent as text may not; write it out."""
-    is_float = F.schema_of_variant(value) == "DOUBLE"
-    written_out = F.when(is_float, value.try_cast("decimal(38,0)").cast("string"))
-    return F.coalesce(written_out, value.try_cast("string"))
+        def first_if_intact(both: Column) -> Column:
+            mark = F.get(F.get(both, 1), 0)
+            is_marked = (mark if kind == "string" else F.to_json(mark)) == _END_MARK
+            return F.when(is_marked & (is_array | (F.size(F.get(both, 0)) == 1)), F.get(both, 0))
 
+        # Unlike from_json, which keeps what it can, counting the elements fails on any bad syntax.
+        both = F.from_json(enclosed, f"array<array<{kind}>>", {"maxStringLen": str(2**31 - 1)})
+        return F.when(F.json_array_length(enclosed) == 2, using(both, first_if_intact))
 
-def _as_written(value: Column) -> Column:
-    """A variant's text in the notation of the file: it would print 1.0 as 1 and 1e3 as 1000.0."""
-    text, json_type = value.try_cast("string"), F.schema_of_variant(value)
-    lost_its_point = json_type.like("DECIMAL(%,0)") & text.try_cast("bigint").isNotNull()
-    ending = F.when(json_type == "DOUBLE", "e0").when(lost_its_point, ".0").otherwise("")
-    return F.concat(text, ending)
+    return F.when(
+        body.rlike(_JSON_TOKENS), using(F.regexp_replace(body, _SCALAR, '"$2|$1"'), parsed)
+    )
+
+
+def _untagged(value: Column) -> Column:
+    """A key or value as the file has it: a string's content, and any other value's JSON text."""
+    return (
+        F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+        .when(value.endswith("|"), F.rtrim(value, F.lit("|")))
+        .otherwise(_untagged_json(value))
+    )
+
+
+def _untagged_json(text: Column) -> Column:
+    return F.regexp_replace(text, _TAGGED_SCALAR, "$1$2$3")
+
+
+def _whole_number_text(value: Column) -> Column:
+    """A JSON number may have an exponent, which a number sent as text may not; write it out."""
+    text = _untagged(value)
+    is_short, is_long = (value.rlike(rf"\A[^|]*[eE][+-]?\d{n}\|\z") for n in ("{1,3}", "{4,}"))
+    # A long exponent goes through a double, since a decimal would spell out all its zeros.
+    number = F.when(is_short, text).when(is_long, text.try_cast("double").cast("string"))
+    return F.coalesce(number.try_cast("decimal(38,0)").cast("string"), text)
