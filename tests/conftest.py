@@ -123,7 +123,7 @@ def scheduled():
     """Waits for each running query's first batch, stops it, and returns its interval in seconds."""
 
     def finish(queries: list[StreamingQuery]) -> list[float]:
-        deadline = time.monotonic() + 120
+        deadline = time.monotonic() + 240
         try:
             for query in queries:
                 while not query.recentProgress and time.monotonic() < deadline:

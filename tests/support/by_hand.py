@@ -192,11 +192,11 @@ def _clean_revenue(row: tuple) -> tuple:
 
 
 def raw_after_changes(entity: Entity, folder: InputFolder) -> list[tuple]:
-    """One copy of each raw row that is left after all changes."""
+    """The raw rows that are left after all changes."""
     copies = Counter(folder.raw(entity))
     for _, action, _, image in folder.changes(entity):
         copies[image] += 1 if action == "INSERT" else -1
-    return list(+copies)
+    return list(copies.elements())
 
 
 def with_files_loaded(source: InputFolder, target: InputFolder) -> InputFolder:

@@ -23,6 +23,13 @@ _TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+# DuckDB widens sums of whole numbers to hugeint, where Spark keeps bigint.
+_SPARK_NAMES = {
+    "varchar": "string",
+    "integer": "int",
+    "hugeint": "bigint",
+    "timestamp": "timestamp_ntz",
+}
 
 
 def arrow_fields(columns) -> list[pa.Field]:
@@ -95,15 +102,16 @@ class InputFolder:
     def files(self) -> list[dict]:
         return self.rows(LANDED_FILES)
 
-    def query(self, sql: str) -> tuple[list[str], list[tuple]]:
-        """The column names and rows that DuckDB gives for SQL over the input tables."""
+    def query(self, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+        """The columns, with Spark's names for their types, and the rows that DuckDB gives."""
         with duckdb.connect() as database:
             for table in _SCHEMAS:
                 path = self.root / f"{table}.parquet"
                 parts = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {table} AS FROM '{parts}'")
             result = database.execute(sql)
-            return [column[0] for column in result.description], result.fetchall()
+            kinds = [(name, str(kind).lower()) for name, kind, *_ in result.description]
+            return [(name, _SPARK_NAMES.get(kind, kind)) for name, kind in kinds], result.fetchall()
 
     def sql(self, sql: str) -> list[tuple]:
         return self.query(sql)[1]

@@ -7,7 +7,8 @@ import pytest
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows
 from tillhouse.cli import main
-from tillhouse.entities import EMPLOYEE, REVENUE, SALE, STORE
+from tillhouse.entities import DEVICE_EVENT, EMPLOYEE, REVENUE, SALE, STORE
+from tillhouse.governance.catalog import SCHEMAS
 from tillhouse.governance.shares import SUBSIDIARY_B, Export
 from tillhouse.plans.sql import plain_sql
 from tillhouse.streaming.devices import hourly_counts_table
@@ -37,21 +38,32 @@ def test_a_day_in_the_life_of_a_warehouse(spark, odd, folder, warehouse, tmp_pat
         assert_same_rows(shown, loaded.sql(plain_sql(f"tile_{tile.replace('-', '_')}")))
 
     main(["export", "subsidiary_b", str(tmp_path / "exports"), *stored])
-    export = Export(spark, SUBSIDIARY_B, str(tmp_path / "exports")).table.read()
+    export = Export(spark, SUBSIDIARY_B, str(tmp_path / "exports")).read()
     assert_same_rows(export, loaded.sql(plain_sql("share_store_performance_export")))
 
     assert result_of("lag", "employee", *places).first().backlog_rows == len(odd.changes(EMPLOYEE))
-    main(["sync", "employee", "--once", "--publish", *places])
+    main(["sync", "employee", "device_event", "--once", *places])
     assert result_of("lag", "employee", *places).first().backlog_rows == 0
     assert_same_rows(spark.table("hr.employee_data_final"), odd.sql(plain_sql("sync_employees")))
+    assert spark.table("it.it_live_table_processed").count() == len(loaded.raw(DEVICE_EVENT))
 
 
-def test_loading_then_backfilling_one_table(odd, warehouse, capsys):
+def test_a_sync_can_publish_into_an_empty_catalog(spark, odd, warehouse):
+    for schema in SCHEMAS:
+        spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+    places = ["--inputs", odd.path, "--warehouse", warehouse.root]
+    main(["sync", "review", "--once", "--publish", *places])
+    published = spark.table("hr.employee_performance_final")
+    assert_same_rows(published, odd.sql(plain_sql("sync_reviews")))
+
+
+def test_loading_then_backfilling_one_table(odd, folder, warehouse, capsys):
     places = ["--inputs", odd.path, "--warehouse", warehouse.root]
     main(["load", "store", *places])
     assert "store/cut_off.json" in capsys.readouterr().out
     main(["backfill", "store", *places])
-    assert_same_rows(warehouse.read(STORE).select("store_id"), [("ST009",)])
+    expected = by_hand.with_files_loaded(odd, folder).sql(plain_sql("backfill_stores"))
+    assert_same_rows(warehouse.final(STORE).read(), expected)
 
 
 def test_changes_captured_from_snapshots_reach_the_export(spark, odd, sample, folder, warehouse):
@@ -60,11 +72,14 @@ def test_changes_captured_from_snapshots_reach_the_export(spark, odd, sample, fo
         folder.add_raw(entity, sample.raw(entity))
     folder.add_raw(STORE, odd.raw(STORE))
     old, new = (f"{inputs.path}/{STORE.raw_table}.parquet" for inputs in (folder, sample))
-    main(["capture", "store", old, new, "--batch-no", "1", "--inputs", folder.path])
+    for number, snapshots in enumerate([(old, new), (new, old), (old, new)]):
+        main(["capture", "store", *snapshots, "--batch-no", str(number), "--inputs", folder.path])
+    change_ids = sorted(row["change_id"] for row in folder.rows("raw_changes"))
+    assert change_ids == list(range(1, len(change_ids) + 1))
 
     exports = f"{folder.path}/exports"
     main(["share", "subsidiary_b", exports, "--once", *places])
-    export = Export(spark, SUBSIDIARY_B, exports).table.read()
+    export = Export(spark, SUBSIDIARY_B, exports).read()
     assert_same_rows(export, sample.sql(plain_sql("share_store_performance_export")))
 
 

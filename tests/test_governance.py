@@ -7,13 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tillhouse.entities import CAMPAIGN, EMPLOYEE, STORE
+from tillhouse.entities import CAMPAIGN, EMPLOYEE, SALE, STORE
 from tillhouse.governance import catalog
 from tillhouse.governance.shares import SHARES, Export
+from tillhouse.governance.views import SALES_WITH_STORE
 from tillhouse.plans import governance, tiles
 from tillhouse.plans.sql import plain_sql
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.sync import sync
+from tillhouse.warehouse.finals import backfill
+from tillhouse.warehouse.layout import Warehouse
 
 DAY = date(2024, 1, 1)
 
@@ -60,25 +63,29 @@ def test_each_role_sees_the_same_through_dataframes_and_sql(spark, frame, wareho
     assert warehouse.final(EMPLOYEE).read().first().email == "ann@example.com"
 
 
-def test_the_catalog_follows_a_sync(spark, odd, folder, warehouse):
-    catalog.create_schemas(warehouse, {spark.sparkContext.sparkUser(): "HR_ROLE"})
+def test_a_view_published_once_follows_syncs_and_backfills(spark, odd, folder, warehouse):
+    inputs, name = Inputs(spark, folder.path), "sales_marketing.store_locations_final"
+    catalog.publish_views(
+        warehouse, [SALES_WITH_STORE], {spark.sparkContext.sparkUser(): "HR_ROLE"}
+    )
     folder.add_raw(STORE, odd.raw(STORE))
     for half in range(2):
         folder.add_changes(STORE, odd.changes(STORE)[half::2])
-        publish = partial(catalog.publish_final, warehouse)
-        sync(warehouse, Inputs(spark, folder.path), [STORE], once=True, after_run=publish)
-        published = spark.table("sales_marketing.store_locations_final")
-        assert_same_rows(published, folder.sql(plain_sql("sync_stores")))
+        sync(Warehouse(spark, warehouse.root), inputs, [STORE], once=True)
+        assert_same_rows(spark.table(name), folder.sql(plain_sql("sync_stores")))
 
+    for entity in (SALE, STORE, STORE, STORE):
+        backfill(warehouse, entity, Inputs(spark, odd.path).raw(entity))
+    joined = spark.table(f"shared.{SALES_WITH_STORE.name}")
+    assert_same_rows(joined, odd.sql(plain_sql("view_sales_with_store")))
+    backfill(warehouse, STORE, inputs.raw(STORE).limit(0))
+    assert spark.table(name).isEmpty()
 
-def test_the_catalog_forgets_batches_that_are_gone(spark, frame, warehouse):
-    catalog.create_schemas(warehouse, roles={})
-    for run in range(4):
-        rows = frame([FINAL_ROWS[STORE]] * run, STORE.final_columns)
-        warehouse.final(STORE).replace(rows, f"job.{run}")
-        catalog.publish_final(warehouse, STORE)
-    assert spark.table("sales_marketing.store_locations_final").count() == 3
-    assert spark.sql("SHOW PARTITIONS sales_marketing.store_locations_final_stored").count() == 2
+
+def test_a_returned_view_keeps_its_rows_when_the_name_is_published_again(spark, odd, empty):
+    first = governance.view_sales_with_store(spark, odd.path)
+    assert governance.view_sales_with_store(spark, empty.path).isEmpty()
+    assert_same_rows(first, odd.sql(plain_sql("view_sales_with_store")))
 
 
 def test_a_view_groups_by_the_masked_phone(spark, odd):
@@ -108,5 +115,19 @@ def test_an_export_holds_one_view_and_no_clear_phone(spark, sample, empty, tmp_p
     phones = {phone for part in written for phone in part["contact_info"].to_pylist()} - {None}
     assert phones and all(phone.startswith("XXX-XXX-") and len(phone) <= 12 for phone in phones)
 
-    export.write(Inputs(spark, empty.path).final)
-    assert export.table.read().isEmpty()
+    Export(spark, SHARES[consumer], str(tmp_path)).write(Inputs(spark, empty.path).final)
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 0
+
+
+def test_an_earlier_export_is_kept_aside_once_a_new_one_is_whole(spark, odd, tmp_path):
+    export = Export(spark, SHARES["subsidiary_a"], str(tmp_path))
+    rows = Inputs(spark, odd.path).final
+    spark.range(7).write.parquet(export.path)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        export.write(lambda entity: rows(entity).where("boolean(raise_error(store_id))"))
+    assert export.read().count() == 7
+
+    export.write(rows)
+    delivered = spark.read.parquet(str(tmp_path / "subsidiary_a"), recursiveFileLookup=True)
+    assert_same_rows(delivered, odd.sql(plain_sql("share_sales_export")))
+    assert spark.read.parquet(f"{tmp_path}/_replaced/subsidiary_a/*").count() == 7

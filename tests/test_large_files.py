@@ -19,7 +19,8 @@ def load(spark, warehouse, tmp_path):
         for name, body in bodies.items():
             (stage / name).write_bytes(body.encode())
         files = list_large_files(spark, str(stage))
-        return load_new_files(warehouse, entity, files, parser=large_file_parser(multi_line))
+        parser = large_file_parser(str(stage), multi_line)
+        return load_new_files(warehouse, entity, files, parser=parser)
 
     return write_and_load
 
@@ -38,10 +39,23 @@ def test_a_bad_value_in_one_split_fails_the_whole_file(load, warehouse, settings
 
 def test_null_markers_and_line_breaks_in_quoted_fields(load):
     body = 'header\nX1,NULL,"",2.5,NULL," two\nlines\\"\n'
-    loaded = load(EXPENSE, {"claims.csv": body}, multi_line=True)
+    loaded = load(EXPENSE, {"claims.csv": body})
     assert_same_rows(loaded, [("X1", None, None, 3, None, " two\nlines\\")])
 
 
+def test_every_file_is_reported_and_one_with_an_open_quote_is_refused(load, warehouse):
+    # The last file is cut off on purpose.
+    bodies = {"a.csv": "header\n", "b.csv": "header\nS1\n", "c.csv": 'header\nS2,"A\nS3,B\n'}
+    assert [row.sales_id for row in load(SALE, bodies).collect()] == ["S1"]
+    history = warehouse.load_history(SALE).read().orderBy("file_path").collect()
+    assert [row.status for row in history] == ["empty", "ok", "unreadable"]
+
+
+def test_json_records_may_span_lines(load):
+    loaded = load(ATTENDANCE, {"pretty.json": '[\n{"status":\n"Absent"}\n]'}, multi_line=True)
+    assert_same_rows(loaded, [(None, None, None, "Absent")])
+
+
 def test_quotes_stay_in_an_unquoted_format(load):
     loaded = load(REVENUE, {"revenue.csv": 'header\r\nR1,"A, 7 ,2025-01-01,North"\r\n'})
     assert_same_rows(loaded, [("R1", '"A', " 7 ", date(2025, 1, 1), 'North"')])

@@ -15,6 +15,7 @@ from tillhouse.plans import live
 from tillhouse.plans.sql import plain_sql
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming import arrivals, devices, summaries
+from tillhouse.streaming.exports import keep_export_current
 from tillhouse.streaming.sync import sync
 
 
@@ -47,8 +48,30 @@ def test_the_export_follows_all_three_tables(spark, data, folder):
 
 def test_the_export_is_refreshed_on_schedule(spark, odd, folder, warehouse, tmp_path, scheduled):
     export = Export(spark, SUBSIDIARY_B, str(tmp_path / "exports"))
-    scheduled(summaries.keep_export_current(warehouse, Inputs(spark, odd.path), export))
-    assert_same_rows(export.table.read(), expected_share(odd, folder))
+    scheduled(keep_export_current(warehouse, Inputs(spark, odd.path), export))
+    assert_same_rows(export.read(), expected_share(odd, folder))
+
+
+def test_the_sales_export_follows_sales_and_stores(spark, odd, folder):
+    for entity in (SALE, STORE):
+        folder.add_raw(entity, by_hand.raw_after_changes(entity, odd))
+    expected = folder.sql(plain_sql("share_sales_export"))
+    assert_same_rows(live.keep_sales_share_current(spark, odd.path), expected)
+
+
+def test_the_export_follows_a_store_that_comes_late_and_goes(spark, folder, warehouse, tmp_path):
+    def exported():
+        export = Export(spark, SUBSIDIARY_B, str(tmp_path / "exports"))
+        keep_export_current(warehouse, Inputs(spark, folder.path), export, once=True)
+        return export.read().select("store_id", "total_revenue", "total_sale").collect()
+
+    folder.add_raw(SALE, [sale("S1", "A", 1)])
+    folder.add_raw(REVENUE, [("R1", "A", "10", None, None)])
+    folder.add_changes(STORE, [(1, "INSERT", False, ("A",) * 6)])
+    assert exported() == [("A", 10, 3)]
+    folder.add_changes(SALE, [(2, "INSERT", False, (*sale("S2", "A", 1)[:-1], date(2020, 1, 1)))])
+    folder.add_changes(STORE, [(2, "DELETE", False, ("A",) * 6)])
+    assert exported() == [(None, 20, 6)]
 
 
 def test_stores_may_arrive_after_their_sales_and_across_crashes(spark, folder, warehouse, crash_in):

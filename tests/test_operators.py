@@ -67,18 +67,12 @@ REVENUE_CHANGES = st.lists(
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(raw=st.lists(REVENUE_IMAGES), earlier=REVENUE_CHANGES, fresh=REVENUE_CHANGES)
-def test_a_merge_patch_leads_from_one_outcome_to_the_next(frame, raw, earlier, fresh):
-    def cleaned(changes: list[tuple]):
-        rows = [(*image, *details) for *details, image in changes]
-        columns = {**REVENUE.raw_columns, **merging.CHANGE_DETAILS}
-        return merging.clean_changes(REVENUE, frame(rows, columns))
-
-    seed = REVENUE.final_rows(frame(raw, REVENUE.raw_columns))
-    patch = merging.merge_patch(REVENUE, seed, cleaned(earlier), cleaned(fresh)).collect()
-    displaced = {row.revenue_id for row in patch if row.effect != "add"}
-    kept = [row for row in by_hand.merged(REVENUE, raw, earlier) if row[0] not in displaced]
-    added = [row[:-1] for row in patch if row.effect != "remove"]
-    assert_same_rows(kept + added, by_hand.merged(REVENUE, raw, earlier + fresh))
+def test_one_pass_over_a_history_equals_merging_its_sets_in_turn(frame, raw, earlier, fresh):
+    rows = [(*image, *details) for *details, image in earlier + fresh]
+    changes = frame(rows, {**REVENUE.raw_columns, **merging.CHANGE_DETAILS})
+    seed = merging.as_seed(REVENUE.final_rows(frame(raw, REVENUE.raw_columns)))
+    merged = merging.merged_rows(REVENUE, seed.unionByName(merging.clean_changes(REVENUE, changes)))
+    assert_same_rows(merged, by_hand.merged(REVENUE, raw, earlier + fresh))
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(frame):

@@ -1,5 +1,6 @@
 """Properties of the physical plans that matter at scale and that no result can show."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,6 +13,8 @@ from tillhouse.plans import audits, loads, reports, tiles
 from tillhouse.session import work_folder
 from tillhouse.sources.external import ExternalTable
 from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.stages import WHOLE_FILES
+from tillhouse.streaming.arrivals import ingest_job
 
 
 @pytest.fixture
@@ -44,26 +47,16 @@ def test_a_hot_key_is_split_in_joins_with_a_grouped_side(spark, nothing_is_small
     assert "skew=true" in executed_plan(join(rows, rows.groupBy("key").count(), ["key"]))
 
 
-def test_a_hot_key_is_split_when_a_patched_table_is_read(spark, warehouse, nothing_is_small):
-    table = warehouse.table("test", "hot", {"key": "string", "filler": "string"}, ["key"])
-    table.replace(hot_rows(spark))
-    table.patch(hot_rows(spark).limit(1).withColumn("effect", F.lit("remove")))
-    assert "skew=true" in executed_plan(table.read())
-
-
-def test_a_small_patch_is_broadcast_however_large_the_table(spark, warehouse, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.adaptive.enabled": "false"})
-    table = warehouse.table("test", "large", {"key": "string", "filler": "string"}, ["key"])
-    table.replace(hot_rows(spark))
-    table.patch(hot_rows(spark).limit(1).withColumn("effect", F.lit("remove")))
-    assert "BroadcastHashJoin" in executed_plan(table.read())
-
-
-def test_keys_too_many_to_broadcast_are_filtered_before_the_shuffle(spark, nothing_is_small):
-    rows = spark.range(50_000).selectExpr("string(id) AS name", "id % 7 AS part")
-    found = with_keys(rows, rows.where("name LIKE '%00'"), ["name", "part"])
-    assert "filter_bits" in executed_plan(found)
-    assert sorted(int(row.name) for row in found.collect()) == list(range(100, 50_000, 100))
+def test_a_file_stream_scans_only_its_stage_and_shuffles_no_body(spark, sample, warehouse):
+    plans = []
+    job = replace(
+        ingest_job(warehouse, Inputs(spark, sample.path), SALE),
+        write=lambda files, label: plans.append(executed_plan(WHOLE_FILES.parse(SALE, files))),
+    )
+    query = job._start(availableNow=True)
+    query.awaitTermination()
+    assert "EqualTo(stage_name,sale)" in query._jsq.explainInternal(False)
+    assert plans and "Exchange" not in plans[0]
 
 
 @pytest.mark.parametrize(
@@ -103,7 +96,7 @@ def test_files_are_parsed_once(spark, sample):
         loads.scan_whole_records(spark, sample.path),
         loads.infer_stage_schemas(spark, sample.path),
     ):
-        assert executed_plan(rows).count("parseJson") == 1
+        assert executed_plan(rows).count("from_json(ArrayType(ArrayType(MapType") == 1
 
 
 def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):

@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows
-from tillhouse.warehouse.batches import current, fold_start
+from tests.support.compare import assert_same_rows, executed_plan
+from tillhouse.entities import REVENUE, SALE
 from tillhouse.warehouse.derived import follow
+from tillhouse.warehouse.partitions import grain_for
 from tillhouse.warehouse.table import Table
 
 COLUMNS = {"id": "string", "amount": "bigint"}
@@ -15,15 +16,18 @@ COLUMNS = {"id": "string", "amount": "bigint"}
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda **options: Table(spark, str(tmp_path / "table"), COLUMNS, ["id"], **options)
+    return lambda: Table(spark, str(tmp_path / "table"), COLUMNS)
 
 
 @pytest.fixture
 def rows(frame):
-    def build(*items: tuple):
-        return frame([(*item, "replace")[:3] for item in items], COLUMNS | {"effect": "string"})
+    return lambda *items: frame(items, COLUMNS)
 
-    return build
+
+@pytest.fixture
+def parted(rows):
+    """Builds rows that are partitioned by their id."""
+    return lambda *items: rows(*items).withColumn("part", F.col("id"))
 
 
 def folders(table: Table) -> list[str]:
@@ -37,15 +41,13 @@ def test_a_table_that_was_never_written_is_empty_and_typed(open_table):
     assert table.read().isEmpty()
 
 
-def test_a_patch_replaces_all_rows_of_its_keys(open_table, rows):
+def test_a_rewrite_replaces_empties_and_adds_only_its_partitions(open_table, parted):
     table = open_table()
-    table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
-    table.patch(rows(("a", 6), ("b", None, "remove"), ("d", 7), (None, 8)))
-    table.patch(rows(("b", 9), ("b", 9), ("d", None, "remove"), (None, None, "remove")))
-    table.patch(rows(("a", 10, "add")))
-    assert_same_rows(
-        table.read(), [("a", 6), ("a", 10), ("b", 9), ("b", 9), ("c", 4), (None, 5), (None, 8)]
-    )
+    table.replace(parted(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
+    table.rewrite(parted(("a", 5), ("d", 6)), ["a", "b", "d"])
+    assert_same_rows(table.read(), [("a", 5), ("c", 4), ("d", 6)])
+    assert_same_rows(table.read(["b", "c"]), [("c", 4)])
+    assert "Join" not in executed_plan(table.read())
 
 
 def test_a_label_is_written_once_even_after_a_restart(open_table, rows):
@@ -84,82 +86,44 @@ def test_a_reader_keeps_its_rows_across_a_replacement(open_table, rows):
     assert_same_rows(reader, [("a", 1)])
 
 
-def test_many_small_batches_are_folded_into_one(open_table, rows):
-    table = open_table(most_batches=3)
-    table.replace(rows(("seed", 0)))
-    for number in range(7):
-        table.patch(rows(("a", number), (None, number)), f"job.{number}")
-    assert len(current(table.batches())) <= 3
-    assert_same_rows(table.read(), [("seed", 0), ("a", 6), *[(None, n) for n in range(7)]])
-    assert_same_rows(table.read_seed(), [("seed", 0)])
-
-
-def test_folding_leaves_a_large_seed_in_place(spark, open_table, rows):
-    table = open_table(most_batches=3)
-    table.replace(spark.range(20_000).selectExpr("string(id) AS id", "id AS amount"))
-    table.patch(rows(("1", None, "remove"), ("2", -2), ("new", -1, "add")))
-    table.patch(rows(("2", None, "remove"), ("3", -3)))
-    table.append(rows(("3", -4)))
-    table.patch(rows(("1", -5, "add"), ("new", None, "remove")))
-    table.patch(rows((None, -6)))
-    assert current(table.batches())[0].is_seed
-    expected = [("0", 0), ("1", -5), ("3", -3), ("3", -4), (None, -6)]
-    assert_same_rows(table.read().where("amount < 4"), expected)
-
-
-def test_compacting_changes_neither_rows_nor_position(open_table, rows):
+def test_a_replay_is_recognised_after_another_job_has_rewritten_its_rows(open_table, parted):
     table = open_table()
-    table.replace(rows(("a", 1), ("b", 2)))
-    table.patch(rows(("a", None, "remove"), ("c", 3, "add")))
-    position = table.position()
-    table.compact()
-    assert (len(current(table.batches())), table.position()) == (1, position)
-    assert_same_rows(table.read(), [("b", 2), ("c", 3)])
-
-
-def test_a_year_of_batches_rewrites_each_row_only_a_few_dozen_times():
-    sizes, rewritten, minutes = [1_000_000], 0, 525_600
-    for _ in range(minutes):
-        if len(sizes) >= 32:
-            start = fold_start(sizes)
-            sizes[start:] = [sum(sizes[start:])]
-            rewritten += sizes[-1]
-        sizes.append(1)
-    assert rewritten / minutes < 36
-
-
-def test_a_replay_is_recognised_after_another_job_has_written_for_long(open_table, rows):
-    table = open_table(most_batches=2)
-    table.append(rows(("stalled", 0)), "stalled.0")
-    for number in range(4):
-        table.append(rows(("busy", number)), f"busy.{number}")
-    table.append(rows(("stalled", 0)), "stalled.0")
-    assert table.read().count() == 5
-
+    table.rewrite(parted(("a", 0)), ["a"], "stalled.0")
+    for number in range(1, 4):
+        table.rewrite(parted(("a", number)), ["a"], f"busy.{number}")
+    table.rewrite(parted(("a", 0)), ["a"], "stalled.0")
+    assert_same_rows(table.read(), [("a", 3)])
 
-def test_a_follower_advances_across_one_fold_and_rebuilds_after_more(warehouse, open_table, rows):
-    source, copy, steps = open_table(most_batches=2), warehouse.table("test", "copy", COLUMNS), []
 
-    def rebuild():
-        steps.append("rebuild")
-        return source.read()
+def test_a_follower_derives_only_the_partitions_that_changed(warehouse, open_table, parted):
+    source, copy, seen = open_table(), warehouse.table("test", "copy", COLUMNS), []
 
-    def advance(earlier, fresh):
-        steps.append("advance")
-        return earlier.union(fresh)
+    def derive(rows):
+        seen.append(sorted(row.id for row in rows.collect()))
+        return rows.withColumn("part", F.col("id"))
 
-    for number in range(7):
-        source.append(rows(("a", number)))
-        if number not in (4, 5):
-            follow(copy, source, rebuild, advance)
-            assert_same_rows(copy.read(), [("a", n) for n in range(number + 1)])
-    assert steps == ["advance"] * 4 + ["rebuild"]
+    source.replace(parted(("a", 1), ("b", 2), ("c", 3)))
+    follow(copy, source, derive)
+    source.rewrite(parted(("a", 4)), ["a"])
+    source.rewrite(parted(("d", 5)), ["b", "d"])
+    for _ in range(2):
+        follow(copy, source, derive)
+    assert_same_rows(copy.read(), [("a", 4), ("c", 3), ("d", 5)])
+    source.replace(parted(("e", 6)))
+    follow(copy, source, derive)
+    assert_same_rows(copy.read(), [("e", 6)])
+    assert seen == [["a", "b", "c"], ["a", "d"], ["e"]]
 
 
 def test_a_run_removes_only_its_own_superseded_folders(open_table, rows):
-    open_table().replace(rows(("a", 0)), "job.earlier")
     table = open_table()
+    rows(("a", 0)).write.parquet(f"{table.path}/batch=000000001-replace-job.earlier")
     for number in range(4):
         table.replace(rows(("a", number)), f"job.{number}")
     assert [name.rpartition("-")[2] for name in folders(table)] == ["job.earlier", "job.2", "job.3"]
-    assert [Path(path).name for path in table.unneeded_folders()] == folders(table)[:1]
+    assert table.unneeded_folders() == folders(table)[:1]
+
+
+@pytest.mark.parametrize(("rows", "grains"), [(0, [64, 4]), (10**8, [3, 100]), (10**12, [1, 4096])])
+def test_partitions_get_finer_as_tables_grow(rows, grains):
+    assert [grain_for(entity, rows) for entity in (SALE, REVENUE)] == grains

@@ -19,11 +19,10 @@ from tillhouse.session import session_builder
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.large_files import large_file_parser, list_large_files
 from tillhouse.sources.stages import STAGES
-from tillhouse.streaming import arrivals, devices, summaries
+from tillhouse.streaming import arrivals, devices, exports, summaries
 from tillhouse.streaming.progress import sync_lag
 from tillhouse.streaming.sync import SYNCED_ENTITIES, sync
-from tillhouse.warehouse.build import build
-from tillhouse.warehouse.finals import backfill
+from tillhouse.warehouse.build import build, rebuild_final
 from tillhouse.warehouse.layout import Warehouse
 from tillhouse.warehouse.loads import failed_files, load_new_files
 
@@ -52,29 +51,25 @@ class Commands:
         return build(self.warehouse, self.inputs, dict(self.options.grant))
 
     def publish(self) -> None:
-        """Name the warehouse's tables and views in the catalog, as they are now."""
+        """Name the warehouse's tables and views in the catalog, which then follows them."""
         catalog.publish_all(self.warehouse, dict(self.options.grant))
 
     def load(self) -> DataFrame:
-        """Append new files to a raw table, and show the files that have failed."""
+        """Append new files to a raw table for its sync to take, and show those that have failed."""
         entity, large = self.options.entity, self.options.large
         if large:
             files = list_large_files(self.spark, large)
-            parser = large_file_parser(self.options.multi_line)
+            parser = large_file_parser(large, self.options.multi_line)
             load_new_files(self.warehouse, entity, files, parser=parser)
         else:
             load_new_files(self.warehouse, entity, self.inputs.files())
+        if entity not in SYNCED_ENTITIES:
+            rebuild_final(self.warehouse, self.inputs, entity)
         return failed_files(self.warehouse, entity)
 
     def backfill(self) -> None:
-        """Create or replace a final table from its raw table."""
-        entity, stored = self.options.entity, self.warehouse.raw(self.options.entity)
-        is_loaded = entity in STAGES and stored.position()
-        backfill(self.warehouse, entity, stored.read() if is_loaded else self.inputs.raw(entity))
-
-    def compact(self) -> None:
-        """Fold all patches into a final table, for faster reads. Run it between syncs."""
-        self.warehouse.final(self.options.entity).compact()
+        """Create or replace a final table from its captured and loaded rows."""
+        rebuild_final(self.warehouse, self.inputs, self.options.entity)
 
     def capture(self) -> None:
         """Append the differences between two Parquet snapshots of a raw table to the feed."""
@@ -85,10 +80,12 @@ class Commands:
         self.inputs.append_to_feed(entity, changes, self.options.batch_no)
 
     def sync(self) -> None:
-        """Keep final tables in step with the change feed."""
-        publish = partial(catalog.publish_final, self.warehouse) if self.options.publish else None
-        entities = self.options.entities or CHANGING_ENTITIES
-        sync(self.warehouse, self.inputs, entities, self.options.once, after_run=publish)
+        """Keep final tables in step with their raw tables and the change feed."""
+        if self.options.publish:
+            catalog.publish_all(self.warehouse)
+        sync(
+            self.warehouse, self.inputs, self.options.entities or SYNCED_ENTITIES, self.options.once
+        )
 
     def follow(self) -> None:
         """Keep tiles and live figures current."""
@@ -98,26 +95,27 @@ class Commands:
                 job.run_once()
             else:
                 job.start()
+                job.watch()
 
     def export(self) -> None:
         """Write a consumer's masked export."""
         export = Export(self.spark, SHARES[self.options.consumer], self.options.folder)
-        export.refresh(self.warehouse)
+        exports.refresh_export(self.warehouse, export)
 
     def share(self) -> None:
         """Sync the tables behind a consumer's export, and keep the export current."""
         export = Export(self.spark, SHARES[self.options.consumer], self.options.folder)
-        summaries.keep_export_current(self.warehouse, self.inputs, export, self.options.once)
+        exports.keep_export_current(self.warehouse, self.inputs, export, self.options.once)
 
     def lag(self) -> DataFrame:
         """Show each sync's backlog and run time."""
-        return sync_lag(self.warehouse, self.inputs, self.options.entities or CHANGING_ENTITIES)
+        return sync_lag(self.warehouse, self.inputs, self.options.entities or SYNCED_ENTITIES)
 
     def tile(self) -> DataFrame:
         """Show a dashboard tile over the stored final tables."""
         read = partial(self.warehouse.read, role=self.options.role)
         if self.options.name == "attendance":
-            return TILES["attendance"](read, self.options.start, self.options.end)
+            read = partial(read, start=self.options.start, end=self.options.end)
         return TILES[self.options.name](read)
 
     def query(self) -> DataFrame:
@@ -163,10 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", inputs, warehouse, result)
     load.add_argument("entity", type=partial(_entity, STAGES))
     load.add_argument("--large", metavar="PATH", help="read these files in splits instead")
-    load.add_argument("--multi-line", action="store_true", help="large files' records span lines")
+    load.add_argument("--multi-line", action="store_true", help="large JSON records span lines")
 
-    for each in (command("backfill", inputs, warehouse), command("compact", warehouse)):
-        each.add_argument("entity", type=partial(_entity, ENTITIES))
+    command("backfill", inputs, warehouse).add_argument("entity", type=partial(_entity, ENTITIES))
 
     capture = command("capture", inputs)
     capture.add_argument("entity", type=partial(_entity, CHANGING_ENTITIES))
@@ -175,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     capture.add_argument("--batch-no", type=int, required=True, help="number of the change set")
 
     syncing = command("sync", inputs, warehouse, schedule)
-    syncing.add_argument("--publish", action="store_true", help="update the catalog after each run")
+    syncing.add_argument("--publish", action="store_true", help="name the tables in the catalog")
     for each in (syncing, command("lag", inputs, warehouse, result)):
         each.add_argument("entities", nargs="*", type=partial(_entity, SYNCED_ENTITIES))
 

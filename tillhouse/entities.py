@@ -33,7 +33,8 @@ class Entity:
         defaults: Final columns that a raw row may supply, with their values where it doesn't.
         required: Raw columns without which a row is rejected.
         change_rule: Which change rows count, where ``required`` doesn't decide that.
-        key: Final columns by which a sync replaces rows. They needn't be unique.
+        key: Final columns that identify a row across its versions. They needn't be unique.
+        partition_date: A required date by which its tables are partitioned, instead of by id.
         staging_table: Set if equal raw rows collapse; that table counts their copies.
         merge_preference: Set if changes are merged by key; ranks the inserts of one key.
         refresh_minutes: How often the final table is brought up to date.
@@ -51,6 +52,7 @@ class Entity:
     required: tuple[str, ...] = ()
     change_rule: Callable[[], Column] | None = None
     key: tuple[str, ...] = ()
+    partition_date: str | None = None
     staging_table: str | None = None
     merge_preference: Callable[[], Column] | None = None
     refresh_minutes: int = 1
@@ -63,6 +65,10 @@ class Entity:
     def final_columns(self) -> Columns:
         return self.cleaned_columns or self.raw_columns
 
+    @property
+    def id_column(self) -> str:
+        return next(iter(self.raw_columns))
+
     @property
     def collapses_copies(self) -> bool:
         return self.staging_table is not None
@@ -125,6 +131,7 @@ SALE = Entity(
     },
     required=tuple(_SALE_COLUMNS),
     key=("sales_id",),
+    partition_date="sale_date",
 )
 
 _STORE_COLUMNS = {
@@ -299,6 +306,7 @@ ATTENDANCE = Entity(
     raw_columns=_ATTENDANCE_COLUMNS,
     required=tuple(_ATTENDANCE_COLUMNS),
     key=("employee_id", "date_atten"),
+    partition_date="date_atten",
 )
 
 

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has created. No others are ever removed.
+_CREATED: set[str] = set()
+
 
 class Folder:
     """Lists a folder, and removes those of its subfolders that this run has created."""
@@ -12,27 +15,35 @@ class Folder:
         self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         # Absolute and with its scheme, which is how Spark reports the paths of files.
         self.path = self._system.makeQualified(location).toString().rstrip("/")
-        self._created: set[str] = set()
 
     def matching(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern."""
         found = self._system.globStatus(self._child(pattern)) or []
         return [status.getPath().toString()[len(self.path) + 1 :] for status in found]
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
     def has_file(self, name: str) -> bool:
         return self._system.isFile(self._child(name))
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a subfolder."""
-        return self._system.getContentSummary(self._child(name)).getLength()
+    def make(self, name: str) -> None:
+        self._system.mkdirs(self._child(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        self.make(new_name.rpartition("/")[0])
+        if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Can't move {name} to {new_name} in {self.path}")
 
     def note_created(self, name: str) -> None:
-        self._created.add(name)
+        _CREATED.add(f"{self.path}/{name}")
 
     def remove_if_created(self, name: str) -> None:
-        if name in self._created:
+        """Remove a subfolder if this run has created it or the folder that it lies in."""
+        path = f"{self.path}/{name}"
+        if not _CREATED.isdisjoint((path, path.rpartition("/")[0])):
             self._system.delete(self._child(name), True)
-            self._created.remove(name)
+            _CREATED.discard(path)
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

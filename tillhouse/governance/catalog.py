@@ -1,8 +1,8 @@
 """Names in Spark's catalog for SQL readers: one schema per department and a shared one.
 
-Each stored table becomes the external table ``<name>_stored``, partitioned by batch, and the view
-``<name>``, which shows its current rows through the masks. Publishing touches only metadata, and
-readers move on to new batches when the view is replaced.
+Each stored table becomes the external table ``<name>_stored`` and the view ``<name>``, which shows
+its rows through the masks. Publishing is needed once: from then on every write moves the external
+table's partitions along, and the views never change.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,32 +13,47 @@ from pyspark.sql import SparkSession
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.governance.masks import masked_columns
 from tillhouse.governance.views import VIEWS, View
-from tillhouse.schema import ddl, sql_text
+from tillhouse.schema import sql_text
 from tillhouse.session import concurrently
-from tillhouse.warehouse.batches import Batch, current
-from tillhouse.warehouse.layout import SHARED, Warehouse
+from tillhouse.warehouse.layout import SHARED, Warehouse, stored_name
+from tillhouse.warehouse.registry import register
 from tillhouse.warehouse.table import Table
 
 SCHEMAS = (*dict.fromkeys(entity.department for entity in ENTITIES), SHARED)
 CURRENT_ROLE = f"{SHARED}.current_role()"
 
 
-def publish_all(warehouse: Warehouse, roles: Mapping[str, str]) -> None:
-    """Publish every table and view of a built warehouse, in place of any published earlier.
+def publish_all(warehouse: Warehouse, roles: Mapping[str, str] | None = None) -> None:
+    """Publish every table and view in place of any published earlier; unwritten tables are empty.
 
-    ``roles`` gives the role of each user who may see more than masked values.
+    ``roles`` gives the role of each user who may see more than masked values. Without it, the
+    roles stay as they are.
     """
-    create_schemas(warehouse, roles)
+    publish_views(warehouse, VIEWS, roles)
     steps = (publish_working_tables, publish_final)
     concurrently(warehouse.spark, [partial(step, warehouse, e) for e in ENTITIES for step in steps])
-    concurrently(warehouse.spark, [partial(publish_view, warehouse.spark, view) for view in VIEWS])
 
 
-def create_schemas(warehouse: Warehouse, roles: Mapping[str, str]) -> None:
+def publish_views(
+    warehouse: Warehouse, views: Sequence[View], roles: Mapping[str, str] | None = None
+) -> None:
+    """Publish views in the shared schema, with the schemas and final tables that they need."""
+    create_schemas(warehouse, roles)
+    sources = dict.fromkeys(entity for view in views for entity in view.sources)
+    concurrently(warehouse.spark, [partial(publish_final, warehouse, entity) for entity in sources])
+    names = {entity.name: f"{entity.department}.{entity.final_table}" for entity in sources}
+    for view in views:
+        query = f"{view.query.format(**names)} {view.delivery_order}"
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {SHARED}.{view.name} AS {query}")
+
+
+def create_schemas(warehouse: Warehouse, roles: Mapping[str, str] | None = None) -> None:
+    spark = warehouse.spark
     for schema in SCHEMAS:
         location = sql_text(f"{warehouse.root}/{schema}")
-        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
-    assign_roles(warehouse.spark, roles)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
+    if roles is not None or spark.sql(f"SHOW USER FUNCTIONS IN {SHARED} 'current_role'").isEmpty():
+        assign_roles(spark, roles or {})
 
 
 def assign_roles(spark: SparkSession, roles: Mapping[str, str]) -> None:
@@ -49,61 +64,19 @@ def assign_roles(spark: SparkSession, roles: Mapping[str, str]) -> None:
 
 
 def publish_final(warehouse: Warehouse, entity: Entity) -> None:
-    """Publish the final table as it is now, with its masks bound to the reader's role."""
-    _publish(warehouse.final(entity), _final_name(entity), masked_columns(entity, CURRENT_ROLE))
+    """Publish the final table, with its masks bound to the reader's role."""
+    masked = masked_columns(entity, CURRENT_ROLE)
+    _publish(warehouse.final(entity), entity.department, entity.final_table, masked)
 
 
 def publish_working_tables(warehouse: Warehouse, entity: Entity) -> None:
     """Publish the raw and staging tables, which belong to their department and have no masks."""
-    _publish(warehouse.raw(entity), f"{entity.department}.{entity.raw_table}")
+    _publish(warehouse.raw(entity), entity.department, entity.raw_table)
     if entity.collapses_copies:
-        _publish(warehouse.staging(entity), f"{entity.department}.{entity.staging_table}")
-
-
-def publish_view(spark: SparkSession, view: View) -> str:
-    """Publish a view over the published final tables, and return its name."""
-    name = f"{SHARED}.{view.name}"
-    query = view.query.format(**{entity.name: _final_name(entity) for entity in view.sources})
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query} {view.delivery_order}")
-    return name
-
-
-def _final_name(entity: Entity) -> str:
-    return f"{entity.department}.{entity.final_table}"
-
-
-def _publish(table: Table, name: str, select_list: Sequence[str] = ("*",)) -> None:
-    spark, stored, batches = table.spark, f"{name}_stored", current(table.batches())
-    if not batches:
-        raise ValueError(f"{name} can't be published before it is written")
-    _point_at(table, stored)
-    partitions = " ".join(f"PARTITION (batch = '{batch.name}')" for batch in batches)
-    spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {partitions}")
-    rows = table.select_sql(batches, stored, patches=stored)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(select_list)} FROM ({rows})")
-
-
-def _point_at(table: Table, stored: str) -> None:
-    """Make ``stored`` an external table over the table's folder, unless it is that already."""
-    spark = table.spark
-    if spark.catalog.tableExists(stored):
-        existing = spark.catalog.getTable(stored)
-        if existing.description == table.path:
-            _forget_removed_batches(table, stored)
-            return
-        if existing.tableType != "EXTERNAL":
-            raise ValueError(f"{stored} isn't an external table; dropping it would delete its data")
-        spark.sql(f"DROP TABLE {stored}")
-    folder = sql_text(table.path)
-    spark.sql(
-        f"CREATE TABLE {stored} ({ddl(table.stored_columns)}, batch string) USING parquet "
-        f"PARTITIONED BY (batch) LOCATION {folder} COMMENT {folder}"
-    )
-
-
-def _forget_removed_batches(table: Table, stored: str) -> None:
-    """Drop the partitions whose folders are gone, so that they don't pile up in the catalog."""
-    listed = {row[0] for row in table.spark.sql(f"SHOW PARTITIONS {stored}").collect()}
-    for folder in listed - {batch.folder for batch in table.batches()}:
-        name = Batch.of_path(folder).name
-        table.spark.sql(f"ALTER TABLE {stored} DROP IF EXISTS PARTITION (batch = '{name}')")
+        _publish(warehouse.staging(entity), entity.department, entity.staging_table)
+
+
+def _publish(table: Table, schema: str, name: str, select_list: Sequence[str] = ()) -> None:
+    stored, columns = stored_name(schema, name), ", ".join(select_list or table.columns)
+    register(stored, table)
+    table.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT {columns} FROM {stored}")

@@ -1,14 +1,13 @@
 """Exports for consumers outside the company. Their files never hold a clear masked value."""
 
+import uuid
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.files import Folder
+from tillhouse.functions.convert import conform
 from tillhouse.governance.views import SALES_WITH_STORE, STORE_PERFORMANCE, FinalRows, View
-from tillhouse.warehouse.derived import recompute
-from tillhouse.warehouse.layout import Warehouse
-from tillhouse.warehouse.table import Table
 
 
 @dataclass(frozen=True)
@@ -25,20 +24,38 @@ SHARES = {share.consumer: share for share in (SUBSIDIARY_A, SUBSIDIARY_B)}
 
 
 class Export:
-    """A share's copy in ``<folder>/<consumer>/<view>``, which the consumer may be given access to.
+    """A share's one current copy, as plain Parquet in ``<folder>/<consumer>/<view>``.
 
-    A new export takes the place of the last one only once it is complete.
+    Give the consumer access to ``<folder>/<consumer>`` only. A new copy is written beside that, and
+    takes the last one's place once it is complete. A copy that an earlier run wrote is never
+    deleted; it is kept in ``<folder>/_replaced``, out of the consumer's reach.
     """
 
     def __init__(self, spark: SparkSession, share: Share, folder: str):
-        self.view = share.view
-        self.table = Table(spark, f"{folder}/{share.consumer}/{self.view.name}", self.view.columns)
+        self.spark, self.view = spark, share.view
+        self._root, self._name = Folder(spark, folder), f"{share.consumer}/{share.view.name}"
+        self.path = f"{self._root.path}/{self._name}"
+        self.source_state: object = None
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
 
     def write(self, final_rows: FinalRows) -> None:
         """Replace the export. Consumers hold no role, so every mask applies."""
-        self.table.replace(self.view.rows(final_rows, role=None))
-
-    def refresh(self, warehouse: Warehouse) -> None:
-        """Replace the export if a table behind its view has changed since it was written."""
-        finals = [warehouse.final(entity) for entity in self.view.sources]
-        recompute(self.table, finals, partial(self.view.over, partial(warehouse.read, role=None)))
+        self.write_masked(self.view.rows(final_rows, role=None))
+
+    def write_masked(self, rows: DataFrame, source_state: object = None) -> None:
+        """Replace the export with rows of its view, and remember what they were made from."""
+        root, version = self._root, f"{self._name}-{uuid.uuid4().hex}"
+        unfinished = f"_unfinished/{version}"
+        root.note_created(unfinished)
+        try:
+            conform(rows, self.view.columns).write.parquet(f"{root.path}/{unfinished}")
+            root.remove_if_created(self._name)
+            if root.has(self._name):
+                root.move(self._name, f"_replaced/{version}")
+            root.move(unfinished, self._name)
+            root.note_created(self._name)
+        finally:
+            root.remove_if_created(unfinished)
+        self.source_state = source_state

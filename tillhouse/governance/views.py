@@ -5,6 +5,7 @@ They are SQL text, so that one definition serves both DataFrame callers and the
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -49,7 +50,9 @@ SALES_WITH_STORE = View(
 STORE_IDENTITY = ("store_id", "city", "store_manager", "store_name", "contact_info", "extension")
 
 
-def _performance_view(name: str, revenue_weight: str, sales_weight: str) -> View:
+def _performance_view(
+    name: str, revenue_weight: str, sales_weight: str, rows: str = "count(*)"
+) -> View:
     """Weighted revenue and sales totals per store; revenue of unknown stores forms one null row.
 
     Each input is reduced to a row per store before any join, so a hot store costs one row.
@@ -57,10 +60,10 @@ def _performance_view(name: str, revenue_weight: str, sales_weight: str) -> View
     identity = ", ".join(f"shop.{column}" for column in STORE_IDENTITY)
     query = f"""
         WITH booked AS (
-            SELECT store_id, count(*) AS entries, sum(revenue_amount) AS amount
+            SELECT store_id, {rows} AS entries, sum(revenue_amount) AS amount
             FROM {{revenue}} GROUP BY store_id
         ), sold AS (
-            SELECT store_id, count(*) AS sales, sum(CAST(total_sale AS DECIMAL(19, 0))) AS amount
+            SELECT store_id, {rows} AS sales, sum(CAST(total_sale AS DECIMAL(28, 0))) AS amount
             FROM {{sale}} GROUP BY store_id
         ), shop AS (
             SELECT {identity}, count(*) AS listings FROM {{store}} AS shop GROUP BY ALL
@@ -79,11 +82,16 @@ def _performance_view(name: str, revenue_weight: str, sales_weight: str) -> View
 
 # The established figures sum over every pairing of a store's revenue entries with its sales, so
 # each total is multiplied by the other side's row count. The weights give that without the pairs.
-STORE_PERFORMANCE = _performance_view(
+_established_view = partial(
+    _performance_view,
     "store_performance_view",
     revenue_weight="coalesce(sold.sales, 1) * coalesce(shop.listings, 1)",
     sales_weight="booked.entries * coalesce(shop.listings, 1)",
 )
+STORE_PERFORMANCE = _established_view()
+
+# The same rows, from partial sums of revenue and sales that each carry their ``row_count``.
+STORE_PERFORMANCE_FROM_SUMS = _established_view(rows="sum(row_count)")
 
 # The true totals, with each entry and each sale counted once.
 STORE_PERFORMANCE_CORRECTED = _performance_view(

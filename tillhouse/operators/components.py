@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
-from tillhouse.session import materialize
+from tillhouse.session import materialize, scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,25 +18,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, which is equal exactly for connected nodes. A node that is
     linked only to itself is left out.
     """
-    links, merges = _simplified(links), []
-    while not links.isEmpty():
-        merged = materialize(_best_within_two_links(links, seed=len(merges)), "merges")
-        links = _simplified(_relabelled(_relabelled(links, "node", merged), "other", merged))
-        merges.append(merged)
+    with scratch(links.sparkSession, "components") as store:
+        links, merges = store(_simplified(links)), []
+        while not links.isEmpty():
+            merged = store(_best_within_two_links(links, seed=len(merges)))
+            contracted = _relabelled(_relabelled(links, "node", merged), "other", merged)
+            links = store(_simplified(contracted))
+            merges.append(merged)
 
-    # Later passes are smaller, so composing them from the last to the first does the least work.
-    labels = merges.pop() if merges else links.toDF("node", "component")
-    while merges:
-        labels = _relabelled(merges.pop(), "component", labels)
-    return labels
+        # Later passes are smaller, so composing from the last to the first does the least work.
+        labels = merges.pop() if merges else links.toDF("node", "component")
+        while merges:
+            labels = _relabelled(merges.pop(), "component", labels)
+        return materialize(labels, "components")
 
 
 def _simplified(links: DataFrame) -> DataFrame:
-    """The links without loops and repeats, written out to cut the growing lineage."""
+    """The links without loops and repeats."""
     ordered = links.where(F.col("node") != F.col("other")).select(
         F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     )
-    return materialize(ordered.distinct(), "links")
+    return ordered.distinct()
 
 
 def _best_within_two_links(links: DataFrame, seed: int) -> DataFrame:

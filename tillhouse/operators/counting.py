@@ -5,14 +5,11 @@ copies. A row is live while its entries add up to more than zero. Sums don't dep
 grouping, so neither does the result, and tables without a unique id need no special case.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.functions.rows import fingerprint
-from tillhouse.operators.joins import with_keys
 from tillhouse.schema import Columns
 from tillhouse.sources.changes import as_inserts, sign
 
@@ -44,31 +41,8 @@ def change_entries(entity: Entity, changes: DataFrame) -> DataFrame:
     return entries(entity, changes.where(entity.accepts_change()).withColumn("copies", F.lit(1)))
 
 
-def live_rows(staged: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """One row for each distinct raw row that has copies left."""
-    counted = staged.groupBy("record_hash", *columns).agg(F.sum("copies").alias("copies"))
-    return counted.where("copies > 0")
-
-
-def key_patch(entity: Entity, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The patch that takes a final table from the earlier entries to those and the fresh ones."""
-    was_live, is_live = F.col("was_live"), F.col("is_live")
-    effect = F.when(was_live & is_live, "replace").when(was_live, "remove").otherwise("add")
-    states = _states(with_keys(earlier, fresh, entity.key), fresh, entity.final_columns)
-    return states.where(was_live | is_live).withColumn("effect", effect)
-
-
-def turnover(earlier: DataFrame, fresh: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The rows that the fresh entries bring to life (``weight`` 1) or end (``weight`` -1)."""
-    states = _states(with_keys(earlier, fresh, ["record_hash"]), fresh, columns)
-    return states.where("was_live <> is_live").withColumn("weight", F.expr("if(is_live, 1, -1)"))
-
-
-def _states(earlier: DataFrame, fresh: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Whether each distinct raw row was live before the fresh entries, and is after them."""
-    return (
-        earlier.withColumn("before", F.col("copies"))
-        .unionByName(fresh.withColumn("before", F.lit(0)))
-        .groupBy("record_hash", *columns)
-        .agg((F.sum("before") > 0).alias("was_live"), (F.sum("copies") > 0).alias("is_live"))
-    )
+def added_up(staged: DataFrame) -> DataFrame:
+    """One entry for each distinct raw row whose entries don't cancel out."""
+    row = [name for name in staged.columns if name not in ("metadata_action", "copies")]
+    net = staged.groupBy(*row).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+    return net.withColumn("metadata_action", F.expr("if(copies > 0, 'INSERT', 'DELETE')"))

@@ -9,14 +9,16 @@ from tillhouse.entities import Entity
 from tillhouse.functions.rows import all_present
 from tillhouse.operators.bags import expand_copies, net_changes, union_all
 from tillhouse.operators.counting import entries
-from tillhouse.operators.joins import with_keys, without_keys
+from tillhouse.operators.joins import without_keys
 from tillhouse.schema import Columns
-from tillhouse.sources.changes import is_delete, is_insert
+from tillhouse.sources.changes import as_inserts, is_delete, is_insert
 
-CHANGE_DETAILS = {"batch_no": "int", "change_action": "string", "is_update": "boolean"}
+CHANGE_DETAILS = {"batch_no": "bigint", "change_action": "string", "is_update": "boolean"}
 
-# Rows that were there from the start count as inserts of a set before every real one.
-_SEED_SET = -(2**31) - 1
+# Rows that were there from the start, and then those loaded from files, count as the inserts of
+# two sets before every real one.
+_SEED_SET = -(2**31) - 2
+LOADED_SET = _SEED_SET + 1
 
 
 def best_per_key(rows: DataFrame, key: Sequence[str], preference: Column) -> DataFrame:
@@ -42,49 +44,41 @@ def clean_changes(entity: Entity, changes: DataFrame) -> DataFrame:
     return changes.where(entity.accepts_change()).select(*entity.cleaned(), *CHANGE_DETAILS)
 
 
-def merge_patch(entity: Entity, seed: DataFrame, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The patch that merges fresh changes into a table made of seed rows and earlier changes.
+def as_seed(rows: DataFrame) -> DataFrame:
+    """Final rows as the start of a history."""
+    return as_inserts(rows).withColumns({"batch_no": F.lit(_SEED_SET), "is_update": F.lit(False)})
+
+
+def merged_rows(entity: Entity, history: DataFrame) -> DataFrame:
+    """The table that results from a history of seed rows and cleaned changes.
 
     Change sets apply in ascending order. Within a set, a DELETE or an update's INSERT clears its
     key; then a key without rows takes the set's preferred INSERT. So a key ends up with the first
     insert at or after its last clearing, which one pass finds for any number of sets. A null key
     matches nothing: each such INSERT is added and each such DELETE ignored.
     """
-    key = entity.key
-    values = [name for name in entity.final_columns if name not in key]
-    seeded = seed.selectExpr(
-        *key, f"{_SEED_SET} AS batch_no", "'INSERT' AS change_action", "false AS is_update"
-    )
-    past = with_keys(union_all([earlier, seeded]), fresh, key).withColumn("known", F.lit(True))
-    best_insert = F.min_by(F.struct(*values), F.when(is_insert(), entity.merge_preference()))
+    key, columns, set_no = entity.key, list(entity.final_columns), F.col("batch_no")
+    seed, changes = history.where(set_no == _SEED_SET), history.where(set_no != _SEED_SET)
+    clears = is_delete() | (is_insert() & F.col("is_update"))
+    kept = without_keys(seed, changes.where(clears), key)
+
+    best_insert = F.min_by(F.struct(*columns), F.when(is_insert(), entity.merge_preference()))
     per_set = (
-        union_all([past, fresh.where(all_present(key)).withColumn("known", F.lit(False))])
-        .groupBy(*key, "batch_no")
-        .agg(
-            F.bool_or(is_delete() | (is_insert() & F.col("is_update"))).alias("clears"),
-            F.bool_or("known").alias("known"),
-            best_insert.alias("best"),
-        )
+        changes.where(all_present(key))
+        .groupBy(*key, set_no)
+        .agg(F.bool_or(clears).alias("clears"), best_insert.alias("best"))
     )
-
     # From here on a key has one row per change set, however many changes it had.
-    set_no, winning_set, known = F.col("batch_no"), F.col("winning_set"), F.col("known")
     last_clearing = F.max(F.when(F.col("clears"), set_no).otherwise(_SEED_SET))
-    lasting = F.when(F.col("best").isNotNull() & (set_no >= F.col("last_clearing")), set_no)
-    effect = F.when(winning_set.isNull(), "remove").when(known, "replace").otherwise("add")
-    settled = (
+    inserted = (
         per_set.withColumn("last_clearing", last_clearing.over(Window.partitionBy(*key)))
+        .where(F.col("best").isNotNull() & (set_no >= F.col("last_clearing")))
         .groupBy(*key)
-        .agg(
-            F.min(lasting).alias("winning_set"),
-            F.min_by("best", lasting).alias("row"),
-            F.bool_or(known).alias("known"),
-        )
-        .where(~winning_set.eqNullSafe(_SEED_SET))
-        .select(*key, "row.*", effect.alias("effect"))
+        .agg(F.min_by("best", set_no).alias("row"))
+        .select("row.*")
     )
-    keyless = fresh.where(is_insert() & ~all_present(key))
-    return settled.unionByName(keyless.selectExpr(*entity.final_columns, "'add' AS effect"))
+    keyless = changes.where(is_insert() & ~all_present(key))
+    return union_all([kept, without_keys(inserted, kept, key), keyless]).select(*columns)
 
 
 def stage_net_changes(entity: Entity, changes: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.bags import union_all
 from tillhouse.operators.joins import look_up
+from tillhouse.session import materialize
 
 
 def next_marked(moments: DataFrame, key: str, time: str, marked: str, output: str) -> DataFrame:
@@ -17,6 +18,8 @@ def next_marked(moments: DataFrame, key: str, time: str, marked: str, output: st
     """
     hour = F.unix_date(F.col(time).cast("date")).cast("bigint") * 24 + F.hour(time)
     hourly = moments.withColumns({"hour": hour, "mark": F.when(F.col(marked), F.col(time))})
+    # Both searches read these rows, which would otherwise be worked out twice.
+    hourly = materialize(hourly, "timeline")
 
     # Both windows run backwards in time, so that their frames grow and cost constant work per row.
     rest_of_hour = Window.partitionBy(key, "hour").orderBy(F.desc(time))

@@ -1,5 +1,6 @@
 """Final tables as roles, SQL readers and subsidiaries see them."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,17 +74,16 @@ def _seen_by_each_role(spark: SparkSession, folder: str, entity: Entity) -> Data
 
 def _published(spark: SparkSession, folder: str, view: views.View, role: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-
-    def store(entity: Entity) -> None:
-        warehouse.final(entity).replace(inputs.final(entity))
-        catalog.publish_final(warehouse, entity)
-
-    catalog.create_schemas(warehouse, {spark.sparkContext.sparkUser(): role})
-    concurrently(spark, [partial(store, entity) for entity in view.sources])
-    return spark.table(catalog.publish_view(spark, view))
+    concurrently(
+        spark, [partial(warehouse.final(e).replace, inputs.final(e)) for e in view.sources]
+    )
+    catalog.publish_views(warehouse, [view], {spark.sparkContext.sparkUser(): role})
+    # The result reads this warehouse itself, as the name may be given to another before it is used.
+    ordered = replace(view, query=f"{view.query} {view.delivery_order}")
+    return ordered.over(partial(warehouse.read, role=role))
 
 
 def _exported(spark: SparkSession, folder: str, share: Share) -> DataFrame:
     export = Export(spark, share, work_folder(spark, "exports"))
     export.write(Inputs(spark, folder).final)
-    return export.table.read()
+    return export.read()

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.governance.shares import SUBSIDIARY_B, Export
+from tillhouse.governance.shares import SUBSIDIARY_A, SUBSIDIARY_B, Export, Share
 from tillhouse.session import work_folder
 from tillhouse.sources.inputs import Inputs
-from tillhouse.streaming import arrivals, devices, summaries
+from tillhouse.streaming import arrivals, devices, exports, summaries
 from tillhouse.warehouse.layout import Warehouse
 
 
@@ -39,10 +39,12 @@ def stream_attendance_tile(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_performance_share(spark: SparkSession, folder: str) -> DataFrame:
     """Subsidiary B's masked export after all changes to revenue, stores and sales."""
-    warehouse = Warehouse.scratch(spark)
-    export = Export(spark, SUBSIDIARY_B, work_folder(spark, "exports"))
-    summaries.keep_export_current(warehouse, Inputs(spark, folder), export, once=True)
-    return export.table.read()
+    return _kept_current(spark, folder, SUBSIDIARY_B)
+
+
+def keep_sales_share_current(spark: SparkSession, folder: str) -> DataFrame:
+    """What subsidiary A's folder holds after all changes to sales and stores: one masked copy."""
+    return _kept_current(spark, folder, SUBSIDIARY_A)
 
 
 def stream_hourly_device_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +59,9 @@ def stream_device_last_state(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     devices.last_states_job(warehouse, Inputs(spark, folder)).run_once()
     return devices.last_states_table(warehouse).read()
+
+
+def _kept_current(spark: SparkSession, folder: str, share: Share) -> DataFrame:
+    export = Export(spark, share, work_folder(spark, "exports"))
+    exports.keep_export_current(Warehouse.scratch(spark), Inputs(spark, folder), export, once=True)
+    return export.read()

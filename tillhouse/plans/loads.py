@@ -9,7 +9,7 @@ from tillhouse.sources.external import ExternalTable
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.stages import bad_values, validate_files
 from tillhouse.streaming.arrivals import ingest_job
-from tillhouse.warehouse.finals import backfill
+from tillhouse.warehouse.build import rebuild_final
 from tillhouse.warehouse.layout import Warehouse
 from tillhouse.warehouse.loads import load_new_files, reload_all_files
 
@@ -90,9 +90,8 @@ def load_employees_parquet(spark: SparkSession, folder: str) -> DataFrame:
 def load_device_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The final device inventory: the captured devices and those in landed files, uncleaned."""
     inputs, warehouse, device = Inputs(spark, folder), Warehouse.scratch(spark), entities.DEVICE
-    warehouse.raw(device).replace(inputs.raw(device))
     load_new_files(warehouse, device, inputs.files())
-    backfill(warehouse, device, warehouse.raw(device).read())
+    rebuild_final(warehouse, inputs, device)
     return warehouse.final(device).read()
 
 

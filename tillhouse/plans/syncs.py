@@ -1,12 +1,20 @@
 """Seeding final tables and streaming all pending changes into them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import entities
+from tillhouse.analytics.reconciliation import rows_per_id
 from tillhouse.entities import CHANGING_ENTITIES, Entity
+from tillhouse.operators.bags import union_all
+from tillhouse.session import concurrently
 from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.stages import STAGES
+from tillhouse.streaming.arrivals import ingest_job
 from tillhouse.streaming.progress import sync_lag, sync_summary
 from tillhouse.streaming.sync import SYNCED_ENTITIES, sync
+from tillhouse.warehouse.build import rebuild_final
 from tillhouse.warehouse.layout import Warehouse
 
 
@@ -62,6 +70,19 @@ def sync_all_departments(spark: SparkSession, folder: str) -> DataFrame:
     return sync_summary(warehouse, CHANGING_ENTITIES)
 
 
+def files_and_changes_to_finals(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the warehouse end to end, and describe the rows of each id in the nine final tables.
+
+    Captured rows seed the tables, landed files follow as inserts, and the change feed comes last.
+    The three are separate jobs that meet only in the warehouse.
+    """
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    concurrently(spark, [partial(rebuild_final, warehouse, inputs, e) for e in SYNCED_ENTITIES])
+    ingest_job(warehouse, inputs, *(e for e in SYNCED_ENTITIES if e in STAGES)).run_once()
+    sync(warehouse, inputs, SYNCED_ENTITIES, once=True)
+    return union_all(rows_per_id(e, warehouse.final(e).read()) for e in SYNCED_ENTITIES)
+
+
 def report_sync_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Run all nine syncs over their feeds alone, and report backlog, run time and punctuality."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)

@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from itertools import count
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.files import Folder
+
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 SESSION_SETTINGS = {
     # Room for the keys of a few million changed rows, so that they meet a table without a shuffle.
@@ -36,22 +41,54 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which every executor can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="tillhouse-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/tillhouse/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillhouse-")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name) for name in values}
+    changed = [name for name in values if previous[name] != values[name]]
+    for name in changed:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, previous[name])
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage by writing to the shared work folder, so that a lost executor costs one task.
 
     The rows read back also have a known size, which lets Spark choose joins on them well.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
+    return _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like :func:`materialize`, whose files are removed at the end of the block."""
+    parent, _, name = work_folder(spark, purpose).rpartition("/")
+    folder, numbers = Folder(spark, parent), count()
+    folder.note_created(name)
+    try:
+        yield lambda rows: _written(rows, f"{parent}/{name}/{next(numbers)}")
+    finally:
+        folder.remove_if_created(name)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -18,10 +18,10 @@ FEED_COLUMNS = {
 } | {entity.name: f"struct<{ddl(entity.raw_columns)}>" for entity in CHANGING_ENTITIES}
 
 
-def changes_of(entity: Entity, feed: DataFrame) -> DataFrame:
+def changes_of(entity: Entity, feed: DataFrame, *more: str) -> DataFrame:
     """One entity's changes, with the image as plain columns. A null image is an all-null row."""
     return feed.where(F.col("entity") == entity.name).select(
-        f"{entity.name}.*", "batch_no", "change_action", "is_update"
+        f"{entity.name}.*", "batch_no", "change_action", "is_update", *more
     )
 
 

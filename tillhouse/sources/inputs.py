@@ -1,18 +1,23 @@
 """The input folder: captured raw tables, the change feed and the files that have landed."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.entities import Entity
 from tillhouse.files import Folder
+from tillhouse.operators.numbering import numbered
 from tillhouse.schema import Columns, ddl
 from tillhouse.sources.changes import FEED_COLUMNS, as_feed, changes_of
 from tillhouse.sources.landing import FILE_COLUMNS, landed_files
 
 CHANGE_FEED = "raw_changes"
 LANDED_FILES = "stage_files"
+# In streams, when the file that a row came in was written, in microseconds since 1970.
+SENT_AT = "sent_at_micros"
 
 
 @dataclass(frozen=True)
@@ -45,24 +50,37 @@ class Inputs:
         return self._read(CHANGE_FEED, FEED_COLUMNS)
 
     def append_to_feed(self, entity: Entity, changes: DataFrame, batch_no: int) -> None:
-        writer = as_feed(entity, changes, batch_no).write.mode("append")
-        writer.parquet(f"{self.folder}/{CHANGE_FEED}.parquet")
+        """Add a change set, with ids that carry on from the highest one in the feed."""
+        name, last_id = f"{CHANGE_FEED}.parquet", 0
+        if Folder(self.spark, self.folder).has(name):
+            (last_id,) = self.feed().agg(F.zeroifnull(F.max("change_id"))).first()
+        rows = numbered(as_feed(entity, changes, batch_no), "change_id", last_id + 1)
+        rows.write.parquet(f"{self.folder}/{name}", mode="append")
+
+    def sent_after(self, entity: Entity, micros: int) -> DataFrame:
+        """The entity's changes or events in files written after a time. No other is opened."""
+        is_new = F.unix_micros("_metadata.file_modification_time") > micros
+        if entity.name in FEED_COLUMNS:
+            return changes_of(entity, self.feed().where(is_new))
+        return self.raw(entity).where(is_new)
 
     def changes(self, entity: Entity) -> DataFrame:
         return changes_of(entity, self.feed())
 
     def change_stream(self, entity: Entity) -> DataFrame:
-        return changes_of(entity, self._stream(CHANGE_FEED, FEED_COLUMNS))
+        return changes_of(entity, self._stream(CHANGE_FEED, FEED_COLUMNS), SENT_AT)
 
     def files(self) -> DataFrame:
         if self.landing:
             return landed_files(self.spark.read, self.landing)
         return self._read(LANDED_FILES, FILE_COLUMNS)
 
-    def file_stream(self) -> DataFrame:
+    def file_stream(self, stages: Sequence[str]) -> DataFrame:
+        """The files of some stages as they land. The scan itself passes over all others."""
         if self.landing:
-            return landed_files(self._stream_reader(), self.landing)
-        return self._stream(LANDED_FILES, FILE_COLUMNS)
+            return landed_files(self._stream_reader(), self.landing, stages)
+        bundled = self._stream(LANDED_FILES, FILE_COLUMNS).drop(SENT_AT)
+        return bundled.where(F.col("stage_name").isin(*stages))
 
     def _read(self, table: str, columns: Columns) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{table}.parquet")
@@ -72,7 +90,8 @@ class Inputs:
         if Folder(self.spark, self.folder).has_file(name):
             # A file stream takes a folder or a pattern, but not the name of one file.
             name = "{" + name + "}"
-        return self._stream_reader().schema(ddl(columns)).parquet(f"{self.folder}/{name}")
+        rows = self._stream_reader().schema(ddl(columns)).parquet(f"{self.folder}/{name}")
+        return rows.withColumn(SENT_AT, F.unix_micros("_metadata.file_modification_time"))
 
     def _stream_reader(self) -> DataStreamReader:
         reader = self.spark.readStream

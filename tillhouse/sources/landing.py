@@ -1,5 +1,7 @@
 """Landed files as rows, one per file, whether they lie loose in folders or come bundled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -16,9 +18,12 @@ FILE_COLUMNS = {
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The UTF-8 files at any depth under ``<folder>/<stage name>/``, as a batch or a stream."""
-    found = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+def landed_files(
+    reader: DataFrameReader | DataStreamReader, folder: str, stages: Sequence[str] = ()
+) -> DataFrame:
+    """The UTF-8 files at any depth under ``<folder>/<stage name>/``, of some stages or of all."""
+    pattern = f"{folder}/{{{','.join(stages)}}}" if stages else folder
+    found = reader.load(pattern, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     prefix = Folder(found.sparkSession, folder).path + "/"
     relative = F.substr("path", F.lit(len(prefix) + 1))
     return found.select(
@@ -32,10 +37,11 @@ def landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
 def spread(files: DataFrame) -> DataFrame:
     """Share files out over all cores when they come in too few bundles to occupy them.
 
-    Parsing costs far more than moving the text. Input that is already wide isn't shuffled.
+    Parsing costs far more than moving the text. Input that is already wide isn't shuffled, nor is
+    a stream or its micro-batch, which names no files and is left as its scan has split it.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     # Counting on the JVM side spares fetching what may be millions of names one by one.
-    if files.isStreaming or len(files._jdf.inputFiles()) >= cores:
+    if files.isStreaming or not 0 < len(files._jdf.inputFiles()) < cores:
         return files
     return files.repartition(cores, "file_path")

@@ -4,14 +4,14 @@ Values convert as they do for landed files. Since no task sees a whole file, ref
 aggregation per file and a join against the refused paths.
 """
 
-import re
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.operators.joins import without_keys
+from tillhouse.operators.bags import union_all
+from tillhouse.operators.joins import look_up, with_keys, without_keys
 from tillhouse.schema import ddl
 from tillhouse.session import materialize
 from tillhouse.sources.formats import CsvFormat
@@ -19,64 +19,89 @@ from tillhouse.sources.stages import STAGES, Parser, Stage, verdicts
 
 
 def list_large_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path`` of a file, or of each file under a folder. No file is opened."""
+    """``file_path`` and ``modified`` of a file, or of each one under a folder. None is opened."""
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return listing.select(F.col("path").alias("file_path"))
+    return listing.selectExpr("path AS file_path", "unix_micros(modificationTime) AS modified")
 
 
-def large_file_parser(multi_line: bool = False) -> Parser:
-    """A parser for listed files, whose records are lines of CSV or objects in lines of JSON.
+def large_file_parser(path: str, multi_line: bool = False) -> Parser:
+    """A parser for files listed under a path, whose records are lines of CSV or of JSON.
 
-    Set ``multi_line`` if records span lines; each file is then streamed through one task instead of
-    being split.
+    A CSV file with line breaks in quoted fields can't be split, and is streamed through one task.
+    Such files are recognised by their quotes; one whose quotes don't pair up is unreadable. Set
+    ``multi_line`` for JSON whose records span lines.
     """
-    return Parser(partial(_parse, multi_line=multi_line), _file_report, _loadable_rows)
-
-
-def _parse(entity: Entity, files: DataFrame, multi_line: bool) -> DataFrame:
-    # These are some of the names that Spark's file listing holds in memory already. Readers take
-    # them as patterns, hence the escapes.
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.file_path) for row in files.collect()]
-    stage = STAGES[entity]
-    records = _scan(stage, files.sparkSession.read.option("multiLine", multi_line), paths)
-    return records.withColumn("pair", stage.converted(F.col("texts"))).select(
+    return Parser(partial(_parse, path, multi_line), _file_report, _loadable_rows)
+
+
+def _parse(path: str, multi_line: bool, entity: Entity, files: DataFrame) -> DataFrame:
+    """A row per record, saying if it ``is_good``, and one per file, if it is ``readable``."""
+    stage, spark = STAGES[entity], files.sparkSession
+    files = materialize(files, "large-files").withColumn("odd_lines", F.lit(0))
+    if isinstance(stage.format, CsvFormat) and stage.format.quoted:
+        lines = _from_files(spark.read.text(path, recursiveFileLookup=True), files)
+        odd = lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+        counted = look_up(files, odd.groupBy("file_path").count(), ["file_path"])
+        files = materialize(counted.withColumn("odd_lines", F.zeroifnull("count")), "large-files")
+
+    readable, spans_lines = F.col("odd_lines") % 2 == 0, (F.col("odd_lines") > 0) | multi_line
+    records = union_all(
+        _records(stage, spark.read.option("multiLine", whole), path, files.where(readable & which))
+        for whole, which in ((False, ~spans_lines), (True, spans_lines))
+    )
+    rows = records.withColumn("pair", stage.converted(F.col("texts"))).select(
         "file_path",
-        F.lit(entity.name).alias("stage_name"),
         (stage.is_good(F.col("pair")) & ~F.col("broken")).alias("is_good"),
         "pair.row.*",
     )
+    listed = files.select("file_path", readable.alias("readable"))
+    return union_all([rows, listed]).withColumn("stage_name", F.lit(entity.name))
 
 
-def _scan(stage: Stage, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+def _records(stage: Stage, reader: DataFrameReader, path: str, files: DataFrame) -> DataFrame:
     """Each record's file, its raw columns as ``texts``, and whether it is ``broken`` JSON."""
     names = {name: stage.file_names.get(name, name) for name in stage.entity.raw_columns}
-    as_text = dict.fromkeys(names.values(), "string")
+    as_text, reader = dict.fromkeys(names.values(), "string"), reader.option(
+        "recursiveFileLookup", True
+    )
     if isinstance(stage.format, CsvFormat):
         quote = '"' if stage.format.quoted else ""
-        records = reader.csv(paths, ddl(as_text), header=True, quote=quote, escape='"')
+        records = reader.csv(path, ddl(as_text), header=True, quote=quote, escape='"')
         texts = {name: stage.format.unless_null_marker(F.col(name)) for name in names}
         broken = F.lit(False)
     else:
         schema = ddl(as_text | {"broken_text": "string"})
         options = {"columnNameOfCorruptRecord": "broken_text", "allowSingleQuotes": False}
-        records = reader.json(paths, schema, **options)
+        records = reader.json(path, schema, **options)
         texts = {name: F.col(in_file) for name, in_file in names.items()}
         broken = F.col("broken_text").isNotNull()
-    # A scan reports its paths percent-encoded, and a listing doesn't.
-    encoded = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    return records.select(
-        F.url_decode(encoded).alias("file_path"),
+    return _from_files(records, files).select(
+        "file_path",
         F.struct([text.alias(name) for name, text in texts.items()]).alias("texts"),
         broken.alias("broken"),
     )
 
 
+def _from_files(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of a folder's scan that come from the listed files, with their ``file_path``."""
+    # Spark applies this filter to its listing, so files older than the wanted ones aren't opened.
+    first, last = files.agg(F.min("modified"), F.max("modified")).first()
+    in_time = F.unix_micros("_metadata.file_modification_time").between(F.lit(first), F.lit(last))
+    return with_keys(scan.where(in_time).withColumn("file_path", _own_path()), files, ["file_path"])
+
+
+def _own_path() -> Column:
+    """A scan reports its paths percent-encoded, and a listing doesn't."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def _file_report(parsed: DataFrame) -> DataFrame:
+    found = F.when(F.bool_and("readable"), F.count("is_good")).alias("found")
     per_file = parsed.groupBy("file_path", "stage_name")
-    return verdicts(per_file.agg(F.count("*").alias("found"), F.count_if("is_good").alias("good")))
+    return verdicts(per_file.agg(found, F.count_if("is_good").alias("good")))
 
 
 def _loadable_rows(parsed: DataFrame) -> DataFrame:
     refused = materialize(_file_report(parsed).where("loadable_rows = 0"), "refused-files")
     accepted = without_keys(parsed.where("is_good"), refused, ["file_path"])
-    return accepted.drop("file_path", "stage_name", "is_good")
+    return accepted.drop("file_path", "stage_name", "is_good", "readable")

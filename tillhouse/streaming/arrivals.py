@@ -1,5 +1,10 @@
-"""Carrying files from the landing area to raw tables, final tables and tiles as they arrive."""
+"""Carrying files from the landing area to raw tables, final tables and tiles as they arrive.
 
+The streams only load. Each later table keeps its own position in the one before it, so it also
+takes the rows that any other job has loaded.
+"""
+
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,82 +13,85 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import dashboard
 from tillhouse.entities import DEVICE_EVENT, SALE, STORE, Entity
 from tillhouse.session import concurrently
-from tillhouse.sources.changes import as_inserts
 from tillhouse.sources.inputs import Inputs
-from tillhouse.streaming.jobs import StreamJob
+from tillhouse.streaming.jobs import Refresh, StreamJob
+from tillhouse.streaming.summaries import PRODUCT_SALES
+from tillhouse.streaming.sync import seed_if_new
 from tillhouse.warehouse.derived import follow, recompute
-from tillhouse.warehouse.finals import CountedFinal, backfill, open_final
+from tillhouse.warehouse.finals import open_final
 from tillhouse.warehouse.layout import SHARED, Warehouse
-from tillhouse.warehouse.loads import load_new_files
+from tillhouse.warehouse.loads import load_new_files, store_captured
 from tillhouse.warehouse.table import Table
 
 POLL_MINUTES = 1
 
-
-def ingest_job(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> StreamJob:
-    """Load an entity's files into its raw table as they land."""
-    load = partial(load_new_files, warehouse, entity)
-    return StreamJob(warehouse, f"ingest_{entity.name}", inputs.file_stream(), load, POLL_MINUTES)
+_STATUS_COLUMNS = dict.fromkeys(["events", *dashboard.EVENT_TYPES], "bigint")
 
 
-def product_tile_table(warehouse: Warehouse) -> Table:
-    columns = {"store_id": "string", "product": "string", "units_sold": "bigint"}
-    return warehouse.table(SHARED, "product_units", columns)
+def ingest_job(
+    warehouse: Warehouse, inputs: Inputs, *entities: Entity, then: Sequence[Refresh] = ()
+) -> StreamJob:
+    """Load some entities' files into their raw tables as they land. No other file is read."""
+    stages = [entity.name for entity in entities]
 
+    def load(files: DataFrame, label: str) -> None:
+        loads = [partial(load_new_files, warehouse, entity, files, label) for entity in entities]
+        concurrently(warehouse.spark, loads)
 
-def sales_arrivals_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
-    """Carry sales and store files through their raw and final tables to the product tile."""
-    spark, entities = warehouse.spark, (SALE, STORE)
-    concurrently(spark, [partial(_seed_if_new, warehouse, inputs, entity) for entity in entities])
+    files = inputs.file_stream(stages)
+    return StreamJob(warehouse, "_".join(["ingest", *stages]), files, load, POLL_MINUTES, then)
 
-    def carry(entity: Entity, files: DataFrame, label: str) -> None:
-        final = CountedFinal(warehouse, entity)
-        final.record(as_inserts(load_new_files(warehouse, entity, files, label)), label)
-        final.refresh()
 
-    def write(files: DataFrame, label: str) -> None:
-        concurrently(spark, [partial(carry, entity, files, label) for entity in entities])
+def arrivals_job(
+    warehouse: Warehouse, inputs: Inputs, *entities: Entity, then: Sequence[Refresh] = ()
+) -> StreamJob:
+    """Seed the entities' tables if need be, and carry their files through to the final tables."""
+    steps = [partial(seed_if_new, warehouse, inputs, entity) for entity in entities]
+    steps += [
+        partial(store_captured, warehouse, entity, inputs.raw(entity))
+        for entity in entities
+        if entity is not DEVICE_EVENT
+    ]
+    concurrently(warehouse.spark, steps)
+    finals = [open_final(warehouse, entity).refresh for entity in entities]
+    refresh_finals = partial(concurrently, warehouse.spark, finals)
+    return ingest_job(warehouse, inputs, *entities, then=[refresh_finals, *then])
 
-    def refresh_tile() -> None:
-        finals = [warehouse.final(entity) for entity in entities]
-        tile = partial(dashboard.TILES["product-units"], warehouse.read)
-        recompute(product_tile_table(warehouse), finals, tile)
 
-    files = inputs.file_stream()
-    return StreamJob(warehouse, "sales_arrivals", files, write, POLL_MINUTES, [refresh_tile])
+def product_tile_table(warehouse: Warehouse) -> Table:
+    columns = {"store_id": "string", "product": "string", "units_sold": "bigint"}
+    return warehouse.table(SHARED, "product_units", columns)
 
 
-def device_tile_table(warehouse: Warehouse) -> Table:
-    columns = dict.fromkeys(["events", *dashboard.EVENT_TYPES], "bigint")
-    return warehouse.table(SHARED, "device_status", columns)
+def refresh_product_tile(warehouse: Warehouse) -> None:
+    PRODUCT_SALES.refresh(warehouse)
+    sales, stores = PRODUCT_SALES.table(warehouse), warehouse.final(STORE)
+    recompute(
+        product_tile_table(warehouse),
+        [sales, stores],
+        lambda: dashboard.product_units(sales.read(), stores.read()),
+    )
 
 
-def device_arrivals_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
-    """Carry event files through the raw and processed tables to the device status tile."""
-    _seed_if_new(warehouse, inputs, DEVICE_EVENT)
-    processed, tile = warehouse.final(DEVICE_EVENT), device_tile_table(warehouse)
+def sales_arrivals_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
+    """Carry sales and store files through their raw and final tables to the product tile."""
+    tile = partial(refresh_product_tile, warehouse)
+    return arrivals_job(warehouse, inputs, SALE, STORE, then=[tile])
 
-    def write(files: DataFrame, label: str) -> None:
-        loaded = load_new_files(warehouse, DEVICE_EVENT, files, label)
-        processed.append(DEVICE_EVENT.final_rows(loaded), label)
 
-    def with_fresh(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        both = tile.read().unionByName(dashboard.device_status(fresh))
-        return both.agg(*[F.sum(name).alias(name) for name in tile.columns])
+def device_tile_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(SHARED, "device_status", _STATUS_COLUMNS)
 
-    def refresh_tile() -> None:
-        follow(tile, processed, lambda: dashboard.device_status(processed.read()), with_fresh)
 
-    files = inputs.file_stream()
-    return StreamJob(warehouse, "device_arrivals", files, write, POLL_MINUTES, [refresh_tile])
+def refresh_device_tile(warehouse: Warehouse) -> None:
+    """Count the events that were processed since the last time, and add up the counts."""
+    counts = warehouse.table(DEVICE_EVENT.department, "device_status_by_run", _STATUS_COLUMNS)
+    follow(counts, warehouse.final(DEVICE_EVENT), dashboard.device_status)
+    sums = [F.sum(name).alias(name) for name in _STATUS_COLUMNS]
+    recompute(device_tile_table(warehouse), [counts], lambda: counts.read().agg(*sums))
 
 
-def _seed_if_new(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> None:
-    """Start the raw and final tables from the captured rows, unless an earlier job has."""
-    raw, steps = warehouse.raw(entity), []
-    rows = raw.read() if raw.position() else inputs.raw(entity)
-    if not raw.position():
-        steps.append(partial(raw.replace, rows))
-    if not open_final(warehouse, entity).seed_position():
-        steps.append(partial(backfill, warehouse, entity, rows))
-    concurrently(warehouse.spark, steps)
+def device_arrivals_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
+    """Carry event files through the raw and processed tables to the device status tile."""
+    tile = partial(refresh_device_tile, warehouse)
+    return arrivals_job(warehouse, inputs, DEVICE_EVENT, then=[tile])

@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.devices import is_error, timed_events
 from tillhouse.entities import DEVICE_EVENT
 from tillhouse.functions.ordering import highest, latest, lowest, preference
+from tillhouse.operators.joins import without_keys
+from tillhouse.session import scratch
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.jobs import StreamJob
 from tillhouse.warehouse.layout import Warehouse
-from tillhouse.warehouse.table import Table
+from tillhouse.warehouse.partitions import bucket, clustered, grain_for
+from tillhouse.warehouse.table import PART, Table
+
+_OFF_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 _HOURLY_COLUMNS = {"hour_start": "timestamp_ntz", "event_type": "string", "events": "bigint"}
 _STATE_COLUMNS = {
@@ -66,32 +75,33 @@ def hourly_counts_table(warehouse: Warehouse) -> Table:
 
 
 def last_states_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(DEVICE_EVENT.department, "device_states", _STATE_COLUMNS, ["device_id"])
+    return warehouse.table(DEVICE_EVENT.department, "device_states", _STATE_COLUMNS)
 
 
 def hourly_counts_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
     """The counts grow with the calendar and not with the fleet, so each run writes them whole."""
     counts, table = hourly_counts(inputs.raw_stream(DEVICE_EVENT)), hourly_counts_table(warehouse)
-    return _stateful_job(warehouse, "hourly_events", counts, table, "complete")
+    minutes = DEVICE_EVENT.refresh_minutes
+    return StreamJob(warehouse, "hourly_events", counts, table.replace, minutes, (), "complete")
 
 
 def last_states_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
-    """Each run writes only the devices that reported."""
-    states = last_states(inputs.raw_stream(DEVICE_EVENT)).withColumn("effect", F.lit("replace"))
-    return _stateful_job(warehouse, "device_states", states, last_states_table(warehouse), "update")
-
-
-def _stateful_job(
-    warehouse: Warehouse, name: str, figures: DataFrame, table: Table, mode: str
-) -> StreamJob:
-    def write(rows: DataFrame, label: str) -> None:
-        if table.read_labelled(label) is not None:
-            # The state store only commits a replayed batch if all its rows are computed again.
-            rows.write.format("noop").mode("append").save()
-        elif mode == "complete":
-            table.replace(rows, label)
-        else:
-            table.patch(rows, label)
-
-    minutes = DEVICE_EVENT.refresh_minutes
-    return StreamJob(warehouse, name, figures, write, minutes, output_mode=mode)
+    """Each run rewrites only the buckets of devices that reported. State is kept off the heap."""
+    table, key = last_states_table(warehouse), ["device_id"]
+
+    def write(reported: DataFrame, label: str) -> None:
+        # The state store only commits a batch, even a replayed one, once all its rows are computed.
+        with scratch(warehouse.spark, "device-states") as store:
+            reported = store(reported)
+            if not table.position():
+                grain = grain_for(DEVICE_EVENT, reported.count(), warehouse.rows_per_partition)
+                first = reported.withColumn(PART, bucket("device_id", grain))
+                table.replace(clustered(first), f"buckets.{grain}")
+                return
+            part = bucket("device_id", int(table.last_step("buckets")))
+            (parts,) = reported.agg(F.collect_set(part)).first()
+            states = without_keys(table.read(parts), reported, key).unionByName(reported)
+            table.rewrite(clustered(states.withColumn(PART, part)), parts, label)
+
+    states, minutes = last_states(inputs.raw_stream(DEVICE_EVENT)), DEVICE_EVENT.refresh_minutes
+    return StreamJob(warehouse, "device_states", states, write, minutes, (), "update", _OFF_HEAP)

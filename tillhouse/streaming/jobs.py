@@ -1,14 +1,15 @@
 """Running stream jobs on their schedule or once on demand."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import settings, work_folder
 from tillhouse.warehouse.layout import Warehouse
 
-Refresh = Callable[[], None]
+Refresh = Callable[[], object]
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,7 @@ class StreamJob:
     Attributes:
         name: Identifies the job's read position within the warehouse.
         refreshes: Bring derived tables up to date; each does nothing if it has nothing to do.
+        settings: Session settings that hold for this stream alone.
     """
 
     warehouse: Warehouse
@@ -31,26 +33,45 @@ class StreamJob:
     every_minutes: int
     refreshes: Sequence[Refresh] = ()
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self) -> StreamingQuery:
         """Run on schedule until the returned query is stopped."""
         self._refresh()
         return self._start(processingTime=f"{self.every_minutes} minutes")
 
+    def watch(self) -> StreamingQuery:
+        """Refresh on schedule even while the stream is idle, for what other jobs have loaded."""
+        spark = self.warehouse.spark
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return (
+            ticks.writeStream.option("checkpointLocation", work_folder(spark, "ticks"))
+            .foreachBatch(lambda tick, number: self._refresh())
+            .trigger(processingTime=f"{self.every_minutes} minutes")
+            .start()
+        )
+
     def run_once(self) -> None:
-        """Work through everything that is pending, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        """Work through everything that is pending, then stop. A running stream is left to do so."""
+        if self._query_name not in (query.name for query in self.warehouse.spark.streams.active):
+            self._start(availableNow=True).awaitTermination()
         self._refresh()
 
+    @property
+    def _query_name(self) -> str:
+        return f"{self.name} in {self.warehouse.root}"
+
     def _start(self, **trigger) -> StreamingQuery:
-        return (
-            self.source.writeStream.queryName(f"{self.name} in {self.warehouse.root}")
+        writer = (
+            self.source.writeStream.queryName(self._query_name)
             .option("checkpointLocation", self.warehouse.checkpoint(self.name))
             .outputMode(self.output_mode)
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
-            .start()
         )
+        # A stream copies the session's settings as it starts.
+        with settings(self.warehouse.spark, self.settings):
+            return writer.start()
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.write(rows, f"{self.name}.{batch_id}")

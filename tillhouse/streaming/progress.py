@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import DEVICE_EVENT, Entity
+from tillhouse.entities import Entity
 from tillhouse.operators.bags import union_all
-from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.inputs import SENT_AT, Inputs
 from tillhouse.streaming.sync import run_log
 from tillhouse.warehouse.finals import open_final
 from tillhouse.warehouse.layout import Warehouse
@@ -37,34 +37,40 @@ def sync_summary(warehouse: Warehouse, entities: Sequence[Entity]) -> DataFrame:
 def sync_lag(warehouse: Warehouse, inputs: Inputs, entities: Sequence[Entity]) -> DataFrame:
     """For each sync: the rows that wait for it, its run times, and whether it keeps its schedule.
 
-    A sync is on schedule if its last run fitted its interval and no rows have had to wait for
-    more than two intervals, one for the next trigger and one for the run itself.
+    Rows wait if they were loaded but not yet taken, or lie in input files newer than the last one
+    read. A sync is on schedule if its last run fitted its interval and no rows have had to wait
+    for more than two intervals, one for the next trigger and one for the run itself.
     """
-    sent = union_all(
-        [
-            inputs.feed().select("entity"),
-            inputs.raw(DEVICE_EVENT).select(F.lit(DEVICE_EVENT.name).alias("entity")),
-        ]
+    runs = union_all(
+        run_log(warehouse, entity).read().withColumn("entity", F.lit(entity.name))
+        for entity in entities
     )
+    read_up_to = dict(runs.groupBy("entity").agg(F.max(SENT_AT)).collect())
+
+    def waiting(entity: Entity) -> DataFrame:
+        final = open_final(warehouse, entity)
+        sent = inputs.sent_after(entity, read_up_to.get(entity.name, -1))
+        loaded = final.raw.read_batches(final.pending_loads())
+        rows = sent.select().union(loaded.select())
+        return rows.select(F.lit(entity.name).alias("entity"), F.count("*").alias("waiting"))
+
     schedules = [
         F.struct(F.lit(e.name).alias("entity"), F.lit(60 * e.refresh_minutes).alias("interval"))
         for e in entities
     ]
     parts = [
         warehouse.spark.range(1).select(F.inline(F.array(*schedules))),
-        sent.groupBy("entity").agg(F.count("*").alias("rows_sent")),
-        *[run_log(warehouse, e).read().withColumn("entity", F.lit(e.name)) for e in entities],
+        *map(waiting, entities),
+        runs,
     ]
-    rows_read = F.zeroifnull(F.sum("rows_read"))
     report = (
         union_all(parts)
-        .where(F.col("entity").isin([entity.name for entity in entities]))
         .groupBy("entity")
         .agg(
             F.max("interval").alias("schedule_seconds"),
             F.count("finished_at").alias("runs"),
-            rows_read.alias("rows_read"),
-            (F.zeroifnull(F.sum("rows_sent")) - rows_read).alias("backlog_rows"),
+            F.zeroifnull(F.sum("rows_read")).alias("rows_read"),
+            F.sum("waiting").alias("backlog_rows"),
             F.max_by("rows_read", "finished_at").alias("last_run_rows"),
             F.max_by("run_seconds", "finished_at").alias("last_run_seconds"),
             F.max("run_seconds").alias("longest_run_seconds"),

@@ -1,111 +1,93 @@
-"""Aggregates and exports that stay current while rows are inserted, corrected and deleted."""
+"""Aggregates that stay current while rows are inserted, corrected and deleted."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.dashboard import ATTENDANCE_STATUSES, indicators
-from tillhouse.entities import ATTENDANCE, SALE, Entity
-from tillhouse.governance.shares import Export
-from tillhouse.operators.bags import union_all
-from tillhouse.operators.counting import turnover
-from tillhouse.operators.joins import with_keys
+from tillhouse.entities import ATTENDANCE, REVENUE, SALE, Entity
+from tillhouse.schema import no_rows
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.jobs import Refresh, StreamJob
-from tillhouse.streaming.sync import change_job, sync
+from tillhouse.streaming.sync import sync_job
 from tillhouse.warehouse.derived import follow, recompute
-from tillhouse.warehouse.finals import CountedFinal
+from tillhouse.warehouse.finals import open_final
 from tillhouse.warehouse.layout import SHARED, Warehouse
-from tillhouse.warehouse.table import Table
+from tillhouse.warehouse.partitions import clustered
+from tillhouse.warehouse.table import PART, Table
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A row count and sums per group over an entity's live rows.
+    """Figures per group within each partition of an entity's final table.
 
-    A refresh adds the rows that came to life, subtracts those that ended and writes only the groups
-    that were touched. A group that loses its last row disappears.
-
-    Attributes:
-        reads: The final columns that the sums are taken from.
-        count: The name of the column that counts live rows.
-        sums: Builds the whole-number value that each row adds to each named sum.
+    A refresh works out again only the partitions that have changed. Totals over all time are then
+    rolled up from these few rows instead of from the final table.
     """
 
     name: str
     entity: Entity
     key: tuple[str, ...]
-    reads: tuple[str, ...]
-    count: str
-    sums: Callable[[], dict[str, Column]]
+    figures: Callable[[], dict[str, Column]]
 
     def table(self, warehouse: Warehouse) -> Table:
-        columns = {name: self.entity.final_columns[name] for name in self.key}
-        columns |= dict.fromkeys([self.count, *self.sums()], "bigint")
-        return warehouse.table(SHARED, self.name, columns, self.key)
+        shape = self._grouped(no_rows(warehouse.spark, self.entity.final_columns))
+        return warehouse.table(SHARED, self.name, dict(shape.dtypes))
 
     def refresh(self, warehouse: Warehouse) -> None:
-        source, table = CountedFinal(warehouse, self.entity), self.table(warehouse)
-
-        def rebuild() -> DataFrame:
-            return self._added_up(self._parts(source.live_rows().withColumn("weight", F.lit(1))))
+        final = open_final(warehouse, self.entity)
 
-        def advance(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-            moved = self._parts(turnover(earlier, fresh, self.key + self.reads))
-            before = with_keys(table.read(), fresh, self.key).withColumn("existed", F.lit(True))
-            effect = (
-                F.when(F.sum(self.count) == 0, "remove")
-                .when(F.bool_or("existed"), "replace")
-                .otherwise("add")
-            )
-            return self._added_up(union_all([before, moved]), effect.alias("effect"))
+        def by_partition(rows: DataFrame) -> DataFrame:
+            return clustered(self._grouped(rows, final.partition().alias(PART)))
 
-        follow(table, source.log, rebuild, advance)
+        follow(self.table(warehouse), final.table, by_partition)
 
-    def job(self, warehouse: Warehouse, inputs: Inputs, then: Sequence[Refresh] = ()) -> StreamJob:
-        """Seed the summary if need be, and return the job that keeps it current.
+    def job(self, warehouse: Warehouse, inputs: Inputs, *then: Refresh) -> StreamJob:
+        """The entity's sync, followed by a refresh of the summary.
 
-        The job shares its read position and its log with the entity's sync, so the two can take
-        turns on one warehouse. To run both at once, pass ``refresh`` to the sync as ``after_run``.
+        It shares its read position with the plain sync, so the two can take turns.
         """
-        source = CountedFinal(warehouse, self.entity)
-        if not source.seed_position():
-            source.seed(inputs.raw(self.entity))
-        self.refresh(warehouse)
-        refreshes = [partial(self.refresh, warehouse), *then]
-        return change_job(warehouse, self.entity, inputs.change_stream(self.entity), refreshes)
-
-    def _parts(self, weighted: DataFrame) -> DataFrame:
-        weight = F.col("weight").cast("bigint")
-        parts = [(weight * value).alias(name) for name, value in self.sums().items()]
-        return weighted.select(*self.key, weight.alias(self.count), *parts)
-
-    def _added_up(self, parts: DataFrame, *more: Column) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in (self.count, *self.sums())]
-        return parts.groupBy(*self.key).agg(*sums, *more)
-
-
-DAILY_ATTENDANCE = Summary(
-    name="daily_attendance",
-    entity=ATTENDANCE,
-    key=("date_atten",),
-    reads=("status",),
-    count="total",
-    sums=lambda: indicators("status", ATTENDANCE_STATUSES),
+        return sync_job(warehouse, inputs, self.entity, [partial(self.refresh, warehouse), *then])
+
+    def _grouped(self, rows: DataFrame, *more: Column) -> DataFrame:
+        figures = [figure.alias(name) for name, figure in self.figures().items()]
+        return rows.groupBy(*self.key, *more).agg(*figures)
+
+
+def _attendance_counts() -> dict[str, Column]:
+    flags = indicators("status", ATTENDANCE_STATUSES)
+    return {"total": F.count("*")} | {name: F.sum(flag) for name, flag in flags.items()}
+
+
+DAILY_ATTENDANCE = Summary("daily_attendance", ATTENDANCE, ("date_atten",), _attendance_counts)
+
+PRODUCT_SALES = Summary(
+    name="product_sales_by_period",
+    entity=SALE,
+    key=("store_id", "product"),
+    figures=lambda: {"quantity_sold": F.sum("quantity_sold")},
 )
 
-# A store's last sale date can't be undone by subtraction, so its figures are kept per day.
-DAILY_STORE_SALES = Summary(
-    name="daily_store_sales",
+STORE_SALES = Summary(
+    name="store_sales_by_period",
     entity=SALE,
-    key=("store_id", "sale_date"),
-    reads=("quantity_sold", "total_sale"),
-    count="sales_count",
-    sums=lambda: {"units_sold": F.col("quantity_sold"), "total_sale": F.col("total_sale")},
+    key=("store_id",),
+    figures=lambda: {
+        "row_count": F.count("*"),
+        "quantity_sold": F.sum("quantity_sold"),
+        "total_sale": F.sum(F.col("total_sale").cast("decimal(19,0)")),
+        "last_sale_date": F.max("sale_date"),
+    },
+)
+
+STORE_REVENUE = Summary(
+    name="store_revenue_by_bucket",
+    entity=REVENUE,
+    key=("store_id",),
+    figures=lambda: {"row_count": F.count("*"), "revenue_amount": F.sum("revenue_amount")},
 )
 
 _STORE_TOTALS_COLUMNS = {
@@ -122,27 +104,20 @@ def store_totals_table(warehouse: Warehouse) -> Table:
 
 
 def refresh_store_totals(warehouse: Warehouse) -> None:
-    """Roll the daily figures up to one row per store, if they have changed."""
-    daily = DAILY_STORE_SALES.table(warehouse)
+    """Roll the figures per period up to one row per store, if they have changed."""
+    periods = STORE_SALES.table(warehouse)
 
     def totals() -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("sales_count", "units_sold", "total_sale")]
-        last_sale_date = F.max("sale_date").alias("last_sale_date")
-        return daily.read().groupBy("store_id").agg(*sums, last_sale_date)
+        by_store = periods.read().groupBy("store_id")
+        return by_store.agg(
+            F.sum("row_count").alias("sales_count"),
+            F.sum("quantity_sold").alias("units_sold"),
+            F.sum("total_sale").alias("total_sale"),
+            F.max("last_sale_date").alias("last_sale_date"),
+        )
 
-    recompute(store_totals_table(warehouse), [daily], totals)
+    recompute(store_totals_table(warehouse), [periods], totals)
 
 
 def store_totals_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
-    return DAILY_STORE_SALES.job(warehouse, inputs, then=[partial(refresh_store_totals, warehouse)])
-
-
-def keep_export_current(
-    warehouse: Warehouse, inputs: Inputs, export: Export, once: bool = False
-) -> list[StreamingQuery]:
-    """Sync the tables behind an export, and write it again after each run that changed one."""
-    # A single pass needs only one export, after the last of its tables has caught up.
-    after_run = None if once else lambda entity: export.refresh(warehouse)
-    running = sync(warehouse, inputs, export.view.sources, once, after_run=after_run)
-    export.refresh(warehouse)
-    return running
+    return STORE_SALES.job(warehouse, inputs, partial(refresh_store_totals, warehouse))

@@ -1,16 +1,16 @@
-"""Keeping final tables in step with what happens to the raw ones."""
+"""Keeping final tables in step with what is loaded into the raw ones and what happens to them."""
 
 import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import CHANGING_ENTITIES, DEVICE_EVENT, Entity
 from tillhouse.session import concurrently
-from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.inputs import SENT_AT, Inputs
 from tillhouse.streaming.jobs import Refresh, StreamJob
 from tillhouse.warehouse.finals import open_final
 from tillhouse.warehouse.layout import Warehouse
@@ -23,6 +23,7 @@ RUN_COLUMNS = {
     "run_seconds": "double",
     "rows_read": "bigint",
     "last_batch_no": "int",
+    SENT_AT: "bigint",
 }
 
 
@@ -38,49 +39,76 @@ def sync(
 
     Args:
         once: Apply what is pending and return, instead of returning the running queries.
-        seed: Backfill tables that were never seeded. Without it, they start out empty.
+        seed: Backfill changing tables that were never seeded. Without it, they start out empty.
         after_run: Called with an entity whenever its table may have changed.
     """
 
-    def run(entity: Entity) -> StreamingQuery | None:
-        refreshes = [partial(after_run, entity)] if after_run else []
-        if entity is DEVICE_EVENT:
-            job = promotion_job(warehouse, inputs.raw_stream(entity), refreshes)
-        else:
-            final = open_final(warehouse, entity)
-            if seed and not final.seed_position():
-                final.seed(inputs.raw(entity))
-                final.refresh()
-            changes = inputs.change_stream(entity)
-            job = change_job(warehouse, entity, changes, [final.refresh, *refreshes])
-        return job.run_once() if once else job.start()
+    def run(entity: Entity) -> list[StreamingQuery]:
+        job = sync_job(
+            warehouse, inputs, entity, [partial(after_run, entity)] if after_run else [], seed
+        )
+        if once:
+            job.run_once()
+        return [] if once else [job.start(), job.watch()]
 
     started = concurrently(warehouse.spark, [partial(run, entity) for entity in entities])
-    return [query for query in started if query]
+    return [query for queries in started for query in queries]
 
 
-def change_job(
-    warehouse: Warehouse, entity: Entity, changes: DataFrame, refreshes: Sequence[Refresh]
+def sync_job(
+    warehouse: Warehouse,
+    inputs: Inputs,
+    entity: Entity,
+    then: Sequence[Refresh] = (),
+    seed: bool = True,
 ) -> StreamJob:
-    """Log an entity's changes, then refresh the tables that follow the log."""
-    return _logged_job(warehouse, entity, changes, open_final(warehouse, entity).record, refreshes)
-
-
-def promotion_job(
-    warehouse: Warehouse, events: DataFrame, refreshes: Sequence[Refresh] = ()
+    """The job that keeps one final table current, and ``then`` whatever is derived from it."""
+    final = open_final(warehouse, entity)
+    # A stop just after a write can leave the catalog behind the table.
+    final.table.after_write(final.table)
+    if entity is DEVICE_EVENT:
+        return event_capture_job(warehouse, inputs, [final.refresh, *then])
+    if seed:
+        seed_if_new(warehouse, inputs, entity)
+
+    def record(changes: DataFrame, label: str) -> dict:
+        # Finding the touched partitions takes a pass over the changes, which also counts them.
+        touched = final.touched_partitions().alias("parts")
+        figures = changes.agg(touched, *_figures(F.col("batch_no"))).first().asDict()
+        if parts := figures.pop("parts"):
+            final.record(changes, parts, label)
+        return figures
+
+    changes = inputs.change_stream(entity)
+    return _logged_job(warehouse, entity, changes, record, [final.refresh, *then])
+
+
+def seed_if_new(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> None:
+    """Start a final table from the captured rows, unless a job has. Loaded rows follow them."""
+    final = open_final(warehouse, entity)
+    if entity is DEVICE_EVENT:
+        event_capture_job(warehouse, inputs, [final.refresh]).run_once()
+        return
+    with final.log.lock:
+        if final.needs_seed():
+            final.seed(inputs.raw(entity))
+        final.refresh()
+
+
+def event_capture_job(
+    warehouse: Warehouse, inputs: Inputs, refreshes: Sequence[Refresh] = ()
 ) -> StreamJob:
-    """Append raw device events to the processed table, stamped with the time of their run.
-
-    The stream starts with the events that are there already, so it takes the place of a backfill.
-    """
-    processed = warehouse.final(DEVICE_EVENT)
-    if processed.seed_position():
-        raise ValueError("The processed events were backfilled; promoting would repeat them")
+    """Append the input folder's device events, which keep growing, to the raw table."""
+    raw = warehouse.raw(DEVICE_EVENT)
 
-    def append(rows: DataFrame, label: str) -> None:
-        processed.append(DEVICE_EVENT.final_rows(rows), label)
+    def append(events: DataFrame, label: str) -> dict:
+        seen, figures = Observation(), _figures(F.lit(None).cast("int"))
+        if raw.has_taken(label):
+            return events.agg(*figures).first().asDict()
+        raw.append(events.observe(seen, *figures), label)
+        return seen.get
 
-    return _logged_job(warehouse, DEVICE_EVENT, events, append, refreshes)
+    return _logged_job(warehouse, DEVICE_EVENT, inputs.raw_stream(DEVICE_EVENT), append, refreshes)
 
 
 def run_log(warehouse: Warehouse, entity: Entity) -> Table:
@@ -89,37 +117,39 @@ def run_log(warehouse: Warehouse, entity: Entity) -> Table:
 
 
 def _job_name(warehouse: Warehouse, entity: Entity) -> str:
-    # The feed holds the changes since the raw tables were captured. A new backfill from those
-    # tables therefore needs the feed from its start, which a new name gives it.
-    return f"sync_{entity.name}_{open_final(warehouse, entity).seed_position()}"
+    # When the table that a job fills is replaced, it needs its input from the start again, which a
+    # new name gives it.
+    final = open_final(warehouse, entity)
+    filled = final.raw if entity is DEVICE_EVENT else final.log
+    return f"sync_{entity.name}_{filled.seed_position()}"
+
+
+def _figures(change_set: Column) -> list[Column]:
+    last = F.max(change_set).alias("last_batch_no")
+    return [F.count("*").alias("rows_read"), last, F.max(SENT_AT).alias(SENT_AT)]
 
 
 def _logged_job(
     warehouse: Warehouse,
     entity: Entity,
     source: DataFrame,
-    write: Callable[[DataFrame, str], None],
+    write: Callable[[DataFrame, str], dict],
     refreshes: Sequence[Refresh],
 ) -> StreamJob:
     runs = run_log(warehouse, entity)
-    change_set = F.col("batch_no") if "batch_no" in source.columns else F.lit(None).cast("int")
 
     def run(rows: DataFrame, label: str) -> None:
         started = time.monotonic()
-        rows_read, last_batch_no = rows.agg(F.count("*"), F.max(change_set)).first()
-        if not rows_read:
+        figures = write(rows, label)
+        if not figures.get("rows_read"):
             return
-        write(rows, label)
         # The job refreshes after this anyway; doing it here puts that work in the logged time.
         for refresh in refreshes:
             refresh()
-        record = warehouse.spark.range(0, 1, numPartitions=1).select(
-            F.now().alias("finished_at"),
-            F.lit(time.monotonic() - started).alias("run_seconds"),
-            F.lit(rows_read).alias("rows_read"),
-            F.lit(last_batch_no).alias("last_batch_no"),
-        )
-        runs.append(record, label)
+        figures["run_seconds"] = time.monotonic() - started
+        values = [F.lit(value).alias(name) for name, value in figures.items()]
+        one_row = warehouse.spark.range(0, 1, numPartitions=1)
+        runs.append(one_row.select(F.now().alias("finished_at"), *values), label)
 
     name = _job_name(warehouse, entity)
     return StreamJob(warehouse, name, source, run, entity.refresh_minutes, refreshes)

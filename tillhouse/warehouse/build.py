@@ -6,24 +6,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, Entity
+from tillhouse.entities import DEVICE_EVENT, ENTITIES, Entity
 from tillhouse.governance import catalog
 from tillhouse.governance.views import SALES_WITH_STORE, STORE_PERFORMANCE
 from tillhouse.operators.bags import union_all
+from tillhouse.schema import no_rows
 from tillhouse.session import concurrently, materialize
-from tillhouse.sources.external import ExternalTable
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.stages import STAGES
+from tillhouse.streaming.sync import event_capture_job
 from tillhouse.warehouse.finals import backfill
 from tillhouse.warehouse.layout import SHARED, Warehouse
-from tillhouse.warehouse.loads import reload_all_files
+from tillhouse.warehouse.loads import reload_all_files, store_captured
 
 
 def build(warehouse: Warehouse, inputs: Inputs, roles: Mapping[str, str]) -> DataFrame:
     """Create or replace every table and view, and return the sizes of those that consumers read.
 
-    The catalog moves to the new tables only when all of them are written. ``roles`` gives the role
-    of each user who may see more than masked values.
+    ``roles`` gives the role of each user who may see more than masked values.
     """
     concurrently(warehouse.spark, [partial(_build_tables, warehouse, inputs, e) for e in ENTITIES])
     catalog.publish_all(warehouse, roles)
@@ -35,16 +35,26 @@ def build(warehouse: Warehouse, inputs: Inputs, roles: Mapping[str, str]) -> Dat
     return materialize(sizes, "published-sizes")
 
 
+def rebuild_final(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> None:
+    """Create or replace a final table from the captured rows and all those loaded since."""
+    raw = warehouse.raw(entity)
+    if entity is DEVICE_EVENT:
+        event_capture_job(warehouse, inputs).run_once()
+    else:
+        store_captured(warehouse, entity, inputs.raw(entity))
+    batches = raw.batches()
+    # Employees are taken as sent and not as stored, because the fingerprints of later changes cover
+    # the cents that the stored table rounds away.
+    rows = raw.read_batches(batches) if entity in STAGES else inputs.raw(entity)
+    backfill(warehouse, entity, rows, batches[-1].number)
+
+
 def _build_tables(warehouse: Warehouse, inputs: Inputs, entity: Entity) -> None:
-    raw_rows = inputs.raw(entity)
     if entity in STAGES:
-        reload_all_files(warehouse, entity, inputs.files(), captured=raw_rows)
-        raw_rows = warehouse.raw(entity).read()
+        reload_all_files(warehouse, entity, inputs.files())
     else:
-        # The backfill takes the rows as sent and not as stored, because the fingerprints of later
-        # changes cover the cents that the stored table rounds away.
-        warehouse.raw(entity).replace(ExternalTable(entity, raw_rows).rows)
-    backfill(warehouse, entity, raw_rows)
+        warehouse.raw(entity).replace(no_rows(warehouse.spark, entity.stored_raw_columns))
+    rebuild_final(warehouse, inputs, entity)
 
 
 def _size_of(spark: SparkSession, schema: str, name: str) -> DataFrame:

@@ -8,36 +8,28 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.warehouse.batches import current
-from tillhouse.warehouse.table import Table
+from tillhouse.warehouse.table import PART, Table
 
 
-def follow(
-    target: Table,
-    source: Table,
-    rebuild: Callable[[], DataFrame],
-    advance: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Catch up with a source that is appended to.
+def follow(target: Table, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Derive again only from what the source has had written to it since the last time.
 
-    ``advance`` is given the source's earlier rows and those appended since, and returns a patch if
-    the target has a key and all its rows otherwise. ``rebuild`` returns all its rows, and is used
-    when the source has been replaced since, or the target has fallen far behind.
+    If ``derive`` gives its rows the source's partitions, they take the place of the same ones in
+    the target. Otherwise the source must only grow, and they are appended.
     """
     with source.lock, target.lock:
-        reached, batches = int(target.last_step("upto") or 0), source.batches()
-        seen = [batch for batch in batches if batch.number <= reached]
-        fresh = [batch for batch in batches[len(seen) :] if not batch.is_fold]
-        if not fresh:
+        reached, position = int(target.last_step("upto") or 0), source.position()
+        if reached == position:
             return
-        label = f"upto.{fresh[-1].number}"
-        # Folded batches are kept until the next fold, so after two their folders may be gone.
-        folds = len(batches) - len(seen) - len(fresh)
-        if folds > 1 or any(batch.kind != "append" for batch in fresh):
-            target.replace(rebuild(), label)
+        starts_over, label = not reached or source.seed_position() > reached, f"upto.{position}"
+        fresh = source.partitions(after=0 if starts_over else reached, up_to=position)
+        rows = derive(source.scan(fresh.values()))
+        if starts_over:
+            target.replace(rows, label)
+        elif PART in rows.columns:
+            target.rewrite(rows, fresh, label)
         else:
-            write = target.patch if target.key else target.replace
-            write(advance(source.scan(current(seen)), source.scan(fresh)), label)
+            target.append(rows, label)
 
 
 def recompute(target: Table, sources: Sequence[Table], rows: Callable[[], DataFrame]) -> None:

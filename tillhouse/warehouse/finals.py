@@ -1,103 +1,169 @@
-"""Seeding final tables and carrying changes into them.
+"""Seeding final tables, and carrying loaded rows and changes into them.
 
-Changes are first appended to a log, and the final table then follows the log by patching the keys
-that were touched. Each step can be repeated safely, so a job may stop between any two of them.
+A changing table has a log with the same partitions. Changes go into the partitions of the log that
+they touch, and those partitions of the final table are then derived again. The log also records how
+much of the raw table it has taken, so rows that any job loads there follow as plain inserts. Each
+step can be repeated safely, so a job may stop between any two of them.
 """
 
-from functools import partial
+from abc import ABC, abstractmethod
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.operators import counting, merging
-from tillhouse.operators.joins import without_keys
+from tillhouse.sources.changes import as_inserts
 from tillhouse.warehouse.derived import follow
 from tillhouse.warehouse.layout import Warehouse
-from tillhouse.warehouse.table import Table
+from tillhouse.warehouse.loads import loads_after
+from tillhouse.warehouse.partitions import clustered, grain_for, partition_of
+from tillhouse.warehouse.table import PART, Batch, Table
 
 
-class CountedFinal:
-    """A final table with one row per distinct raw row. Its log is the staging table."""
+class ChangingFinal(ABC):
+    """A final table that takes inserts and deletes, and the log that it is derived from."""
 
-    def __init__(self, warehouse: Warehouse, entity: Entity):
-        self.entity = entity
-        self.table = warehouse.final(entity)
-        self.log = warehouse.staging(entity)
+    def __init__(self, warehouse: Warehouse, entity: Entity, log: Table):
+        self.entity, self.log = entity, log
+        self.raw, self.table = warehouse.raw(entity), warehouse.final(entity)
+        self._rows_per_partition = warehouse.rows_per_partition
 
-    def seed(self, raw: DataFrame) -> None:
-        self.log.replace(counting.seed_entries(self.entity, raw))
+    def seed(self, rows: DataFrame, raw_position: int = 0) -> None:
+        """Start over from raw rows, which include those of the raw table up to a position."""
+        grain = grain_for(self.entity, rows.count(), self._rows_per_partition)
+        entries = self._seed_entries(rows).withColumn(PART, partition_of(self.entity, grain))
+        self.log.replace(clustered(entries), f"seed.{grain}_{raw_position}")
 
-    def seed_position(self) -> int:
-        return self.log.seed_position()
+    def needs_seed(self) -> bool:
+        """Whether it was never seeded, or has taken rows from a raw table that is now replaced."""
+        return not self.log.seed_position() or 0 < self._raw_position() < self.raw.seed_position()
 
     def seed_rows(self) -> DataFrame:
-        return self.log.read_seed().select(*self.entity.final_columns)
+        return self.log.read_batches(b for b in self.log.batches() if b.kind == "replace")
+
+    def partition(self) -> Column:
+        return partition_of(self.entity, self._seeded_with()[0])
+
+    def touched_partitions(self) -> Column:
+        """The aggregate that finds the partitions which changes fall into, a bounded number."""
+        return F.collect_set(F.when(self.entity.accepts_change(), self.partition()))
+
+    def record(self, changes: DataFrame, parts: Collection[str], label: str) -> None:
+        """Put changes into the log, reading and writing only the partitions that they touch."""
+        with self.log.lock:
+            self.log.rewrite(self._combined(self.log.read(parts), changes), parts, label)
 
-    def record(self, changes: DataFrame, label: str) -> None:
-        self.log.append(counting.change_entries(self.entity, changes), label)
+    def pending_loads(self) -> list[Batch]:
+        return loads_after(self.raw, self._raw_position())
 
     def refresh(self) -> None:
-        follow(self.table, self.log, self.live_rows, partial(counting.key_patch, self.entity))
+        """Take what has been loaded into the raw table, and catch up with the log."""
+        with self.log.lock:
+            if loads := self.pending_loads():
+                details = {"batch_no": F.lit(merging.LOADED_SET), "is_update": F.lit(False)}
+                inserts = as_inserts(self.raw.read_batches(loads)).withColumns(details)
+                (parts,) = inserts.agg(self.touched_partitions()).first()
+                self.record(inserts, parts, f"raw.{loads[-1].number}")
+            follow(self.table, self.log, self._final_rows)
+
+    def _seeded_with(self) -> tuple[int, int]:
+        """The grain of the partitions, and how much of the raw table the seed included."""
+        step = self.log.last_step("seed") or f"{grain_for(self.entity, 0)}_0"
+        grain, position = step.split("_")
+        return int(grain), int(position)
+
+    def _raw_position(self) -> int:
+        return int(self.log.last_step("raw") or self._seeded_with()[1])
+
+    @abstractmethod
+    def _seed_entries(self, rows: DataFrame) -> DataFrame:
+        """The log entries that raw rows start it with."""
+
+    @abstractmethod
+    def _combined(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
+        """Whole partitions of the log after some changes, arranged for writing."""
+
+    @abstractmethod
+    def _final_rows(self, entries: DataFrame) -> DataFrame:
+        """The final rows that whole partitions of the log give, arranged for writing."""
+
+
+class CountedFinal(ChangingFinal):
+    """A final table with one row per distinct raw row. Its log is the staging table."""
 
-    def live_rows(self) -> DataFrame:
-        staged = self.log.read()
-        if self.log.position() == self.log.seed_position():
-            # A seed has exactly one entry per live row, so nothing needs adding up.
-            return staged
-        return counting.live_rows(staged, self.entity.final_columns)
+    def __init__(self, warehouse: Warehouse, entity: Entity):
+        super().__init__(warehouse, entity, warehouse.staging(entity))
+
+    def _seed_entries(self, rows: DataFrame) -> DataFrame:
+        return counting.seed_entries(self.entity, rows)
+
+    def _combined(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
+        fresh = counting.added_up(counting.change_entries(self.entity, changes))
+        both = entries.unionByName(fresh).withColumn(PART, self.partition())
+        # This one shuffle serves the sum, evens out the tasks and keeps each partition together.
+        return counting.added_up(both.repartitionByRange(PART, "record_hash"))
 
+    def _final_rows(self, entries: DataFrame) -> DataFrame:
+        return entries.where("copies > 0").withColumn(PART, self.partition())
 
-class MergedFinal:
+
+class MergedFinal(ChangingFinal):
     """A final table that keeps repeated raw rows, and into which changes are merged by key.
 
-    A touched key is settled from its whole history, so the outcome is right even when a change set
-    is split over runs or sets arrive out of order. Tables that take no changes are only seeded.
+    Its log holds each key's whole history, so the outcome is right even when a change set is split
+    over runs or sets arrive out of order.
     """
 
     def __init__(self, warehouse: Warehouse, entity: Entity):
-        self.entity = entity
-        self.table = warehouse.final(entity)
-        self._warehouse = warehouse
+        name, columns = f"{entity.final_table}_history", merging.change_columns(entity)
+        super().__init__(warehouse, entity, warehouse.table(entity.department, name, columns))
 
-    @property
-    def log(self) -> Table:
-        """The cleaned changes since the latest seed."""
-        name = f"{self.entity.final_table}_changes_{self.seed_position()}"
-        columns = merging.change_columns(self.entity)
-        return self._warehouse.table(self.entity.department, name, columns)
+    def _seed_entries(self, rows: DataFrame) -> DataFrame:
+        return merging.as_seed(self.entity.final_rows(rows))
 
-    def seed(self, raw: DataFrame) -> None:
-        self.table.replace(self.entity.final_rows(raw))
+    def _combined(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
+        history = entries.unionByName(merging.clean_changes(self.entity, changes))
+        return clustered(history.withColumn(PART, self.partition()))
 
-    def seed_position(self) -> int:
-        return self.table.seed_position()
+    def _final_rows(self, entries: DataFrame) -> DataFrame:
+        if self.log.position() == self.log.seed_position():
+            return entries.withColumn(PART, self.partition())
+        return clustered(
+            merging.merged_rows(self.entity, entries).withColumn(PART, self.partition())
+        )
 
-    def seed_rows(self) -> DataFrame:
-        return self.table.read_seed()
 
-    def record(self, changes: DataFrame, label: str) -> None:
-        self.log.append(merging.clean_changes(self.entity, changes), label)
+class GrowingFinal:
+    """A final table to which the rows of its raw table are appended, each once."""
 
-    def refresh(self) -> None:
-        follow(self.table, self.log, self.live_rows, self._patch)
+    def __init__(self, warehouse: Warehouse, entity: Entity):
+        self.entity, self.raw, self.table = entity, warehouse.raw(entity), warehouse.final(entity)
 
-    def live_rows(self) -> DataFrame:
-        changes = self.log.read()
-        patch = self._patch(changes.limit(0), changes)
-        untouched = without_keys(self.seed_rows(), patch, self.entity.key)
-        return untouched.unionByName(patch.where("effect <> 'remove'").drop("effect"))
+    def seed(self, rows: DataFrame, raw_position: int = 0) -> None:
+        """Start over from raw rows, which are those of the raw table up to a position, if given."""
+        self.table.replace(self.entity.final_rows(rows), f"upto.{raw_position}")
 
-    def _patch(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        return merging.merge_patch(self.entity, self.seed_rows(), earlier, fresh)
+    def pending_loads(self) -> list[Batch]:
+        reached = int(self.table.last_step("upto") or 0)
+        return [batch for batch in self.raw.batches() if batch.number > reached]
+
+    def refresh(self) -> None:
+        follow(self.table, self.raw, self.entity.final_rows)
 
 
-def open_final(warehouse: Warehouse, entity: Entity) -> CountedFinal | MergedFinal:
-    kind = CountedFinal if entity.collapses_copies else MergedFinal
-    return kind(warehouse, entity)
+def open_final(warehouse: Warehouse, entity: Entity) -> ChangingFinal | GrowingFinal:
+    if entity.collapses_copies:
+        return CountedFinal(warehouse, entity)
+    return (MergedFinal if entity.merge_preference else GrowingFinal)(warehouse, entity)
 
 
-def backfill(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> None:
-    """Create or replace the final table, and the staging table if it has one, from raw rows."""
+def backfill(warehouse: Warehouse, entity: Entity, raw: DataFrame, raw_position: int = 0) -> None:
+    """Create or replace the final table, and its log if it has one, from raw rows.
+
+    ``raw_position`` says up to where they include the rows of the warehouse's raw table.
+    """
     final = open_final(warehouse, entity)
-    final.seed(raw)
+    final.seed(raw, raw_position)
     final.refresh()

@@ -1,6 +1,7 @@
 """Where a warehouse keeps its tables: ``<root>/<department>/<table>``."""
 
-from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +12,30 @@ from tillhouse.operators.counting import entry_columns
 from tillhouse.schema import Columns
 from tillhouse.session import work_folder
 from tillhouse.sources.stages import REPORT_COLUMNS
-from tillhouse.warehouse.table import MOST_BATCHES, Table
+from tillhouse.warehouse.partitions import ROWS_PER_PARTITION, may_hold_days
+from tillhouse.warehouse.registry import repoint
+from tillhouse.warehouse.table import Table
 
 SHARED = "shared"
 
 
+def stored_name(schema: str, name: str) -> str:
+    """What a table is called in the catalog once it is published, before any mask."""
+    return f"{schema}.{name}_stored"
+
+
 class Warehouse:
-    """The tables and stream positions under one root folder on shared storage."""
+    """The tables and stream positions under one root folder on shared storage.
 
-    def __init__(self, spark: SparkSession, root: str, most_batches: int = MOST_BATCHES):
+    Every write to a published table also brings the catalog up to date.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, rows_per_partition: int = ROWS_PER_PARTITION
+    ):
         self.spark = spark
         self.root = Folder(spark, root).path
-        self._most_batches = most_batches
+        self.rows_per_partition = rows_per_partition
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -30,10 +43,10 @@ class Warehouse:
         """A new, empty warehouse in the session's shared work folder."""
         return cls(spark, work_folder(spark, "warehouse"))
 
-    def table(self, schema: str, name: str, columns: Columns, key: Sequence[str] = ()) -> Table:
+    def table(self, schema: str, name: str, columns: Columns) -> Table:
         path = f"{self.root}/{schema}/{name}"
         if path not in self._tables:
-            opened = Table(self.spark, path, columns, key, self._most_batches)
+            opened = Table(self.spark, path, columns, partial(repoint, stored_name(schema, name)))
             # Jobs on other threads may get here too, and all must share one table and its lock.
             self._tables.setdefault(path, opened)
         return self._tables[path]
@@ -50,11 +63,26 @@ class Warehouse:
 
     def final(self, entity: Entity) -> Table:
         """The final table as stored, without masks. Readers go through :meth:`read`."""
-        return self.table(entity.department, entity.final_table, entity.final_columns, entity.key)
+        return self.table(entity.department, entity.final_table, entity.final_columns)
+
+    def read(
+        self,
+        entity: Entity,
+        role: str | None = None,
+        start: date | None = None,
+        end: date | None = None,
+    ) -> DataFrame:
+        """The final table as a reader in this role sees it.
 
-    def read(self, entity: Entity, role: str | None = None) -> DataFrame:
-        """The final table as a reader in this role sees it."""
-        return mask_for_role(entity, self.final(entity).read(), role)
+        Of a table that is partitioned by date, only the days from ``start`` to ``end`` are read.
+        """
+        table = self.final(entity)
+        folders = table.partitions().items()
+        rows = table.scan(folder for part, folder in folders if may_hold_days(part, start, end))
+        if entity.partition_date and (start or end):
+            day = rows[entity.partition_date]
+            rows = rows.where(day.between(str(start or date.min), str(end or date.max)))
+        return mask_for_role(entity, rows, role)
 
     def checkpoint(self, job_name: str) -> str:
         return f"{self.root}/checkpoints/{job_name}"

@@ -13,10 +13,11 @@ from tillhouse.session import cached
 from tillhouse.sources.external import ExternalTable
 from tillhouse.sources.stages import WHOLE_FILES, Parser
 from tillhouse.warehouse.layout import Warehouse
-from tillhouse.warehouse.table import Table
+from tillhouse.warehouse.table import Batch, Table
 
 log = logging.getLogger(__name__)
 
+_CAPTURED = "captured"
 _NEEDS_ATTENTION = "status NOT IN ('ok', 'empty')"
 
 
@@ -49,17 +50,24 @@ def load_new_files(
         return raw.read_labelled(label)
 
 
-def reload_all_files(
-    warehouse: Warehouse, entity: Entity, files: DataFrame, captured: DataFrame | None = None
-) -> None:
-    """Create or replace the raw table from an external table over all the entity's files.
-
-    ``captured`` holds rows that were loaded before the files landed.
-    """
+def reload_all_files(warehouse: Warehouse, entity: Entity, files: DataFrame) -> None:
+    """Create or replace the raw table from an external table over all the entity's files."""
     with cached(WHOLE_FILES.parse(entity, files)) as parsed:
         rows = ExternalTable(entity, WHOLE_FILES.rows(parsed)).rows
         _report(entity, WHOLE_FILES.report(parsed), warehouse.load_history(entity).replace)
-        warehouse.raw(entity).replace(rows if captured is None else captured.unionByName(rows))
+        warehouse.raw(entity).replace(rows)
+
+
+def store_captured(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> None:
+    """Add the rows from before any file landed to the raw table, unless they are there."""
+    warehouse.raw(entity).append(rows, _CAPTURED)
+
+
+def loads_after(raw: Table, position: int) -> list[Batch]:
+    """The batches that files have added to a raw table since a position."""
+    return [
+        batch for batch in raw.batches() if batch.number > position and batch.label != _CAPTURED
+    ]
 
 
 def failed_files(warehouse: Warehouse, entity: Entity) -> DataFrame:

@@ -1,32 +1,50 @@
 """Job output as Parquet that is safe to read while it is written and to write again after a crash.
 
-Parquet can't be changed in place, so each write goes to a new ``batch=...`` partition folder that
-counts once Spark has put ``_SUCCESS`` in it. A batch replaces the table, appends to it, or patches
-it by key; the last two cost as much as the change and not as much as the table. One application
-at a time may write to a table; within it, jobs take turns.
+Parquet can't be changed in place, so each write goes to a new ``batch=...`` folder that counts once
+Spark has put ``_SUCCESS`` in it. Rows that have a ``part`` column are partitioned by it, and a
+later write can take the place of single partitions. Reading is a plain scan of each partition's
+newest folder. One application at a time may write to a table; within it, jobs take turns.
 """
 
 import threading
-from collections.abc import Sequence
-from itertools import takewhile
+from collections.abc import Callable, Collection, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import Folder
 from tillhouse.functions.convert import conform
 from tillhouse.schema import Columns, ddl, no_rows
-from tillhouse.warehouse.batches import Batch, current, fold_start, superseded
 
-# Beyond this many folders, Spark runs a job of its own just to list them.
-MOST_BATCHES = 32
+PART = "part"
+
+
+class Batch(NamedTuple):
+    """One ``replace``, ``append`` or ``rewrite``, with an optional label ``<job>.<step>``."""
+
+    number: int
+    kind: str
+    label: str
+
+    @classmethod
+    def of_path(cls, relative_path: str) -> "Batch":
+        number, kind, label = relative_path.split("/")[0].removeprefix("batch=").split("-", 2)
+        return cls(int(number), kind, label)
+
+    @property
+    def folder(self) -> str:
+        return f"batch={self.number:09d}-{self.kind}-{self.label}"
+
+    @property
+    def job(self) -> str:
+        return self.label.partition(".")[0]
 
 
 class Table:
     """A typed table in a folder.
 
-    A write may carry a label that names its input, such as a stream's micro-batch. A label is
-    written only once, which makes replaying that input harmless. A ``replace`` without a label is
-    a seed: it starts the table afresh, and earlier labels no longer count.
+    A write may carry a label that names its input, such as a stream's micro-batch. Until the table
+    is replaced, a label is written only once, which makes replaying that input harmless.
     """
 
     def __init__(
@@ -34,152 +52,126 @@ class Table:
         spark: SparkSession,
         path: str,
         columns: Columns,
-        key: Sequence[str] = (),
-        most_batches: int = MOST_BATCHES,
+        after_write: Callable[["Table"], None] = lambda table: None,
     ):
-        self._folder = Folder(spark, path)
-        self._most_batches = most_batches
-        self.spark, self.path, self.columns, self.key = spark, self._folder.path, columns, key
-        self.stored_columns = {**columns, "effect": "string"} if key else columns
+        self._folder, self.after_write = Folder(spark, path), after_write
+        self.spark, self.path, self.columns = spark, self._folder.path, columns
         self.lock = threading.RLock()
 
     def batches(self) -> list[Batch]:
-        """The complete batches, in the order of writing."""
-        return sorted(map(Batch.of_path, self._folder.matching("batch=*/_SUCCESS")))
+        """The complete batches from the last ``replace`` on, in the order of writing."""
+        return _standing(self._complete())
 
     def position(self) -> int:
         """A number that grows whenever rows are written; 0 if none have been."""
-        return max((batch.number for batch in self.batches() if not batch.is_fold), default=0)
+        return max((batch.number for batch in self.batches()), default=0)
 
     def seed_position(self) -> int:
-        """The position of the latest seed; 0 if there has been none."""
-        return max((batch.number for batch in self.batches() if batch.is_seed), default=0)
+        """The position of the last ``replace``; 0 if there has been none."""
+        return sum(batch.number for batch in self.batches() if batch.kind == "replace")
 
     def last_step(self, job: str) -> str | None:
         """The step in the newest label ``<job>.<step>``, if there is one."""
-        labels = [batch.label.partition(".") for batch in self._since_seed()]
-        return next((step for name, _, step in labels if name == job), None)
+        labels = [batch.label for batch in self.batches() if batch.job == job]
+        return labels[-1].partition(".")[2] if labels else None
 
-    def read(self) -> DataFrame:
-        return self._query(current(self.batches()))
+    def partitions(self, after: int = 0, up_to: float = float("inf")) -> dict[str, str]:
+        """The folders that hold the rows, by partition, if they were written between two positions.
 
-    def read_seed(self) -> DataFrame:
-        """The rows that the table was last seeded with."""
-        return self.scan([batch for batch in self.batches() if batch.is_seed][-1:])
+        A write without partitions counts as one, named by its place among the batches.
+        """
+        found = self._current([batch for batch in self._complete() if batch.number <= up_to])
+        return {
+            name: f"{self.path}/{folder}"
+            for name, folder in found.items()
+            if Batch.of_path(folder).number > after
+        }
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of the whole table, or of some partitions."""
+        found = self.partitions()
+        return self.scan(path for name, path in found.items() if parts is None or name in parts)
+
+    def read_batches(self, batches: Iterable[Batch]) -> DataFrame:
+        return self.scan(f"{self.path}/{batch.folder}" for batch in batches)
 
     def read_labelled(self, label: str) -> DataFrame | None:
         """The rows written under a label, if it has been written."""
-        found = [batch for batch in self._since_seed() if batch.label == label]
-        return self.scan(found) if found else None
+        found = [batch for batch in self.batches() if batch.label == label]
+        return self.read_batches(found) if found else None
 
-    def scan(self, batches: Sequence[Batch]) -> DataFrame:
-        """The rows of these batches as they were written, with no patch applied."""
-        if not batches:
+    def scan(self, folders: Iterable[str]) -> DataFrame:
+        if not (folders := list(folders)):
             return no_rows(self.spark, self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(*self._paths(batches))
-
-    def select_sql(
-        self, batches: Sequence[Batch], stored: str, patches: str, as_patch: bool = False
-    ) -> str:
-        """SQL for the rows of these batches, given relations over them and over their patches.
-
-        With ``as_patch``, the result is one patch that does to older batches what these do.
-        """
-        columns = ", ".join(self.stored_columns if as_patch else self.columns)
-        if not _patches(batches):
-            return f"SELECT {columns} FROM {stored} WHERE {_is_among(batches)}"
-        key, number = ", ".join(self.key), "CAST(substring_index(batch, '-', 1) AS BIGINT)"
-        # Null-safe equality on non-null keys lets Spark split a hot key; see operators.joins.
-        has_key = " AND ".join(f"{name} IS NOT NULL" for name in self.key)
-        same_key = " AND ".join(f"written.{name} <=> displaced.{name}" for name in self.key)
-        is_wanted = "true" if as_patch else "effect IS DISTINCT FROM 'remove'"
-        return f"""
-            SELECT {columns} FROM {stored} AS written LEFT ANTI JOIN (
-                SELECT {key}, max({number}) AS displaced_by FROM {patches}
-                WHERE {_is_among(_patches(batches))} AND effect <> 'add' AND {has_key}
-                GROUP BY {key}
-            ) AS displaced ON {same_key} AND {number} < displaced_by
-            WHERE {_is_among(batches)} AND {is_wanted}"""
+        return self.spark.read.schema(ddl(self.columns)).parquet(*folders, recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        self._write_once(conform(rows, self.columns), "replace", label)
+        with self.lock:
+            self._write(rows, "replace", label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        self._write_once(conform(rows, self.columns), "append", label)
-
-    def patch(self, rows: DataFrame, label: str = "") -> None:
-        """Change the table by key, as each row's ``effect`` column says.
-
-        ``add`` adds the row, ``remove`` takes out all earlier rows of its key, and ``replace`` does
-        both. A null key takes nothing out.
-        """
-        self._write_once(conform(rows, self.stored_columns), "patch", label)
-
-    def compact(self) -> None:
-        """Rewrite the table as one batch now, which makes reading it a plain scan again."""
         with self.lock:
-            if len(standing := current(self.batches())) > 1:
-                self._fold(standing, start=0)
+            if not self.has_taken(label):
+                self._write(rows.drop(PART), "append", label)
 
-    def unneeded_folders(self) -> list[str]:
-        """Folders that may be expired. A run removes only those that it has written itself."""
-        return self._paths(superseded(self.batches()))
-
-    def _since_seed(self) -> list[Batch]:
-        return list(takewhile(lambda batch: not batch.is_seed, reversed(self.batches())))
-
-    def _paths(self, batches: Sequence[Batch]) -> list[str]:
-        return [f"{self.path}/{batch.folder}" for batch in batches]
-
-    def _query(self, batches: Sequence[Batch], as_patch: bool = False) -> DataFrame:
-        if not _patches(batches):
-            return self.scan(batches)
-        schema = ddl({**self.stored_columns, "batch": "string"})
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        # Scanning the patches on their own tells Spark their size, so it can broadcast their keys.
-        return self.spark.sql(
-            self.select_sql(batches, "{stored}", "{patches}", as_patch),
-            stored=reader.parquet(*self._paths(batches)),
-            patches=reader.parquet(*self._paths(_patches(batches))),
-        )
-
-    def _write_once(self, rows: DataFrame, kind: str, label: str) -> None:
+    def rewrite(self, rows: DataFrame, parts: Collection[str], label: str = "") -> None:
+        """Replace some partitions with the given rows. Those that get none become empty."""
         with self.lock:
-            if label and any(batch.label == label for batch in self._since_seed()):
-                return
-            if kind == "replace":
-                self._write(rows, kind, label, first=0)
-            else:
-                self._fold_small_batches()
-                self._write(rows, kind, label)
-
-    def _fold_small_batches(self) -> None:
-        if len(standing := current(self.batches())) >= self._most_batches:
-            sizes = [self._folder.size_of(batch.folder) for batch in standing]
-            self._fold(standing, fold_start(sizes))
-
-    def _fold(self, standing: Sequence[Batch], start: int) -> None:
-        run = standing[start:]
-        as_patch = start > 0 and bool(_patches(run))
-        kind = "patch" if as_patch else "append"
-        self._write(self._query(run, as_patch), kind, label="", first=max(run[0].first, 1))
-
-    def _write(self, rows: DataFrame, kind: str, label: str, first: int | None = None) -> None:
-        # Numbering past unfinished folders too means that no write ever lands on another's files.
-        begun = [Batch.of_path(path).number for path in self._folder.matching("batch=*")]
-        number = max(begun, default=0) + 1
-        batch = Batch(number, number if first is None else first, kind, label)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{batch.folder}")
-        self._folder.note_created(batch.folder)
-        if begun and first is not None:
-            for old in superseded(self.batches()):
-                self._folder.remove_if_created(old.folder)
+            if not self.has_taken(label):
+                self._write(rows, "rewrite", label, parts)
 
+    def has_taken(self, label: str) -> bool:
+        return bool(label) and any(batch.label == label for batch in self.batches())
 
-def _patches(batches: Sequence[Batch]) -> list[Batch]:
-    return [batch for batch in batches if batch.kind == "patch"]
+    def unneeded_folders(self) -> list[str]:
+        """Folders that later writes have taken the place of, relative to the table's.
 
+        Those replaced by the last write stay for readers that are under way. So do the last
+        ``replace``, and each job's newest label so that its replay is recognised.
+        """
+        batches = self._complete()
+        standing = _standing(batches)
+        needed = {*self._current(batches).values(), *self._current(batches[:-1]).values()}
+        in_use = {*map(Batch.of_path, needed), *{batch.job: batch for batch in standing}.values()}
+        whole = [batch.folder for batch in batches if batch not in {*in_use, *standing[:1]}]
+        return whole + [
+            path for path in self._parts(in_use - {*standing[:1]}) if path not in needed
+        ]
+
+    def _complete(self) -> list[Batch]:
+        return sorted(map(Batch.of_path, self._folder.matching("batch=*/_SUCCESS")))
 
-def _is_among(batches: Sequence[Batch]) -> str:
-    return "batch IN (" + ", ".join(f"'{batch.name}'" for batch in batches) + ")"
+    def _parts(self, batches: Iterable[Batch]) -> list[str]:
+        wanted, found = set(batches), self._folder.matching(f"batch=*/{PART}=*")
+        return sorted(path for path in found if Batch.of_path(path) in wanted)
+
+    def _current(self, batches: list[Batch]) -> dict[str, str]:
+        standing = _standing(batches)
+        parts = self._parts(standing)
+        partitioned = set(map(Batch.of_path, parts))
+        whole = [
+            batch for batch in standing if batch not in partitioned and batch.kind != "rewrite"
+        ]
+        newest = {path.rpartition("=")[2]: path for path in parts}
+        return {f"write{place}": batch.folder for place, batch in enumerate(whole)} | newest
+
+    def _write(self, rows: DataFrame, kind: str, label: str, parts: Collection[str] = ()) -> None:
+        # Numbering past unfinished folders too means that no write ever lands on another's files.
+        begun = [Batch.of_path(path).number for path in self._folder.matching("batch=*")]
+        batch = Batch(max(begun, default=0) + 1, kind, label)
+        self._folder.note_created(batch.folder)
+        for part in parts:
+            self._folder.make(f"{batch.folder}/{PART}={part}")
+        partitioning = {PART: "string"} if PART in rows.columns else {}
+        writer = conform(rows, {**self.columns, **partitioning}).write.partitionBy(*partitioning)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{batch.folder}", mode="append")
+        self.after_write(self)
+        if begun and kind != "append":
+            for folder in self.unneeded_folders():
+                self._folder.remove_if_created(folder)
+
+
+def _standing(batches: list[Batch]) -> list[Batch]:
+    replaces = [place for place, batch in enumerate(batches) if batch.kind == "replace"]
+    return batches[max(replaces, default=0) :]
