@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCUMENT
 
 # Names that the operators use for columns of their own.
-CLASHING = ("id", "ids", "key", "start", "bytes", "row", "score", "shard", "slot", "spans", "version")
+CLASHING = (
+    "id", "ids", "key", "start", "bytes", "row", "score", "shard", "slot", "spans", "version"
+)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
@@ -27,7 +29,9 @@ def documents(frame):
 @pytest.fixture(scope="session")
 def embeddings(spark):
     """Builds embeddings, with extra columns, from ids, vectors and labels."""
-    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
+    schema = pa.schema(
+        {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    )
 
     def build(rows: list[tuple]) -> DataFrame:
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -20,7 +20,8 @@ def verdicts(documents, model, texts: list) -> list[tuple]:
 
 
 def test_words_come_first_and_unseen_ones_back_off_to_shorter_grams(documents):
-    rows = [(1, "cat dog dog dog", "x"), (2, "cats cater catch zzz", "y"), (3, None, "z"), (4, "q", None)]
+    rows = [(1, "cat dog dog dog", "x"), (2, "cats cater catch zzz", "y")]
+    rows += [(3, None, "z"), (4, "q", None)]
     model = learn_languages(documents(rows * 2, WITH_LANGUAGE), min_frequency=1e-3)
     assert model.languages == ("x", "y")
     found = verdicts(documents, model, ["CAT", "catcher", "dogma", "qzq", "ωω"])
@@ -55,7 +56,9 @@ def test_held_out_languages_are_recognised(spark, larger_sample):
 
 
 def test_held_out_quality_and_toxicity_are_recognised(spark, larger_sample):
-    docs, labels = (queries.read_table(spark, larger_sample.path, n) for n in ("documents", "labels"))
+    docs, labels = (
+        queries.read_table(spark, larger_sample.path, n) for n in ("documents", "labels")
+    )
     model = co_train(docs, labels.where("doc_id % 4 <> 0"))
     rows = score_documents(docs, model).join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
     for target in ("quality", "toxic"):
@@ -72,14 +75,16 @@ def test_one_view_teaches_the_other_what_no_label_showed(documents, frame):
     docs, labels = documents(texts), frame([(n, int(n % 3 > 0), None) for n in range(120)], LABELS)
     sizes = []
     for passes in (0, 2):
-        content, _ = co_train(docs, labels, settings=CoTraining(passes)).classifiers["quality"].views
+        model = co_train(docs, labels, settings=CoTraining(passes))
+        content, _ = model.classifiers["quality"].views
         sizes.append(sum(content.weights[:-1] < -2))
     assert sizes == [1, 2]
 
 
 def test_odd_documents_and_labels_get_defined_scores(documents, frame):
     rows = [*enumerate(ODD_TEXTS), *[(20, prose(1, 40))] * 2, (21, "$$$ !!!"), (None, prose(2, 40))]
-    labels = [(20, 1, 0), (20, 1, 0), (21, 0, None), (4, 0, 0), (4, 1, 0), (0, 1, 1), (None, 0, 1), (99, 0, 1)]
+    labels = [(20, 1, 0), (20, 1, 0), (21, 0, None), (4, 0, 0), (4, 1, 0)]
+    labels += [(0, 1, 1), (None, 0, 1), (99, 0, 1)]
     docs = documents(rows).withColumns({"source": F.lit(None), "quality_score": F.lit("stale")})
     scored = score_documents(docs, co_train(docs, frame(labels, LABELS))).collect()
     assert [(row.doc_id, row.text) for row in scored] == rows
@@ -91,5 +96,6 @@ def test_odd_documents_and_labels_get_defined_scores(documents, frame):
 def test_without_labels_every_text_is_accepted(documents, frame):
     model = co_train(documents([]), frame([], LABELS))
     accepted = is_acceptable(F.col("quality_score"), F.col("toxic_score"))
-    assert score_documents(documents(["text", None]), model).select(accepted).collect() == [(True,), (False,)]
+    scored = score_documents(documents(["text", None]), model)
+    assert scored.select(accepted).collect() == [(True,), (False,)]
     assert score_documents(documents([]), model).collect() == []

@@ -12,7 +12,9 @@ from tillhouse.llm.embedding_duplicates import embedding_components
 from tillhouse.llm.multi_index import MultiIndex
 from tillhouse.llm.neighbours import InvertedFiles, PermutationIndex
 
-UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [-np.inf, 1.0]]
+UNUSABLE = [
+    None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [-np.inf, 1.0]
+]
 
 
 def turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
@@ -34,7 +36,9 @@ def test_cells_are_visited_nearest_first_up_to_the_reach():
 def test_pairs_right_at_the_threshold_reach_the_target_recall(embeddings):
     random = np.random.default_rng(1)
     firsts = unit_rows(random.standard_normal((1000, 64)))
-    vectors = np.vstack([firsts, turned(firsts[:800], 0.9301, random), turned(firsts[800:], 0.9299, random)])
+    vectors = np.vstack(
+        [firsts, turned(firsts[:800], 0.9301, random), turned(firsts[800:], 0.9299, random)]
+    )
     rows = [(key, vector, 0) for key, vector in enumerate(vectors.tolist())]
     linked = embedding_components(embeddings(rows)).where("NOT kept").collect()
     assert all(row.vec_id - 1000 == row.component_id < 800 and row.n_links == 1 for row in linked)
@@ -45,29 +49,38 @@ def test_crowds_copies_and_chains_get_exact_link_counts(embeddings):
     random = np.random.default_rng(2)
     seeds = unit_rows(random.standard_normal((150, 24)))
     chain = [[np.cos(step / 4), np.sin(step / 4), *[0] * 22] for step in range(9)]
-    crowd, fringe = (turned(seeds[[0] * n], cosine, random) for n, cosine in ((260, 0.995), (40, 0.95)))
+    crowd, fringe = (
+        turned(seeds[[0] * n], cosine, random) for n, cosine in ((260, 0.995), (40, 0.95))
+    )
     vectors = np.vstack([seeds, crowd, fringe, crowd[:20], seeds[[1] * 30], chain])
     labels = np.append(random.integers(2, size=len(vectors) - 9), [0] * 9)
     ids = random.permutation(len(vectors)) - 7
     units = unit_rows(vectors)
     is_link = (units @ units.T >= 0.93) & (labels == labels[:, None]) & (ids != ids[:, None])
     lowest = groups_of(ids.tolist(), ids[np.argwhere(is_link)].tolist())
-    expected = [(key, n, lowest[key], key == lowest[key]) for key, n in zip(ids, is_link.sum(axis=1))]
+    expected = [
+        (key, n, lowest[key], key == lowest[key]) for key, n in zip(ids, is_link.sum(axis=1))
+    ]
     rows = embeddings(list(zip(ids.tolist(), vectors.tolist(), labels.tolist())))
     assert sorted(embedding_components(rows, recall=1, tile_rows=48).collect()) == sorted(expected)
 
 
 def test_odd_vectors_link_with_nothing(embeddings):
-    alone = [*((vector, 0) for vector in UNUSABLE * 2), *[([1.0, 2.0], None)] * 2, ([1.0, 2.0, 0.0], 0)]
+    alone = [
+        *((vector, 0) for vector in UNUSABLE * 2), *[([1.0, 2.0], None)] * 2, ([1.0, 2.0, 0.0], 0)
+    ]
     rows = [(key, *row) for key, row in enumerate(alone)]
     rows += [(50, [1.0, 2.0], 0), (50, [1.0, 2.0], 0), (51, [1e30, 2e30], 0), (None, [1.0, 2.0], 0)]
-    expected = [*((key, 0, key, True) for key in range(len(alone))), (50, 1, 50, True), (51, 1, 50, False)]
+    expected = [
+        *((key, 0, key, True) for key in range(len(alone))), (50, 1, 50, True), (51, 1, 50, False)
+    ]
     assert sorted(embedding_components(embeddings(rows)).collect()) == expected
 
 
 def test_no_vectors_give_no_rows(embeddings):
     assert embedding_components(embeddings([])).collect() == []
-    assert PermutationIndex.build(embeddings([])).search(embeddings([(1, [1.0], 0)])).collect() == []
+    index = PermutationIndex.build(embeddings([]))
+    assert index.search(embeddings([(1, [1.0], 0)])).collect() == []
 
 
 def test_inverted_files_give_the_footrule_distance():
@@ -99,12 +112,14 @@ def test_recall_on_structureless_vectors_beside_a_crowd(embeddings):
     spread = unit_rows(random.standard_normal((8000, 64)))
     vectors = random.permutation(np.vstack([spread, turned(spread[[0] * 4000], 0.995, random)]))
     rows = embeddings([(key, vector, None) for key, vector in enumerate(vectors.tolist())])
-    assert recall_of(PermutationIndex.build(rows).search(rows.where("vec_id % 50 = 0")), vectors) >= 0.95
+    found = PermutationIndex.build(rows).search(rows.where("vec_id % 50 = 0"))
+    assert recall_of(found, vectors) >= 0.95
 
 
 def test_recall_of_the_query(spark, sample):
     rows = sorted(queries.read_table(spark, sample.path, "embeddings").collect())
-    assert recall_of(queries.nearest_neighbours(spark, sample.path), [row[1] for row in rows]) >= 0.95
+    found = queries.nearest_neighbours(spark, sample.path)
+    assert recall_of(found, [row.embedding for row in rows]) >= 0.95
 
 
 def test_ties_go_to_the_lower_id_and_odd_vectors_take_no_part(embeddings):

@@ -22,7 +22,9 @@ KNOWN = [(bigrams_of(text), TERMS.index(terms), name) for name, terms, text in T
 def scan_by_hand(text: str | None, threshold: float) -> tuple:
     breaks, matches = (r"\Z", r"\n[ \t\r#*/;-]*\n", r"\n", r"[.!?]\s"), []
     for own in map(bigrams_of, {part for mark in breaks for part in re.split(mark, text or "")}):
-        dice, rank, name = max((2 * len(own & b) / (len(own) + len(b)), *rest) for b, *rest in KNOWN)
+        dice, rank, name = max(
+            (2 * len(own & b) / (len(own) + len(b)), *rest) for b, *rest in KNOWN
+        )
         if dice >= threshold:
             matches.append((rank, dice, name))
     _, dice, name = max(matches, default=[None] * 3)
@@ -40,7 +42,9 @@ def test_pruning_loses_no_match(documents, threshold):
         # Notices are deliberately damaged here, by dropping words and adding made-up ones.
         words = [word for word in template.text.split() if draw.random() > 0.08]
         notice = " ".join([*words, prose(number, draw.choice([0, 0, 1, 3, 9]))])
-        texts.append(draw.choice(["\n", "\n\n", ". "]).join([prose(-number, 20), notice, "The end"]))
+        texts.append(
+            draw.choice(["\n", "\n\n", ". "]).join([prose(-number, 20), notice, "The end"])
+        )
     expected = {key: scan_by_hand(text, threshold) for key, text in enumerate(texts)}
     assert found_in(scan_licenses(documents(texts), threshold=threshold)) == expected
 

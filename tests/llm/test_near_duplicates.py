@@ -15,13 +15,19 @@ from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near
 
 def bag_of(text: str | None, width: int = 5) -> Counter:
     words = (text or "").lower().split()
-    return Counter(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+    return Counter(
+        tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))
+    )
 
 
 def classes_by_hand(texts: dict[int, str | None]) -> list[tuple]:
     bags = {key: bag for key, text in texts.items() if (bag := bag_of(text))}
     pairs = [(a, b) for a, b in combinations(bags, 2) if not bags[a].keys().isdisjoint(bags[b])]
-    links = [(a, b) for a, b in pairs if 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total()]
+    links = [
+        (a, b)
+        for a, b in pairs
+        if 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total()
+    ]
     return sorted((key, lowest, key == lowest) for key, lowest in groups_of(texts, links).items())
 
 
@@ -44,7 +50,9 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(one, other
 
 def test_a_signature_does_not_depend_on_the_rest_of_its_batch():
     def signed(texts: list) -> np.ndarray:
-        return bag_minhash.signatures(*bag_minhash.shingle_bags(pa.array(texts, pa.string()), 5), 60)
+        return bag_minhash.signatures(
+            *bag_minhash.shingle_bags(pa.array(texts, pa.string()), 5), 60
+        )
 
     texts = [*ODD_TEXTS, prose(1, 300)]
     assert np.array_equal(signed(texts), np.vstack([signed([text]) for text in texts]))
@@ -54,11 +62,15 @@ def test_classes_are_those_of_all_pairs(documents):
     draw, base, passage, chain = random.Random(0), prose(1, 104), prose(2, 80), prose(3, 64)
     texts = [
         *ODD_TEXTS * 2,
-        *(edited(base, *draw.sample(range(104), draw.randint(0, 4)), word=f"v{n % 9}") for n in range(60)),
+        *(
+            edited(base, *draw.sample(range(104), draw.randint(0, 4)), word=f"v{n % 9}")
+            for n in range(60)
+        ),
         *(f"{passage} {prose(seed, draw.randint(4, 40))}" for seed in range(100, 140)),
         *(edited(chain, *range(4, 4 + 6 * steps, 6)) for steps in range(9)),
         *(prose(4, 44), prose(4, 54), prose(5, 44), prose(5, 55)),
-        *("ab " * 8_000, "ab " * 4_000, "Few  words", "few words\n", prose(6, 30_000), prose(6, 29_000)),
+        *("ab " * 8_000, "ab " * 4_000, "Few  words", "few words\n"),
+        *(prose(6, 30_000), prose(6, 29_000)),
     ]
     draw.shuffle(texts)
     keyed = {place * 3 - 50: text for place, text in enumerate(texts)}
@@ -88,5 +100,8 @@ def test_no_rows_give_no_rows(documents):
 
 
 def test_the_query_finds_the_classes_of_the_sample(spark, sample):
-    texts = dict(queries.read_table(spark, sample.path, "documents").select("doc_id", "text").collect())
-    assert sorted(queries.text_near_duplicates(spark, sample.path).collect()) == classes_by_hand(texts)
+    texts = dict(
+        queries.read_table(spark, sample.path, "documents").select("doc_id", "text").collect()
+    )
+    found = queries.text_near_duplicates(spark, sample.path)
+    assert sorted(found.collect()) == classes_by_hand(texts)

@@ -14,7 +14,9 @@ def test_every_stage_takes_effect(spark, documents, frame, tmp_path):
     # The junk and the insults are made up for the test.
     texts |= {n: prose(n, 80).replace(" ", "$$$ ") for n in range(100, 130)}
     texts |= {n: f"{prose(n, 90)} dolt {prose(-n, 9)} oaf" for n in range(130, 160)}
-    texts |= {200: None, 201: "", 202: prose(202, 90).translate({n: n + 848 for n in range(97, 122)})}
+    texts |= {
+        200: None, 201: "", 202: prose(202, 90).translate({n: n + 848 for n in range(97, 122)})
+    }
     texts |= {210: texts[1], 211: edited(texts[51], 40), 230: prose(230, 20_000)}
     texts |= {n: f"{prose(n, 50)}{n} {passage} {n % 10}{prose(n + 9, 50)}" for n in (220, 221)}
     languages = {n: "bb" for n in range(0, 100, 2)} | {5: None, 202: None}

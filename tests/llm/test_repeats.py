@@ -18,7 +18,9 @@ from tillhouse.llm.suffix_sort import suffix_ranks
 
 def spans_by_hand(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
     contents = [(text or "").encode() for text in texts]
-    windows = [[text[at : at + length] for at in range(len(text) - length + 1)] for text in contents]
+    windows = [
+        [text[at : at + length] for at in range(len(text) - length + 1)] for text in contents
+    ]
     counts, result = Counter(window for own in windows for window in own), []
     for own in windows:
         spans = []
@@ -83,7 +85,8 @@ def test_no_rows_give_no_rows(documents):
 
 def test_a_character_that_a_span_cuts_through_goes_whole(documents):
     spans, text = F.array(F.struct(F.lit(2).alias("start"), F.lit(5).alias("stop"))), F.col("text")
-    found = documents(["aébüc"]).select(bytes_outside(text, spans), text_outside(text, spans)).first()
+    both = bytes_outside(text, spans), text_outside(text, spans)
+    found = documents(["aébüc"]).select(*both).first()
     assert found == (b"a\xc3\xbcc", "ac")
 
 

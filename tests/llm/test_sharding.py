@@ -37,7 +37,8 @@ def test_rows_go_to_the_shard_of_their_slot_without_python_or_a_shuffle(document
     plan = placed._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert not any(word in plan for word in ("Python", "Arrow", "hashpartitioning"))
-    written, owners = write_shards(placed, str(tmp_path / "shards")).collect(), owners_of_slots(SHARDS)
+    written = write_shards(placed, str(tmp_path / "shards")).collect()
+    owners = owners_of_slots(SHARDS)
     assert Counter((row.doc_id, row.text) for row in written) == Counter(rows)
     assert all(row.shard == owners[row.slot] for row in written)
     assert len({row.slot for row in written if row.doc_id == 50}) == 1
@@ -45,11 +46,14 @@ def test_rows_go_to_the_shard_of_their_slot_without_python_or_a_shuffle(document
 
 def test_no_rows_give_no_rows(documents, tmp_path):
     docs = documents([])
-    assert write_shards(assign_shards(docs, shards_for(docs)), str(tmp_path / "shards")).collect() == []
+    placed = assign_shards(docs, shards_for(docs))
+    assert write_shards(placed, str(tmp_path / "shards")).collect() == []
 
 
 def test_the_query_spreads_all_documents_evenly(spark, larger_sample):
     rows = queries.written_shards(spark, larger_sample.path).collect()
     docs = queries.read_table(spark, larger_sample.path, "documents").collect()
-    assert sorted((r.doc_id, r.n_bytes) for r in rows) == sorted((d[0], len(d[1].encode())) for d in docs)
+    assert sorted((r.doc_id, r.n_bytes) for r in rows) == sorted(
+        (d[0], len(d[1].encode())) for d in docs
+    )
     assert max(Counter(row.shard for row in rows).values()) < 2 * len(rows) / 64

@@ -69,7 +69,9 @@ def test_the_queue_gives_buckets_lowest_first():
 @given(texts=AWKWARD)
 def test_encoding_word_by_word_changes_no_id(encoders, expected_ids, texts):
     for encode in encoders:
-        assert list(map(listed, encode(pa.array(texts)).to_pylist())) == list(map(expected_ids, texts))
+        assert list(map(listed, encode(pa.array(texts)).to_pylist())) == list(
+            map(expected_ids, texts)
+        )
 
 
 @pytest.mark.parametrize("seed", range(8))
@@ -157,7 +159,9 @@ def test_packed_pieces_add_up_to_the_documents(documents):
     assert all(piece.doc_tokens == len(joined[piece.doc_id]) for piece in pieces)
     assert sorted(assert_gapless(pieces, 256))[1] >= 253
 
-    sequences = {row.sequence_id: listed(row.ids) for row in assemble_sequences(packed, 256).collect()}
+    sequences = {
+        row.sequence_id: listed(row.ids) for row in assemble_sequences(packed, 256).collect()
+    }
     for piece in pieces:
         assert sequences[piece.sequence_id][piece.offset :][: piece.length] == listed(piece.ids)
 
@@ -165,11 +169,13 @@ def test_packed_pieces_add_up_to_the_documents(documents):
 @pytest.mark.parametrize(("rows", "expected"), [(0, []), (3, [[1, 1, 1, 9, 9, 9]]), (4, [[1] * 4])])
 def test_repeated_rows_are_all_packed_and_a_power_of_two_is_not_padded(documents, rows, expected):
     packed = pack_documents(documents([(None, None)] * rows), TOKENIZER, length=6)
-    assert [listed(row.ids) for row in assemble_sequences(packed, 6, pad_id=9).collect()] == expected
+    sequences = assemble_sequences(packed, 6, pad_id=9).collect()
+    assert [listed(row.ids) for row in sequences] == expected
 
 
 def test_the_packing_query_pads_little(spark, larger_sample):
-    docs, ids_of = queries.read_table(spark, larger_sample.path, "documents"), library_for(TOKENIZER)
+    docs = queries.read_table(spark, larger_sample.path, "documents")
+    ids_of = library_for(TOKENIZER)
     ids = {doc.doc_id: np.array([*ids_of(doc.text), 1], "<u4") for doc in docs.collect()}
     pieces = queries.packed_pieces(spark, larger_sample.path).collect()
     assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start :][: p.length]) for p in pieces)

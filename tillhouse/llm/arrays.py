@@ -45,7 +45,7 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 
 def run_bounds(values: np.ndarray, within: np.ndarray | None = None) -> np.ndarray:
-    """The bounds of the runs of equal values, none of which crosses one of the bounds ``within``."""
+    """The bounds of the runs of equal values, which also end at the bounds ``within``."""
     is_edge = np.ones(len(values) + 1, bool)
     is_edge[1:-1] = values[1:] != values[:-1]
     if within is not None:

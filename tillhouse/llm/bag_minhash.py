@@ -2,8 +2,8 @@
 
 Each shingle owns a Poisson process of points over time and weight, and each point falls into one
 slot of the signature. A bag sees the points below the weight that it gives the shingle, and keeps
-the earliest one per slot. Two bags then agree in a slot with a probability of exactly their weighted
-Jaccard similarity: the sum of the lower weights over the sum of the higher ones.
+the earliest one per slot. Two bags then agree in a slot with a probability of exactly their
+weighted Jaccard similarity: the sum of the lower weights over the sum of the higher ones.
 
 Weights are whole counts. The weight axis is split into the tiers 1, 2, 3-4, 5-8 and so on, each
 with its own process, and a point descends within its tier by one random bit per halving. A weight

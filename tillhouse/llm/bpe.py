@@ -30,7 +30,7 @@ _MERGE_BYTES = 2**21
 
 
 class RankQueue:
-    """Positions in one bucket per rank, under a 64-ary tree of bits that mark the buckets in use."""
+    """Positions in one bucket per rank, under a 64-ary tree of bits that mark those in use."""
 
     def __init__(self, ranks: int):
         self._buckets: dict[int, list[np.ndarray]] = {}
@@ -163,12 +163,19 @@ class Vocabulary:
         return np.where(self._pairs[places] == pairs, self._merged[places], self._none)
 
     def _count_due(
-        self, rank: int, left: np.ndarray, symbols: np.ndarray, before: np.ndarray, after: np.ndarray
+        self,
+        rank: int,
+        left: np.ndarray,
+        symbols: np.ndarray,
+        before: np.ndarray,
+        after: np.ndarray,
     ) -> int:
         """How many of a bucket's merges may go ahead before one creates a pair of lower rank."""
         following, preceding = after[after[left]], symbols[before[left]]
         preceding[1:][following[:-1] == left[1:]] = rank
-        created = np.minimum(self._rank_of(preceding, rank), self._rank_of(rank, symbols[following]))
+        created = np.minimum(
+            self._rank_of(preceding, rank), self._rank_of(rank, symbols[following])
+        )
         urgent = np.flatnonzero(created < rank)
         return urgent[0] + 1 if len(urgent) else len(left)
 

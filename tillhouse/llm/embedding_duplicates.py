@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found through an inverted multi-index and verified exactly.
 
 Every vector lives in its nearest cell and visits the cells within the index's reach. Each cell's
-visitors meet its residents of the same label in tiles of bounded size. A tile reports how many links
-each vector has there and just enough of them to connect its groups, never all the pairs.
+visitors meet its residents of the same label in tiles of bounded size. A tile reports how many
+links each vector has there and just enough of them to connect its groups, never all the pairs.
 
 Equal vectors take part once, with their number. A *crowd* is a dense spot whose members lie within
 half the threshold's angle of its centre. They are all linked with each other, by the triangle
@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import Store, compare_in_tiles, named_by_smallest, scratch, stored
+from tillhouse.llm.frames import compare_in_tiles, named_by_smallest, scratch, stored
 from tillhouse.llm.multi_index import MultiIndex
 from tillhouse.llm.vectors import has_direction, matrix, one_per_id, sample_matrix
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import look_up
+from tillhouse.session import Store
 
 # Codewords per half. The most give 4 million cells per label; fuller cells are then tiled.
 FEWEST_WORDS, MOST_WORDS = 6, 2048
@@ -50,8 +51,8 @@ def embedding_components(
     Returns one row per id: ``vec_id``, ``n_links``, ``component_id``, the lowest id that links lead
     to, and ``kept``, which is true for that lowest one.
 
-    A vector links with nothing if its label is null, or if it is null, empty or zero or has a null or
-    non-finite component. Vectors of different lengths don't link. Of rows that share an id, the
+    A vector links with nothing if its label is null, or if it is null, empty or zero or has a null
+    or non-finite component. Vectors of different lengths don't link. Of rows that share an id, the
     greatest counts, and null ids are left out. Other columns are ignored; no rows give no rows.
 
     Args:
@@ -79,7 +80,9 @@ def embedding_components(
                 *(F.any_value(name).alias(name) for name in ("label", "vector")),
             )
         )
-        findings = distinct.select("id", (F.col("copies") - 1).alias("links"), F.col("id").alias("root"))
+        findings = distinct.select(
+            "id", (F.col("copies") - 1).alias("links"), F.col("id").alias("root")
+        )
         if largest_label := distinct.groupBy("label").count().agg(F.max("count")).first()[0]:
             sample = sample_matrix(distinct, sample_rows)
             words = min(max(ceil(sqrt(largest_label / cell_rows)), FEWEST_WORDS), MOST_WORDS)
@@ -89,7 +92,7 @@ def embedding_components(
             findings = store(findings.union(compared).union(_findings_in_crowds(placed)))
 
         links = findings.select(F.col("id").alias("node"), F.col("root").alias("other"))
-        components = named_by_smallest(store(connected_components(links))).toDF("id", "smallest")
+        components = named_by_smallest(connected_components(links)).toDF("id", "smallest")
         counts = findings.groupBy("id").agg(F.sum("links").alias("links")).where("links > 0")
         linked = look_up(look_up(counts, components, ["id"]), distinct, ["id"]).select(
             "digest", "links", F.coalesce("smallest", "id").alias("smallest")
@@ -116,7 +119,9 @@ def _crowd_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
     return np.reshape(centres, (-1, sample.shape[1]))
 
 
-def _placed(distinct: DataFrame, index: MultiIndex, centres: np.ndarray, threshold: float) -> DataFrame:
+def _placed(
+    distinct: DataFrame, index: MultiIndex, centres: np.ndarray, threshold: float
+) -> DataFrame:
     """Each vector with the ``cells`` it visits, its own first, and its ``crowd``."""
     least_cosine = sqrt((1 + threshold) / 2) + 1e-9
 
@@ -124,9 +129,13 @@ def _placed(distinct: DataFrame, index: MultiIndex, centres: np.ndarray, thresho
         for start in range(0, len(vectors), index.block_rows):
             units = matrix(vectors[start : start + index.block_rows], index.width)
             cells, bounds = index.visits(units)
-            is_within = np.hstack([units @ centres.T >= least_cosine, np.ones((len(units), 1), bool)])
+            is_within = np.hstack(
+                [units @ centres.T >= least_cosine, np.ones((len(units), 1), bool)]
+            )
             crowds = np.append(np.arange(len(centres)), _NO_CROWD)[is_within.argmax(axis=1)]
-            fields = [arrays.pack_lists(cells.astype(np.int32), bounds), pa.array(crowds, pa.int32())]
+            fields = [
+                arrays.pack_lists(cells.astype(np.int32), bounds), pa.array(crowds, pa.int32())
+            ]
             yield pa.StructArray.from_arrays(fields, ["cells", "crowd"])
 
     @F.arrow_udf("cells array<int>, crowd int")
@@ -134,7 +143,9 @@ def _placed(distinct: DataFrame, index: MultiIndex, centres: np.ndarray, thresho
         return pa.concat_arrays(list(parts(vectors)))
 
     placed = distinct.withColumn("place", place("vector"))
-    return placed.select("id", "label", "copies", "vector", F.size("vector").alias("width"), "place.*")
+    return placed.select(
+        "id", "label", "copies", "vector", F.size("vector").alias("width"), "place.*"
+    )
 
 
 def _findings_in_crowds(placed: DataFrame) -> DataFrame:
@@ -144,8 +155,10 @@ def _findings_in_crowds(placed: DataFrame) -> DataFrame:
     return look_up(members, crowds, key).selectExpr("id", "size - copies AS links", "root")
 
 
-def _findings_in_cells(placed: DataFrame, threshold: float, tile_rows: int, store: Store) -> DataFrame:
-    # A crowd that fills a tile of a cell gets a lane there, where it meets only the other residents.
+def _findings_in_cells(
+    placed: DataFrame, threshold: float, tile_rows: int, store: Store
+) -> DataFrame:
+    # A crowd with many residents in a cell gets a lane there, where it meets only the others.
     cell = ["label", "width", "cell"]
     residents = placed.withColumn("cell", F.col("cells")[0])
     visitors = placed.withColumn("cell", F.explode("cells"))
@@ -157,7 +170,7 @@ def _findings_in_cells(placed: DataFrame, threshold: float, tile_rows: int, stor
         .groupBy(*cell)
         .agg(F.collect_list("crowd").alias("lanes"))
     )
-    own_lane = F.when(F.array_contains("lanes", F.col("crowd")), F.col("crowd")).otherwise(_NO_CROWD)
+    own_lane = F.expr(f"if(array_contains(lanes, crowd), crowd, {_NO_CROWD})")
     other_lanes = F.coalesce(F.array_remove("lanes", F.col("crowd")), F.array())
     open_lanes = F.explode(F.array_append(other_lanes, _NO_CROWD))
     return compare_in_tiles(
@@ -172,7 +185,7 @@ def _findings_in_cells(placed: DataFrame, threshold: float, tile_rows: int, stor
 
 
 def _compare_vectors(threshold: float, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """For the vectors that link in one tile: how many links they gain, and a root of their group."""
+    """For the vectors that link in one tile: the links they gain, and a root of their group."""
     both = pa.concat_tables([visitors, residents])
     ids, copies, crowds = (both[name].to_numpy() for name in ("id", "copies", "crowd"))
     units = matrix(both["vector"])

@@ -2,20 +2,18 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.files import Folder
+from tillhouse import session
 from tillhouse.operators.joins import look_up
-from tillhouse.session import work_folder
+from tillhouse.session import Store
 
-Store = Callable[[DataFrame], DataFrame]
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Nothing reads the shuffles behind a written table again, so their disk is given back at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def valid_text(name: str) -> Column:
@@ -32,31 +30,15 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Rows that a result goes on reading, written to the shared folder to outlive any executor."""
-    return _written(rows, work_folder(rows.sparkSession, purpose))
+    with session.settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return session.materialize(rows, purpose)
 
 
 @contextmanager
 def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function like :func:`stored`, whose files are removed at the end of the block."""
-    parent, _, name = work_folder(spark, purpose).rpartition("/")
-    folder, numbers = Folder(spark, parent), count()
-    folder.note_created(name)
-    try:
-        yield lambda rows: _written(rows, f"{parent}/{name}/{next(numbers)}")
-    finally:
-        folder.remove_if_created(name)
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    # Nothing reads the shuffles behind a written table again, so their disk is given back at once.
-    spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
-        rows.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    with session.settings(spark, _RELEASE_SHUFFLES), session.scratch(spark, purpose) as store:
+        yield store
 
 
 def draw(*columns: Column | str) -> Column:
@@ -66,7 +48,7 @@ def draw(*columns: Column | str) -> Column:
 
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     """All rows if there are at most ``most``, and otherwise that many, drawn evenly by key."""
-    # Thinning first keeps the rows that meet in the last step bounded, however many tasks there are.
+    # Thinning first bounds the rows that meet in the last step, however many tasks there are.
     share = 2 * most / max(rows.count(), 1)
     return rows.where(draw(key) < share).orderBy(draw(key), key).limit(most)
 

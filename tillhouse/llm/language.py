@@ -52,8 +52,9 @@ class LanguageModel:
     def verdict(self, text_column: str = "text") -> Column:
         """A struct of ``lang_pred`` and ``score``, the confidence in it from 0 to 1.
 
-        A text that is null or has no letter is ``und`` with score 0, as is every text if no language
-        was learned. A tie goes to the first language; with nothing known in the text, at score 0.
+        A text that is null or has no letter is ``und`` with score 0, as is every text if no
+        language was learned. A tie goes to the first language; with nothing known in the text, at
+        score 0.
         """
 
         @F.arrow_udf("lang_pred string, score double")
@@ -75,7 +76,7 @@ class LanguageModel:
             by_language = self._word_gains(coded.dictionary)
             totals = np.array([np.add.reduceat(row[which], bounds[worded]) for row in by_language])
             best[worded] = totals.argmax(axis=0)
-            # A text's words aren't independent, so its evidence grows with the root of their number.
+            # A text's words aren't independent, so evidence grows with the root of their number.
             odds = 10 ** ((totals - totals.max(axis=0)) / np.sqrt(counts[worded]))
             scores[worded] = (totals.max(axis=0) > 0) / odds.sum(axis=0)
         return pa.StructArray.from_arrays([names.take(best), scores], ["lang_pred", "score"])
@@ -147,10 +148,14 @@ def learn_languages(
         codes = pc.index_in(entries["lang"], languages).to_numpy()
         return FrequencyTable(pd.Index(features[bounds[:-1]]), bounds, codes, gains)
 
-    return LanguageModel(tuple(languages.to_pylist()), tuple(map(table_of, range(longest_gram + 1))))
+    return LanguageModel(
+        tuple(languages.to_pylist()), tuple(map(table_of, range(longest_gram + 1)))
+    )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Every row with ``lang_pred`` and ``score``, which replace any columns of those names.
 
     Only the text is read. See :meth:`LanguageModel.verdict` for empty texts and ties.
@@ -205,8 +210,12 @@ def _count_features(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator
                 features, owners = _features(rows["word"], order)
                 which, distinct = pd.factorize(features)
                 counts = np.bincount(which, rows["n"].to_numpy()[owners]).astype(np.int64)
-                names, grams = pa.repeat(language, len(counts)), np.full(len(counts), order, np.int32)
-                yield pa.record_batch({"lang": names, "gram": grams, "feature": distinct, "n": counts})
+                names, grams = pa.repeat(language, len(counts)), np.full(
+                    len(counts), order, np.int32
+                )
+                yield pa.record_batch(
+                    {"lang": names, "gram": grams, "feature": distinct, "n": counts}
+                )
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:

@@ -1,4 +1,4 @@
-"""The standard notices and key paragraphs of common licences, by SPDX identifier where one exists."""
+"""The standard notices and key paragraphs of common licences, mostly by SPDX identifier."""
 
 from typing import NamedTuple
 
@@ -10,7 +10,9 @@ class Template(NamedTuple):
 
 
 # Kinds of terms, from the most open to the most restrictive.
-TERMS = ("public-domain", "permissive", "copyleft", "no-derivatives", "non-commercial", "proprietary")
+TERMS = (
+    "public-domain", "permissive", "copyleft", "no-derivatives", "non-commercial", "proprietary"
+)
 
 # Each licence's terms, and the names that a one-line notice gives it.
 _NAMES = {
@@ -37,17 +39,19 @@ _COMMONS = [
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non-commercial"),
 ]
 _NAMES |= {
-    f"CC-{short}-4.0": (terms, [f"CC {short} 4.0", f"a Creative Commons {full} 4.0 International License"])
+    f"CC-{short}-4.0": (
+        terms, [f"CC {short} 4.0", f"a Creative Commons {full} 4.0 International License"]
+    )
     for short, full, terms in _COMMONS
 }
 _NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
-are permitted provided that the following conditions are met: 1. Redistributions of source code must
-retain the above copyright notice, this list of conditions and the following disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-and the following disclaimer in the documentation and/or other materials provided with the
-distribution."""
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met: 1. Redistributions of
+source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list
+of conditions and the following disclaimer in the documentation and/or other materials provided
+with the distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
@@ -60,10 +64,10 @@ _PARAGRAPHS = [
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-        Software is furnished to do so, subject to the following conditions:""",
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions:""",
     ),
     (
         "ISC",
@@ -94,7 +98,7 @@ _PARAGRAPHS = [
 TEMPLATES = (
     Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
     *(Template(key, _NAMES[key][0], text) for key, text in _PARAGRAPHS),
-    *(Template(key, terms, f"SPDX-License-Identifier: {key}") for key, (terms, _) in _NAMES.items()),
+    *(Template(key, _NAMES[key][0], f"SPDX-License-Identifier: {key}") for key in _NAMES),
     *(
         Template(key, terms, notice.format(name))
         for key, (terms, names) in _NAMES.items()

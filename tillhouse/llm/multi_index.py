@@ -75,7 +75,9 @@ class MultiIndex:
             going, row = going[is_near], row[is_near]
             column = visited[going, row]
             owners.append(going)
-            cells.append(down_words[going, row] * len(self.codebooks[1]) + across_words[going, column])
+            cells.append(
+                down_words[going, row] * len(self.codebooks[1]) + across_words[going, column]
+            )
 
             visited[going, row] += 1
             right_is_due = (row == 0) | (visited[going, row - 1] > column + 1)
@@ -103,7 +105,7 @@ def _relative_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """At most ``count`` different centres, seeded far apart so that a crowd doesn't take them all."""
+    """At most ``count`` different centres, seeded far apart so that no crowd takes them all."""
     seeds, gaps = [], np.full(len(points), 4.0)
     while len(seeds) < count and gaps.sum() > 0:
         seeds.append(points[random.choice(len(points), p=gaps / gaps.sum())])
@@ -121,7 +123,7 @@ def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.
 def _pairs_at(
     cosine: float, sample: np.ndarray, count: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sample vectors, each with a twin turned towards another, as real neighbours tend to differ."""
+    """Sample vectors, each with a twin turned towards another, the way real neighbours differ."""
     vectors, targets = sample[random.integers(len(sample), size=(2, count))]
     targets = targets + 1e-6 * random.standard_normal(targets.shape)
     aside = targets - vectors * (targets * vectors).sum(axis=1, keepdims=True)

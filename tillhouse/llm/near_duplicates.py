@@ -22,16 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, bag_minhash
-from tillhouse.llm.frames import (
-    Store,
-    compare_in_tiles,
-    id_and_text,
-    named_by_smallest,
-    scratch,
-    stored,
-)
+from tillhouse.llm.frames import compare_in_tiles, id_and_text, named_by_smallest, scratch, stored
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import look_up, with_keys
+from tillhouse.session import Store
 
 _BATCH_BYTES = 2**18
 # Even a one-word text draws about a thousand points to fill its signature.
@@ -69,9 +63,9 @@ def near_duplicate_classes(
     """For every row: ``doc_id``, ``class_id``, the lowest id that links lead to, and ``kept``.
 
     A document is kept if it is its own class id. Null, empty and blank texts match nothing, and one
-    of fewer words than a shingle only matches the same words. Rows that share an id are one document,
-    linked through any of their texts. A row with a null id is kept, in class null. Other columns are
-    ignored, and no rows give no rows.
+    of fewer words than a shingle only matches the same words. Rows that share an id are one
+    document, linked through any of their texts. A row with a null id is kept, in class null. Other
+    columns are ignored, and no rows give no rows.
     """
     texts = id_and_text(docs, id_column, text_column)
     return look_up(texts.select("doc_id"), _duplicates(texts, similarity), ["doc_id"]).select(
@@ -107,7 +101,9 @@ def _duplicates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     texts = texts.where("doc_id IS NOT NULL").withColumnRenamed("doc_id", "id")
     with scratch(texts.sparkSession, "near-duplicates") as store:
         signed = store(_signed(texts, similarity))
-        firsts = signed.groupBy("fingerprint").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        firsts = signed.groupBy("fingerprint").agg(
+            F.min("id").alias("first"), F.max("id").alias("last")
+        )
         firsts = store(firsts.where("first < last").drop("last"))
         signed = look_up(signed, firsts, ["fingerprint"])
         copies = signed.where("id > first").select("id", "first")
@@ -115,11 +111,13 @@ def _duplicates(texts: DataFrame, similarity: Similarity) -> DataFrame:
         members = store(_bucket_members(signed.where("first IS NULL OR id = first")))
         bags = store(_bags(with_keys(texts, members, ["id"]), similarity))
         links = _links_to_leaders(members, bags, similarity).union(copies)
-        classes = store(connected_components(links.toDF("node", "other")))
+        classes = connected_components(links.toDF("node", "other"))
 
         contested = store(_in_mixed_buckets(_followers(members, classes)))
         if not contested.isEmpty():
-            joined = connected_components(_links_between_classes(contested, bags, similarity, store))
+            joined = connected_components(
+                _links_between_classes(contested, bags, similarity, store)
+            )
             classes = _with_joined_classes(classes, joined)
         named = named_by_smallest(classes).where("node > smallest")
         return stored(named.toDF("doc_id", "original"), "duplicates")
@@ -135,7 +133,9 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, shingles, bounds in _bags_by_batch(batches, similarity):
-            slots = bag_minhash.signatures(shingles, bounds, similarity.bands * similarity.band_slots)
+            slots = bag_minhash.signatures(
+                shingles, bounds, similarity.bands * similarity.band_slots
+            )
             digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds.tolist())]
             buckets = arrays.pack_matrix(bag_minhash.band_hashes(slots, similarity.bands))
             yield pa.record_batch(
@@ -158,11 +158,15 @@ def _bags(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """The texts in buckets of several, each with the bucket's leader and the leader's weight."""
     posted = signed.select("id", "weight", F.explode("buckets").alias("bucket"))
-    # One number that orders by weight and then id keeps this a hash aggregation; a struct would sort.
+    # One number that orders by weight and then id allows a hash aggregation, unlike a struct.
     shortest = F.expr("min(CAST(weight AS DECIMAL(12)) * 1e20BD + id)")
     buckets = (
         posted.groupBy("bucket")
-        .agg(shortest.alias("shortest"), F.min("weight").alias("lightest"), F.count("*").alias("size"))
+        .agg(
+            shortest.alias("shortest"),
+            F.min("weight").alias("lightest"),
+            F.count("*").alias("size"),
+        )
         .where("size > 1")
         .selectExpr("bucket", "size", "lightest", "bigint(shortest - lightest * 1e20BD) AS leader")
     )

@@ -4,8 +4,8 @@ A vector is represented by its nearest pivots, in order, and posted with those p
 pivots' inverted files. A query reads the files of its own nearest pivots, ranks the vectors by
 Spearman's footrule distance between the two orders, and reranks the best by their exact cosine.
 
-The inverted files are split by vector into even shards, so no popular pivot or crowd of copies makes
-a task larger. Queries go to the shards in blocks, and only each shard's best few come back.
+The inverted files are split by vector into even shards, so no popular pivot or crowd of copies
+makes a task larger. Queries go to the shards in blocks, and only each shard's best few come back.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,7 @@ _ROWS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and for each indexed vector its ``id``, ``vector``, ``width`` and ``permutation``."""
+    """The pivots, and each vector's ``id``, ``vector``, ``width`` and ``permutation``."""
 
     pivots: np.ndarray
     depth: int
@@ -44,14 +44,16 @@ class PermutationIndex:
     ) -> "PermutationIndex":
         """Index every vector by its ``depth`` nearest pivots, chosen among ``sample_rows`` vectors.
 
-        Rows take no part if their id is null, or if their vector is null, empty or zero or has a null
-        or non-finite component. Of rows that share an id, the greatest counts. Other columns are
-        ignored, and no rows give an index that finds nothing.
+        Rows take no part if their id is null, or if their vector is null, empty or zero or has a
+        null or non-finite component. Of rows that share an id, the greatest counts. Other columns
+        are ignored, and no rows give an index that finds nothing.
         """
         vectors = stored(_usable(embeddings, id_column, vector_column), "vectors")
         chosen = _spread_out(sample_matrix(vectors, sample_rows), pivots)
         depth = min(depth, len(chosen))
-        return cls(chosen, depth, stored(_with_permutations(vectors, chosen, depth), "permutations"))
+        return cls(
+            chosen, depth, stored(_with_permutations(vectors, chosen, depth), "permutations")
+        )
 
     def search(
         self,
@@ -64,16 +66,18 @@ class PermutationIndex:
     ) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's nearest vectors found.
 
-        The score is the exact cosine in double precision, and ties go to the lower id. A query never
-        finds its own id or a vector of another length, and gets fewer rows if there are no more.
-        Query rows are read by the rules of :meth:`build`.
+        The score is the exact cosine in double precision, and ties go to the lower id. A query
+        never finds its own id or a vector of another length, and gets fewer rows if there are no
+        more. Query rows are read by the rules of :meth:`build`.
 
         Args:
             first_look: How many vectors of a shard are reranked at first. That number is doubled
                 until the added vectors no longer change the result, so there is no cap on it.
             shard_rows: The vectors in one shard, and the queries in one block.
         """
-        asked = _with_permutations(_usable(queries, id_column, vector_column), self.pivots, self.depth)
+        asked = _with_permutations(
+            _usable(queries, id_column, vector_column), self.pivots, self.depth
+        )
         found = compare_in_tiles(
             asked,
             self.entries,
@@ -120,7 +124,7 @@ def _with_permutations(vectors: DataFrame, pivots: np.ndarray, depth: int) -> Da
 
 
 class InvertedFiles:
-    """For each pivot, the vectors of a shard that have it among their nearest, and at which place."""
+    """For each pivot, the vectors of a shard that have it among their nearest, and where."""
 
     def __init__(self, permutations: np.ndarray, pivot_count: int):
         self._size, self._depth = permutations.shape
@@ -131,7 +135,7 @@ class InvertedFiles:
         self._starts = arrays.bounds_of(self._lengths)
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """Each vector's footrule distance from an order, a missing pivot counting as placed last."""
+        """Each vector's footrule distance from an order. A missing pivot counts as placed last."""
         depth, lengths = self._depth, self._lengths[permutation]
         read = arrays.ranges(self._starts[permutation], lengths)
         later = np.maximum(self._places[read], np.repeat(np.arange(depth, dtype=np.int16), lengths))

@@ -1,11 +1,12 @@
 """Document classifiers trained from few labels by co-training (Blum and Mitchell, 1998).
 
-Each label has a classifier on the content view and one on the page view. In each pass both judge the
-whole corpus, and hand each other some of the unlabelled documents that they are sure about. In the
-end both are calibrated on labelled documents that neither was fitted on, and their log odds combined.
+Each label has a classifier on the content view and one on the page view. In each pass both judge
+the whole corpus, and hand each other some of the unlabelled documents that they are sure about. In
+the end both are calibrated on labelled documents that neither was fitted on, and their log odds
+combined.
 
-Texts are read once to describe them and once to score them, and are never shuffled. Only the bounded
-samples of labelled and pseudo-labelled descriptions are collected for fitting.
+Texts are read once to describe them and once to score them, and are never shuffled. Only the
+bounded samples of labelled and pseudo-labelled descriptions are collected for fitting.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, logistic
-from tillhouse.llm.frames import Store, draw, scratch, valid_text
+from tillhouse.llm.frames import draw, scratch, valid_text
 from tillhouse.llm.logistic import Sparse
 from tillhouse.llm.quality_views import FEATURES, TAG_BUCKETS, ContentView, PageView, describe
 from tillhouse.operators.joins import look_up
+from tillhouse.session import Store
 
 _VIEWS = (ContentView, PageView)
 _DESCRIPTION = ["tokens", "measures", "tags"]
@@ -74,13 +76,17 @@ class Classifier:
         columns, aside = [*_DESCRIPTION, "label"], labelled.filter(is_aside)
         views = []
         for kind, extra in zip(_VIEWS, received):
-            rows = pa.concat_batches([labelled.filter(~is_aside).select(columns), extra.select(columns)])
+            rows = pa.concat_batches(
+                [labelled.filter(~is_aside).select(columns), extra.select(columns)]
+            )
             views.append(kind.fit(rows, rows["label"].to_numpy()))
         # The priors leave each view as it is, and treat the two as independent given the class.
         calibrations, combination = [np.array([1.0, 0.0])] * 2, np.array([1, 1, -base_odds])
         if len(aside):
             margins = [Sparse.of(view.margins(aside)[:, None]) for view in views]
-            calibrations = [logistic.fit(m, labels[is_aside], 4.0, calibrations[0]) for m in margins]
+            calibrations = [
+                logistic.fit(m, labels[is_aside], 4.0, calibrations[0]) for m in margins
+            ]
             odds = np.column_stack([m.times(line) for m, line in zip(margins, calibrations)])
             combination = logistic.fit(Sparse.of(odds), labels[is_aside], 4.0, combination)
         return cls(tuple(views), tuple(calibrations), combination)
@@ -92,12 +98,14 @@ class Classifier:
         return np.reshape(odds, (len(self.views), len(rows)))
 
     def probabilities(self, rows: pa.RecordBatch) -> np.ndarray:
-        return logistic.probability(self.combination[:-1] @ self.view_odds(rows) + self.combination[-1])
+        return logistic.probability(
+            self.combination[:-1] @ self.view_odds(rows) + self.combination[-1]
+        )
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A classifier for each label that any document had, and the metadata columns that they read."""
+    """A classifier for each label that any document had, and the metadata columns they read."""
 
     targets: Sequence[str]
     classifiers: Mapping[str, Classifier]
@@ -106,7 +114,8 @@ class QualityModel:
     def scores(self, text_column: str = "text") -> Column:
         """A struct with the probability of each label; null for one that nothing was known about.
 
-        A null, empty or blank text scores 0 for every label. Null metadata is a category of its own.
+        A null, empty or blank text scores 0 for every label. Null metadata is a category of its
+        own.
         """
 
         def parts(texts: pa.Array, tags: pa.Array) -> Iterator[pa.Array]:
@@ -162,7 +171,9 @@ def co_train(
         received = {number: [rows[:0], rows[:0]] for number, rows in labelled.items()}
 
         def fit_all() -> dict[int, Classifier]:
-            return {number: Classifier.fit(rows, received[number]) for number, rows in labelled.items()}
+            return {
+                number: Classifier.fit(rows, received[number]) for number, rows in labelled.items()
+            }
 
         classifiers = fit_all()
         for pass_no in range(settings.passes if labelled else 0):
@@ -171,10 +182,16 @@ def co_train(
                 for view, inbox in enumerate(inboxes):
                     is_for_it = (pc.field("target") == number) & (pc.field("judge") != view)
                     columns = [*_DESCRIPTION, "label"]
-                    both = [pa.table(inbox.select(columns)), handed.filter(is_for_it).select(columns)]
-                    inboxes[view] = _one_batch(pa.concat_tables([both[0], both[1].cast(both[0].schema)]))
+                    both = [
+                        pa.table(inbox.select(columns)), handed.filter(is_for_it).select(columns)
+                    ]
+                    inboxes[view] = _one_batch(
+                        pa.concat_tables([both[0], both[1].cast(both[0].schema)])
+                    )
             classifiers = fit_all()
-    return QualityModel(targets, {targets[n]: fitted for n, fitted in classifiers.items()}, metadata)
+    return QualityModel(
+        targets, {targets[n]: fitted for n, fitted in classifiers.items()}, metadata
+    )
 
 
 def score_documents(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
@@ -184,7 +201,7 @@ def score_documents(docs: DataFrame, model: QualityModel, text_column: str = "te
 
 
 def is_acceptable(quality: Column, toxicity: Column) -> Column:
-    """Whether a document is neither probably poor nor probably toxic. Ties and nulls are accepted."""
+    """Whether a document is neither probably poor nor probably toxic. Ties and nulls pass."""
     return ~F.coalesce((quality < 0.5) | (toxicity > 0.5), F.lit(False))
 
 
@@ -233,12 +250,14 @@ def _pseudo_labelled(
     settings: CoTraining,
     pass_no: int,
 ) -> pa.Table:
-    """A sample of the unlabelled descriptions that a view (``judge``) is sure about for a ``target``.
+    """A sample of the unlabelled descriptions that a view, the ``judge``, is sure about.
 
     Each verdict's share follows how common it is, but a rare one gets a tenth at least.
     """
     sure = np.log(settings.confidence / (1 - settings.confidence))
-    judges = [(target, view) for target, each in classifiers.items() for view in range(len(each.views))]
+    judges = [
+        (target, view) for target, each in classifiers.items() for view in range(len(each.views))
+    ]
 
     @F.arrow_udf("array<int>")
     def verdicts(tokens: pa.Array, measures: pa.Array, tags: pa.Array) -> pa.Array:
@@ -248,7 +267,8 @@ def _pseudo_labelled(
 
     def ballots(rows: DataFrame) -> DataFrame:
         judged = rows.withColumn("verdicts", verdicts(*_DESCRIPTION))
-        return judged.select("*", F.posexplode_outer("verdicts").alias("seat", "label")).where("label >= 0")
+        seats = F.posexplode_outer("verdicts").alias("seat", "label")
+        return judged.select("*", seats).where("label >= 0")
 
     tally = ballots(described).groupBy("seat", "label").agg(F.count("*"), F.sum("size")).collect()
     shares = [0.0] * max(2 * len(judges), 1)

@@ -47,7 +47,9 @@ def describe(texts: pa.Array) -> pa.Array:
     word_count = np.bincount(word_keys >> _TOKEN_BITS, minlength=size)
     echoes = word_keys[1:][word_keys[1:] == word_keys[:-1]] >> _TOKEN_BITS
     raw, raw_bounds = arrays.unpack(texts)
-    capitals = np.diff(np.flatnonzero((raw >= ord("A")) & (raw <= ord("Z"))).searchsorted(raw_bounds))
+    capitals = np.diff(
+        np.flatnonzero((raw >= ord("A")) & (raw <= ord("Z"))).searchsorted(raw_bounds)
+    )
     line_breaks = np.diff(np.flatnonzero(raw == ord("\n")).searchsorted(raw_bounds))
 
     all_bytes, all_words = np.diff(bounds) + _DAMPING_BYTES, word_count + _DAMPING_WORDS
@@ -131,7 +133,7 @@ def _measures(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _g_statistic(having: np.ndarray, positive: np.ndarray, rows: int, positives: int) -> np.ndarray:
-    """Twice the log-likelihood gained by giving the rows that have a token their own class share."""
+    """Twice the log-likelihood gained by giving the rows with a token their own class share."""
 
     def likelihood(hits, total):
         parts = (hits, total - hits)

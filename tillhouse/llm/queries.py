@@ -43,7 +43,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum."""
     pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_file(TOKENIZER_FILE))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +74,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in repeated 200-byte strings, and a digest of the rest."""
     marked = mark_repeats(read_table(spark, folder, "documents"), length=200)
     text, spans = F.coalesce("text", F.lit("")), F.col("repeated_spans")
-    removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.stop - span.start)
+    removed = F.aggregate(
+        spans, F.lit(0).cast("bigint"), lambda n, span: n + span.stop - span.start
+    )
     return marked.select(
         "doc_id",
         F.octet_length(text).cast("bigint").alias("n_bytes"),
@@ -89,7 +93,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probabilities of being well written and of being toxic, and whether to keep it."""
+    """Each document's probabilities of being well written and toxic, and whether to keep it."""
     docs = read_table(spark, folder, "documents")
     model = quality.co_train(docs, read_table(spark, folder, "labels"))
     scores = F.col("quality_score"), F.col("toxic_score")

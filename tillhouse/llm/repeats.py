@@ -1,4 +1,4 @@
-"""Finding every string of a given length that a corpus holds twice, with a partitioned suffix array.
+"""Finding every long string that a corpus holds twice, with a partitioned suffix array.
 
 A *window* is the first ``length`` bytes of a suffix. Its *anchor* is the place in it that hashes
 lowest, which depends on its bytes alone. Equal windows therefore have equal anchors at equal
@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import Store, scratch, stored
+from tillhouse.llm.frames import scratch, stored
 from tillhouse.llm.suffix_sort import suffix_ranks
 from tillhouse.operators.bags import union_all
 from tillhouse.operators.joins import with_keys, without_keys
+from tillhouse.session import Store
 
 # A hash of the text tells apart rows that share an id.
 _OWNER = ("doc_id", "version")
@@ -49,8 +50,8 @@ def mark_repeats(
 ) -> DataFrame:
     """Every row with ``repeated_spans``, which replaces any column of that name.
 
-    The spans are the maximal runs of UTF-8 bytes, from ``start`` up to ``stop``, that are covered by
-    strings of ``length`` bytes which also start anywhere else, in any row or the same one. All
+    The spans are the maximal runs of UTF-8 bytes, from ``start`` up to ``stop``, that are covered
+    by strings of ``length`` bytes which also start anywhere else, in any row or the same one. All
     occurrences are marked, overlapping ones too, and no match crosses the end of a text.
 
     Null, empty and short texts have no spans. Each row is a document of its own, even if its id is
@@ -158,7 +159,7 @@ def _without_crowds(segments: DataFrame, length: int, crowd: int, store: Store)
 
 
 def _split(segments: DataFrame, width: int, length: int) -> DataFrame:
-    """Cut segments into bands of anchor offsets, keyed by all the bytes that a band's windows share."""
+    """Cut segments into bands of anchor offsets, keyed by the bytes that a band's windows share."""
     lead, band = F.col("lead"), F.col("band")
     last_lead = lead - (F.length("bytes") - length)
     high, low = F.least(lead, band + width - 1), F.greatest(last_lead, band)
@@ -220,7 +221,7 @@ def _anchor_bytes(length: int) -> int:
 
 
 def _anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple]:
-    """Chunk by chunk, the runs of windows with one anchor: row, start, stop, lead and anchor hash."""
+    """By chunk, the runs of windows with one anchor: row, start, stop, lead and anchor hash."""
     width = _anchor_bytes(length)
     choices = length - width + 1
     for base in range(0, len(data) - length + 1, _CHUNK_BYTES):
@@ -271,8 +272,12 @@ def _cut_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         content, region_starts = data.tobytes(), batch["start"].to_numpy()
         for rows, starts, stops, leads, keys in _run_blocks(data, bounds, length):
             edges = zip((bounds[rows] + starts).tolist(), (bounds[rows] + stops).tolist())
-            cut = pa.array([content[start : stop + length - 1] for start, stop in edges], pa.binary())
-            fields = {"start": region_starts[rows] + starts, "key": keys, "lead": leads, "bytes": cut}
+            cut = pa.array(
+                [content[start : stop + length - 1] for start, stop in edges], pa.binary()
+            )
+            fields = {
+                "start": region_starts[rows] + starts, "key": keys, "lead": leads, "bytes": cut
+            }
             yield _without_copies(_owned(batch, rows, fields))
 
 

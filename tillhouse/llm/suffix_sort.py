@@ -1,8 +1,8 @@
 """Deep-shallow suffix sorting (Manzini and Ferragina, 2004) of one task's share of the suffixes.
 
 Multikey quicksort tells most suffixes apart within their first few bytes. The groups that still
-agree at that depth have long common prefixes, which it would crawl through; blind tries order those.
-Each step is taken for all groups at once.
+agree at that depth have long common prefixes, which it would crawl through; blind tries order
+those. Each step is taken for all groups at once.
 """
 
 import numpy as np
@@ -89,12 +89,14 @@ def _blind_trie_sort(
             depths[some] = (tails[own[some]] != tails[reached[some]]).argmax(axis=1)
         byte, leaf_byte = data[own + depths], data[reached + depths]
 
-        # The walk meets lower branches on its way down to the leaf, and higher ones on its way back.
+        # The walk meets lower branches on its way down to the leaf, and higher ones coming back.
         steps = np.where(byte < leaf_byte, depths, 2 * length - depths)
         steps[byte == leaf_byte] = length
         branches = (nodes * (2 * length + 1) + steps) * 256 + byte
         order = branches.argsort()
         by_node, by_branch = run_bounds(nodes[order]), run_bounds(branches[order])
         sizes, waiting = np.diff(by_branch), waiting[order]
-        ranks[waiting] += np.repeat(by_branch[:-1], sizes) - np.repeat(by_node[:-1], np.diff(by_node))
+        ranks[waiting] += np.repeat(by_branch[:-1], sizes) - np.repeat(
+            by_node[:-1], np.diff(by_node)
+        )
         waiting = waiting[np.repeat(sizes > 1, sizes) & (steps[order] != length)]
