@@ -55,7 +55,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document goes if that leaves nothing of it. Those without such a passage, null and empty ones
     included, stay exactly as they are.
     """
-    marked = mark_repeats(docs.select(F.struct("*").alias("row")), 200, 2048, "row.doc_id", "row.text")
+    marked = mark_repeats(
+        docs.select(F.struct("*").alias("row")), 200, 2048, "row.doc_id", "row.text"
+    )
     row, spans, rest = F.col("row"), F.col("repeated_spans"), F.col("rest")
     cut = row.withField("text", rest).withField("n_chars", F.length(rest).cast("bigint"))
     return (
@@ -67,8 +69,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, as pieces placed in sequences of 2048. A null text is an empty one."""
-    return pack_documents(docs, tokenizer_file(TOKENIZER_FILE)).withColumn("ids_crc32", F.crc32("ids"))
+    """The documents' token ids, as pieces of sequences of 2048. A null text is an empty one."""
+    return pack_documents(docs, tokenizer_file(TOKENIZER_FILE)).withColumn(
+        "ids_crc32", F.crc32("ids")
+    )
 
 
 STAGES = [
@@ -81,7 +85,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages. Extra columns pass through to the last."""
+    """Take the folder's ``documents`` through all stages. Extra columns last until the packing."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
