@@ -63,7 +63,9 @@ class Classifier:
     combination: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: pa.RecordBatch, received: Sequence[pa.RecordBatch]) -> "Classifier":
+    def fit(
+        cls, labelled: pa.RecordBatch, received: Sequence[Sequence[pa.RecordBatch]]
+    ) -> "Classifier":
         """Fit each view on the labelled rows and on those it has ``received`` from the other."""
         labels = labelled["label"].to_numpy()
         base_odds = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
@@ -73,12 +75,10 @@ class Classifier:
         if len(np.unique(labels)) < 2:
             return cls((), (), np.array([base_odds]))
 
-        columns, aside = [*_DESCRIPTION, "label"], labelled.filter(is_aside)
-        views = []
+        own, aside, views = labelled.filter(~is_aside), labelled.filter(is_aside), []
         for kind, extra in zip(_VIEWS, received):
-            rows = pa.concat_batches(
-                [labelled.filter(~is_aside).select(columns), extra.select(columns)]
-            )
+            parts = [part.select([*_DESCRIPTION, "label"]) for part in (own, *extra)]
+            rows = pa.concat_batches([part.cast(parts[0].schema) for part in parts])
             views.append(kind.fit(rows, rows["label"].to_numpy()))
         # The priors leave each view as it is, and treat the two as independent given the class.
         calibrations, combination = [np.array([1.0, 0.0])] * 2, np.array([1, 1, -base_odds])
@@ -163,35 +163,12 @@ def co_train(
         described = store(described.withColumn("size", F.length("tokens") / 4)).where("size > 0")
         known = store(_known_labels(labels, targets, id_column))
         sample = _labelled_sample(described, known, settings, store)
-        labelled = {}
-        for number in range(len(targets)):
-            label = pc.list_element(sample["labels"], number)
-            if len(rows := sample.append_column("label", label).filter(label.is_valid())):
-                labelled[number] = rows
-        received = {number: [rows[:0], rows[:0]] for number, rows in labelled.items()}
-
-        def fit_all() -> dict[int, Classifier]:
-            return {
-                number: Classifier.fit(rows, received[number]) for number, rows in labelled.items()
-            }
-
-        classifiers = fit_all()
-        for pass_no in range(settings.passes if labelled else 0):
-            handed = _pseudo_labelled(described, known, classifiers, settings, pass_no)
-            for number, inboxes in received.items():
-                for view, inbox in enumerate(inboxes):
-                    is_for_it = (pc.field("target") == number) & (pc.field("judge") != view)
-                    columns = [*_DESCRIPTION, "label"]
-                    both = [
-                        pa.table(inbox.select(columns)), handed.filter(is_for_it).select(columns)
-                    ]
-                    inboxes[view] = _one_batch(
-                        pa.concat_tables([both[0], both[1].cast(both[0].schema)])
-                    )
-            classifiers = fit_all()
-    return QualityModel(
-        targets, {targets[n]: fitted for n, fitted in classifiers.items()}, metadata
-    )
+        classifiers, exchanged = _fit_all(sample, [], len(targets)), []
+        for pass_no in range(settings.passes if classifiers else 0):
+            exchanged.append(_pseudo_labelled(described, known, classifiers, settings, pass_no))
+            classifiers = _fit_all(sample, exchanged, len(targets))
+    by_name = {targets[number]: classifier for number, classifier in classifiers.items()}
+    return QualityModel(targets, by_name, metadata)
 
 
 def score_documents(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
@@ -205,6 +182,24 @@ def is_acceptable(quality: Column, toxicity: Column) -> Column:
     return ~F.coalesce((quality < 0.5) | (toxicity > 0.5), F.lit(False))
 
 
+def _fit_all(
+    sample: pa.RecordBatch, exchanged: Sequence[pa.RecordBatch], target_count: int
+) -> dict[int, Classifier]:
+    """A classifier for each target that the sample has labels for, by the target's number."""
+    classifiers = {}
+    for target in range(target_count):
+        label = pc.list_element(sample["labels"], target)
+        labelled = sample.append_column("label", label).filter(label.is_valid())
+        judged = [rows.filter(pc.equal(rows["target"], target)) for rows in exchanged]
+        received = [
+            [rows.filter(pc.not_equal(rows["judge"], view)) for rows in judged]
+            for view in range(len(_VIEWS))
+        ]
+        if len(labelled):
+            classifiers[target] = Classifier.fit(labelled, received)
+    return classifiers
+
+
 def _describe_all(texts: pa.Array) -> pa.Array:
     parts = arrays.blocks(arrays.byte_lengths(texts), _BATCH_BYTES)
     return pa.concat_arrays([describe(texts[part]) for part in parts])
@@ -249,7 +244,7 @@ def _pseudo_labelled(
     classifiers: Mapping[int, Classifier],
     settings: CoTraining,
     pass_no: int,
-) -> pa.Table:
+) -> pa.RecordBatch:
     """A sample of the unlabelled descriptions that a view, the ``judge``, is sure about.
 
     Each verdict's share follows how common it is, but a rare one gets a tenth at least.
@@ -286,7 +281,7 @@ def _pseudo_labelled(
     )
     unlabelled = look_up(drawn, known, ["doc_id"]).where("labels[target] IS NULL")
     bounded = unlabelled.orderBy(luck, "seat").limit(settings.exchanged_rows * len(judges))
-    return bounded.select(*_DESCRIPTION, "label", "target", "judge").toArrow()
+    return _one_batch(bounded.select(*_DESCRIPTION, "label", "target", "judge").toArrow())
 
 
 def _one_batch(rows: pa.Table) -> pa.RecordBatch:
