@@ -55,14 +55,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document goes if that leaves nothing of it. Those without such a passage, null and empty ones
     included, stay exactly as they are.
     """
-    marked = mark_repeats(
-        docs.select(F.struct("*").alias("row")), 200, 2048, "row.doc_id", "row.text"
-    )
+    # As one struct, the documents' own columns can't clash with the spans.
+    rows = docs.select(F.struct("*").alias("row"))
+    marked = mark_repeats(rows, length=200, id_column="row.doc_id", text_column="row.text")
     row, spans, rest = F.col("row"), F.col("repeated_spans"), F.col("rest")
-    cut = row.withField("text", rest).withField("n_chars", F.length(rest).cast("bigint"))
+    is_all = F.exists(spans, lambda span: span.stop - span.start == F.octet_length(row["text"]))
+    cut = row.withField("text", rest).withField("n_chars", F.length(rest))
     return (
-        marked.withColumn("rest", text_outside(row["text"], spans))
-        .where((F.size(spans) == 0) | (rest != ""))
+        marked.where(~is_all)
+        .withColumn("rest", text_outside(row["text"], spans))
         .select(F.when(F.size(spans) == 0, row).otherwise(cut).alias("row"))
         .select("row.*")
     )
@@ -70,9 +71,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids, as pieces of sequences of 2048. A null text is an empty one."""
-    return pack_documents(docs, tokenizer_file(TOKENIZER_FILE)).withColumn(
-        "ids_crc32", F.crc32("ids")
-    )
+    pieces = pack_documents(docs, tokenizer_file(TOKENIZER_FILE))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
