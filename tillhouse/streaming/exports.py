@@ -47,11 +47,11 @@ def _masked_rows(warehouse: Warehouse, export: Export) -> DataFrame:
     if export.view is not STORE_PERFORMANCE:
         return export.view.over(warehouse.read)
     summaries = {summary.entity: summary for summary in (STORE_SALES, STORE_REVENUE)}
-    concurrently(warehouse.spark, [partial(each.refresh, warehouse) for each in summaries.values()])
 
     def sums_or_rows(entity: Entity) -> DataFrame:
-        if entity in summaries:
-            return summaries[entity].table(warehouse).read()
-        return warehouse.read(entity)
+        if entity not in summaries:
+            return warehouse.read(entity)
+        summaries[entity].refresh(warehouse)
+        return summaries[entity].table(warehouse).read()
 
     return STORE_PERFORMANCE_FROM_SUMS.over(sums_or_rows)
