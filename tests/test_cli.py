@@ -8,7 +8,7 @@ from tests.support import by_hand
 from tests.support.compare import assert_same_rows
 from tillhouse.cli import main
 from tillhouse.entities import DEVICE_EVENT, EMPLOYEE, REVENUE, SALE, STORE
-from tillhouse.governance.catalog import SCHEMAS
+from tillhouse.governance.catalog import SCHEMAS, create_schemas
 from tillhouse.governance.shares import SUBSIDIARY_B, Export
 from tillhouse.plans.sql import plain_sql
 from tillhouse.streaming.devices import hourly_counts_table
@@ -49,6 +49,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, odd, folder, warehouse, tmp_pat
 
 
 def test_a_sync_can_publish_into_an_empty_catalog(spark, odd, warehouse):
+    create_schemas(warehouse)
+    spark.sql("DROP FUNCTION shared.current_role")
     for schema in SCHEMAS:
         spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
     places = ["--inputs", odd.path, "--warehouse", warehouse.root]
