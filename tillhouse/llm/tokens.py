@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import blocks, bounds_of, byte_lengths, pack, unpack
-from tillhouse.llm.characters import SPACE, byte_classes
+from tillhouse.llm.characters import LETTER, SPACE, byte_classes
 
 ID_TYPE, ID_BYTES = "<u4", 4
 # The text that a task encodes in one go, and the words that it remembers from earlier goes.
@@ -34,10 +34,18 @@ def token_count(ids: Column | str) -> Column:
     return (F.octet_length(ids) / ID_BYTES).cast("bigint")
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each place before, between and after the bytes, whether a word ends there."""
+    classes, is_edge = byte_classes(data), np.zeros(len(data) + 1, bool)
+    before, after = classes[:-1], classes[1:]
+    is_edge[1:-1] = (before != after) & ((before == LETTER) | (after == SPACE))
+    return is_edge
+
+
 class WordMemo:
     """Encodes texts word by word, and asks the real encoder only about words it hasn't seen.
 
-    A word ends where a space follows something that isn't white space. The usual byte-level split
+    A word ends where white space begins or a run of letters stops. The usual byte-level split
     pattern never matches across such a place nor looks past it, so the ids are those of the whole
     text. The words met first are remembered; the frequent ones are among them.
     """
@@ -60,8 +68,7 @@ class WordMemo:
     @staticmethod
     def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, bounds = unpack(texts)
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[1:-1] = (data[1:] == ord(" ")) & (byte_classes(data)[:-1] != SPACE)
+        is_edge = _word_ends(data)
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         return pack(data, edges), np.searchsorted(edges, bounds)
@@ -106,8 +113,11 @@ class LibraryEncoder:
         def encode_words(words: pa.Array) -> pa.Array:
             parts, lengths = [np.zeros(0, ID_TYPE)], byte_lengths(words)
             for block in blocks(lengths, 2**13):
+                # Each string costs the library time, so words stay joined where it will part them.
+                data, bounds = unpack(words[block])
+                strings = pack(data, bounds[~_word_ends(data)[bounds]]).cast(pa.string())
                 (found,) = tokenizer.encode_batch_fast(
-                    [words[block].to_pylist()], is_pretokenized=True, add_special_tokens=False
+                    [strings.to_pylist()], is_pretokenized=True, add_special_tokens=False
                 )
                 parts.append(np.array(found.ids, ID_TYPE))
             ids = np.concatenate(parts)
