@@ -21,7 +21,7 @@ from tillhouse.llm.frames import id_and_text, stored
 from tillhouse.llm.tokens import BATCH_BYTES, ID_BYTES, LibraryEncoder
 
 # How many tasks' leftover windows meet in one merge.
-MERGED_TASKS = 32
+MERGED_TASKS = 8
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _SCHEMA = ", ".join(f"{name} bigint" for name in _NUMBERS) + ", ids binary, leftover boolean"
