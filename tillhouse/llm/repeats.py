@@ -125,24 +125,20 @@ def _regions_in_doubt(texts: DataFrame, length: int) -> DataFrame:
         .agg(F.concat(F.collect_list("start"), F.collect_list("stop")).alias("edges"))
     )
     all_windows = F.array(F.lit(0), F.length("bytes") - length + 1).cast("array<bigint>")
+
+    # As a lambda's argument, a long text is fetched from its row once and not for every run.
+    def regions_of(content: Column) -> Column:
+        def region(run: Column) -> Column:
+            part = F.substring(content, run.start + 1, run.stop - run.start + length - 1)
+            return F.struct(run.start.alias("start"), part.alias("bytes"))
+
+        return F.transform("runs", region)
+
     return (
         texts.join(cleared, F.expr("doc_id <=> cleared_id AND version = cleared_version"), "left")
         .withColumn("edges", F.sort_array(F.concat(all_windows, F.coalesce("edges", F.array()))))
         .withColumn("runs", _runs_between(F.col("edges")))
-        .select(
-            *_OWNER,
-            F.inline(
-                F.transform(
-                    "runs",
-                    lambda run: F.struct(
-                        run.start.alias("start"),
-                        F.substring(
-                            "bytes", run.start + 1, run.stop - run.start + length - 1
-                        ).alias("bytes"),
-                    ),
-                )
-            ),
-        )
+        .select(*_OWNER, F.inline(F.transform(F.array("bytes"), regions_of)[0]))
     )
 
 
@@ -272,11 +268,12 @@ def _cut_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         content, region_starts = data.tobytes(), batch["start"].to_numpy()
         for rows, starts, stops, leads, keys in _run_blocks(data, bounds, length):
             edges = zip((bounds[rows] + starts).tolist(), (bounds[rows] + stops).tolist())
-            cut = pa.array(
-                [content[start : stop + length - 1] for start, stop in edges], pa.binary()
-            )
+            cut = [content[start : stop + length - 1] for start, stop in edges]
             fields = {
-                "start": region_starts[rows] + starts, "key": keys, "lead": leads, "bytes": cut
+                "start": region_starts[rows] + starts,
+                "key": keys,
+                "lead": leads,
+                "bytes": pa.array(cut, pa.binary()),
             }
             yield _without_copies(_owned(batch, rows, fields))
 
