@@ -129,13 +129,10 @@ def _placed(
         for start in range(0, len(vectors), index.block_rows):
             units = matrix(vectors[start : start + index.block_rows], index.width)
             cells, bounds = index.visits(units)
-            is_within = np.hstack(
-                [units @ centres.T >= least_cosine, np.ones((len(units), 1), bool)]
-            )
-            crowds = np.append(np.arange(len(centres)), _NO_CROWD)[is_within.argmax(axis=1)]
-            fields = [
-                arrays.pack_lists(cells.astype(np.int32), bounds), pa.array(crowds, pa.int32())
-            ]
+            crowds = np.full(len(units), _NO_CROWD, np.int32)
+            members, centre_numbers = np.nonzero(units @ centres.T >= least_cosine)
+            crowds[members] = centre_numbers
+            fields = [arrays.pack_lists(cells.astype(np.int32), bounds), crowds]
             yield pa.StructArray.from_arrays(fields, ["cells", "crowd"])
 
     @F.arrow_udf("cells array<int>, crowd int")

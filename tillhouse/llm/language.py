@@ -210,9 +210,8 @@ def _count_features(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator
                 features, owners = _features(rows["word"], order)
                 which, distinct = pd.factorize(features)
                 counts = np.bincount(which, rows["n"].to_numpy()[owners]).astype(np.int64)
-                names, grams = pa.repeat(language, len(counts)), np.full(
-                    len(counts), order, np.int32
-                )
+                names = pa.repeat(language, len(counts))
+                grams = np.full(len(counts), order, np.int32)
                 yield pa.record_batch(
                     {"lang": names, "gram": grams, "feature": distinct, "n": counts}
                 )

@@ -11,7 +11,12 @@ class Template(NamedTuple):
 
 # Kinds of terms, from the most open to the most restrictive.
 TERMS = (
-    "public-domain", "permissive", "copyleft", "no-derivatives", "non-commercial", "proprietary"
+    "public-domain",
+    "permissive",
+    "copyleft",
+    "no-derivatives",
+    "non-commercial",
+    "proprietary",
 )
 
 # Each licence's terms, and the names that a one-line notice gives it.
@@ -40,7 +45,8 @@ _COMMONS = [
 ]
 _NAMES |= {
     f"CC-{short}-4.0": (
-        terms, [f"CC {short} 4.0", f"a Creative Commons {full} 4.0 International License"]
+        terms,
+        [f"CC {short} 4.0", f"a Creative Commons {full} 4.0 International License"],
     )
     for short, full, terms in _COMMONS
 }

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import compare_in_tiles, stored
+from tillhouse.llm.frames import compare_in_tiles, scratch, stored
 from tillhouse.llm.vectors import has_direction, matrix, one_per_id, sample_matrix
 
 _ROWS_AT_ONCE = 1024
@@ -48,12 +48,12 @@ class PermutationIndex:
         null or non-finite component. Of rows that share an id, the greatest counts. Other columns
         are ignored, and no rows give an index that finds nothing.
         """
-        vectors = stored(_usable(embeddings, id_column, vector_column), "vectors")
-        chosen = _spread_out(sample_matrix(vectors, sample_rows), pivots)
-        depth = min(depth, len(chosen))
-        return cls(
-            chosen, depth, stored(_with_permutations(vectors, chosen, depth), "permutations")
-        )
+        with scratch(embeddings.sparkSession, "vectors") as store:
+            vectors = store(_usable(embeddings, id_column, vector_column))
+            chosen = _spread_out(sample_matrix(vectors, sample_rows), pivots)
+            depth = min(depth, len(chosen))
+            entries = stored(_with_permutations(vectors, chosen, depth), "permutations")
+        return cls(chosen, depth, entries)
 
     def search(
         self,

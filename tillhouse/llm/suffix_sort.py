@@ -96,7 +96,6 @@ def _blind_trie_sort(
         order = branches.argsort()
         by_node, by_branch = run_bounds(nodes[order]), run_bounds(branches[order])
         sizes, waiting = np.diff(by_branch), waiting[order]
-        ranks[waiting] += np.repeat(by_branch[:-1], sizes) - np.repeat(
-            by_node[:-1], np.diff(by_node)
-        )
+        node_starts = np.repeat(by_node[:-1], np.diff(by_node))
+        ranks[waiting] += np.repeat(by_branch[:-1], sizes) - node_starts
         waiting = waiting[np.repeat(sizes > 1, sizes) & (steps[order] != length)]
