@@ -99,3 +99,11 @@ def test_without_labels_every_text_is_accepted(documents, frame):
     scored = score_documents(documents(["text", None]), model)
     assert scored.select(accepted).collect() == [(True,), (False,)]
     assert score_documents(documents([]), model).collect() == []
+
+
+def test_the_quality_query_keeps_clean_documents_and_drops_junk(spark, sample):
+    scored = queries.quality_scores(spark, sample.path)
+    rows = scored.join(queries.read_table(spark, sample.path, "labels"), "doc_id", "left").collect()
+    assert len(rows) == queries.read_table(spark, sample.path, "documents").count()
+    assert all(row.kept for row in rows if (row.quality, row.toxic) == (1, 0))
+    assert not any(row.kept for row in rows if row.quality == 0)

@@ -45,6 +45,13 @@ def test_pairs_right_at_the_threshold_reach_the_target_recall(embeddings):
     assert len(linked) >= 0.98 * 800
 
 
+def test_the_query_links_only_within_a_label(spark, embeddings, tmp_path):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [1.0, 0.0], 1), (4, [0.0, 1.0], 0)]
+    embeddings(rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.embedding_near_duplicates(spark, str(tmp_path)).collect()
+    assert sorted(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+
+
 def test_crowds_copies_and_chains_get_exact_link_counts(embeddings):
     random = np.random.default_rng(2)
     seeds = unit_rows(random.standard_normal((150, 24)))

@@ -18,7 +18,7 @@ def test_every_stage_takes_effect(spark, documents, frame, tmp_path):
         200: None, 201: "", 202: prose(202, 90).translate({n: n + 848 for n in range(97, 122)})
     }
     texts |= {210: texts[1], 211: edited(texts[51], 40), 230: prose(230, 20_000)}
-    texts |= {n: f"{prose(n, 50)}{n} {passage} {n % 10}{prose(n + 9, 50)}" for n in (220, 221)}
+    texts |= {n: f"{prose(n, 50)}{n} {passage} {n % 10}{prose(n + 99, 50)}" for n in (220, 221)}
     languages = {n: "bb" for n in range(0, 100, 2)} | {5: None, 202: None}
     rows = [(n, text, languages.get(n, "aa"), None, len(text or "")) for n, text in texts.items()]
     labels = [(n, int(not 100 <= n < 130), int(n >= 130)) for n in range(160) if n % 5]
