@@ -1,5 +1,7 @@
 """Folders on whichever file system Spark is configured for."""
 
+from functools import cache, partial
+
 from pyspark.sql import SparkSession
 
 # The folders that this run has created. No others are ever removed.
@@ -10,7 +12,8 @@ class Folder:
     """Lists a folder, and removes those of its subfolders that this run has created."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._class = cache(partial(getattr, spark._jvm))
+        self._hadoop_path = self._class("org.apache.hadoop.fs.Path")
         location = self._hadoop_path(path)
         self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         # Absolute and with its scheme, which is how Spark reports the paths of files.
@@ -18,8 +21,14 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern."""
-        found = self._system.globStatus(self._child(pattern)) or []
-        return [status.getPath().toString()[len(self.path) + 1 :] for status in found]
+        # Joined on the JVM side, thousands of names cost no more round trips than one.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._system.globStatus(self._child(pattern))
+        )
+        if not paths:
+            return []
+        joined = self._class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path[len(self.path) + 1 :] for path in joined.split("\n")]
 
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))

@@ -155,9 +155,8 @@ def _elements(body: Column, kind: str) -> Column:
         both = F.from_json(enclosed, f"array<array<{kind}>>", {"maxStringLen": str(2**31 - 1)})
         return F.when(F.json_array_length(enclosed) == 2, using(both, first_if_intact))
 
-    return F.when(
-        body.rlike(_JSON_TOKENS), using(F.regexp_replace(body, _SCALAR, '"$2|$1"'), parsed)
-    )
+    tagged_body = F.regexp_replace(body, _SCALAR, '"$2|$1"')
+    return F.when(body.rlike(_JSON_TOKENS), using(tagged_body, parsed))
 
 
 def _untagged(value: Column) -> Column:

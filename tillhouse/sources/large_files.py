@@ -61,9 +61,8 @@ def _parse(path: str, multi_line: bool, entity: Entity, files: DataFrame) -> Dat
 def _records(stage: Stage, reader: DataFrameReader, path: str, files: DataFrame) -> DataFrame:
     """Each record's file, its raw columns as ``texts``, and whether it is ``broken`` JSON."""
     names = {name: stage.file_names.get(name, name) for name in stage.entity.raw_columns}
-    as_text, reader = dict.fromkeys(names.values(), "string"), reader.option(
-        "recursiveFileLookup", True
-    )
+    as_text = dict.fromkeys(names.values(), "string")
+    reader = reader.option("recursiveFileLookup", True)
     if isinstance(stage.format, CsvFormat):
         quote = '"' if stage.format.quoted else ""
         records = reader.csv(path, ddl(as_text), header=True, quote=quote, escape='"')

@@ -44,12 +44,12 @@ def sync(
     """
 
     def run(entity: Entity) -> list[StreamingQuery]:
-        job = sync_job(
-            warehouse, inputs, entity, [partial(after_run, entity)] if after_run else [], seed
-        )
-        if once:
-            job.run_once()
-        return [] if once else [job.start(), job.watch()]
+        then = [partial(after_run, entity)] if after_run else []
+        job = sync_job(warehouse, inputs, entity, then, seed)
+        if not once:
+            return [job.start(), job.watch()]
+        job.run_once()
+        return []
 
     started = concurrently(warehouse.spark, [partial(run, entity) for entity in entities])
     return [query for queries in started for query in queries]

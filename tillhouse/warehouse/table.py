@@ -132,11 +132,11 @@ class Table:
         batches = self._complete()
         standing = _standing(batches)
         needed = {*self._current(batches).values(), *self._current(batches[:-1]).values()}
-        in_use = {*map(Batch.of_path, needed), *{batch.job: batch for batch in standing}.values()}
-        whole = [batch.folder for batch in batches if batch not in {*in_use, *standing[:1]}]
-        return whole + [
-            path for path in self._parts(in_use - {*standing[:1]}) if path not in needed
-        ]
+        newest_of_job = {batch.job: batch for batch in standing}
+        seed = set(standing[:1])
+        in_use = {*map(Batch.of_path, needed), *newest_of_job.values(), *seed}
+        stale_parts = [path for path in self._parts(in_use - seed) if path not in needed]
+        return [batch.folder for batch in batches if batch not in in_use] + stale_parts
 
     def _complete(self) -> list[Batch]:
         return sorted(map(Batch.of_path, self._folder.matching("batch=*/_SUCCESS")))
