@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays, bag_minhash
 from tillhouse.llm.frames import compare_in_tiles, id_and_text, named_by_smallest, scratch, stored
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import look_up, with_keys
+from tillhouse.operators.joins import look_up
 from tillhouse.session import Store
 
 _BATCH_BYTES = 2**18
 # Even a one-word text draws about a thousand points to fill its signature.
 _BYTES_PER_TEXT = 512
+# About 100 MB as a broadcast.
+_MOST_BROADCAST_IDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,7 @@ def _duplicates(texts: DataFrame, similarity: Similarity) -> DataFrame:
         copies = signed.where("id > first").select("id", "first")
 
         members = store(_bucket_members(signed.where("first IS NULL OR id = first")))
-        bags = store(_bags(with_keys(texts, members, ["id"]), similarity))
+        bags = store(_bags(_texts_of(members, texts, store), similarity))
         links = _links_to_leaders(members, bags, similarity).union(copies)
         classes = connected_components(links.toDF("node", "other"))
 
@@ -146,6 +148,12 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sign, schema).where("weight > 0")
 
 
+def _texts_of(members: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The members' texts. While their ids fit a broadcast, no other text has to be shuffled."""
+    ids = store(members.select("id").distinct())
+    return texts.join(F.broadcast(ids) if ids.count() <= _MOST_BROADCAST_IDS else ids, "id", "semi")
+
+
 def _bags(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, shingles, bounds in _bags_by_batch(batches, similarity):
