@@ -4,6 +4,9 @@ Every vector lives in its nearest cell and visits the cells within the index's r
 visitors meet its residents of the same label in tiles of bounded size. A tile reports how many
 links each vector has there and just enough of them to connect its groups, never all the pairs.
 
+Cells that follow each other in the grid form a *zone*, to which a vector is sent once for all its
+visits there. Zones take turns in *waves*, so the disk in use doesn't grow with the visits.
+
 Equal vectors take part once, with their number. A *crowd* is a dense spot whose members lie within
 half the threshold's angle of its centre. They are all linked with each other, by the triangle
 inequality, so they are counted instead of compared.
@@ -11,10 +14,12 @@ inequality, so they are counted instead of compared.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +27,7 @@ from tillhouse.llm import arrays
 from tillhouse.llm.frames import compare_in_tiles, named_by_smallest, scratch, stored
 from tillhouse.llm.multi_index import MultiIndex
 from tillhouse.llm.vectors import has_direction, matrix, one_per_id, sample_matrix
+from tillhouse.operators.bags import union_all
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import look_up
 from tillhouse.session import Store
@@ -32,7 +38,9 @@ FEWEST_WORDS, MOST_WORDS = 6, 2048
 _NO_CROWD = -1
 # A crowd needs this many members among this many sampled vectors.
 _CROWD_MEMBERS, _CROWD_SAMPLE = 8, 2048
+_ZONE_CELLS = 16
 _FINDINGS = "id bigint, links bigint, root bigint"
+_NO_FINDINGS = pa.schema(dict.fromkeys(("id", "links", "root"), pa.int64())).empty_table()
 
 
 def embedding_components(
@@ -41,7 +49,8 @@ def embedding_components(
     recall: float = 0.995,
     sample_rows: int = 32_768,
     cell_rows: int = 512,
-    tile_rows: int = 2048,
+    tile_rows: int = 8192,
+    wave_copies: float = 2.0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = "label",
@@ -59,36 +68,36 @@ def embedding_components(
         recall: The share of pairs right at the threshold that is found. Closer pairs fare better.
         sample_rows: The most vectors that the codebooks are fitted on. All are indexed.
         cell_rows: The mean number of vectors per cell that the size of the codebooks aims at.
-        tile_rows: The vectors on each side of one comparison. It doesn't affect the result.
+        tile_rows: The vectors on each side of one tile. It doesn't affect the result.
+        wave_copies: About how many copies of the table one wave shuffles. Nor does this.
         label_column: ``None`` compares all vectors.
     """
     if not 0 < threshold < 1 or not 0 < recall <= 1:
         raise ValueError("threshold and recall must lie between 0 and 1")
+    if min(sample_rows, cell_rows, tile_rows, wave_copies) <= 0:
+        raise ValueError("The sizes of samples, cells, tiles and waves must be positive")
     label = F.col(label_column) if label_column else F.lit(0)
     rows = one_per_id(embeddings, id_column, label=label, vector=F.col(vector_column))
     digest = F.struct(*(F.xxhash64(F.lit(n), "label", "vector").alias(f"half{n}") for n in (0, 1)))
     takes_part = has_direction("vector") & F.col("label").isNotNull()
 
     with scratch(embeddings.sparkSession, "embedding-duplicates") as store:
-        rows = store(rows.withColumn("digest", F.when(takes_part, digest)))
+        digests = store(rows.select("id", "label", F.when(takes_part, digest).alias("digest")))
         distinct = store(
-            rows.where("digest IS NOT NULL")
-            .groupBy("digest")
-            .agg(
-                F.min("id").alias("id"),
-                F.count("*").alias("copies"),
-                *(F.any_value(name).alias(name) for name in ("label", "vector")),
-            )
+            digests.where("digest IS NOT NULL")
+            .groupBy("digest", "label")
+            .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         )
         findings = distinct.select(
             "id", (F.col("copies") - 1).alias("links"), F.col("id").alias("root")
         )
         if largest_label := distinct.groupBy("label").count().agg(F.max("count")).first()[0]:
-            sample = sample_matrix(distinct, sample_rows)
+            vectors = rows.join(distinct.select("id", "copies"), "id")
+            sample = sample_matrix(vectors, sample_rows)
             words = min(max(ceil(sqrt(largest_label / cell_rows)), FEWEST_WORDS), MOST_WORDS)
             index = MultiIndex.fit(sample, words, threshold, recall)
-            placed = store(_placed(distinct, index, _crowd_centres(sample, threshold), threshold))
-            compared = _findings_in_cells(placed, threshold, tile_rows, store)
+            placed = store(_placed(vectors, index, _crowd_centres(sample, threshold), threshold))
+            compared = _findings_in_cells(placed, threshold, tile_rows, wave_copies, store)
             findings = store(findings.union(compared).union(_findings_in_crowds(placed)))
 
         links = findings.select(F.col("id").alias("node"), F.col("root").alias("other"))
@@ -98,7 +107,7 @@ def embedding_components(
             "digest", "links", F.coalesce("smallest", "id").alias("smallest")
         )
         component_id = F.coalesce("smallest", "id")
-        result = look_up(rows, linked, ["digest"]).select(
+        result = look_up(digests, linked, ["digest"]).select(
             F.col("id").alias("vec_id"),
             F.zeroifnull("links").alias("n_links"),
             component_id.alias("component_id"),
@@ -153,36 +162,60 @@ def _findings_in_crowds(placed: DataFrame) -> DataFrame:
 
 
 def _findings_in_cells(
-    placed: DataFrame, threshold: float, tile_rows: int, store: Store
+    placed: DataFrame, threshold: float, tile_rows: int, wave_copies: float, store: Store
 ) -> DataFrame:
-    # A crowd with many residents in a cell gets a lane there, where it meets only the others.
-    cell = ["label", "width", "cell"]
-    residents = placed.withColumn("cell", F.col("cells")[0])
-    visitors = placed.withColumn("cell", F.explode("cells"))
+    zone = ["label", "width", "zone"]
+    zones = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / _ZONE_CELLS)))
+    residents = placed.withColumn("zone", F.floor(F.col("cells")[0] / _ZONE_CELLS))
+    visitors = placed.withColumn("zone", F.explode(zones))
+    # A crowd with many residents in a zone gets a lane there, where it meets only the others.
     lanes = store(
         residents.where(F.col("crowd") != _NO_CROWD)
-        .groupBy(*cell, "crowd")
+        .groupBy(*zone, "crowd")
         .count()
-        .where(F.col("count") > tile_rows // 8)
-        .groupBy(*cell)
+        .where(F.col("count") > tile_rows // 32)
+        .groupBy(*zone)
         .agg(F.collect_list("crowd").alias("lanes"))
     )
     own_lane = F.expr(f"if(array_contains(lanes, crowd), crowd, {_NO_CROWD})")
     other_lanes = F.coalesce(F.array_remove("lanes", F.col("crowd")), F.array())
     open_lanes = F.explode(F.array_append(other_lanes, _NO_CROWD))
-    return compare_in_tiles(
-        look_up(visitors, lanes, cell).withColumn("lane", own_lane).drop("lanes"),
-        look_up(residents, lanes, cell).withColumn("lane", open_lanes).drop("lanes"),
-        [*cell, "lane"],
-        partial(_compare_vectors, threshold),
-        _FINDINGS,
-        (tile_rows, tile_rows),
-        store,
-    )
+    waves = ceil(placed.agg(F.avg(F.size(zones) + 1)).first()[0] / wave_copies)
+
+    def findings_of(wave: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64(*zone), F.lit(waves)) == wave
+        sides = (
+            look_up(side.where(is_due), lanes, zone).withColumn("lane", lane).drop("lanes")
+            for side, lane in ((visitors, own_lane), (residents, open_lanes))
+        )
+        compare = partial(_compare_by_cell, threshold, ceil(tile_rows / 4))
+        return compare_in_tiles(
+            *sides, [*zone, "lane"], compare, _FINDINGS, (tile_rows, tile_rows), store
+        )
+
+    return union_all(store(findings_of(wave)) for wave in range(waves))
+
+
+def _compare_by_cell(
+    threshold: float, block_rows: int, visitors: pa.Table, residents: pa.Table
+) -> pa.Table:
+    """The findings of one tile, in which a visitor meets only the residents of cells it visits."""
+
+    def blocks(rows: pa.Table) -> Iterator[pa.Table]:
+        return (rows.slice(start, block_rows) for start in range(0, len(rows), block_rows))
+
+    visited, bounds = arrays.unpack_lists(visitors["cells"])
+    owners, homes = arrays.owners(bounds), pc.list_element(residents["cells"], 0).to_numpy()
+    found = [_NO_FINDINGS]
+    for cell in np.unique(homes):
+        guests, hosts = visitors.take(owners[visited == cell]), residents.filter(homes == cell)
+        meetings = product(blocks(guests), blocks(hosts))
+        found += [_compare_vectors(threshold, *meeting) for meeting in meetings]
+    return pa.concat_tables(found)
 
 
 def _compare_vectors(threshold: float, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """For the vectors that link in one tile: the links they gain, and a root of their group."""
+    """For the vectors that link in one cell: the links they gain, and a root of their group."""
     both = pa.concat_tables([visitors, residents])
     ids, copies, crowds = (both[name].to_numpy() for name in ("id", "copies", "crowd"))
     units = matrix(both["vector"])
