@@ -123,6 +123,15 @@ def test_recall_on_structureless_vectors_beside_a_crowd(embeddings):
     assert recall_of(found, vectors) >= 0.95
 
 
+def test_an_index_measures_its_own_recall(embeddings):
+    vectors = np.random.default_rng(5).standard_normal((1000, 32))
+    rows = embeddings([(key, vector, None) for key, vector in enumerate(vectors.tolist())])
+    coarse, asked = PermutationIndex.build(rows, pivots=16, depth=4), rows.where("vec_id % 50 = 0")
+    expected = recall_of(coarse.search(asked, first_look=5), vectors)
+    assert expected < 1 and coarse.recall(asked, first_look=5) == pytest.approx(expected)
+    assert coarse.recall(embeddings([])) == 1
+
+
 def test_recall_of_the_query(spark, sample):
     rows = sorted(queries.read_table(spark, sample.path, "embeddings").collect())
     found = queries.nearest_neighbours(spark, sample.path)

@@ -8,6 +8,7 @@ The inverted files are split by vector into even shards, so no popular pivot or
 makes a task larger. Queries go to the shards in blocks, and only each shard's best few come back.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -91,6 +92,18 @@ class PermutationIndex:
         ranked = found.withColumn("rank", F.row_number().over(nearest_first))
         return ranked.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
+    def recall(self, queries: DataFrame, **options) -> float:
+        """The share of the queries' true neighbours that :meth:`search` finds with these options.
+
+        The true ones come from comparing each query with every vector, so on a large index a sample
+        of queries is the thing to pass. If there is nothing to find, the recall is 1.
+        """
+        pair = ["query_id", "vec_id"]
+        exact = self.search(queries, **options | {"first_look": sys.maxsize}).select(*pair)
+        checked = exact.join(self.search(queries, **options), pair, "left")
+        found, wanted = checked.agg(F.count("rank"), F.count("*")).first()
+        return found / wanted if wanted else 1.0
+
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vectors = one_per_id(rows, id_column, vector=F.col(vector_column))
