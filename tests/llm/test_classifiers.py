@@ -81,6 +81,21 @@ def test_one_view_teaches_the_other_what_no_label_showed(documents, frame):
     assert sizes == [1, 2]
 
 
+def test_words_too_rare_for_a_weight_of_their_own_count_together(documents, frame):
+    # Sixty made-up insults, of which each labelled one occurs in only six documents.
+    insults = [f"zz{first}{second}" for first in "abcdef" for second in "abcdefghij"]
+
+    def text(n: int) -> str:
+        chosen = [insults[(n // 10 * step + step) % 60] for step in (1, 7, 11) if n % 10 == 0]
+        return " ".join([prose(n, 40), *chosen])
+
+    docs = documents([text(n) for n in range(1600)])
+    labels = frame([(n, None, int(n % 10 == 0)) for n in range(1200)], LABELS)
+    scored = score_documents(docs, co_train(docs, labels, settings=CoTraining(passes=0)))
+    caught = {row.doc_id for row in scored.where("doc_id >= 1200 AND toxic_score > 0.5").collect()}
+    assert caught <= set(range(1200, 1600, 10)) and len(caught) >= 36
+
+
 def test_odd_documents_and_labels_get_defined_scores(documents, frame):
     rows = [*enumerate(ODD_TEXTS), *[(20, prose(1, 40))] * 2, (21, "$$$ !!!"), (None, prose(2, 40))]
     labels = [(20, 1, 0), (20, 1, 0), (21, 0, None), (4, 0, 0), (4, 1, 0)]

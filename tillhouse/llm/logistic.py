@@ -14,13 +14,23 @@ class Sparse(NamedTuple):
     shape: tuple[int, int]
     rows: np.ndarray
     columns: np.ndarray
-    values: np.ndarray | float = 1.0
+    values: np.ndarray
 
     @classmethod
     def of(cls, dense: np.ndarray) -> "Sparse":
         rows, columns = np.nonzero(dense)
         return cls(dense.shape, rows, columns, dense[rows, columns])
 
+    def with_ones(self, width: int, rows: np.ndarray, columns: np.ndarray) -> "Sparse":
+        """This matrix and ``width`` more columns, which hold a one at the given places."""
+        height, start = self.shape
+        return Sparse(
+            (height, start + width),
+            np.append(self.rows, rows),
+            np.append(self.columns, start + columns.astype(np.intp)),
+            np.append(self.values, np.ones(len(rows))),
+        )
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum. There is one more weight than columns, the intercept."""
         terms = weights[self.columns] * self.values

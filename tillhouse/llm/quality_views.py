@@ -21,6 +21,12 @@ _TOKEN_BITS = 22
 # The content view keeps this many tokens at most, and only those whose G statistic reaches this
 # value. One token in a million does by chance.
 _MOST_TOKENS, _LEAST_EVIDENCE = 8192, 24.0
+# The prior odds that a token marks the rarer class, and the share of its rows that then lie in it.
+_HINT_PRIOR, _HINT_PURITY = 1e-4, 0.9
+# A token in more rows than this has a reliable weight of its own, and is no hint.
+_MOST_HINT_ROWS = 50
+# What 0, 1, 2 and more hints count for. Large steps keep the penalty from shrinking their weight.
+_HINT_STEPS = np.array([0.0, 3.0, 6.0, 9.0])
 # Shares are damped by this many imagined bytes or words, so that a tiny text isn't an extreme.
 _DAMPING_BYTES, _DAMPING_WORDS = 60, 10
 
@@ -71,33 +77,47 @@ def describe(texts: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class ContentView:
-    """Logistic regression on the presence of the tokens that tell the two classes apart."""
+    """Logistic regression on the presence of the tokens that tell the two classes apart.
+
+    Many words that mark the rarer class are too rare for a reliable weight each. These ``hints``
+    also share one, set against the text's number of tokens, since a long text has some by chance.
+    """
 
     vocabulary: np.ndarray
+    hints: np.ndarray
     weights: np.ndarray | None = None
 
     @classmethod
     def fit(cls, rows: pa.RecordBatch, labels: np.ndarray) -> "ContentView":
-        tokens, bounds = arrays.unpack(rows["tokens"], np.int32)
-        marked = np.sort(tokens << 1 | np.repeat(labels.astype(np.int32), np.diff(bounds)))
-        runs = arrays.run_bounds(marked >> 1)
-        having, positive = np.diff(runs), np.diff(arrays.bounds_of(marked & 1)[runs])
+        tokens, having, positive = _token_counts(rows, labels)
         common = np.flatnonzero(having > 2)
         evidence = _g_statistic(having[common], positive[common], len(labels), labels.sum())
         best = np.argsort(-evidence, kind="stable")[:_MOST_TOKENS]
-        view = cls(marked[runs[common[best[evidence[best] >= _LEAST_EVIDENCE]]]] >> 1)
-        return replace(view, weights=logistic.fit(view._matrix(rows), labels, penalty=0.5))
+        vocabulary = tokens[common[best[evidence[best] >= _LEAST_EVIDENCE]]]
+
+        share, rare = positive.sum() / having.sum(), having <= _MOST_HINT_ROWS
+        tokens, positive, negative = tokens[rare], positive[rare], (having - positive)[rare]
+        view = cls(vocabulary, tokens[_is_hint(positive, negative, share)])
+        # A row's hints are chosen without that row, or they would look more telling than they are.
+        hint_counts = np.where(
+            labels == 1,
+            _count_among(rows, tokens[_is_hint(positive - 1, negative, share)]),
+            _count_among(rows, tokens[_is_hint(positive, negative - 1, share)]),
+        )
+        features = view._matrix(rows, hint_counts)
+        return replace(view, weights=logistic.fit(features, labels, penalty=0.5))
 
     def margins(self, rows: pa.RecordBatch) -> np.ndarray:
-        return self._matrix(rows).times(self.weights)
+        return self._matrix(rows, _count_among(rows, self.hints)).times(self.weights)
 
-    def _matrix(self, rows: pa.RecordBatch) -> Sparse:
+    def _matrix(self, rows: pa.RecordBatch, hint_counts: np.ndarray) -> Sparse:
         tokens, bounds = arrays.unpack(rows["tokens"], np.int32)
         numbers = np.zeros(2**_TOKEN_BITS, np.int16)
         numbers[self.vocabulary] = np.arange(1, len(self.vocabulary) + 1)
         known = np.flatnonzero(numbers[tokens])
         owners, columns = arrays.owners(known.searchsorted(bounds)), numbers[tokens[known]] - 1
-        return Sparse((len(rows), len(self.vocabulary)), owners, columns.astype(np.intp))
+        pooled = _HINT_STEPS.take(hint_counts, mode="clip"), np.log1p(np.diff(bounds) / 100)
+        return Sparse.of(np.column_stack(pooled)).with_ones(len(self.vocabulary), owners, columns)
 
 
 @dataclass(frozen=True)
@@ -120,18 +140,37 @@ class PageView:
     def _matrix(self, rows: pa.RecordBatch) -> Sparse:
         scaled = Sparse.of(np.clip((_measures(rows) - self.means) / self.spreads, -6, 6))
         tags, bounds = arrays.unpack_lists(rows["tags"])
-        return Sparse(
-            (len(rows), len(self.means) + TAG_BUCKETS),
-            np.append(scaled.rows, arrays.owners(bounds)),
-            np.append(scaled.columns, len(self.means) + tags),
-            np.append(scaled.values, np.ones(len(tags))),
-        )
+        return scaled.with_ones(TAG_BUCKETS, arrays.owners(bounds), tags)
 
 
 def _measures(rows: pa.RecordBatch) -> np.ndarray:
     return arrays.unpack_lists(rows["measures"])[0].reshape(len(rows), -1)
 
 
+def _token_counts(rows: pa.RecordBatch, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct tokens, how many rows have each, and how many of those rows are positive."""
+    tokens, bounds = arrays.unpack(rows["tokens"], np.int32)
+    marked = np.sort(tokens << 1 | np.repeat(labels.astype(np.int32), np.diff(bounds)))
+    runs = arrays.run_bounds(marked >> 1)
+    return marked[runs[:-1]] >> 1, np.diff(runs), np.diff(arrays.bounds_of(marked & 1)[runs])
+
+
+def _count_among(rows: pa.RecordBatch, wanted: np.ndarray) -> np.ndarray:
+    """How many of the wanted tokens each row has."""
+    tokens, bounds = arrays.unpack(rows["tokens"], np.int32)
+    is_wanted = np.zeros(2**_TOKEN_BITS, bool)
+    is_wanted[wanted] = True
+    return np.diff(np.flatnonzero(is_wanted[tokens]).searchsorted(bounds))
+
+
+def _is_hint(positive: np.ndarray, negative: np.ndarray, share: float) -> np.ndarray:
+    """Whether a token probably marks the rarer class, if that share of all tokens is positive."""
+    if share > 0.5:
+        return _is_hint(negative, positive, 1 - share)
+    gain, loss = np.log(_HINT_PURITY / share), np.log((1 - share) / (1 - _HINT_PURITY))
+    return positive * gain - negative * loss > -np.log(_HINT_PRIOR)
+
+
 def _g_statistic(having: np.ndarray, positive: np.ndarray, rows: int, positives: int) -> np.ndarray:
     """Twice the log-likelihood gained by giving the rows with a token their own class share."""
 
