@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, edited, groups_of, prose
+from tests.llm.corpus import DOCUMENT, ODD_TEXTS, edited, groups_of, prose
 from tillhouse.llm import bag_minhash, queries
 from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 
@@ -95,6 +95,12 @@ def test_dropping_keeps_one_of_each_with_all_its_columns(documents):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, 4, None])
 
 
+def test_the_other_columns_decide_between_rows_of_one_id_and_text(documents):
+    rows = [(1, "one", "b"), (1, "one", "a"), (2, None, "a"), (2, None, "b")]
+    kept = drop_near_duplicates(documents(rows, {**DOCUMENT, "source": "string"}))
+    assert sorted(kept.select("doc_id", "text", "source").collect()) == rows[1:3]
+
+
 def test_no_rows_give_no_rows(documents):
     assert near_duplicate_classes(documents([])).collect() == []
 

@@ -85,7 +85,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`near_duplicate_classes` keeps, with all their columns.
 
-    Of rows that agree in both id and text, only one stays.
+    Of rows that agree in both id and text, the one stays whose other columns sort first as text.
     """
     duplicates = _duplicates(id_and_text(docs, id_column, text_column), similarity)
     rows = docs.select(
@@ -93,7 +93,8 @@ def drop_near_duplicates(
         F.xxhash64(docs[text_column]).alias("version"),
         F.struct("*").alias("row"),
     )
-    copy_no = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy("version"))
+    others = F.col("row").withField(text_column, F.lit("")).cast("string")
+    copy_no = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy(others))
     originals = rows.join(duplicates, "doc_id", "left_anti")
     return originals.withColumn("copy_no", copy_no).where("copy_no = 1").select("row.*")
 
