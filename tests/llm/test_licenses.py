@@ -16,19 +16,21 @@ def bigrams_of(text: str) -> set:
     return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
 
 
-KNOWN = [(bigrams_of(text), TERMS.index(terms), name) for name, terms, text in TEMPLATES]
+KNOWN = [
+    (bigrams_of(text), TERMS.index(terms), name, base) for name, terms, text, base in TEMPLATES
+]
 
 
 def scan_by_hand(text: str | None, threshold: float) -> tuple:
     breaks, matches = (r"\Z", r"\n[ \t\r#*/;-]*\n", r"\n", r"[.!?]\s"), []
     for own in map(bigrams_of, {part for mark in breaks for part in re.split(mark, text or "")}):
-        dice, rank, name = max(
+        dice, rank, name, base = max(
             (2 * len(own & b) / (len(own) + len(b)), *rest) for b, *rest in KNOWN
         )
         if dice >= threshold:
-            matches.append((rank, dice, name))
-    _, dice, name = max(matches, default=[None] * 3)
-    return name, dice, sorted({name for *_, name in matches})
+            matches.append((rank, bool(base), dice, name, base))
+    *_, dice, name, _ = max(matches, default=[None] * 5)
+    return name, dice, sorted({name for *_, name, _ in matches} - {base for *_, base in matches})
 
 
 def found_in(scanned) -> dict:
@@ -50,7 +52,8 @@ def test_pruning_loses_no_match(documents, threshold):
 
 
 def test_headers_in_comments_and_several_licences_under_one_id(documents):
-    header = "".join(f"# {line.strip()}\n" for line in TEMPLATES[1].text.splitlines())
+    grant = next(template.text for template in TEMPLATES if template.license == "MIT")
+    header = "".join(f"# {line.strip()}\n" for line in grant.splitlines())
     rows = [
         (1, f"import this\n\n# Copyright 2020 A Made-Up Author\n#\n{header}\n{prose(1, 90)}"),
         *[(2, "RELEASED UNDER THE MIT LICENCE")] * 2,
@@ -64,6 +67,46 @@ def test_headers_in_comments_and_several_licences_under_one_id(documents):
     }
 
 
+def test_licence_files_as_projects_lay_them_out(documents):
+    # The copyright holder is made up for the test.
+    heading = "Copyright (c) 2020 Nobody Ltd.\nAll rights reserved.\n"
+    two_clauses = f"""{heading}
+        Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:
+
+        * Redistributions of source code must retain the above copyright notice, this
+          list of conditions and the following disclaimer.
+
+        * Redistributions in binary form must reproduce the above copyright notice,
+          this list of conditions and the following disclaimer in the documentation
+          and/or other materials provided with the distribution.
+    """
+    three_clauses = f"""{two_clauses}
+        * Neither the name of Nobody Ltd nor the names of its contributors may be used to
+          endorse or promote products derived from this software without specific prior
+          written permission.
+    """
+    texts = [
+        heading,
+        two_clauses,
+        three_clauses,
+        f"{three_clauses}\nProprietary and confidential",
+        "   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n\nPreamble",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without\nfee is hereby granted, provided that the above copyright notice and this "
+        "permission\nnotice appear in all copies.",
+    ]
+    scanned = scan_licenses(documents(texts)).orderBy("doc_id")
+    assert scanned.select("license", "terms", "licenses").collect() == [
+        ("All-Rights-Reserved", "rights-reserved", ["All-Rights-Reserved"]),
+        ("BSD-2-Clause", "permissive", ["All-Rights-Reserved", "BSD-2-Clause"]),
+        ("BSD-3-Clause", "permissive", ["All-Rights-Reserved", "BSD-3-Clause"]),
+        ("Proprietary", "proprietary", ["All-Rights-Reserved", "BSD-3-Clause", "Proprietary"]),
+        ("LGPL-2.1", "copyleft", ["LGPL-2.1"]),
+        ("ISC", "permissive", ["ISC"]),
+    ]
+
+
 def test_no_rows_give_no_rows(documents):
     assert scan_licenses(documents([])).collect() == []
 

@@ -4,13 +4,18 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A text by which a licence is known. ``extends`` names one whose wording that one contains."""
+
     license: str
     terms: str
     text: str
+    extends: str = ""
 
 
-# Kinds of terms, from the most open to the most restrictive.
+# Kinds of terms, in rising precedence. A bare reservation of rights also heads many open licences,
+# so it counts only where nothing else is said. The rest go from open to restrictive.
 TERMS = (
+    "rights-reserved",
     "public-domain",
     "permissive",
     "copyleft",
@@ -26,14 +31,32 @@ _NAMES = {
     "Apache-2.0": ("permissive", ["the Apache License, Version 2.0", "the Apache 2.0 License"]),
     "BSD-2-Clause": ("permissive", ["the BSD 2-Clause License"]),
     "BSD-3-Clause": ("permissive", ["the BSD 3-Clause License"]),
+    "0BSD": ("permissive", ["the BSD Zero Clause License"]),
+    "Zlib": ("permissive", ["the zlib License"]),
+    "BSL-1.0": ("permissive", ["the Boost Software License, Version 1.0"]),
+    "PSF-2.0": ("permissive", ["the Python Software Foundation License Version 2"]),
+    "MPL-1.1": ("copyleft", ["the Mozilla Public License, version 1.1"]),
     "MPL-2.0": ("copyleft", ["the Mozilla Public License, version 2.0"]),
-    "GPL-2.0": ("copyleft", ["the GNU General Public License, version 2"]),
-    "GPL-3.0": ("copyleft", ["the GNU General Public License, version 3"]),
-    "LGPL-3.0": ("copyleft", ["the GNU Lesser General Public License, version 3"]),
-    "AGPL-3.0": ("copyleft", ["the GNU Affero General Public License, version 3"]),
+    "EPL-2.0": ("copyleft", ["the Eclipse Public License 2.0"]),
     "CC0-1.0": ("public-domain", ["CC0 1.0 Universal"]),
     "Unlicense": ("public-domain", ["the Unlicense"]),
 }
+# The GNU licences: their names, versions and dates.
+_GNU = {
+    "GPL-1.0": ("General Public", "1", "February 1989"),
+    "GPL-2.0": ("General Public", "2", "June 1991"),
+    "GPL-3.0": ("General Public", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public", "3", "19 November 2007"),
+    "GFDL-1.2": ("Free Documentation", "1.2", "November 2002"),
+    "GFDL-1.3": ("Free Documentation", "1.3", "3 November 2008"),
+}
+_NAMES |= {
+    key: ("copyleft", [f"the GNU {name} License, version {version}"])
+    for key, (name, version, _) in _GNU.items()
+}
 # The Creative Commons licences: their elements in short and in full, and their terms.
 _COMMONS = [
     ("BY", "Attribution", "permissive"),
@@ -52,18 +75,25 @@ _NAMES |= {
 }
 _NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
-modification, are permitted provided that the following conditions are met: 1. Redistributions of
-source code must retain the above copyright notice, this list of conditions and the following
-disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list
-of conditions and the following disclaimer in the documentation and/or other materials provided
-with the distribution."""
+# Licence files set these as one paragraph or as several.
+_BSD_PARTS = (
+    """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met:""",
+    """1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer.""",
+    """2. Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution.""",
+)
+_BSD_CONDITIONS = " ".join(_BSD_PARTS)
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
+_EXTENDS = {"BSD-3-Clause": "BSD-2-Clause", "ISC": "0BSD"}
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU {}General Public License as published by the Free Software Foundation, either
-version {} of the License, or (at your option) any later version."""
+terms of the GNU {} License as published by the Free Software Foundation, either version {} of the
+License, or (at your option) any later version."""
+_GNU_TITLE = "GNU {} License, Version {}, {}"
 
 # The paragraphs by which a full licence text or a source file's header is known.
 _PARAGRAPHS = [
@@ -86,7 +116,29 @@ _PARAGRAPHS = [
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     ),
-    ("BSD-2-Clause", _BSD_CONDITIONS),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
+    (
+        "Apache-2.0",
+        """2. Grant of Copyright License. Subject to the terms and conditions of this License, each
+        Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge,
+        royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of,
+        publicly display, publicly perform, sublicense, and distribute the Work and such Derivative
+        Works in Source or Object form.""",
+    ),
+    (
+        "0BSD",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        without fee is hereby granted.""",
+    ),
+    (
+        "Zlib",
+        """Permission is granted to anyone to use this software for any purpose, including
+        commercial applications, and to alter it and redistribute it freely, subject to the
+        following restrictions:""",
+    ),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("PSF-2.0", "Python Software Foundation License Version 2"),
+    *(("BSD-2-Clause", text) for text in (_BSD_CONDITIONS, *_BSD_PARTS)),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_THIRD_CLAUSE}"),
     ("BSD-3-Clause", _BSD_THIRD_CLAUSE),
     (
@@ -94,16 +146,24 @@ _PARAGRAPHS = [
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at""",
     ),
-    ("GPL-2.0", _GNU_HEADER.format("", 2)),
-    ("GPL-3.0", _GNU_HEADER.format("", 3)),
-    ("LGPL-3.0", _GNU_HEADER.format("Lesser ", 3)),
-    ("AGPL-3.0", _GNU_HEADER.format("Affero ", 3)),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    *((key, _GNU_TITLE.format(*parts)) for key, parts in _GNU.items()),
+    *((key, _GNU_HEADER.format(*parts)) for key, parts in _GNU.items() if "GPL" in key),
+    ("CC0-1.0", "CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
 TEMPLATES = (
-    Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
-    *(Template(key, _NAMES[key][0], text) for key, text in _PARAGRAPHS),
+    Template("All-Rights-Reserved", "rights-reserved", "All rights reserved."),
+    Template("Proprietary", "proprietary", "Proprietary and confidential."),
+    Template(
+        "Proprietary",
+        "proprietary",
+        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+    ),
+    *(Template(key, _NAMES[key][0], text, _EXTENDS.get(key, "")) for key, text in _PARAGRAPHS),
     *(Template(key, _NAMES[key][0], f"SPDX-License-Identifier: {key}") for key in _NAMES),
     *(
         Template(key, terms, notice.format(name))

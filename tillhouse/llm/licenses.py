@@ -41,8 +41,9 @@ def scan_licenses(
     """One row per ``doc_id``, with all its ``licenses`` and the strictest one in detail.
 
     ``license``, ``terms``, ``dice`` and ``passage`` describe the match with the most restrictive
-    terms. Each passage counts only for its closest template. Ties go to the stricter terms, then to
-    the higher coefficient and the last name.
+    terms, though a bare "All rights reserved" yields to any licence. Of equal terms, a match that
+    extends another licence comes first, then the higher coefficient and the last name. Each passage
+    counts only for its closest template, and a licence that a match extends isn't listed.
 
     A text without a match, such as a null or empty one, has no licences and nulls in the other
     columns. Rows that share an id, null included, are reported together. Other columns are ignored,
@@ -69,14 +70,15 @@ def scan_licenses(
         .withColumn("dice", F.when(fits, dice))
         .where(F.col("dice") >= threshold)
         .groupBy("doc_id", "passage")
-        .agg(F.max(F.struct("dice", "strictness", "license", "terms")).alias("match"))
+        .agg(F.max(F.struct("dice", "strictness", "license", "terms", "extends")).alias("match"))
         .select("doc_id", "passage", "match.*")
     )
-    match = F.struct("strictness", "dice", "license", "terms", "passage")
+    match = F.struct("strictness", F.col("extends") != "", "dice", "license", "terms", "passage")
+    named = F.array_except(F.collect_set("license"), F.collect_set("extends"))
     return (
         closest.unionByName(texts.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.max(match).alias("top"), F.sort_array(F.collect_set("license")).alias("licenses"))
+        .agg(F.max(match).alias("top"), F.sort_array(named).alias("licenses"))
         .select("doc_id", "top.license", "top.terms", "top.dice", "top.passage", "licenses")
     )
 
@@ -100,7 +102,8 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
         for template in templates
     )
     return (
-        spark.sql(f"SELECT * FROM VALUES {rows} AS templates(strictness, license, terms, text)")
+        spark.sql(f"VALUES {rows}")
+        .toDF("strictness", *Template._fields)
         .withColumn("words", normalised_words(F.col("text")))
         .withColumn("template_bigrams", word_bigrams(F.col("words")))
         .drop("text")
