@@ -5,7 +5,8 @@ are reduced to lower-case words. Two bounds skip comparisons that can't reach th
 
 * A passage and a template must have numbers of bigrams within a factor ``t / (2 - t)`` of each
   other. Each template is listed under the sizes that it allows, which makes this an equi-join.
-* A passage must share that fraction of a template's bigrams, and so contain one of its *cue* words.
+* A passage must share that fraction of a template's bigrams, and so contain one of its *cues*, the
+  longest of them. Ordinary prose rarely has any, so most texts are dropped after one look.
 
 Only the matches are shuffled.
 """
@@ -56,7 +57,7 @@ def scan_licenses(
     texts = id_and_text(docs, id_column, text_column)
     known = _template_table(docs.sparkSession, templates)
     least_share = threshold / (2 - threshold) - _ROUNDING
-    cues = _cue_words([row.words for row in known.select("words").collect()], least_share)
+    cues = _cue_bigrams([row.words for row in known.select("words").collect()], least_share)
 
     size, own_size = F.size("bigrams"), F.size("template_bigrams")
     allowed = F.sequence(_size_class(own_size * least_share), _size_class(own_size / least_share))
@@ -110,24 +111,27 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     )
 
 
-def _cue_words(templates: Sequence[Sequence[str]], least_share: float) -> list[str]:
-    """Words without any of which a passage shares too few bigrams with every template.
+def _cue_bigrams(templates: Sequence[Sequence[str]], least_share: float) -> list[str]:
+    """Bigrams without any of which a passage shares too few with every template.
 
-    Long words are taken first, as they tend to be the rarer ones.
+    Those of two long words are taken first, as they tend to be the rarer ones.
     """
-    cues: set[str] = set()
-    for words in templates:
+    cues: set[tuple[str, str]] = set()
+    for words in sorted(templates, key=len):
         bigrams = set(pairwise(words))
-        for word in sorted(set(words), key=lambda word: (-len(word), word)):
-            if sum(cues.isdisjoint(bigram) for bigram in bigrams) < least_share * len(bigrams):
+        for bigram in sorted(bigrams, key=lambda pair: (-len(pair[0]) * len(pair[1]), pair)):
+            if len(bigrams - cues) < least_share * len(bigrams):
                 break
-            cues.add(word)
-    return sorted(cues)
+            cues.add(bigram)
+    return sorted(map(" ".join, cues))
 
 
 def _passages(texts: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """``doc_id``, ``passage`` and ``bigrams`` for each part of a text that has a cue word."""
-    cue_list = F.split(F.lit(" ".join(cues)), " ")
+    """``doc_id``, ``passage`` and ``bigrams`` for each part of a text that has a cue."""
+    # Spark turns a list of literals into a hash set once per task. The list can't be empty.
+    listed = ", ".join(map(sql_text, cues or [""]))
+    is_cue = f"(first, second) -> concat(first, ' ', second) IN ({listed})"
+    has_cue = f"array_contains(zip_with(words, slice(words, 2, size(words)), {is_cue}), true)"
     parts = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _PASSAGE_BREAKS))
 
     def once(value: Column) -> Column:
@@ -135,10 +139,11 @@ def _passages(texts: DataFrame, cues: Sequence[str]) -> DataFrame:
         return F.explode_outer(F.array(value))
 
     return (
-        texts.where(F.arrays_overlap(normalised_words(F.col("text")), cue_list))
+        texts.withColumn("words", once(normalised_words(F.col("text"))))
+        .where(has_cue)
         .select("doc_id", F.explode_outer(F.array_distinct(parts)).alias("passage"))
         .withColumn("words", once(normalised_words(F.col("passage"))))
-        .where(F.arrays_overlap("words", cue_list))
+        .where(has_cue)
         .select("doc_id", "passage", once(word_bigrams(F.col("words"))).alias("bigrams"))
     )
 
