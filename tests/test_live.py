@@ -10,7 +10,8 @@ from tests.support import by_hand
 from tests.support.compare import assert_same_rows
 from tests.support.folders import InputFolder
 from tillhouse.entities import ATTENDANCE, DEVICE_EVENT, REVENUE, SALE, STORE
-from tillhouse.governance.shares import SUBSIDIARY_B, Export
+from tillhouse.files import Folder
+from tillhouse.governance.shares import SUBSIDIARY_A, SUBSIDIARY_B, Export
 from tillhouse.plans import live
 from tillhouse.plans.sql import plain_sql
 from tillhouse.sources.inputs import Inputs
@@ -23,6 +24,9 @@ def sale(sales_id: str, store_id: str, day: int) -> tuple:
     return sales_id, store_id, "Pan", 2, 1.25, 2.5, "Cash", date(2025, 1, day)
 
 
+OLD_SALE = (*sale("S1", "A", 1)[:-1], date(2020, 1, 1))
+
+
 def expected_share(source: InputFolder, after: InputFolder) -> list[tuple]:
     """The batch export over raw tables to which all changes have been applied."""
     for entity in (SALE, STORE):
@@ -59,6 +63,55 @@ def test_the_sales_export_follows_sales_and_stores(spark, odd, folder):
     assert_same_rows(live.keep_sales_share_current(spark, odd.path), expected)
 
 
+@pytest.fixture
+def sales_export(spark, folder, warehouse, tmp_path):
+    """Subsidiary A's export, and a function that sends changes and returns what it then holds."""
+    export = Export(spark, SUBSIDIARY_A, str(tmp_path / "exports"))
+
+    def after(entity=SALE, action="INSERT", *images: tuple) -> list[tuple]:
+        folder.add_changes(entity, [(1, action, False, image) for image in images])
+        keep_export_current(warehouse, Inputs(spark, folder.path), export, once=True)
+        assert export.read().columns == list(export.view.columns)
+        return sorted(export.read().select("sales_id", "city").collect())
+
+    return export, after
+
+
+def test_the_sales_export_renews_only_the_periods_that_changed(folder, sales_export):
+    export, after = sales_export
+    folder.add_raw(SALE, [OLD_SALE, sale("S2", "A", 1)])
+    assert after() == [("S1", None), ("S2", None)]
+    old_period, _ = sorted(export.read().inputFiles())
+
+    assert after(SALE, "DELETE", sale("S2", "A", 1)) == [("S1", None)]
+    assert after(SALE, "INSERT", sale("S3", "A", 2)) == [("S1", None), ("S3", None)]
+    assert sorted(export.read().inputFiles())[:-1] == [old_period]
+    assert after(STORE, "INSERT", ("A",) * 6) == [("S1", "A"), ("S3", "A")]
+    assert after(SALE, "DELETE", OLD_SALE, sale("S3", "A", 2)) == []
+
+
+def test_the_sales_export_recovers_from_a_stop_and_from_another_writer(
+    spark, folder, sales_export, monkeypatch
+):
+    export, after = sales_export
+    folder.add_raw(SALE, [OLD_SALE])
+    after()
+    move = Folder.move
+
+    def stop_before_delivery(root: Folder, name: str, new_name: str) -> None:
+        if new_name.startswith(SUBSIDIARY_A.consumer):
+            raise RuntimeError("simulated crash")
+        move(root, name, new_name)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="simulated crash"):
+        patched.setattr(Folder, "move", stop_before_delivery)
+        after(SALE, "INSERT", sale("S2", "A", 1))
+    assert after() == [("S1", None), ("S2", None)]
+
+    export.read().write.parquet(export.path, mode="append")
+    assert after() == [("S1", None), ("S2", None)]
+
+
 def test_the_export_follows_a_store_that_comes_late_and_goes(spark, folder, warehouse, tmp_path):
     def exported():
         export = Export(spark, SUBSIDIARY_B, str(tmp_path / "exports"))

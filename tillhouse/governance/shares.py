@@ -1,6 +1,8 @@
 """Exports for consumers outside the company. Their files never hold a clear masked value."""
 
 import uuid
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.files import Folder
 from tillhouse.functions.convert import conform
 from tillhouse.governance.views import SALES_WITH_STORE, STORE_PERFORMANCE, FinalRows, View
+from tillhouse.schema import no_rows
+from tillhouse.warehouse.table import PART
+
+# The position of each table that an export was made from, by the table's path.
+SourceState = Mapping[str, int]
 
 
 @dataclass(frozen=True)
@@ -35,27 +42,77 @@ class Export:
         self.spark, self.view = spark, share.view
         self._root, self._name = Folder(spark, folder), f"{share.consumer}/{share.view.name}"
         self.path = f"{self._root.path}/{self._name}"
-        self.source_state: object = None
+        self._state: SourceState = {}
+        self._files: set[str] = set()
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
+    def source_state(self) -> SourceState:
+        """What the copy was made from; empty unless it is exactly the one this object wrote."""
+        return self._state if self._files_in(self._name) == self._files else {}
+
     def write(self, final_rows: FinalRows) -> None:
         """Replace the export. Consumers hold no role, so every mask applies."""
-        self.write_masked(self.view.rows(final_rows, role=None))
+        self.write_masked(self.view.rows(final_rows, role=None), {})
+
+    def write_masked(
+        self, rows: DataFrame, source_state: SourceState, kept_parts: Collection[str] = ()
+    ) -> None:
+        """Replace the export with rows of its view, and remember what they were made from.
+
+        If the rows have a ``part`` column, it starts the names of their files. The next write by
+        this object can then leave the files of ``kept_parts`` alone and bring only the other rows.
+        """
+        with self._unfinished() as fresh:
+            self._write_flat(rows, fresh)
+            if kept_parts:
+                self._swap_files(fresh, kept_parts)
+            else:
+                self._swap_folder(fresh)
+        self._state, self._files = source_state, self._files_in(self._name)
 
-    def write_masked(self, rows: DataFrame, source_state: object = None) -> None:
-        """Replace the export with rows of its view, and remember what they were made from."""
-        root, version = self._root, f"{self._name}-{uuid.uuid4().hex}"
-        unfinished = f"_unfinished/{version}"
-        root.note_created(unfinished)
+    @contextmanager
+    def _unfinished(self) -> Iterator[str]:
+        """A name out of the consumer's reach. What is left there goes at the end of the block."""
+        name = f"_unfinished/{self._name}-{uuid.uuid4().hex}"
+        self._root.note_created(name)
         try:
-            conform(rows, self.view.columns).write.parquet(f"{root.path}/{unfinished}")
-            root.remove_if_created(self._name)
-            if root.has(self._name):
-                root.move(self._name, f"_replaced/{version}")
-            root.move(unfinished, self._name)
-            root.note_created(self._name)
+            yield name
         finally:
-            root.remove_if_created(unfinished)
-        self.source_state = source_state
+            self._root.remove_if_created(name)
+
+    def _write_flat(self, rows: DataFrame, name: str) -> None:
+        root, partitioning = self._root, {PART: "string"} if PART in rows.columns else {}
+        writer = conform(rows, {**self.view.columns, **partitioning}).write
+        writer.partitionBy(*partitioning).parquet(f"{root.path}/{name}")
+        # As subfolders, the parts would show the consumer a column that the view doesn't have.
+        for folder in root.matching(f"{name}/{PART}=*"):
+            for file in self._files_in(folder):
+                root.move(f"{folder}/{file}", f"{name}/{folder.rpartition('=')[2]}.{file}")
+            root.remove_if_created(folder)
+        if not self._files_in(name):
+            no_rows(self.spark, self.view.columns).write.parquet(f"{root.path}/{name}", "append")
+
+    def _swap_folder(self, fresh: str) -> None:
+        root = self._root
+        root.remove_if_created(self._name)
+        if root.has(self._name):
+            root.move(self._name, f"_replaced/{self._name}-{uuid.uuid4().hex}")
+        root.move(fresh, self._name)
+        root.note_created(self._name)
+
+    def _swap_files(self, fresh: str, kept_parts: Collection[str]) -> None:
+        root = self._root
+        # The copy is withdrawn meanwhile, so that the consumer never lists a part of it.
+        with self._unfinished() as withdrawn:
+            root.move(self._name, withdrawn)
+            for file in self._files:
+                if file.partition(".")[0] not in kept_parts:
+                    root.remove_if_created(f"{withdrawn}/{file}")
+            for file in self._files_in(fresh):
+                root.move(f"{fresh}/{file}", f"{withdrawn}/{file}")
+            root.move(withdrawn, self._name)
+
+    def _files_in(self, name: str) -> set[str]:
+        return {path.rpartition("/")[2] for path in self._root.matching(f"{name}/[^_]*")}

@@ -6,14 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.entities import Entity
-from tillhouse.governance.shares import Export
-from tillhouse.governance.views import STORE_PERFORMANCE, STORE_PERFORMANCE_FROM_SUMS
+from tillhouse.entities import SALE, Entity
+from tillhouse.governance import views
+from tillhouse.governance.shares import Export, SourceState
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.summaries import STORE_REVENUE, STORE_SALES
 from tillhouse.streaming.sync import seed_if_new, sync
+from tillhouse.warehouse.finals import open_final
 from tillhouse.warehouse.layout import Warehouse
+from tillhouse.warehouse.partitions import clustered
+from tillhouse.warehouse.table import PART
 
 
 def keep_export_current(
@@ -31,7 +34,7 @@ def keep_export_current(
 
 
 def refresh_export(warehouse: Warehouse, export: Export) -> None:
-    """Replace the export, unless this object has written it from the tables as they are now."""
+    """Renew the export, unless this object has written it from the tables as they are now."""
     tables = [warehouse.final(entity) for entity in export.view.sources]
     with ExitStack() as held:
         for table in sorted(tables, key=lambda table: table.path):
@@ -39,13 +42,36 @@ def refresh_export(warehouse: Warehouse, export: Export) -> None:
         state = {table.path: table.position() for table in tables}
         if missing := [path for path, position in state.items() if not position]:
             raise ValueError(f"{', '.join(missing)} must be written before it can be exported")
-        if state != export.source_state:
-            export.write_masked(_masked_rows(warehouse, export), state)
+        if state == (exported := export.source_state()):
+            return
+        if export.view is views.SALES_WITH_STORE:
+            kept = _unchanged_periods(warehouse, exported, state)
+            export.write_masked(_sales_outside(warehouse, kept), state, kept)
+        elif export.view is views.STORE_PERFORMANCE:
+            export.write_masked(_performance_from_sums(warehouse), state)
+        else:
+            export.write_masked(export.view.over(warehouse.read), state)
 
 
-def _masked_rows(warehouse: Warehouse, export: Export) -> DataFrame:
-    if export.view is not STORE_PERFORMANCE:
-        return export.view.over(warehouse.read)
+def _unchanged_periods(warehouse: Warehouse, exported: SourceState, now: SourceState) -> set[str]:
+    """The periods whose exported sales are still right. A changed store may show in any of them."""
+    sales = warehouse.final(SALE)
+    if any(exported.get(path) != now[path] for path in now.keys() - {sales.path}):
+        return set()
+    return sales.partitions().keys() - sales.partitions(after=exported[sales.path])
+
+
+def _sales_outside(warehouse: Warehouse, periods: set[str]) -> DataFrame:
+    """The masked sales view of all other periods, arranged for writing by period."""
+    sales = open_final(warehouse, SALE)
+    wanted = sales.table.partitions().keys() - periods
+    rows = views.SALES_WITH_STORE.rows(
+        lambda entity: warehouse.final(entity).read(wanted if entity is SALE else None), role=None
+    )
+    return clustered(rows.withColumn(PART, sales.partition()))
+
+
+def _performance_from_sums(warehouse: Warehouse) -> DataFrame:
     summaries = {summary.entity: summary for summary in (STORE_SALES, STORE_REVENUE)}
 
     def sums_or_rows(entity: Entity) -> DataFrame:
@@ -54,4 +80,4 @@ def _masked_rows(warehouse: Warehouse, export: Export) -> DataFrame:
         summaries[entity].refresh(warehouse)
         return summaries[entity].table(warehouse).read()
 
-    return STORE_PERFORMANCE_FROM_SUMS.over(sums_or_rows)
+    return views.STORE_PERFORMANCE_FROM_SUMS.over(sums_or_rows)
