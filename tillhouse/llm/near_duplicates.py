@@ -93,9 +93,12 @@ def drop_near_duplicates(
         F.xxhash64(docs[text_column]).alias("version"),
         F.struct("*").alias("row"),
     )
+    originals = rows.join(duplicates, "doc_id", "left_anti")
+    # Shuffling the ids alone usually shows that no row repeats, which spares shuffling the texts.
+    if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return originals.select("row.*")
     others = F.col("row").withField(text_column, F.lit("")).cast("string")
     copy_no = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy(others))
-    originals = rows.join(duplicates, "doc_id", "left_anti")
     return originals.withColumn("copy_no", copy_no).where("copy_no = 1").select("row.*")
 
 
