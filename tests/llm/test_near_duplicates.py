@@ -95,6 +95,12 @@ def test_dropping_keeps_one_of_each_with_all_its_columns(documents):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, 4, None])
 
 
+def test_texts_are_not_regrouped_when_no_id_repeats(documents):
+    kept = drop_near_duplicates(documents(["same words", "same words", "other words", None]))
+    assert "Window" not in str(kept._jdf.queryExecution())
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
+
+
 def test_the_other_columns_decide_between_rows_of_one_id_and_text(documents):
     rows = [(1, "one", "b"), (1, "one", "a"), (2, None, "a"), (2, None, "b")]
     kept = drop_near_duplicates(documents(rows, {**DOCUMENT, "source": "string"}))
