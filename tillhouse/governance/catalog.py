@@ -77,6 +77,7 @@ def publish_working_tables(warehouse: Warehouse, entity: Entity) -> None:
 
 
 def _publish(table: Table, schema: str, name: str, select_list: Sequence[str] = ()) -> None:
-    stored, columns = stored_name(schema, name), ", ".join(select_list or table.columns)
+    stored = stored_name(schema, name)
+    columns = ", ".join(select_list or table.shown or table.columns)
     register(stored, table)
     table.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT {columns} FROM {stored}")

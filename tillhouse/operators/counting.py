@@ -3,46 +3,77 @@
 A staging entry is a cleaned row, the fingerprint of the raw row behind it and a signed number of
 copies. A row is live while its entries add up to more than zero. Sums don't depend on order or
 grouping, so neither does the result, and tables without a unique id need no special case.
+
+A fingerprint doesn't compress, and takes more room than all the rest of a narrow row. So entries
+may also hold their *originals*, the raw values that cleaning changed. They can then be added up and
+stored again without the fingerprint, which readers get from the originals.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.functions.rows import fingerprint
+from tillhouse.functions.rows import fingerprint, fingerprint_sql
+from tillhouse.operators.bundles import summed
 from tillhouse.schema import Columns
 from tillhouse.sources.changes import as_inserts, sign
 
 
+def may_hold_originals(entity: Entity) -> bool:
+    """False if the final table leaves a column out, such as a salary: no entry may hold that."""
+    return entity.raw_columns.keys() <= entity.final_columns.keys()
+
+
 def entry_columns(entity: Entity) -> Columns:
+    """The columns of an entry as it is stored."""
     extra = {"metadata_action": "string", "record_hash": "string", "copies": "bigint"}
-    return {**entity.final_columns, **extra}
+    originals = {held: entity.raw_columns[name] for name, held in _originals(entity).items()}
+    return {**entity.final_columns, **extra, **originals}
+
 
+def shown_columns(entity: Entity) -> list[str]:
+    """The columns of an entry as readers get it, in SQL over the stored ones."""
+    digest = "record_hash"
+    if may_hold_originals(entity):
+        derived = fingerprint_sql(entity.raw_columns, _originals(entity))
+        digest = f"coalesce(record_hash, {derived}) AS record_hash"
+    return [*entity.final_columns, "metadata_action", digest, "copies"]
 
-def entries(entity: Entity, counted_changes: DataFrame) -> DataFrame:
+
+def entries(entity: Entity, counted_changes: DataFrame, originals: bool = False) -> DataFrame:
     """Staging entries for raw images that carry a ``change_action`` and a number of ``copies``."""
+    kept = [F.when(F.lit(originals), F.col(n)).alias(to) for n, to in _originals(entity).items()]
     return counted_changes.select(
         *entity.cleaned(),
         F.col("change_action").alias("metadata_action"),
         fingerprint(entity.raw_columns).alias("record_hash"),
         (sign() * F.col("copies")).cast("bigint").alias("copies"),
+        *kept,
     )
 
 
-def seed_entries(entity: Entity, raw: DataFrame) -> DataFrame:
-    """One INSERT entry for each distinct complete raw row."""
-    complete = raw.where(entity.is_complete())
-    counted = complete.groupBy(*entity.raw_columns).agg(F.count("*").alias("copies"))
-    return entries(entity, as_inserts(counted))
+def seed_entries(
+    entity: Entity, raw: DataFrame, originals: bool = False, together: str | None = None
+) -> DataFrame:
+    """One INSERT entry for each distinct complete raw row, arranged by the column ``together``."""
+    columns = [*entity.raw_columns, together] if together else entity.raw_columns
+    complete = raw.where(entity.is_complete()).select(*columns, F.lit(1).alias("copies"))
+    return entries(entity, as_inserts(summed(complete, ["copies"], together)), originals)
 
 
-def change_entries(entity: Entity, changes: DataFrame) -> DataFrame:
+def change_entries(entity: Entity, changes: DataFrame, originals: bool = False) -> DataFrame:
     """One entry for each change that the entity accepts. This needs no shuffle."""
-    return entries(entity, changes.where(entity.accepts_change()).withColumn("copies", F.lit(1)))
+    accepted = changes.where(entity.accepts_change())
+    return entries(entity, accepted.withColumn("copies", F.lit(1)), originals)
 
 
-def added_up(staged: DataFrame) -> DataFrame:
+def added_up(staged: DataFrame, together: str | None = None) -> DataFrame:
     """One entry for each distinct raw row whose entries don't cancel out."""
-    row = [name for name in staged.columns if name not in ("metadata_action", "copies")]
-    net = staged.groupBy(*row).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+    net = summed(staged.drop("metadata_action"), ["copies"], together).where("copies <> 0")
     return net.withColumn("metadata_action", F.expr("if(copies > 0, 'INSERT', 'DELETE')"))
+
+
+def _originals(entity: Entity) -> dict[str, str]:
+    """The raw columns that cleaning changes, and the names of their originals in an entry."""
+    repaired = entity.repairs() if may_hold_originals(entity) else ()
+    return {name: f"raw_{name}" for name in entity.raw_columns if name in repaired}

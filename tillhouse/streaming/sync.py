@@ -68,7 +68,8 @@ def sync_job(
     final.table.after_write(final.table)
     if entity is DEVICE_EVENT:
         return event_capture_job(warehouse, inputs, [final.refresh, *then])
-    if seed:
+    # In a table that is seeded already, loaded rows wait to go in with the first changes.
+    if seed and final.needs_seed():
         seed_if_new(warehouse, inputs, entity)
 
     def record(changes: DataFrame, label: str) -> dict:

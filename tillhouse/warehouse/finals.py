@@ -14,27 +14,31 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.operators import counting, merging
+from tillhouse.operators.bags import union_all
 from tillhouse.sources.changes import as_inserts
 from tillhouse.warehouse.derived import follow
 from tillhouse.warehouse.layout import Warehouse
 from tillhouse.warehouse.loads import loads_after
 from tillhouse.warehouse.partitions import clustered, grain_for, partition_of
-from tillhouse.warehouse.table import PART, Batch, Table
+from tillhouse.warehouse.table import ALSO, PART, Batch, Table
+
+# Ends the seed's label of a staging table whose entries all hold their originals.
+_ORIGINALS = "_originals"
 
 
 class ChangingFinal(ABC):
     """A final table that takes inserts and deletes, and the log that it is derived from."""
 
-    def __init__(self, warehouse: Warehouse, entity: Entity, log: Table):
-        self.entity, self.log = entity, log
+    def __init__(self, warehouse: Warehouse, entity: Entity, log: Table, seed_mark: str = ""):
+        self.entity, self.log, self._seed_mark = entity, log, seed_mark
         self.raw, self.table = warehouse.raw(entity), warehouse.final(entity)
         self._rows_per_partition = warehouse.rows_per_partition
 
     def seed(self, rows: DataFrame, raw_position: int = 0) -> None:
         """Start over from raw rows, which include those of the raw table up to a position."""
         grain = grain_for(self.entity, rows.count(), self._rows_per_partition)
-        entries = self._seed_entries(rows).withColumn(PART, partition_of(self.entity, grain))
-        self.log.replace(clustered(entries), f"seed.{grain}_{raw_position}")
+        entries = self._seed_entries(rows, partition_of(self.entity, grain))
+        self.log.replace(entries, f"seed.{grain}_{raw_position}{self._seed_mark}")
 
     def needs_seed(self) -> bool:
         """Whether it was never seeded, or has taken rows from a raw table that is now replaced."""
@@ -51,9 +55,18 @@ class ChangingFinal(ABC):
         return F.collect_set(F.when(self.entity.accepts_change(), self.partition()))
 
     def record(self, changes: DataFrame, parts: Collection[str], label: str) -> None:
-        """Put changes into the log, reading and writing only the partitions that they touch."""
+        """Put changes into the log, reading and writing only the partitions that they touch.
+
+        Loaded rows that are pending go in with the same write, which spares a second one.
+        """
         with self.log.lock:
-            self.log.rewrite(self._combined(self.log.read(parts), changes), parts, label)
+            if self.log.has_taken(label):
+                return
+            if loads := self.pending_loads():
+                inserts, loaded_parts, loaded_label = self._as_changes(loads)
+                changes, parts = union_all([changes, inserts]), {*parts, *loaded_parts}
+                label = f"{label}{ALSO}{loaded_label}"
+            self._rewrite(changes, parts, label)
 
     def pending_loads(self) -> list[Batch]:
         return loads_after(self.raw, self._raw_position())
@@ -62,24 +75,31 @@ class ChangingFinal(ABC):
         """Take what has been loaded into the raw table, and catch up with the log."""
         with self.log.lock:
             if loads := self.pending_loads():
-                details = {"batch_no": F.lit(merging.LOADED_SET), "is_update": F.lit(False)}
-                inserts = as_inserts(self.raw.read_batches(loads)).withColumns(details)
-                (parts,) = inserts.agg(self.touched_partitions()).first()
-                self.record(inserts, parts, f"raw.{loads[-1].number}")
+                self._rewrite(*self._as_changes(loads))
             follow(self.table, self.log, self._final_rows)
 
+    def _as_changes(self, loads: list[Batch]) -> tuple[DataFrame, list[str], str]:
+        """Loaded rows as inserts, the partitions that they touch, and the label that takes them."""
+        details = {"batch_no": F.lit(merging.LOADED_SET), "is_update": F.lit(False)}
+        inserts = as_inserts(self.raw.read_batches(loads)).withColumns(details)
+        (parts,) = inserts.agg(self.touched_partitions()).first()
+        return inserts, parts, f"raw.{loads[-1].number}"
+
+    def _rewrite(self, changes: DataFrame, parts: Collection[str], label: str) -> None:
+        self.log.rewrite(self._combined(self.log.read_stored(parts), changes), parts, label)
+
     def _seeded_with(self) -> tuple[int, int]:
         """The grain of the partitions, and how much of the raw table the seed included."""
         step = self.log.last_step("seed") or f"{grain_for(self.entity, 0)}_0"
-        grain, position = step.split("_")
+        grain, position = step.split("_")[:2]
         return int(grain), int(position)
 
     def _raw_position(self) -> int:
         return int(self.log.last_step("raw") or self._seeded_with()[1])
 
     @abstractmethod
-    def _seed_entries(self, rows: DataFrame) -> DataFrame:
-        """The log entries that raw rows start it with."""
+    def _seed_entries(self, rows: DataFrame, part: Column) -> DataFrame:
+        """The log entries that raw rows start it with, arranged for writing."""
 
     @abstractmethod
     def _combined(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
@@ -94,16 +114,21 @@ class CountedFinal(ChangingFinal):
     """A final table with one row per distinct raw row. Its log is the staging table."""
 
     def __init__(self, warehouse: Warehouse, entity: Entity):
-        super().__init__(warehouse, entity, warehouse.staging(entity))
+        mark = _ORIGINALS if counting.may_hold_originals(entity) else ""
+        super().__init__(warehouse, entity, warehouse.staging(entity), mark)
 
-    def _seed_entries(self, rows: DataFrame) -> DataFrame:
-        return counting.seed_entries(self.entity, rows)
+    def _seed_entries(self, rows: DataFrame, part: Column) -> DataFrame:
+        placed, originals = rows.withColumn(PART, part), self._seed_mark == _ORIGINALS
+        return counting.seed_entries(self.entity, placed, originals, PART).withColumn(PART, part)
 
     def _combined(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
-        fresh = counting.added_up(counting.change_entries(self.entity, changes))
+        originals = (self.log.last_step("seed") or "").endswith(_ORIGINALS)
+        fresh = counting.change_entries(self.entity, changes, originals)
         both = entries.unionByName(fresh).withColumn(PART, self.partition())
+        if originals:
+            both = both.withColumn("record_hash", F.lit(None).cast("string"))
         # This one shuffle serves the sum, evens out the tasks and keeps each partition together.
-        return counting.added_up(both.repartitionByRange(PART, "record_hash"))
+        return counting.added_up(both, PART)
 
     def _final_rows(self, entries: DataFrame) -> DataFrame:
         return entries.where("copies > 0").withColumn(PART, self.partition())
@@ -120,12 +145,13 @@ class MergedFinal(ChangingFinal):
         name, columns = f"{entity.final_table}_history", merging.change_columns(entity)
         super().__init__(warehouse, entity, warehouse.table(entity.department, name, columns))
 
-    def _seed_entries(self, rows: DataFrame) -> DataFrame:
-        return merging.as_seed(self.entity.final_rows(rows))
+    def _seed_entries(self, rows: DataFrame, part: Column) -> DataFrame:
+        return clustered(merging.as_seed(self.entity.final_rows(rows)).withColumn(PART, part))
 
     def _combined(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
-        history = entries.unionByName(merging.clean_changes(self.entity, changes))
-        return clustered(history.withColumn(PART, self.partition()))
+        part, fresh = self.partition(), merging.clean_changes(self.entity, changes)
+        # The history lies in files by partition already, so only the changes need a shuffle.
+        return entries.withColumn(PART, part).unionByName(clustered(fresh.withColumn(PART, part)))
 
     def _final_rows(self, entries: DataFrame) -> DataFrame:
         if self.log.position() == self.log.seed_position():

@@ -1,5 +1,6 @@
 """Where a warehouse keeps its tables: ``<root>/<department>/<table>``."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import Entity
 from tillhouse.files import Folder
 from tillhouse.governance.masks import mask_for_role
-from tillhouse.operators.counting import entry_columns
+from tillhouse.operators.counting import entry_columns, shown_columns
 from tillhouse.schema import Columns
 from tillhouse.session import work_folder
 from tillhouse.sources.stages import REPORT_COLUMNS
@@ -43,10 +44,11 @@ class Warehouse:
         """A new, empty warehouse in the session's shared work folder."""
         return cls(spark, work_folder(spark, "warehouse"))
 
-    def table(self, schema: str, name: str, columns: Columns) -> Table:
+    def table(self, schema: str, name: str, columns: Columns, shown: Sequence[str] = ()) -> Table:
         path = f"{self.root}/{schema}/{name}"
         if path not in self._tables:
-            opened = Table(self.spark, path, columns, partial(repoint, stored_name(schema, name)))
+            after_write = partial(repoint, stored_name(schema, name))
+            opened = Table(self.spark, path, columns, after_write, shown)
             # Jobs on other threads may get here too, and all must share one table and its lock.
             self._tables.setdefault(path, opened)
         return self._tables[path]
@@ -59,7 +61,8 @@ class Warehouse:
         return self.table(entity.department, f"{entity.raw_table}_loads", REPORT_COLUMNS)
 
     def staging(self, entity: Entity) -> Table:
-        return self.table(entity.department, entity.staging_table, entry_columns(entity))
+        stored, shown = entry_columns(entity), shown_columns(entity)
+        return self.table(entity.department, entity.staging_table, stored, shown)
 
     def final(self, entity: Entity) -> Table:
         """The final table as stored, without masks. Readers go through :meth:`read`."""

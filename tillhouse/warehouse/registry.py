@@ -8,7 +8,7 @@ def register(name: str, table: Table) -> None:
     """Make ``name`` an external table over a stored one, in place of any other it stood for."""
     spark = table.spark
     with table.lock:
-        if not _stands_for(name, table):
+        if not _stands_for(name, table) or spark.table(name).columns != [*table.columns, PART]:
             if spark.catalog.tableExists(name):
                 if spark.catalog.getTable(name).tableType != "EXTERNAL":
                     raise ValueError(f"{name} isn't external; dropping it would delete its data")

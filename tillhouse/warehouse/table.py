@@ -6,8 +6,10 @@ later write can take the place of single partitions. Reading is a plain scan of
 newest folder. One application at a time may write to a table; within it, jobs take turns.
 """
 
+import math
 import threading
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,9 @@ from tillhouse.functions.convert import conform
 from tillhouse.schema import Columns, ddl, no_rows
 
 PART = "part"
+# Joins the labels of a write that takes several inputs at once.
+ALSO = "~"
+FEWEST_PARTS_PER_SCAN, MOST_SCANS = 16, 64
 
 
 class Batch(NamedTuple):
@@ -36,8 +41,9 @@ class Batch(NamedTuple):
         return f"batch={self.number:09d}-{self.kind}-{self.label}"
 
     @property
-    def job(self) -> str:
-        return self.label.partition(".")[0]
+    def labels(self) -> dict[str, str]:
+        """The label of each input, by its job."""
+        return {label.partition(".")[0]: label for label in self.label.split(ALSO)}
 
 
 class Table:
@@ -45,6 +51,8 @@ class Table:
 
     A write may carry a label that names its input, such as a stream's micro-batch. Until the table
     is replaced, a label is written only once, which makes replaying that input harmless.
+
+    ``shown`` is the SQL select list that readers get, if that isn't just the stored columns.
     """
 
     def __init__(
@@ -53,10 +61,11 @@ class Table:
         path: str,
         columns: Columns,
         after_write: Callable[["Table"], None] = lambda table: None,
+        shown: Sequence[str] = (),
     ):
         self._folder, self.after_write = Folder(spark, path), after_write
         self.spark, self.path, self.columns = spark, self._folder.path, columns
-        self.lock = threading.RLock()
+        self.shown, self.lock = shown, threading.RLock()
 
     def batches(self) -> list[Batch]:
         """The complete batches from the last ``replace`` on, in the order of writing."""
@@ -72,7 +81,7 @@ class Table:
 
     def last_step(self, job: str) -> str | None:
         """The step in the newest label ``<job>.<step>``, if there is one."""
-        labels = [batch.label for batch in self.batches() if batch.job == job]
+        labels = [batch.labels[job] for batch in self.batches() if job in batch.labels]
         return labels[-1].partition(".")[2] if labels else None
 
     def partitions(self, after: int = 0, up_to: float = float("inf")) -> dict[str, str]:
@@ -89,6 +98,10 @@ class Table:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions."""
+        rows = self.read_stored(parts)
+        return rows.selectExpr(*self.shown) if self.shown else rows
+
+    def read_stored(self, parts: Collection[str] | None = None) -> DataFrame:
         found = self.partitions()
         return self.scan(path for name, path in found.items() if parts is None or name in parts)
 
@@ -103,7 +116,20 @@ class Table:
     def scan(self, folders: Iterable[str]) -> DataFrame:
         if not (folders := list(folders)):
             return no_rows(self.spark, self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(ddl(self.columns)).option("recursiveFileLookup", True)
+        are_parts = all(path.rpartition("/")[2].startswith(f"{PART}=") for path in folders)
+        groups = self.in_groups(folders) if are_parts else [folders]
+        return reduce(lambda left, right: left.union(right), (reader.parquet(*g) for g in groups))
+
+    def in_groups(self, parts: Iterable[str]) -> list[list[str]]:
+        """Partitions in groups of about two for each core, each to have a scan of its own.
+
+        Spark shares each scan out over the cores. One scan of a large, well-compressed table would
+        give a task so many rows that sorting them for a write, or grouping them, spills to disk.
+        """
+        parts, cores = sorted(parts), self.spark.sparkContext.defaultParallelism
+        size = max(2 * cores, FEWEST_PARTS_PER_SCAN, math.ceil(len(parts) / MOST_SCANS))
+        return [parts[start : start + size] for start in range(0, len(parts), size)]
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         with self.lock:
@@ -121,7 +147,7 @@ class Table:
                 self._write(rows, "rewrite", label, parts)
 
     def has_taken(self, label: str) -> bool:
-        return bool(label) and any(batch.label == label for batch in self.batches())
+        return bool(label) and any(label in (b.label, *b.labels.values()) for b in self.batches())
 
     def unneeded_folders(self) -> list[str]:
         """Folders that later writes have taken the place of, relative to the table's.
@@ -132,7 +158,7 @@ class Table:
         batches = self._complete()
         standing = _standing(batches)
         needed = {*self._current(batches).values(), *self._current(batches[:-1]).values()}
-        newest_of_job = {batch.job: batch for batch in standing}
+        newest_of_job = {job: batch for batch in standing for job in batch.labels}
         seed = set(standing[:1])
         in_use = {*map(Batch.of_path, needed), *newest_of_job.values(), *seed}
         stale_parts = [path for path in self._parts(in_use - seed) if path not in needed]
@@ -165,7 +191,7 @@ class Table:
         partitioning = {PART: "string"} if PART in rows.columns else {}
         writer = conform(rows, {**self.columns, **partitioning}).write.partitionBy(*partitioning)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{batch.folder}", mode="append")
+        writer.parquet(f"{self.path}/{batch.folder}", mode="append", compression="zstd")
         self.after_write(self)
         if begun and kind != "append":
             for folder in self.unneeded_folders():
