@@ -9,7 +9,7 @@ from tillhouse.entities import EMPLOYEE, REVENUE, REVIEW, SALE
 from tillhouse.functions.rows import fingerprint
 from tillhouse.governance import catalog
 from tillhouse.operators import bundles, counting
-from tillhouse.plans import audits, syncs
+from tillhouse.plans import audits, live, syncs
 from tillhouse.plans.sql import plain_sql
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.sync import run_log, sync
@@ -87,3 +87,8 @@ def test_running_end_to_end_shuffles_little(spark, folder):
 def test_reconciling_shuffles_little(spark, folder):
     query = audits.reconcile_finals_with_raw
     assert bytes_shuffled_per_sale(spark, folder, query) < MOST_BYTES_PER_SALE
+
+
+def test_the_live_sales_export_shuffles_little(spark, folder):
+    query = live.keep_sales_share_current
+    assert bytes_shuffled_per_sale(spark, folder, query) < MOST_BYTES_PER_SALE

@@ -85,7 +85,7 @@ class Export:
     def _write_flat(self, rows: DataFrame, name: str) -> None:
         root, partitioning = self._root, {PART: "string"} if PART in rows.columns else {}
         writer = conform(rows, {**self.view.columns, **partitioning}).write
-        writer.partitionBy(*partitioning).parquet(f"{root.path}/{name}")
+        writer.partitionBy(*partitioning).parquet(f"{root.path}/{name}", compression="zstd")
         # As subfolders, the parts would show the consumer a column that the view doesn't have.
         for folder in root.matching(f"{name}/{PART}=*"):
             for file in self._files_in(folder):

@@ -6,16 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.entities import SALE, Entity
+from tillhouse.entities import SALE, STORE, Entity
 from tillhouse.governance import views
 from tillhouse.governance.shares import Export, SourceState
+from tillhouse.operators.bags import union_all
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.summaries import STORE_REVENUE, STORE_SALES
 from tillhouse.streaming.sync import seed_if_new, sync
 from tillhouse.warehouse.finals import open_final
 from tillhouse.warehouse.layout import Warehouse
-from tillhouse.warehouse.partitions import clustered
 from tillhouse.warehouse.table import PART
 
 
@@ -62,13 +62,20 @@ def _unchanged_periods(warehouse: Warehouse, exported: SourceState, now: SourceS
 
 
 def _sales_outside(warehouse: Warehouse, periods: set[str]) -> DataFrame:
-    """The masked sales view of all other periods, arranged for writing by period."""
-    sales = open_final(warehouse, SALE)
-    wanted = sales.table.partitions().keys() - periods
-    rows = views.SALES_WITH_STORE.rows(
-        lambda entity: warehouse.final(entity).read(wanted if entity is SALE else None), role=None
-    )
-    return clustered(rows.withColumn(PART, sales.partition()))
+    """The masked sales view of all other periods, arranged for writing by period.
+
+    Each group of periods is joined with the stores on its own. A task so holds few periods even if
+    the stores are too many to broadcast, and the widened rows need no shuffle back into periods.
+    """
+    sales, stores = open_final(warehouse, SALE), warehouse.final(STORE).read()
+    folders = [path for part, path in sales.table.partitions().items() if part not in periods]
+
+    def joined(group: list[str]) -> DataFrame:
+        tables = {SALE: sales.table.scan(group), STORE: stores}
+        return views.SALES_WITH_STORE.rows(tables.get, role=None)
+
+    rows = union_all(map(joined, sales.table.in_groups(folders) or [[]]))
+    return rows.withColumn(PART, sales.partition())
 
 
 def _performance_from_sums(warehouse: Warehouse) -> DataFrame:
