@@ -102,3 +102,8 @@ def test_syncing_all_departments_shuffles_little(spark, folder):
 def test_the_live_performance_export_shuffles_little(spark, folder):
     query = live.stream_performance_share
     assert bytes_shuffled_per_sale(spark, folder, query) < MOST_BYTES_PER_SALE
+
+
+def test_keeping_store_totals_shuffles_little(spark, folder):
+    query = live.stream_store_totals
+    assert bytes_shuffled_per_sale(spark, folder, query) < MOST_BYTES_PER_SALE
