@@ -107,3 +107,8 @@ def test_the_live_performance_export_shuffles_little(spark, folder):
 def test_keeping_store_totals_shuffles_little(spark, folder):
     query = live.stream_store_totals
     assert bytes_shuffled_per_sale(spark, folder, query) < MOST_BYTES_PER_SALE
+
+
+def test_syncing_sales_shuffles_little(spark, folder):
+    query = syncs.sync_sales
+    assert bytes_shuffled_per_sale(spark, folder, query) < MOST_BYTES_PER_SALE
