@@ -9,7 +9,7 @@ from tillhouse.entities import EMPLOYEE, REVENUE, REVIEW, SALE
 from tillhouse.functions.rows import fingerprint
 from tillhouse.governance import catalog
 from tillhouse.operators import bundles, counting
-from tillhouse.plans import audits, live, syncs
+from tillhouse.plans import audits, backfills, live, syncs
 from tillhouse.plans.sql import plain_sql
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.sync import run_log, sync
@@ -112,3 +112,8 @@ def test_keeping_store_totals_shuffles_little(spark, folder):
 def test_syncing_sales_shuffles_little(spark, folder):
     query = syncs.sync_sales
     assert bytes_shuffled_per_sale(spark, folder, query) < MOST_BYTES_PER_SALE
+
+
+def test_building_the_warehouse_shuffles_little(spark, folder):
+    query = backfills.build_warehouse
+    assert bytes_shuffled_per_sale(spark, folder, query) < MOST_BYTES_PER_SALE
