@@ -117,3 +117,8 @@ def test_syncing_sales_shuffles_little(spark, folder):
 def test_building_the_warehouse_shuffles_little(spark, folder):
     query = backfills.build_warehouse
     assert bytes_shuffled_per_sale(spark, folder, query) < MOST_BYTES_PER_SALE
+
+
+def test_keeping_the_product_tile_shuffles_little(spark, folder):
+    query = live.sales_files_to_dashboard
+    assert bytes_shuffled_per_sale(spark, folder, query) < MOST_BYTES_PER_SALE
