@@ -15,15 +15,17 @@ from tillhouse.plans import Query
 SALES = 30_000
 # Less than a single shuffle of the sales takes if they carry their fingerprints.
 MOST_BYTES_PER_SALE = 55
+# With this many stores, each has about one sale in a period, as in a very large table.
+MANY_STORES = 5_000
 
 
-def add_a_year_of_sales(folder: InputFolder) -> None:
+def add_a_year_of_sales(folder: InputFolder, stores: int = 8) -> None:
     """Sales and stores that are made up for the test, with changes all over the year."""
     pick = random.Random(1).randrange
 
     def sale(number: int) -> tuple:
         day, price = date(2024, 1, 1) + timedelta(pick(366)), pick(4) + 0.25
-        return f"S{number:06d}", f"ST{pick(8)}", "Pan", 2, price, 2 * price, "Cash", day
+        return f"S{number:06d}", f"ST{pick(stores)}", "Pan", 2, price, 2 * price, "Cash", day
 
     sales = [sale(number) for number in range(SALES)]
     folder.add_raw(SALE, sales)
@@ -34,8 +36,10 @@ def add_a_year_of_sales(folder: InputFolder) -> None:
     folder.land({"sale/late.csv": "\n".join(["header", *lines])})
 
 
-def bytes_shuffled_per_sale(spark: SparkSession, folder: InputFolder, query: Query) -> float:
-    add_a_year_of_sales(folder)
+def bytes_shuffled_per_sale(
+    spark: SparkSession, folder: InputFolder, query: Query, stores: int = 8
+) -> float:
+    add_a_year_of_sales(folder, stores)
     blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
     roots = [Path(root.getPath()) for root in blocks.localDirs()]
 

@@ -19,11 +19,19 @@ CELL_BYTES = 64 << 20
 MOST_CELLS = 4096
 
 
+def grouped(rows: DataFrame, counts: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`summed` by plain grouping, which is the better way if groups are few."""
+    key = [name for name in rows.columns if name not in (*counts, *greatest)]
+    sums = [F.sum(name).alias(name) for name in counts]
+    return rows.groupBy(*key).agg(*sums, *(F.max(name).alias(name) for name in greatest))
+
+
 def summed(
     rows: DataFrame,
     counts: Sequence[str],
     together: str | None = None,
     sized_like: DataFrame | None = None,
+    greatest: Sequence[str] = (),
 ) -> DataFrame:
     """One row for each distinct value of the other columns, with the ``counts`` added up.
 
@@ -33,23 +41,29 @@ def summed(
         together: A text column with a bounded number of values, such as a table's partition. The
             rows of one value end up in as few tasks as their size allows.
         sized_like: Rows of about the same size to make that pass over, if they are cheaper to read.
+        greatest: Date or integer columns of which each group keeps the greatest value.
     """
-    key = [name for name in rows.columns if name not in counts]
+    figures = dict.fromkeys(counts, "sum") | dict.fromkeys(greatest, "max")
+    key = [name for name in rows.columns if name not in figures]
+    plain = grouped(rows, counts, greatest)
     sizes = _bytes_by(rows if sized_like is None else sized_like, together)
     full_cells = sum(sizes.values()) // CELL_BYTES
     if not sizes or full_cells > MOST_CELLS:
-        sums = rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
-        return sums.hint("rebalance", together) if together else sums
+        return plain.hint("rebalance", together) if together else plain
 
     groups, widths = list(sizes), np.array([size // CELL_BYTES + 1 for size in sizes.values()])
     firsts, buffer_bytes = np.cumsum(widths) - widths, CELL_BYTES
 
     # These functions are nested so that they reach executors which don't have this package.
     def add_up(table: pa.Table) -> pa.Table:
-        others = [name for name in table.column_names if name not in counts]
-        sums = table.group_by(others, use_threads=False).aggregate([(n, "sum") for n in counts])
-        ordered = sums.select([*others, *(f"{name}_sum" for name in counts)])
-        return ordered.rename_columns([*others, *counts])
+        others = [name for name in table.column_names if name not in figures]
+        columns = dict(zip(table.column_names, table.columns))
+        # Arrow's integer sums wrap around. Decimal ones are exact, and fail if they don't fit back.
+        integers = [name for name in counts if table[name].type == pa.int64()]
+        exact = pa.table(columns | {name: table[name].cast(pa.decimal128(38)) for name in integers})
+        sums = exact.group_by(others, use_threads=False).aggregate(list(figures.items()))
+        results = {n: sums[f"{n}_{how}"].cast(table[n].type) for n, how in figures.items()}
+        return pa.table({name: sums[name] for name in others} | results)
 
     def bundles_of(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = add_up(pa.Table.from_batches(batches)).combine_chunks()
@@ -84,7 +98,8 @@ def summed(
     # Arrow compares bits, so both zeros and all NaNs are first made alike.
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
     alike = {name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in doubles}
-    rows = rows.withColumns(alike).select(*key, *(F.col(name).cast("bigint") for name in counts))
+    widened = [F.col(name).cast(kind) for name, kind in plain.dtypes if name in figures]
+    rows = rows.withColumns(alike).select(*key, *widened)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # Left to itself, Spark would size tasks by the bundles, and give each far too many rows.
     tasks = max(full_cells, min(int(widths.sum()), 2 * cores))

@@ -85,6 +85,6 @@ def _performance_from_sums(warehouse: Warehouse) -> DataFrame:
         if entity not in summaries:
             return warehouse.read(entity)
         summaries[entity].refresh(warehouse)
-        return summaries[entity].table(warehouse).read()
+        return summaries[entity].totals(warehouse)
 
     return views.STORE_PERFORMANCE_FROM_SUMS.over(sums_or_rows)

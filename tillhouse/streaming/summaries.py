@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.dashboard import ATTENDANCE_STATUSES, indicators
 from tillhouse.entities import ATTENDANCE, REVENUE, SALE, Entity
+from tillhouse.operators.bundles import grouped, summed
 from tillhouse.schema import no_rows
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.jobs import Refresh, StreamJob
@@ -25,26 +26,44 @@ class Summary:
     """Figures per group within each partition of an entity's final table.
 
     A refresh works out again only the partitions that have changed. Totals over all time are then
-    rolled up from these few rows instead of from the final table.
+    rolled up from these rows instead of from the final table.
+
+    A larger table has both more stores and more partitions, until there are almost as many groups
+    as rows. Their figures therefore travel in compressed bundles.
+
+    Attributes:
+        figures: What each row adds to the figures of its group.
+        greatest: The figures that keep their greatest value instead of being added up.
+        few_groups: The groups don't grow in number with the rows, so plain grouping is cheaper.
     """
 
     name: str
     entity: Entity
     key: tuple[str, ...]
     figures: Callable[[], dict[str, Column]]
+    greatest: tuple[str, ...] = ()
+    few_groups: bool = False
 
     def table(self, warehouse: Warehouse) -> Table:
-        shape = self._grouped(no_rows(warehouse.spark, self.entity.final_columns))
+        terms = self._terms(no_rows(warehouse.spark, self.entity.final_columns))
+        shape = grouped(terms, self._sums(), self.greatest)
         return warehouse.table(SHARED, self.name, dict(shape.dtypes))
 
     def refresh(self, warehouse: Warehouse) -> None:
         final = open_final(warehouse, self.entity)
 
         def by_partition(rows: DataFrame) -> DataFrame:
-            return clustered(self._grouped(rows, final.partition().alias(PART)))
+            terms = self._terms(rows, final.partition().alias(PART))
+            if self.few_groups:
+                return clustered(grouped(terms, self._sums(), self.greatest))
+            return summed(terms, self._sums(), PART, greatest=self.greatest)
 
         follow(self.table(warehouse), final.table, by_partition)
 
+    def totals(self, warehouse: Warehouse) -> DataFrame:
+        """The figures of each group over all partitions, as of the last refresh."""
+        return summed(self.table(warehouse).read(), self._sums(), greatest=self.greatest)
+
     def job(self, warehouse: Warehouse, inputs: Inputs, *then: Refresh) -> StreamJob:
         """The entity's sync, followed by a refresh of the summary.
 
@@ -52,23 +71,27 @@ class Summary:
         """
         return sync_job(warehouse, inputs, self.entity, [partial(self.refresh, warehouse), *then])
 
-    def _grouped(self, rows: DataFrame, *more: Column) -> DataFrame:
-        figures = [figure.alias(name) for name, figure in self.figures().items()]
-        return rows.groupBy(*self.key, *more).agg(*figures)
+    def _sums(self) -> list[str]:
+        return [name for name in self.figures() if name not in self.greatest]
 
-
-def _attendance_counts() -> dict[str, Column]:
-    flags = indicators("status", ATTENDANCE_STATUSES)
-    return {"total": F.count("*")} | {name: F.sum(flag) for name, flag in flags.items()}
+    def _terms(self, rows: DataFrame, *more: Column) -> DataFrame:
+        figures = [figure.alias(name) for name, figure in self.figures().items()]
+        return rows.select(*self.key, *more, *figures)
 
 
-DAILY_ATTENDANCE = Summary("daily_attendance", ATTENDANCE, ("date_atten",), _attendance_counts)
+DAILY_ATTENDANCE = Summary(
+    name="daily_attendance",
+    entity=ATTENDANCE,
+    key=("date_atten",),
+    figures=lambda: {"total": F.lit(1)} | indicators("status", ATTENDANCE_STATUSES),
+    few_groups=True,
+)
 
 PRODUCT_SALES = Summary(
     name="product_sales_by_period",
     entity=SALE,
     key=("store_id", "product"),
-    figures=lambda: {"quantity_sold": F.sum("quantity_sold")},
+    figures=lambda: {"quantity_sold": F.col("quantity_sold")},
 )
 
 STORE_SALES = Summary(
@@ -76,18 +99,19 @@ STORE_SALES = Summary(
     entity=SALE,
     key=("store_id",),
     figures=lambda: {
-        "row_count": F.count("*"),
-        "quantity_sold": F.sum("quantity_sold"),
-        "total_sale": F.sum(F.col("total_sale").cast("decimal(19,0)")),
-        "last_sale_date": F.max("sale_date"),
+        "row_count": F.lit(1),
+        "quantity_sold": F.col("quantity_sold"),
+        "total_sale": F.col("total_sale").cast("decimal(19,0)"),
+        "last_sale_date": F.col("sale_date"),
     },
+    greatest=("last_sale_date",),
 )
 
 STORE_REVENUE = Summary(
     name="store_revenue_by_bucket",
     entity=REVENUE,
     key=("store_id",),
-    figures=lambda: {"row_count": F.count("*"), "revenue_amount": F.sum("revenue_amount")},
+    figures=lambda: {"row_count": F.lit(1), "revenue_amount": F.col("revenue_amount")},
 )
 
 _STORE_TOTALS_COLUMNS = {
