@@ -35,3 +35,8 @@ def test_a_bundled_sum_that_overflows_fails(frame):
 def test_the_performance_export_of_many_stores_shuffles_little(spark, folder):
     query = live.stream_performance_share
     assert bytes_shuffled_per_sale(spark, folder, query, MANY_STORES) < MOST_BYTES_PER_SALE
+
+
+def test_the_totals_of_many_stores_shuffle_little(spark, folder):
+    query = live.stream_store_totals
+    assert bytes_shuffled_per_sale(spark, folder, query, MANY_STORES) < MOST_BYTES_PER_SALE

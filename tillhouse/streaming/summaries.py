@@ -132,13 +132,8 @@ def refresh_store_totals(warehouse: Warehouse) -> None:
     periods = STORE_SALES.table(warehouse)
 
     def totals() -> DataFrame:
-        by_store = periods.read().groupBy("store_id")
-        return by_store.agg(
-            F.sum("row_count").alias("sales_count"),
-            F.sum("quantity_sold").alias("units_sold"),
-            F.sum("total_sale").alias("total_sale"),
-            F.max("last_sale_date").alias("last_sale_date"),
-        )
+        names = {"row_count": "sales_count", "quantity_sold": "units_sold"}
+        return STORE_SALES.totals(warehouse).withColumnsRenamed(names)
 
     recompute(store_totals_table(warehouse), [periods], totals)
 
