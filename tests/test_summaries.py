@@ -1,12 +1,19 @@
 """Summaries stay cheap and exact when there are almost as many groups as rows."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
+from tests.support.folders import InputFolder
 from tests.support.shuffles import MANY_STORES, MOST_BYTES_PER_SALE, bytes_shuffled_per_sale
+from tillhouse.entities import SALE
 from tillhouse.operators import bundles
 from tillhouse.plans import live
+from tillhouse.sources.inputs import Inputs
+from tillhouse.streaming.summaries import PRODUCT_SALES
+from tillhouse.warehouse.finals import backfill
+from tillhouse.warehouse.layout import Warehouse
 
 
 @pytest.mark.parametrize("cell_bytes", [1, 2_000])
@@ -40,3 +47,23 @@ def test_the_performance_export_of_many_stores_shuffles_little(spark, folder):
 def test_the_totals_of_many_stores_shuffle_little(spark, folder):
     query = live.stream_store_totals
     assert bytes_shuffled_per_sale(spark, folder, query, MANY_STORES) < MOST_BYTES_PER_SALE
+
+
+def test_the_product_tile_of_many_stores_shuffles_little(spark, folder):
+    query = live.sales_files_to_dashboard
+    assert bytes_shuffled_per_sale(spark, folder, query, MANY_STORES) < MOST_BYTES_PER_SALE
+
+
+def test_summing_products_shuffles_less_than_the_sales_did(spark, tmp_path):
+    def seeded(spark, path, summarise=False):
+        warehouse = Warehouse.scratch(spark)
+        backfill(warehouse, SALE, Inputs(spark, path).raw(SALE))
+        if summarise:
+            PRODUCT_SALES.refresh(warehouse)
+        return PRODUCT_SALES.table(warehouse).read()
+
+    alone, with_summary = (
+        bytes_shuffled_per_sale(spark, InputFolder.create(tmp_path / name), query, MANY_STORES)
+        for name, query in (("alone", seeded), ("summed", partial(seeded, summarise=True)))
+    )
+    assert with_summary - alone < alone
