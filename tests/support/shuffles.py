@@ -1,6 +1,7 @@
-"""Measuring how much a query shuffles for each sale."""
+"""Measuring how much a job shuffles."""
 
 import random
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from datetime import date, timedelta
@@ -40,6 +41,10 @@ def bytes_shuffled_per_sale(
     spark: SparkSession, folder: InputFolder, query: Query, stores: int = 8
 ) -> float:
     add_a_year_of_sales(folder, stores)
+    return bytes_shuffled(spark, lambda: query(spark, folder.path).collect()) / SALES
+
+
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
     roots = [Path(root.getPath()) for root in blocks.localDirs()]
 
@@ -49,7 +54,7 @@ def bytes_shuffled_per_sale(
     # Spark's cleaner deletes the files of finished shuffles, so sizes are noted as they appear.
     earlier, sizes = shuffle_files(), {}
     with ThreadPoolExecutor(1) as pool:
-        running, finished = pool.submit(lambda: query(spark, folder.path).collect()), False
+        running, finished = pool.submit(job), False
         while not finished:
             finished = bool(wait([running], timeout=0.1).done)
             for path in shuffle_files() - earlier - sizes.keys():
@@ -57,4 +62,4 @@ def bytes_shuffled_per_sale(
                     sizes[path] = path.stat().st_size
         running.result()
     assert sizes
-    return sum(sizes.values()) / SALES
+    return sum(sizes.values())

@@ -5,7 +5,7 @@ times their size in Parquet. So rows are dealt into cells of a bounded size, equ
 same one, and each task sends a cell its rows as compressed bundles of columns.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bags import expand_copies
+
 CELL_BYTES = 64 << 20
 # With more cells than this, a bundle may hold too few rows to make up for its header.
 MOST_CELLS = 4096
 
+Sizes = dict[str | None, int]
+
 
 def grouped(rows: DataFrame, counts: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
     """The rows of :func:`summed` by plain grouping, which is the better way if groups are few."""
@@ -47,10 +51,36 @@ def summed(
     key = [name for name in rows.columns if name not in figures]
     plain = grouped(rows, counts, greatest)
     sizes = _bytes_by(rows if sized_like is None else sized_like, together)
-    full_cells = sum(sizes.values()) // CELL_BYTES
-    if not sizes or full_cells > MOST_CELLS:
+    if not sizes or _full_cells(sizes) > MOST_CELLS:
         return plain.hint("rebalance", together) if together else plain
 
+    # Arrow compares bits, so both zeros and all NaNs are first made alike.
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    alike = {name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in doubles}
+    widened = [F.col(name).cast(kind) for name, kind in plain.dtypes if name in figures]
+    rows = rows.withColumns(alike).select(*key, *widened)
+    return _summed_in_cells(rows, figures, together, sizes)
+
+
+def gathered(rows: DataFrame, together: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """The same rows, repeats included, arranged by the column ``together`` as in :func:`summed`.
+
+    ``sized_like`` must hold every value of that column that the rows do.
+    """
+    sizes = _bytes_by(rows if sized_like is None else sized_like, together)
+    if not sizes or _full_cells(sizes) > MOST_CELLS:
+        return rows.hint("rebalance", together)
+    # Equal rows travel as one with their number, so no amount of them overfills a cell.
+    counted = rows.withColumn("copies", F.lit(1).cast("bigint"))
+    return expand_copies(_summed_in_cells(counted, {"copies": "sum"}, together, sizes))
+
+
+def _summed_in_cells(
+    rows: DataFrame, figures: Mapping[str, str], together: str | None, sizes: Sizes
+) -> DataFrame:
+    """Combine the figures, which are the last columns, of rows that are otherwise equal in bits."""
+    key = [name for name in rows.columns if name not in figures]
+    counts = [name for name, how in figures.items() if how == "sum"]
     groups, widths = list(sizes), np.array([size // CELL_BYTES + 1 for size in sizes.values()])
     firsts, buffer_bytes = np.cumsum(widths) - widths, CELL_BYTES
 
@@ -95,14 +125,9 @@ def summed(
         # Rows in order make smaller files, and short batches spare the JVM's direct memory.
         return pa.Table.from_batches(sums.sort_by(key[0]).to_batches(max_chunksize=10_000))
 
-    # Arrow compares bits, so both zeros and all NaNs are first made alike.
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    alike = {name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in doubles}
-    widened = [F.col(name).cast(kind) for name, kind in plain.dtypes if name in figures]
-    rows = rows.withColumns(alike).select(*key, *widened)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # Left to itself, Spark would size tasks by the bundles, and give each far too many rows.
-    tasks = max(full_cells, min(int(widths.sum()), 2 * cores))
+    tasks = max(_full_cells(sizes), min(int(widths.sum()), 2 * cores))
     return (
         rows.withColumn("row_hash", F.hash(*key))
         .mapInArrow(send, "cell bigint, bundle binary")
@@ -112,7 +137,11 @@ def summed(
     )
 
 
-def _bytes_by(rows: DataFrame, column: str | None) -> dict[str | None, int]:
+def _full_cells(sizes: Sizes) -> int:
+    return sum(sizes.values()) // CELL_BYTES
+
+
+def _bytes_by(rows: DataFrame, column: str | None) -> Sizes:
     """About how much memory the rows take, for each value of a column or else in all."""
     texts = [f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string"]
     size = F.expr(" + ".join([f"{8 * len(rows.columns)}L", *texts]))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import Entity
 from tillhouse.operators import counting, merging
 from tillhouse.operators.bags import union_all
+from tillhouse.operators.bundles import gathered
 from tillhouse.sources.changes import as_inserts
 from tillhouse.warehouse.derived import follow
 from tillhouse.warehouse.layout import Warehouse
@@ -146,7 +147,7 @@ class MergedFinal(ChangingFinal):
         super().__init__(warehouse, entity, warehouse.table(entity.department, name, columns))
 
     def _seed_entries(self, rows: DataFrame, part: Column) -> DataFrame:
-        return clustered(merging.as_seed(self.entity.final_rows(rows)).withColumn(PART, part))
+        return gathered(merging.as_seed(self.entity.final_rows(rows)).withColumn(PART, part), PART)
 
     def _combined(self, entries: DataFrame, changes: DataFrame) -> DataFrame:
         part, fresh = self.partition(), merging.clean_changes(self.entity, changes)
@@ -154,11 +155,12 @@ class MergedFinal(ChangingFinal):
         return entries.withColumn(PART, part).unionByName(clustered(fresh.withColumn(PART, part)))
 
     def _final_rows(self, entries: DataFrame) -> DataFrame:
+        part = self.partition()
+        history = entries.withColumn(PART, part)
         if self.log.position() == self.log.seed_position():
-            return entries.withColumn(PART, self.partition())
-        return clustered(
-            merging.merged_rows(self.entity, entries).withColumn(PART, self.partition())
-        )
+            return history
+        merged = merging.merged_rows(self.entity, entries).withColumn(PART, part)
+        return gathered(merged, PART, sized_like=history)
 
 
 class GrowingFinal:
