@@ -83,6 +83,13 @@ def _summed_in_cells(
     counts = [name for name, how in figures.items() if how == "sum"]
     groups, widths = list(sizes), np.array([size // CELL_BYTES + 1 for size in sizes.values()])
     firsts, buffer_bytes = np.cumsum(widths) - widths, CELL_BYTES
+    # A larger table has more cells and so smaller bundles, in which a dictionary of ids costs more
+    # for each row. Ids in order differ little from their neighbours, in a bundle of any size.
+    ids = {name: "DELTA_BYTE_ARRAY" for name, kind in rows.dtypes[:1] if kind == "string"}
+    encodings = {
+        "column_encoding": ids,
+        "use_dictionary": [name for name in rows.columns if name not in ids],
+    }
 
     # These functions are nested so that they reach executors which don't have this package.
     def add_up(table: pa.Table) -> pa.Table:
@@ -100,12 +107,13 @@ def _summed_in_cells(
         known = pa.array(groups, pa.string())
         group = pc.index_in(table[together], known).to_numpy() if together else 0
         cells = firsts[group] + table["row_hash"].to_numpy() % widths[group]
-        order = np.argsort(cells, kind="stable")
+        by_id = pc.sort_indices(table[key[0]]).to_numpy()
+        order = by_id[np.argsort(cells[by_id], kind="stable")]
         table = table.drop_columns("row_hash").take(order)
         for cell, start, size in zip(*np.unique(cells[order], True, return_counts=True)):
             sink = pa.BufferOutputStream()
             own = table.slice(start, size)
-            pq.write_table(own, sink, compression="zstd", write_statistics=False)
+            pq.write_table(own, sink, compression="zstd", write_statistics=False, **encodings)
             yield pa.record_batch({"cell": [int(cell)], "bundle": [sink.getvalue().to_pybytes()]})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,6 +73,21 @@ def added_up(staged: DataFrame, together: str | None = None) -> DataFrame:
     return net.withColumn("metadata_action", F.expr("if(copies > 0, 'INSERT', 'DELETE')"))
 
 
+def added_up_by_originals(entity: Entity, staged: DataFrame, together: str) -> DataFrame:
+    """:func:`added_up` for entries that all hold their originals; it leaves out the fingerprints.
+
+    Only the raw rows travel, and they are cleaned again afterwards.
+    """
+    originals, details = _originals(entity), ["metadata_action", "copies", together]
+    raw = [F.col(originals.get(name, name)).alias(name) for name in entity.raw_columns]
+    return added_up(staged.select(*raw, *details), together).select(
+        *entity.cleaned(),
+        *details,
+        F.lit(None).cast("string").alias("record_hash"),
+        *(F.col(name).alias(held) for name, held in originals.items()),
+    )
+
+
 def _originals(entity: Entity) -> dict[str, str]:
     """The raw columns that cleaning changes, and the names of their originals in an entry."""
     repaired = entity.repairs() if may_hold_originals(entity) else ()

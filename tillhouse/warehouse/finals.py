@@ -126,9 +126,9 @@ class CountedFinal(ChangingFinal):
         originals = (self.log.last_step("seed") or "").endswith(_ORIGINALS)
         fresh = counting.change_entries(self.entity, changes, originals)
         both = entries.unionByName(fresh).withColumn(PART, self.partition())
-        if originals:
-            both = both.withColumn("record_hash", F.lit(None).cast("string"))
         # This one shuffle serves the sum, evens out the tasks and keeps each partition together.
+        if originals:
+            return counting.added_up_by_originals(self.entity, both, PART)
         return counting.added_up(both, PART)
 
     def _final_rows(self, entries: DataFrame) -> DataFrame:
