@@ -191,6 +191,8 @@ class Table:
         partitioning = {PART: "string"} if PART in rows.columns else {}
         writer = conform(rows, {**self.columns, **partitioning}).write.partitionBy(*partitioning)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        # Version 2 stores ids and times that are too varied for a dictionary as differences.
+        writer.option("parquet.writer.version", "PARQUET_2_0")
         writer.parquet(f"{self.path}/{batch.folder}", mode="append", compression="zstd")
         self.after_write(self)
         if begun and kind != "append":
