@@ -1,6 +1,6 @@
 """The company dashboard's tiles, each a function of final tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ATTENDANCE, DEVICE_EVENT, EMPLOYEE, REVENUE, SALE, STORE
 from tillhouse.governance.views import STORE_IDENTITY, STORE_PERFORMANCE
+from tillhouse.operators.bundles import grouped
 from tillhouse.operators.joins import look_up
+from tillhouse.session import Store
 
 # The values that tiles count, by output column. Other spellings count only in totals.
 ATTENDANCE_STATUSES = {"present": "Present", "absent": "Absent", "on_leave": "On Leave"}
@@ -30,16 +32,26 @@ def _counts(column: str, values: Mapping[str, str]) -> list[Column]:
     return [F.sum(flag).alias(name) for name, flag in indicators(column, values).items()]
 
 
-def product_units(sales: DataFrame, stores: DataFrame) -> DataFrame:
+def product_units(
+    sales: DataFrame,
+    stores: DataFrame,
+    add_up: Callable[[DataFrame, Sequence[str]], DataFrame] = grouped,
+    keep: Store = lambda rows: rows,
+) -> DataFrame:
     """Units sold per store and product, as the sales view gives them.
 
     That view shows a sale once for each row of its store. Multiplying the sums by the number of
     those rows gives the same figures without joining a single sale.
+
+    Args:
+        add_up: How to sum the units. ``summed`` shuffles far less, but reads the sales twice.
+        keep: Writes out the stores that have several rows. Spark then knows how few they are, and
+            can broadcast them instead of shuffling the sums a second time.
     """
-    units = sales.groupBy("store_id", "product").agg(F.sum("quantity_sold").alias("units"))
+    units = add_up(sales.select("store_id", "product", "quantity_sold"), ["quantity_sold"])
     listings = stores.groupBy("store_id").agg(F.count("*").alias("listings"))
-    units_sold = F.col("units") * F.coalesce("listings", F.lit(1))
-    return look_up(units, listings.where("listings > 1"), ["store_id"]).select(
+    units_sold = F.col("quantity_sold") * F.coalesce("listings", F.lit(1))
+    return look_up(units, keep(listings.where("listings > 1")), ["store_id"]).select(
         "store_id", "product", units_sold.alias("units_sold")
     )
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import dashboard
 from tillhouse.entities import DEVICE_EVENT, SALE, STORE, Entity
-from tillhouse.session import concurrently
+from tillhouse.operators.bundles import summed
+from tillhouse.session import concurrently, scratch
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.jobs import Refresh, StreamJob
 from tillhouse.streaming.summaries import PRODUCT_SALES
@@ -66,11 +67,12 @@ def product_tile_table(warehouse: Warehouse) -> Table:
 def refresh_product_tile(warehouse: Warehouse) -> None:
     PRODUCT_SALES.refresh(warehouse)
     sales, stores = PRODUCT_SALES.table(warehouse), warehouse.final(STORE)
-    recompute(
-        product_tile_table(warehouse),
-        [sales, stores],
-        lambda: dashboard.product_units(sales.read(), stores.read()),
-    )
+    with scratch(warehouse.spark, "listings") as keep:
+        recompute(
+            product_tile_table(warehouse),
+            [sales, stores],
+            lambda: dashboard.product_units(sales.read(), stores.read(), summed, keep),
+        )
 
 
 def sales_arrivals_job(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
